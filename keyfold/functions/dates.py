@@ -5,11 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyfold.functions.text import let, matched, strip_space
+from keyfold.functions.text import ASCII_SPACE, let, matched, strip_space
 
 ISO_SHAPE = (
-    r"\A\s*+(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?|(?=\s*\z)))"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\s*\z"
+    r"\A\s*+(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\s*\z"
 )
 
 # English month and weekday names, written in full or shortened.
@@ -54,17 +53,21 @@ def iso_timestamp(text: Column) -> Column:
     The fraction is cut to microseconds, and no zone means UTC. The date and time have to exist,
     and to fall in the years 1 to 9999 both as written and in UTC.
     """
-    tail = F.substring(strip_space(text), -6, 6)
-    offset = F.when(tail.rlike(r"\A[+-]..:"), tail).try_cast("interval hour to minute")
-    local = matched(text, ISO_SHAPE).try_cast("timestamp_ntz")
-    return _in_calendar(local - F.coalesce(offset, F.expr("INTERVAL '0:0' HOUR TO MINUTE")))
+    bare = F.btrim(text, F.lit(f"Z{ASCII_SPACE}"))
+    # A time has two colons, and an offset brings a third.
+    has_offset = F.substring_index(text, ":", 3) != text
+    local = F.left(bare, F.length(bare) - 6).try_cast("timestamp_ntz")
+    shifted = local - F.substring(bare, -6, 6).try_cast("interval hour to minute")
+    moment = F.when(~has_offset, bare.try_cast("timestamp_ntz")).when(F.year(shifted).between(1, 9999), shifted)
+    return F.when(text.rlike(ISO_SHAPE), moment)
 
 
 def formatted_timestamp(text: Column, pattern: str) -> Column:
     """Text that matches a Spark datetime pattern as a whole. Without a zone, it is read as UTC."""
     text = strip_space(text)
     if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
-        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+        # Spark would take a signed five-digit year such as +02024 for yyyy.
+        text, pattern = F.when(~text.rlike(r"\+\d{5}"), F.concat(text, F.lit(" Z"))), f"{pattern} X"
     micros = F.unix_micros(F.try_to_timestamp(text, F.lit(pattern)))
     return _in_calendar(F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'")))
 

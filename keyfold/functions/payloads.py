@@ -30,10 +30,10 @@ _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _STRING = f"{_DOUBLE_QUOTED}|{_SINGLE_QUOTED}"
 
 _MAY_HOLD_WIDE_NUMBER = r"\d(?:[eE]|[\d.]{38})"
-_WIDE_NUMBER = rf"(?=-?(?:[\d.]{{39}}|[\d.]++[eE])){_NUMBER}(?=\s*+(?:[,\]}}]|\z))"
+_WIDE_NUMBER = rf"(?=-?(?:(?:\d\.?){{39}}|[\d.]++[eE])){_NUMBER}(?=\s*+(?:[,\]}}]|\z))"
 # Steps over strings and other tokens whole, so that only a number in value position is captured.
 _NEXT_WIDE_NUMBER = rf"""\G((?:{_STRING}|(?!{_WIDE_NUMBER})[\w.+-]++|[^"'\w.+-]++)*+)({_WIDE_NUMBER})"""
-_TAGGED_NUMBER = rf'"?{_TAG}({_NUMBER})"?'
+_TAGGED_NUMBER = rf'"?{_TAG}(-?\d++(?:\.\d*[1-9])?)\.?0*+([eE][+-]?\d++)?"?'
 
 # The tokens that relaxed JSON may consist of. Whether they form an object is up to the parser.
 _RELAXED_TOKENS = rf"\A(?:[\s{{}}\[\],:]++|{_STRING}|\w++\s*+:|(?>{_NUMBER}|true|false|null)(?=\s*+[,\]}}]))*+\z"
@@ -61,7 +61,7 @@ def _protect_digits(text: Column) -> Column:
 
 
 def _untag_json(text: Column) -> Column:
-    return F.when(text.contains(_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1")).otherwise(text)
+    return F.when(text.contains(_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1$2")).otherwise(text)
 
 
 def _untag_text(text: Column) -> Column:

@@ -79,7 +79,7 @@ def sync_catalog(
         failed or skipped), `delivered_rows`, `missing_keys`, and the `problem` with its declaration.
     """
     streams = create_tables(warehouse, catalog)
-    routed = Layout("route", "route").write(with_route(feed, catalog), f"{warehouse.path}/landed/{uuid.uuid4().hex}")
+    routed = Layout.by_column("route").write(with_route(feed, catalog), f"{warehouse.path}/landed/{uuid.uuid4().hex}")
     missing = merge_routed(streams, routed, keyless, now)
 
     outcomes = [(name, "skipped", 0, problem) for name, problem in catalog.rejected.items()]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.columns import RECORD_COLUMNS
 from keyfold.errors import MissingKeyError
 from keyfold.functions.ids import sequenced_id
 from keyfold.operators.keys import with_key_problem
@@ -74,10 +75,15 @@ def try_merge(tables: StreamTables, now: datetime | None = None, *, keyless: Key
 
 
 def run_syncs(tables: StreamTables, feed: DataFrame, *, keyless: Keyless = "fail") -> Iterator[SyncRun]:
-    """Run a feed's syncs in ascending `sync_no`, yielding after each so that the caller can look at the tables."""
-    tables.create()
-    for (sync_no,) in sorted(feed.select("sync_no").distinct().collect()):
-        appended = append_records(tables, feed.where(F.col("sync_no") == sync_no))
+    """Run a feed's syncs in ascending `sync_no`, yielding after each so that the caller can look at the tables.
+
+    The feed is read once and written as files per sync. Each sync then appends its own files to raw.
+    """
+    records = distinct_records(feed.select("sync_no", *RECORD_COLUMNS))
+    landed = Layout.by_column("sync_no").write(records, tables.create().raw.new_data_folder())
+    for sync_no in sorted({int(file.partition) for file in landed.files}):
+        appended = landed.part(str(sync_no))
+        tables.create().raw.publish(appended)
         yield SyncRun(sync_no, appended, try_merge(tables, keyless=keyless))
 
 

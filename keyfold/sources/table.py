@@ -50,10 +50,15 @@ class Layout:
         """One partition per UTC day of extraction."""
         return cls("extracted_day", "CAST(_extracted_at AS DATE)", cluster_by)
 
+    @classmethod
+    def by_column(cls, name: str) -> "Layout":
+        """One partition per value of a column, which the files then leave out."""
+        return cls(name, quoted(name))
+
     def write(self, rows: DataFrame, path: str) -> "FileSet":
         """Write `rows` to a new Parquet folder in this layout, and list its files."""
-        spark, schema = rows.sparkSession, rows.schema
         partition = [self.partition_name] if self.partition_name else []
+        spark, schema = rows.sparkSession, StructType([column for column in rows.schema if column.name not in partition])
         if partition:
             rows = rows.withColumn(self.partition_name, F.expr(self.partition_sql))
         if self.cluster_by:
@@ -200,7 +205,11 @@ class Table:
         misfits = [column.name for column in schema or current.schema if types.get(column.name) != column.dataType]
         if misfits:
             raise ValueError(f"Columns {misfits} are missing or have another type than in {self.path}")
-        return current.layout.write(rows, f"{self.path}/data/{uuid.uuid4().hex}")
+        return current.layout.write(rows, self.new_data_folder())
+
+    def new_data_folder(self) -> str:
+        """An unused path for files that are meant to join this table."""
+        return f"{self.path}/data/{uuid.uuid4().hex}"
 
     def publish(
         self,

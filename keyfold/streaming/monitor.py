@@ -49,4 +49,7 @@ def count_errors_by_hour(records: DataFrame, spec: StreamSpec, run: StreamRun) -
     run.follow(run.start(counts.writeStream.outputMode("update").format("noop")))
     if not Folder(spark, run.checkpoint).sizes("commits/[0-9]*"):
         return small_frame(spark, [], counts.schema)
-    return spark.read.format("statestore").load(run.checkpoint).select("key.*", "value.*").toDF(*counts.columns)
+    # The state holds the counters in order but calls them all "count"; the cast names them by position.
+    state = spark.read.format("statestore").load(run.checkpoint)
+    named = state.select(F.col("key").cast(counts.schema[:1]), F.col("value").cast(counts.schema[1:]))
+    return named.select("key.*", "value.*")
