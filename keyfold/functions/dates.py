@@ -92,7 +92,7 @@ def freeform_timestamp(text: Column) -> Column:
 
 def _date(text: Column) -> Column:
     """The date that `text` spells as a year, a month and a day in any usual order."""
-    spaced = F.regexp_replace(F.regexp_replace(text, _FILLER, " "), r"\A\s*(\d{4})(\d\d)(\d\d)\s*\z", "$1 $2 $3")
+    spaced = F.regexp_replace(F.regexp_replace(text, _FILLER, " "), r"\b(\d{4})(\d\d)(\d\d)\b", "$1 $2 $3")
     part = rf"(?:\d{{4}}(?!\d)|\d\d?(?!\d)|{_MONTH}(?![a-z]))"
     three_parts = rf"(?i)\A[\s,.]*+({part}(?:(?:\s*+-\s++|[\s,./']++|-)?{part}){{2}})[\s,.]*+\z"
     return let(F.regexp_extract_all(matched(spaced, three_parts), F.lit(r"\d+|[A-Za-z]+"), 0), _date_from_parts)

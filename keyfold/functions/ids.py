@@ -17,4 +17,4 @@ def sequenced_id(sequence: Column) -> Column:
     """
     unsigned = F.format_string("%016x", sequence.cast("bigint").bitwiseXOR(F.lit(-(1 << 63))))
     ordered_then_random = F.concat(unsigned, random_id())
-    return F.regexp_replace(ordered_then_random, r"\A(.{8})(.{4})(.{3})(.).{19}(.).(.*)", "$1-$2-8$3-$5$4$6")
+    return F.regexp_replace(ordered_then_random, r"\A(.{8})(.{4})(.{3})(.).{21}(.*)", "$1-$2-8$3-8$4$5")

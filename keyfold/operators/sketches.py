@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyfold.columns import extracted_day
 from keyfold.operators.records import field_reader, select_pending
-from keyfold.runtime import broadcast_if_small
+from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small
 from keyfold.spec import StreamSpec
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% from 16 kB per sketch.
@@ -17,7 +17,6 @@ _KLL_SIZE = 8192
 # bits per key, about one in 200 untouched keys passes.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
-_BROADCAST_BYTES_PER_WORD = 48
 
 
 def distinct_sketch(*values: Column) -> Column:
@@ -79,7 +78,7 @@ def screen_touched(rows: DataFrame, raw: DataFrame, spec: StreamSpec) -> DataFra
     words = keys.withColumns(probe).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
     return (
         rows.withColumns(probe)
-        .join(broadcast_if_small(words, word_count * _BROADCAST_BYTES_PER_WORD), "_word", "left")
+        .join(broadcast_if_small(words, word_count * HASHED_ROW_BYTES), "_word", "left")
         .withColumn("maybe_touched", F.expr("(_bits & _mask) <=> _mask"))
         .drop("_word", "_mask", "_bits")
     )

@@ -15,7 +15,7 @@ from keyfold.columns import quoted
 from keyfold.runtime import materialize
 
 MAX_SLICES = 8192
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -26,10 +26,10 @@ def _slice_count(spark: SparkSession) -> int:
 class KeyOrder:
     """Window functions over each key's rows in ascending order, exact for keys of any size.
 
-    At most `MAX_SLICES` rows are drawn as *fences* that cut the sorted data into slices of about
-    equal size. Windows run per key and slice. The few keys that a fence cuts are stitched together
-    from one summary row per slice, which makes at most two rows per fence to broadcast. The fences
-    decide only how work is spread, never the result.
+    At most `MAX_SLICES` rows are drawn at random. A key that is drawn more than once is hot, and its
+    drawn rows become *fences* that cut it into slices of about equal size. Windows run per key and
+    slice, and the hot keys are stitched together from one summary row per slice, which makes at most
+    two rows per fence to broadcast. The fences decide only how work is spread, never the result.
 
     `order` has to tell a key's rows apart; nulls sort lowest.
     """
@@ -42,12 +42,13 @@ class KeyOrder:
         self._order = _positional_struct(order)
         self._in_slice = Window.partitionBy(*self._key_columns, "_slice").orderBy(*order)
 
-        own_key = _positional_struct(self._key_columns)
-        position = F.struct(own_key.alias("key"), self._order.alias("order"))
-        fences = _draw_fences(rows.select(position.alias("fence")))
-        below, above = (F.get(fences, F.col("_slice") + step)["key"].eqNullSafe(own_key) for step in (-1, 0))
-        self._rows = rows.withColumn("_slice", _count_up_to(fences, position))
-        self._rows_of_cut_keys = self._rows.where(below | above)
+        position = F.struct(_positional_struct(self._key_columns).alias("key"), self._order.alias("order"))
+        placed = rows.withColumn("_position", position)
+        fences, fence_count = _draw_fences(placed.select("_position"))
+        hot_keys = rows.sparkSession.range(1, numPartitions=1).select(F.explode(fences["key"]).alias("_hot"))
+        of_hot_keys = placed.join(F.broadcast(hot_keys), F.expr("_position.key = _hot"), "left_semi")
+        self._rows = _with_slice(placed, fences, fence_count)
+        self._rows_of_hot_keys = _with_slice(of_hot_keys, fences, fence_count)
 
     def with_number(self, name: str, total: str) -> DataFrame:
         """Add each row's number within its key, from 1, and the key's row count."""
@@ -85,8 +86,8 @@ class KeyOrder:
         return Window.partitionBy(*self._key_columns).orderBy("_slice")
 
     def _stitch(self, summary: Column, **carried: Column) -> DataFrame:
-        """The rows, with what each slice of a cut key has to know about that key's other slices."""
-        summaries = self._rows_of_cut_keys.groupBy(*self._key_columns, "_slice").agg(summary.alias("_summary"))
+        """The rows, with what each slice of a hot key has to know about that key's other slices."""
+        summaries = self._rows_of_hot_keys.groupBy(*self._key_columns, "_slice").agg(summary.alias("_summary"))
         return self._rows.join(F.broadcast(summaries.withColumns(carried)), [*self._key, "_slice"], "left")
 
 
@@ -99,23 +100,27 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _draw_fences(positions: DataFrame) -> Column:
-    """A sorted literal array of positions drawn at random, so that every task sees the same ones."""
+def _draw_fences(positions: DataFrame) -> tuple[Column, int]:
+    """The fences as a sorted literal array, so that every task sees the same ones, and their number."""
     wanted = _slice_count(positions.sparkSession)
-    drawn = positions.sample(wanted / max(positions.count(), wanted), seed=0)
-    fences = F.sort_array(F.slice(F.shuffle(F.collect_list("fence")), 1, MAX_SLICES - 1))
-    spelled = drawn.select(F.to_json(fences, _MICROSECONDS)).first()[0]
-    return F.from_json(F.lit(spelled), ArrayType(positions.schema["fence"].dataType), _MICROSECONDS)
-
-
-def _count_up_to(fences: Column, position: Column) -> Column:
-    """How many of the sorted `fences` are at most `position`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range((MAX_SLICES - 1).bit_length())))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(fences, passed + step - 1) <= position, passed + step).otherwise(passed),
+    drawn = positions.sample(wanted / max(positions.count(), wanted), seed=0).limit(MAX_SLICES)
+    spelled, count = (
+        drawn.withColumn("_draws", F.expr("count(*) OVER (PARTITION BY _position.key)"))
+        .where("_draws > 1")
+        .select(F.to_json(F.sort_array(F.collect_list("_position")), _MICROSECONDS), F.count("*"))
+        .first()
     )
+    return F.from_json(F.lit(spelled), ArrayType(positions.schema[0].dataType), _MICROSECONDS), count
+
+
+def _with_slice(placed: DataFrame, fences: Column, fence_count: int) -> DataFrame:
+    """Add `_slice`, the number of fences up to the row's position, by a binary search of one projection per bit."""
+    passed, position = F.col("_slice"), F.col("_position")
+    rows = placed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(fence_count.bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn("_slice", F.when(F.get(fences, further - 1) <= position, further).otherwise(passed))
+    return rows
 
 
 def salted_join(records: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -48,14 +48,14 @@ class Contest:
             for name, typed in zip(self._spec.final_schema.names, typed_row, strict=True)
         ]
 
-    def from_raw(self, raw: DataFrame) -> DataFrame:
+    def from_raw(self, raw: DataFrame, *, all_loaded: bool = False) -> DataFrame:
         """The records that compete: the pending ones, and the keyed tombstones loaded earlier.
 
-        Where payloads break ties, the loaded live records compete too, in place of their stored
-        rows, which have no payload to compare.
+        With `all_loaded`, loaded live records compete too. Where payloads break ties they have to,
+        in place of their stored rows, which have no payload to compare.
         """
         read = field_reader(self._spec, self._spec.version_names)
-        if self.ties_on_payload:
+        if all_loaded:
             return read(raw).select(self._record_columns).where("_loaded_at IS NULL OR _is_keyed")
         candidates = read(raw.where(may_be_in_batch_sql(self._spec))).select(self._record_columns)
         return candidates.where("_loaded_at IS NULL OR _is_keyed AND _is_tombstone")
@@ -63,7 +63,7 @@ class Contest:
     def from_final(self, final: DataFrame) -> DataFrame:
         """Stored rows as candidates. They count as live."""
         return final.selectExpr(
-            *self.key_of_stored,
+            *(f"{column} AS {slot}" for column, slot in zip(self._spec.key_columns, self.key, strict=True)),
             f"{quoted(self._spec.cursor)} AS _cursor",
             "true AS _is_keyed",
             "false AS _is_tombstone",
@@ -74,10 +74,15 @@ class Contest:
             "struct(*) AS _stored",
         )
 
+    def match_keys(self, final: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The typed rows whose key is among these candidates' `keys` or, with `left_anti`, is not."""
+        pairs = zip(self._spec.key_columns, self.key, strict=True)
+        return final.join(keys, [final[column] == keys[slot] for column, slot in pairs], how)
+
     @property
-    def key_of_stored(self) -> list[str]:
-        """SQL that gives a typed row's key the candidates' names."""
-        return [f"{column} AS {slot}" for column, slot in zip(self._spec.key_columns, self.key, strict=True)]
+    def declared_key(self) -> list[Column]:
+        """A candidate's key under its declared names."""
+        return [F.col(slot).alias(name) for slot, name in zip(self.key, self._spec.key, strict=True)]
 
     def winners(self, candidates: DataFrame, *, pending_apart: bool = False) -> DataFrame:
         """The greatest candidate of each key, and every distinct keyless record.

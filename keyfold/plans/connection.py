@@ -42,6 +42,14 @@ def describe_final_tables(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
     return small_frame(warehouse.spark, rows, f"{schema}, description string")
 
 
+def count_streams(warehouse: Warehouse, streams: Sequence[StreamTables]) -> DataFrame:
+    """One row per stream with the counts of its written tables."""
+    counts = concurrently(warehouse.spark, *(tables.counts().first for tables in streams))
+    rows = ((tables.spec.name, *row) for tables, row in zip(streams, counts, strict=True))
+    schema = "raw_rows bigint, pending_rows bigint, final_rows bigint, error_rows bigint, quarantined bigint"
+    return small_frame(warehouse.spark, rows, f"stream_name string, {schema}")
+
+
 def with_route(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """The feed's records with a `route`: their stream's position in `catalog.specs`, or `UNROUTED`."""
     positions = ((spec.name, str(at)) for at, spec in enumerate(catalog.specs))

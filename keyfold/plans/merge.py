@@ -19,9 +19,9 @@ from keyfold.columns import RECORD_COLUMNS, is_pending, utc_literal
 from keyfold.errors import DeclarationError, MissingKeyError, RunStopped
 from keyfold.operators.history import change_action
 from keyfold.operators.keys import with_key_problem
-from keyfold.operators.records import mark_loaded
+from keyfold.operators.records import mark_loaded, select_pending
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import broadcast_if_small, cached, concurrently, materialize, tasks_for
+from keyfold.runtime import cached, concurrently, materialize, materialize_lookup, tasks_for
 from keyfold.sources.table import FileSet, Snapshot
 from keyfold.sources.warehouse import StreamTables
 
@@ -32,8 +32,50 @@ Keyless = Literal["fail", "quarantine"]
 TOUCHED_MERGE_MIN_BYTES = 1 << 30
 TOUCHED_MERGE_MIN_RATIO = 4
 
-# What a row costs in a broadcast hash table, beyond its own values.
-_HASHED_ROW_BYTES = 64
+# Both tables note the version of the final table that their last merge started from. The notes
+# differ exactly when that merge died between its two commits.
+_MERGE_BASE = "merged_from_final_version"
+
+
+class _Run:
+    """The steps that both ways of merging share, on the two tables as they were at its start."""
+
+    def __init__(self, tables: StreamTables):
+        self.tables = tables
+        self.raw, self.final = tables.raw.snapshot(), tables.final.snapshot()
+        if self.final.schema.simpleString() != tables.spec.final_schema.simpleString():
+            raise DeclarationError(f"{tables.final.path} has other columns than stream {tables.spec.name!r} declares")
+        noted = self.final.notes.get(_MERGE_BASE)
+        self.resumes = noted != self.raw.notes.get(_MERGE_BASE)
+        self._base = noted if self.resumes else self.final.version
+
+    def final_before_failure(self) -> Snapshot:
+        """The version of the final table that raw's loaded records belong to."""
+        return self.tables.final.snapshot(self._base)
+
+    def check_keys(self, winners: DataFrame, keyless: Keyless) -> None:
+        """Fail the run if there are keyless records, or put them in the quarantine."""
+        rejected = winners.where("NOT _is_keyed")
+        if count := rejected.count():
+            if keyless != "quarantine":
+                raise MissingKeyError(self.tables.spec.name, count)
+            self.tables.set_aside(with_key_problem(rejected.select(*RECORD_COLUMNS), self.tables.spec))
+
+    def commit(
+        self,
+        final_rows: DataFrame,
+        stale_final: FileSet,
+        raw_rows: DataFrame,
+        stale_raw: FileSet,
+        should_stop: Callable[[], bool] = lambda: False,
+    ) -> None:
+        """Write the rows that replace the stale files of both tables, then publish final, then raw."""
+        final, raw, notes = self.tables.final, self.tables.raw, {_MERGE_BASE: self._base}
+        new_final, new_raw = concurrently(raw.spark, lambda: final.draft(final_rows), lambda: raw.draft(raw_rows))
+        final.publish(new_final, stale_final, notes=notes, only_after=self.final.version)
+        if should_stop():
+            raise RunStopped(f"{self.tables.spec.name}: stopped before the raw table was compacted and stamped")
+        raw.publish(new_raw, stale_raw, notes=notes)
 
 
 def type_and_dedupe(
@@ -50,77 +92,72 @@ def type_and_dedupe(
         now: the load stamp, in UTC; the current time by default.
         keyless: whether pending records without a key `fail` the run before anything is written,
             with `MissingKeyError`, or move to the `quarantine`.
-        extracted_before: take only records extracted before this time. The others stay pending.
+        extracted_before: take only records extracted before this time. The others stay pending,
+            and files that hold nothing else are not rewritten.
         should_stop: asked once the final table is published. If it says so, the run ends there
             with `RunStopped`, as a shutdown would end it.
     """
-    contest = contest_of(tables.spec)
-    raw, final = _snapshots(tables)
-    waits = is_pending() & (F.col("_extracted_at") >= utc_literal(extracted_before)) if extracted_before else None
-
-    def taken(rows: DataFrame) -> DataFrame:
-        return rows if waits is None else rows.where(~waits)
+    run, contest = _Run(tables), contest_of(tables.spec)
+    raw, final, waits = run.raw, run.final, F.lit(False)
+    if extracted_before:
+        waits = is_pending() & (F.col("_extracted_at") >= utc_literal(extracted_before))
+        raw = raw.holding(lambda rows: rows.where(~waits))
 
     batch = raw if contest.ties_on_payload else tables.batch_files(raw)
-    candidates = contest.from_raw(taken(batch.rows_to_parse()))
+    candidates = contest.from_raw(batch.rows_to_parse().where(~waits), all_loaded=contest.ties_on_payload)
     if final.files:
         candidates = candidates.union(contest.from_final(final.rows))
     with cached(contest.winners(candidates).coalesce(tasks_for(tables.spark, batch.size + final.size))) as winners:
-        _check_keys(tables, winners, keyless)
-        compacted = mark_loaded(contest.raw_rows(winners, taken(raw.rows) if final.files else None), now)
-        if waits is not None:
+        run.check_keys(winners, keyless)
+        compacted = mark_loaded(contest.raw_rows(winners, raw.rows.where(~waits) if final.files else None), now)
+        if extracted_before:
             compacted = compacted.union(raw.rows.where(waits))
-        new_final, new_raw = _draft_both(tables, contest.final_rows(winners), compacted)
-    tables.final.publish(new_final, final)
-    if should_stop():
-        raise RunStopped(f"{tables.spec.name}: stopped before the raw table was compacted and stamped")
-    tables.raw.publish(new_raw, raw)
+        run.commit(contest.final_rows(winners), final, compacted, raw, should_stop)
 
 
 def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> DataFrame:
     """Merge only the keys that have pending records. Rows of other keys stay exactly as they are.
 
-    The work follows the batch, not the table: only key columns are scanned to find the files that
-    hold touched keys, only those files are rewritten, and their other rows are not shuffled while
-    the touched keys fit in a broadcast.
+    The work follows the batch, not the table: only key and id columns are scanned to find the files
+    that hold touched keys, only those files are rewritten, and their other rows are not shuffled as
+    long as the touched keys fit in a broadcast.
 
     Returns:
         One row per touched key, with the `old_raw_id` and `new_raw_id` of its final row, null for
         none, and the `action`: insert, update, delete or none.
     """
-    spec, contest = tables.spec, contest_of(tables.spec)
-    raw, final = _snapshots(tables)
-    batch = raw if contest.ties_on_payload else tables.batch_files(raw)
+    run, contest = _Run(tables), contest_of(tables.spec)
+    batch = tables.batch_files(run.raw)
     contenders = materialize(contest.winners(contest.from_raw(batch.rows_to_parse()), pending_apart=True))
-    _check_keys(tables, contenders, keyless)
-    touched = _for_lookup(contenders.where("_is_keyed AND _loaded_at IS NULL").select(contest.key))
+    run.check_keys(contenders, keyless)
+    touched = materialize_lookup(select_pending(contenders).where("_is_keyed").select(contest.key))
 
-    def by_touch(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(touched, [rows[a] == touched[b] for a, b in zip(spec.key_columns, contest.key)], how)
-
-    stale_final = final.holding(lambda rows: by_touch(rows, "left_semi"))
-    stored = contest.from_final(by_touch(stale_final.rows, "left_semi"))
+    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched))
+    stored = contest.from_final(contest.match_keys(stale_final.rows, touched))
     candidates = contenders.join(touched, contest.key, "left_semi").unionByName(stored)
-    winners = materialize(contest.winners(candidates))
 
-    competed = _for_lookup(materialize(candidates.select("_raw_id").distinct()))
-    of_competitors = set(raw.holding(lambda rows: rows.join(competed, "_raw_id", "left_semi")).files)
-    with_pending = set(batch.holding(lambda rows: rows.where(is_pending())).files)
-    stale_raw = raw.only((of_competitors | with_pending).__contains__)
-    settled = mark_loaded(contest.raw_rows(winners, stale_raw.rows.join(competed, "_raw_id", "left_semi")), now)
+    contested_ids = candidates.select("_raw_id")
+    if run.resumes:
+        replaced_already = contest.match_keys(run.final_before_failure().rows, touched)
+        contested_ids = contested_ids.union(replaced_already.select("_raw_id"))
+    contested_ids = materialize_lookup(contested_ids)
+    with_contested = run.raw.holding(lambda rows: rows.join(contested_ids, "_raw_id", "left_semi"))
+    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending))
+    contested = stale_raw.rows.join(contested_ids, "_raw_id", "left_semi")
+    if contest.ties_on_payload:
+        candidates = candidates.unionByName(contest.from_raw(contested, all_loaded=True))
 
-    new_final, new_raw = _draft_both(
-        tables,
-        by_touch(stale_final.rows, "left_anti").union(contest.final_rows(winners)),
-        stale_raw.rows.where(~is_pending()).join(competed, "_raw_id", "left_anti").union(settled),
-    )
-    tables.final.publish(new_final, stale_final)
-    tables.raw.publish(new_raw, stale_raw)
+    winners = materialize(contest.winners(candidates))
+    touched_winners = winners.join(touched, contest.key, "left_semi")
+    other_final = contest.match_keys(stale_final.rows, touched, "left_anti")
+    other_raw = stale_raw.rows.where(~is_pending()).join(contested_ids, "_raw_id", "left_anti")
+    settled = mark_loaded(contest.raw_rows(winners, contested), now)
+    run.commit(other_final.union(contest.final_rows(touched_winners)), stale_final, other_raw.union(settled), stale_raw)
 
-    before = contest.winners(stored).select(*contest.key, F.col("_raw_id").alias("old_raw_id"))
-    after = winners.selectExpr(*contest.key, "IF(_is_tombstone, NULL, _raw_id) AS new_raw_id")
-    key = [F.col(slot).alias(name) for slot, name in zip(contest.key, spec.key, strict=True)]
-    return after.join(before, contest.key, "left").select(*key, change_action(), "old_raw_id", "new_raw_id")
+    before = contest.winners(stored).selectExpr(*contest.key, "_raw_id AS old_raw_id")
+    after = touched_winners.selectExpr(*contest.key, "IF(_is_tombstone, NULL, _raw_id) AS new_raw_id")
+    changes = after.join(before, contest.key, "left")
+    return changes.select(*contest.declared_key, change_action(), "old_raw_id", "new_raw_id")
 
 
 def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> None:
@@ -130,28 +167,3 @@ def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless:
         merge_touched_keys(tables, now, keyless=keyless)
     else:
         type_and_dedupe(tables, now, keyless=keyless)
-
-
-def _snapshots(tables: StreamTables) -> tuple[Snapshot, Snapshot]:
-    raw, final = tables.raw.snapshot(), tables.final.snapshot()
-    if final.schema.simpleString() != tables.spec.final_schema.simpleString():
-        raise DeclarationError(f"{tables.final.path} has other columns than stream {tables.spec.name!r} declares")
-    return raw, final
-
-
-def _check_keys(tables: StreamTables, winners: DataFrame, keyless: Keyless) -> None:
-    rejected = winners.where("NOT _is_keyed")
-    if count := rejected.count():
-        if keyless != "quarantine":
-            raise MissingKeyError(tables.spec.name, count)
-        tables.set_aside(with_key_problem(rejected.select(*RECORD_COLUMNS), tables.spec))
-
-
-def _draft_both(tables: StreamTables, final_rows: DataFrame, raw_rows: DataFrame) -> list[FileSet]:
-    return concurrently(tables.spark, lambda: tables.final.draft(final_rows), lambda: tables.raw.draft(raw_rows))
-
-
-def _for_lookup(values: DataFrame) -> DataFrame:
-    """`values` as the small side of a join, broadcast only if their measured size allows."""
-    size = values.selectExpr(f"sum(octet_length(concat_ws('', *)) + {_HASHED_ROW_BYTES})").first()[0]
-    return broadcast_if_small(values, size or 0)

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.runtime import scratch_path, spread
-from keyfold.sources.catalog import Catalog
+from keyfold.runtime import scratch_path
+from keyfold.sources.catalog import CATALOG_SCHEMA, Catalog
 from keyfold.sources.folders import Folder, escape_glob
+from keyfold.sources.table import FileSet
 from keyfold.sources.warehouse import StreamTables, Warehouse
 from keyfold.spec import Field, StreamSpec
 from keyfold.streaming.inbox import StreamRun
@@ -64,10 +65,7 @@ SCHEMAS = {
     # Everything that a source of users delivered, sync by sync.
     "users_feed": "_raw_id string, sync_no bigint, _data string, _extracted_at timestamp_ntz",
     # A connection's catalog, and the mixed records of its streams.
-    "stream_fields": (
-        "field_id bigint, stream_name string, field_name string, field_type string, "
-        "is_key boolean, is_cursor boolean, description string"
-    ),
+    "stream_fields": CATALOG_SCHEMA,
     "streams_feed": "_raw_id string, stream_name string, _data string, _extracted_at timestamp_ntz",
     # The lines of dump files, records in relaxed JSON, and fields staged as text.
     "bulk_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
@@ -91,12 +89,14 @@ def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table in enough partitions for its texts to be parsed on all cores."""
-    return spread(scan(spark, data_dir, name), *Folder(spark, table_path(data_dir, name)).usage())
+    rows, path = scan(spark, data_dir, name), table_path(data_dir, name)
+    has_many_files = Folder(spark, path).file_count() > 4 * spark.sparkContext.defaultParallelism
+    return rows if has_many_files else FileSet.at(spark, path, rows.schema).rows_to_parse()
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
     """An input table as a stream of at least `batches` micro-batches."""
-    return replay(spark, table_path(data_dir, name), SCHEMAS[name], batches)
+    return replay(spark, table_path(data_dir, name), scan(spark, data_dir, name).schema, batches)
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:

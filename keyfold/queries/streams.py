@@ -1,12 +1,9 @@
 """The input tables replayed as streams. Each job returns its output once the stream is drained."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from keyfold.plans.connection import count_streams
 from keyfold.queries.inputs import USERS, load_catalog, load_stream, new_run, new_warehouse, scan
-from keyfold.runtime import small_frame
 from keyfold.streaming import monitor, sync
 from keyfold.streaming.replay import ranges_of, replay_in_order
 
@@ -27,12 +24,9 @@ def stream_append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the mixed feed into one typed table per declared stream, and count what each table holds."""
-    feed = load_stream(spark, data_dir, "streams_feed", batches=2)
-    streams = sync.sync_catalog_stream(new_warehouse(spark), load_catalog(spark, data_dir), feed, new_run(spark))
-    schema = "stream_name string, quarantined bigint, raw_rows bigint, final_rows bigint, error_rows bigint"
-    nothing = small_frame(spark, [], schema)
-    counts = (tables.counts().select(F.lit(tables.spec.name), *nothing.columns[1:]) for tables in streams)
-    return reduce(DataFrame.union, counts, nothing)
+    warehouse, feed = new_warehouse(spark), load_stream(spark, data_dir, "streams_feed", batches=2)
+    streams = sync.sync_catalog_stream(warehouse, load_catalog(spark, data_dir), feed, new_run(spark))
+    return count_streams(warehouse, streams).select("stream_name", "quarantined", "raw_rows", "final_rows", "error_rows")
 
 
 def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 128 << 20
+# What a row costs in a broadcast hash table, beyond its own values.
+HASHED_ROW_BYTES = 64
+
 MAX_CONCURRENT_JOBS = 8
 
-# Compressed input per task: the least that is worth a task, the least that Spark cuts a file into,
-# and the most that a task should get.
+# Compressed input per task: the least that is worth a task, and the most that a task should get.
 _MIN_TASK_BYTES = 192 << 10
-_MIN_SPLIT_BYTES = 4 << 20
 _MAX_TASK_BYTES = 64 << 20
 
 
@@ -72,21 +73,18 @@ def tasks_for(spark: SparkSession, size_in_bytes: int) -> int:
     return max(1, to_use_cores, size_in_bytes // _MAX_TASK_BYTES)
 
 
-def spread(rows: DataFrame, size_in_bytes: int, file_count: int) -> DataFrame:
-    """Shuffle a scan by its first column if it has too few splits to keep the cores busy.
-
-    Parsing a payload costs far more than moving it. Input with enough splits is left as it is.
-    """
-    tasks = tasks_for(rows.sparkSession, size_in_bytes)
-    splits = max(1, file_count + size_in_bytes // _MIN_SPLIT_BYTES)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
-
-
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Hint a broadcast when the measured size allows it; otherwise leave the join to shuffle."""
     return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def materialize_lookup(values: DataFrame) -> DataFrame:
+    """`materialize` the small side of several joins, and measure it to see whether it can be broadcast."""
+    stored = materialize(values)
+    size = stored.selectExpr(f"sum(octet_length(concat_ws('', *)) + {HASHED_ROW_BYTES})").first()[0]
+    return broadcast_if_small(stored, size or 0)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows that are already in this process, such as a run report, as a local relation."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

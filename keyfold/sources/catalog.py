@@ -12,6 +12,9 @@ from keyfold.spec import CastRules, Field, StreamSpec
 # A catalog is configuration: it is held in memory and broadcast, so its size is checked.
 MAX_CATALOG_FIELDS = 200_000
 
+CATALOG_SCHEMA = """field_id bigint, stream_name string, field_name string, field_type string,
+                    is_key boolean, is_cursor boolean, description string"""
+
 
 class CatalogEntry(NamedTuple):
     """One declared field. `field_id` ascends in column order."""
@@ -55,6 +58,19 @@ class Catalog:
             raise DeclarationError(f"A catalog can declare at most {MAX_CATALOG_FIELDS} fields; split the connection")
         return cls((CatalogEntry(*row) for row in rows), rules)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, rules: CastRules = CastRules()) -> "Catalog":
+        """Read a catalog stored as Parquet or, if the path ends in `.json` or `.jsonl`, as JSON lines."""
+        source = "json" if path.endswith((".json", ".jsonl")) else "parquet"
+        return cls.from_table(spark.read.load(path, source, CATALOG_SCHEMA, mode="FAILFAST"), rules)
+
+    def spec(self, name: str) -> StreamSpec:
+        """A well declared stream. Raises `DeclarationError`, saying why, for any other name."""
+        for spec in self.specs:
+            if spec.name == name:
+                return spec
+        raise DeclarationError(self.rejected.get(name, f"Stream {name!r} is not in the catalog"))
+
     @property
     def stream_names(self) -> list[str]:
         """Every stream that has an entry, well declared or not."""

@@ -16,11 +16,9 @@ from keyfold.columns import RAW_COLUMNS, RAW_SCHEMA
 from keyfold.functions.dates import iso_timestamp
 from keyfold.functions.payloads import is_readable
 from keyfold.operators.records import field_reader
-from keyfold.runtime import broadcast_if_small, cached
+from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, cached
 from keyfold.spec import StreamSpec
 
-_BROADCAST_BYTES_PER_HEADER = 48
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -73,9 +71,9 @@ def read_export(spark: SparkSession, path: str, dialect: Dialect = Dialect()) ->
 
     It trusts the quoting and fails on damage. Use `staged_lines` for files from elsewhere.
     """
-    # With the default null value, Spark would read quoted empty text as null too.
-    options = {**dialect.csv_options, "multiLine": True, "mode": "FAILFAST", "nullValue": "﷐null﷐"}
-    return spark.read.schema(RAW_SCHEMA).options(**options).csv(path)
+    # By default, quoted empty text would read as null, and NUL would act as an escape character.
+    lossless = {"nullValue": "\ufdd0null", "charToEscapeQuoteEscaping": dialect.quote}
+    return spark.read.options(**dialect.csv_options, **lossless).csv(path, RAW_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
 def _with_cells(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -119,7 +117,7 @@ def staged_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = D
     )
     with cached(parsed) as staged:
         headers = staged.where("_in_first_split").groupBy("file_name").agg(F.min("_position").alias("_position"))
-        headers = broadcast_if_small(headers.select("_position"), len(files.inputFiles()) * _BROADCAST_BYTES_PER_HEADER)
+        headers = broadcast_if_small(headers.select("_position"), len(files.inputFiles()) * HASHED_ROW_BYTES)
         data = staged.where(r"reason IS NULL OR line_text NOT IN ('', '\r')").join(headers, "_position", "left_anti")
         yield data.select(*RAW_COLUMNS, "reason", "line_text", "file_name")
 

@@ -21,8 +21,9 @@ class Folder:
     """A folder on shared storage. It does not have to exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._to_path(str(path))
+        self._spark = spark
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(location).toString()
 
@@ -37,10 +38,9 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._system.exists(self._child(name))
 
-    def usage(self) -> tuple[int, int]:
-        """The total length in bytes, and the number, of the files at or below this path."""
-        summary = self._system.getContentSummary(self._child(""))
-        return summary.getLength(), summary.getFileCount()
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._system.getContentSummary(self._child("")).getFileCount()
 
     def data_files(self) -> dict[str, int]:
         """The full path and the length of every file at or below this path that Spark would read."""
@@ -56,6 +56,11 @@ class Folder:
                     found[path] = status.getLen()
         return found
 
+    def row_groups(self) -> int:
+        """The number of row groups in the Parquet file at this path. No more tasks than that can share it."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._system.getConf(), self._child("")).getBlocks().size()
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """The full path and the length of everything that matches a relative glob pattern."""
         found = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()

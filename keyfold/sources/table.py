@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,12 @@ from pyspark.sql.types import StructType
 
 from keyfold.columns import quoted
 from keyfold.errors import WriteConflictError
-from keyfold.runtime import small_frame, spread
+from keyfold.runtime import small_frame, tasks_for
 from keyfold.sources.folders import Folder, escape_glob, path_of_uri
 
+# By default Spark does not cut a file into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -97,6 +100,11 @@ class FileSet:
     schema: StructType
     files: tuple[DataFile, ...] = ()
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, schema: StructType) -> "FileSet":
+        """The files of an existing Parquet file or folder."""
+        return cls(spark, schema, tuple(DataFile(*entry) for entry in Folder(spark, path).data_files().items()))
+
     @property
     def size(self) -> int:
         """The files' total length in bytes."""
@@ -110,24 +118,38 @@ class FileSet:
         return self.spark.read.schema(self.schema).parquet(*(escape_glob(file.path) for file in self.files))
 
     def rows_to_parse(self) -> DataFrame:
-        """The rows, in enough partitions for work as heavy as parsing."""
-        return spread(self.rows, self.size, len(self.files))
+        """The rows, shuffled by their first column if one split would otherwise keep most cores waiting.
 
-    def only(self, keep: Callable[[DataFile], bool]) -> "FileSet":
+        Parsing a payload costs far more than moving it. Input with enough even splits, as any large
+        table has, is left as it is.
+        """
+        tasks = min(tasks_for(self.spark, self.size), self.spark.sparkContext.defaultParallelism)
+        tolerable = 2 * self.size / tasks
+        largest = max(self.files, key=lambda file: file.size, default=None)
+        if largest is None or largest.size <= tolerable:
+            return self.rows
+        split = max(_MIN_SPLIT_BYTES, largest.size / max(1, Folder(self.spark, largest.path).row_groups()))
+        return self.rows.repartition(tasks, quoted(self.schema.names[0])) if split > tolerable else self.rows
+
+    def only(self, keep: Callable[[DataFile], bool]) -> Self:
         """The files for which `keep` holds."""
-        return FileSet(self.spark, self.schema, tuple(filter(keep, self.files)))
+        return replace(self, files=tuple(filter(keep, self.files)))
 
-    def without(self, other: "FileSet") -> "FileSet":
+    def without(self, other: "FileSet") -> Self:
         """The files that are not in `other`."""
         excluded = set(other.files)
         return self.only(lambda file: file not in excluded)
 
+    def plus(self, other: "FileSet") -> Self:
+        """These files and those of `other`."""
+        return replace(self, files=tuple(dict.fromkeys((*self.files, *other.files))))
+
     def part(self, partition: str) -> "FileSet":
         """One partition's files, stripped of their label so that a table of any layout can take them."""
         files = (file._replace(partition=None) for file in self.files if file.partition == partition)
         return FileSet(self.spark, self.schema, tuple(files))
 
-    def holding(self, narrow: Callable[[DataFrame], DataFrame]) -> "FileSet":
+    def holding(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The files with a row that passes `narrow`, a filter or semi join. Only its columns are read."""
         if not self.files:
             return self
@@ -218,17 +240,18 @@ class Table:
         *,
         schema: StructType | None = None,
         notes: Mapping[str, str | int] | None = None,
+        only_after: int | None = None,
     ) -> None:
         """In one step, show the `added` files and hide those they are `replacing`.
 
-        Files that were appended since `replacing` was read stay. Files that the table already
-        has are not added twice.
+        Files that were appended since `replacing` was read stay, unless `only_after` demands that
+        the table is still at that version. Files that the table already has are not added twice.
         """
         hidden = {file.path for file in replacing.files} if replacing else set()
         while True:
             current = self.snapshot()
             files = {file.path: file for file in current.files}
-            if not hidden <= files.keys():
+            if not hidden <= files.keys() or only_after not in (None, current.version):
                 raise WriteConflictError(f"{self.path} was rewritten by another job")
             files = {path: file for path, file in files.items() if path not in hidden}
             files.update((file.path, file) for file in (added.files if added else ()))
@@ -273,8 +296,7 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Add the rows of existing Parquet data without copying it. The files are only ever read."""
-        files = tuple(DataFile(*entry) for entry in Folder(self.spark, path).data_files().items())
-        self.publish(FileSet(self.spark, self.snapshot().schema, files))
+        self.publish(FileSet.at(self.spark, path, self.snapshot().schema))
 
     def obsolete_files(self, keep_versions: int = 2) -> list[str]:
         """The table's own data files that only versions before the last `keep_versions` use.

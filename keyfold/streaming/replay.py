@@ -1,13 +1,15 @@
 """Stored records as a stream, to backfill a streaming job or to rehearse it on history."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyfold.runtime import scratch_path
+from keyfold.runtime import scratch_path, tasks_for
 from keyfold.sources.folders import Folder, escape_glob
+from keyfold.sources.table import FileSet
 
 
 def watch_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -25,14 +27,15 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int) ->
 
     A table with enough files is streamed where it lies. One with fewer is cut into more first.
     """
-    rows = spark.read.schema(schema).parquet(escape_glob(path))
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
+    table = FileSet.at(spark, path, schema)
+    if len(table.files) < batches:
         path = scratch_path(spark, "replay")
-        rows_per_file = max(1, (rows.count() - 1) // (batches - 0.5))
-        rows.write.option("maxRecordsPerFile", int(rows_per_file)).parquet(path)
-        file_count = len(Folder(spark, path).data_files())
-    return watch_parquet(spark, path, schema, max(1, file_count // batches))
+        file_count = batches * tasks_for(spark, table.size // batches)
+        table.rows.write.option("maxRecordsPerFile", max(1, int(table.rows.count() / (file_count - 0.5)))).parquet(path)
+        table = FileSet.at(spark, path, schema)
+    # The most files per batch that still leave some for the last batch.
+    most = (len(table.files) - 1) // (batches - 1) if batches > 1 else len(table.files)
+    return watch_parquet(spark, path, schema, max(1, min(most, math.ceil(len(table.files) / batches))))
 
 
 def ranges_of(rows: DataFrame, name: str, count: int) -> list[Column]:

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from keyfold.session import get_session, local_settings
 from keyfold.sources.warehouse import Warehouse
 from tests.model.data import Data
 from tests.odd_tables import write_odd_tables
@@ -12,19 +12,13 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = get_session(local_settings(os.cpu_count()) | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

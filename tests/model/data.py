@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 from functools import cache, cached_property
 from operator import attrgetter
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 
 from tests.model.values import Record, Stored, dump_record
@@ -51,6 +53,20 @@ def assert_rows(frame, expected):
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def run_sql(statement, folder):
+    with duckdb.connect() as connection:
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(frame, statement, folder):
+    """The frame has the column names, the types and the rows that the statement gives."""
+    actual, expected = frame.toArrow(), run_sql(statement, folder)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types), expected.schema
+    assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+
+
 class Data:
     """The tables of one folder."""
 
