@@ -120,7 +120,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
     try:
-        return 0 if options.job(Warehouse(spark, options.warehouse), Catalog.read(spark, options.catalog), options) else 1
+        catalog = Catalog.read(spark, options.catalog)
+        return 0 if options.job(Warehouse(spark, options.warehouse), catalog, options) else 1
     except (DeclarationError, MissingKeyError) as refusal:
         _log.error("%s", refusal)
         return 1

@@ -127,8 +127,8 @@ def variant_kind(value: Column) -> Column:
 
 def container_kind(value: Column) -> Column:
     """Whether a parsed value is an `object` or an `array`; null for a scalar."""
-    is_object, is_array = (F.try_variant_get(value, "$", shape).isNotNull() for shape in ("struct<>", "array<struct<>>"))
-    return F.when(is_object, "object").when(is_array, "array")
+    as_object, as_array = (F.try_variant_get(value, "$", shape) for shape in ("struct<>", "array<struct<>>"))
+    return F.when(as_object.isNotNull(), "object").when(as_array.isNotNull(), "array")
 
 
 def compact_json(text: Column) -> Column:

@@ -26,14 +26,14 @@ def undeclared_fields(feed: DataFrame, catalog: Catalog, marker: str = DELETE_MA
     sent = feed.select("stream_name", "_raw_id", "_extracted_at", F.explode(members(F.col("_data"), exact=False)))
     return (
         sent.where(F.col("key") != marker)
-        .selectExpr("stream_name", "key AS field_name", "_raw_id", "_extracted_at", "is_variant_null(value) AS _is_null")
+        .selectExpr("stream_name", "key AS field_name", "_raw_id", "_extracted_at", "is_variant_null(value) AS _null")
         .join(F.broadcast(declared), ["stream_name", "field_name"], "left_anti")
         .distinct()
         .groupBy("stream_name", "field_name")
         .agg(
             F.col("stream_name").isin(catalog.stream_names).alias("stream_declared"),
             F.expr("count(*) AS records"),
-            F.expr("count_if(NOT _is_null) AS filled_records"),
+            F.expr("count_if(NOT _null) AS filled_records"),
             F.expr("min(_extracted_at) AS first_seen"),
             F.expr("max(_extracted_at) AS last_seen"),
         )
@@ -82,28 +82,39 @@ def nested_path_profile(records: DataFrame) -> DataFrame:
     frontier = (
         records.select("_raw_id", root)
         .where(container_kind(F.col("_unopened")) == "object")
-        .selectExpr("_raw_id", "'$' AS path", "0L AS depth", "false AS _in_array", "_unopened")
+        .selectExpr("_raw_id", "CAST(array() AS ARRAY<STRING>) AS _steps", "false AS _in_array", "_unopened")
     )
+    # Outside arrays a record has a path at most once, so there raw ids are neither written nor shuffled.
+    needed_id = F.expr("IF(_in_array OR _unopened IS NOT NULL, _raw_id, NULL)")
     found, levels = [], 2
     while not found or not frontier.isEmpty():
-        found.append(materialize(_open_levels(frontier, levels)))
+        found.append(materialize(_open_levels(frontier, levels).withColumn("_raw_id", needed_id)))
         frontier = found[-1].where("_unopened IS NOT NULL")
         levels = min(2 * levels, _MAX_LEVELS_PER_PASS)
-    # Outside arrays a record has a path at most once, so raw ids need to be shuffled only inside them.
     return (
         reduce(DataFrame.union, found)
-        .groupBy("path", "json_kind", "depth")
+        .groupBy("_steps", "json_kind")
         .agg(
             F.expr("count(*) AS value_count"),
             F.expr("count(DISTINCT IF(_in_array, _raw_id, NULL)) + count_if(NOT _in_array) AS record_count"),
         )
+        .selectExpr(
+            "concat_ws('', '$', transform(_steps, name -> IF(name IS NULL, '[*]', to_json(array(name))))) AS path",
+            "json_kind",
+            "CAST(size(_steps) AS BIGINT) AS depth",
+            "value_count",
+            "record_count",
+        )
     )
 
 
 def _open_levels(containers: DataFrame, levels: int) -> DataFrame:
-    """One row for each value down to `levels` below the containers. Only the deepest stay `_unopened`."""
+    """One row for each value down to `levels` below the containers. Only the deepest stay `_unopened`.
+
+    `_steps` holds the member names that lead to a value, and null for each array on the way.
+    """
     tvf = containers.sparkSession.tvf
-    kind = F.when(F.expr("pos IS NULL"), F.col("json_kind")).otherwise(variant_kind(F.col("value")))
+    kind = F.when(F.col("_opens"), variant_kind(F.col("value"))).otherwise(F.col("json_kind"))
     rows = containers.withColumn("json_kind", F.lit(None).cast("string"))
     for level in range(levels):
         # A container found in this pass goes on twice: once to be counted, once to be opened.
@@ -116,9 +127,8 @@ def _open_levels(containers: DataFrame, levels: int) -> DataFrame:
             .withColumn("json_kind", kind)
             .selectExpr(
                 "_raw_id",
-                "path || CASE WHEN NOT _opens THEN '' WHEN key IS NULL THEN '[*]' ELSE to_json(array(key)) END AS path",
+                "IF(_opens, concat(_steps, array(key)), _steps) AS _steps",
                 "json_kind",
-                "depth + IF(_opens, 1, 0) AS depth",
                 "_in_array OR _opens AND key IS NULL AS _in_array",
                 "IF(json_kind IN ('object', 'array'), value, NULL) AS _unopened",
             )

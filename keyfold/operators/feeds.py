@@ -55,7 +55,7 @@ def validate_keys(feed: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def profile_columns(feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """For each field of each well declared stream: exact null, invalid and valid counts, and estimated distinct values."""
+    """Per field of each well declared stream: exact null, invalid and valid counts, and estimated distinct values."""
     fields, column = catalog.valid_fields(feed.sparkSession), ["stream_name", "field_name"]
     counts = (
         _declared_values(distinct_records(feed), fields, catalog.rules)

@@ -54,7 +54,8 @@ def cast_error_details(records: DataFrame, spec: StreamSpec) -> DataFrame:
         read(records)
         .select("_raw_id", *read.key_columns, F.explode(F.array(*map(error, read.value))).alias("_error"))
         .where("_error IS NOT NULL")
-        .select("_raw_id", "_error.field_name", *spec.key_columns, "_error.expected_type", "_error.sent_text", "_error.message")
+        .select("*", "_error.*")
+        .select("_raw_id", "field_name", *spec.key_columns, "expected_type", "sent_text", "message")
     )
 
 

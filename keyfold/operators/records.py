@@ -7,7 +7,7 @@ the row itself always stays.
 
 import json
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property, lru_cache, reduce
 
@@ -18,7 +18,7 @@ from keyfold.columns import RAW_COLUMNS, is_pending, utc_literal
 from keyfold.functions.casts import can_fail, to_declared_type
 from keyfold.functions.ids import random_id
 from keyfold.functions.payloads import field_text_steps, may_have_member_sql
-from keyfold.spec import Field, StreamSpec
+from keyfold.spec import StreamSpec
 
 
 class FieldReader:
@@ -83,12 +83,8 @@ class FieldReader:
 
     @cached_property
     def meta(self) -> Column:
-        """`{"errors":[...]}` with one message per invalid field, in declared order."""
-        messages = [
-            F.when(self.is_invalid[name], json.dumps(error_message(name), ensure_ascii=False))
-            for name in fallible_names(self._spec)
-        ]
-        return F.concat(F.lit('{"errors":['), F.concat_ws(",", *messages), F.lit("]}"))
+        """The record's `_meta`. The reader has to cover every field that can be invalid."""
+        return error_list(self._spec, self.is_invalid)
 
     @cached_property
     def typed_row(self) -> list[Column]:
@@ -108,9 +104,13 @@ def field_reader(spec: StreamSpec, names: Sequence[str] | None = None, *, verbat
     return _shared_reader(spec, spec.names if names is None else tuple(dict.fromkeys(names)), verbatim)
 
 
-def error_message(field_name: str) -> str:
-    """What `_meta` says about an invalid value."""
-    return f"Problem with `{field_name}`"
+def error_list(spec: StreamSpec, is_invalid: Mapping[str, Column]) -> Column:
+    """`_meta`: `{"errors":[...]}` with one message per invalid field, in declared order."""
+    messages = [
+        F.when(is_invalid[name], json.dumps(f"Problem with `{name}`", ensure_ascii=False))
+        for name in fallible_names(spec)
+    ]
+    return F.concat(F.lit('{"errors":['), F.concat_ws(",", *messages), F.lit("]}"))
 
 
 def may_be_in_batch_sql(spec: StreamSpec) -> str:
@@ -135,6 +135,13 @@ def select_batch(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     return select_pending(raw).unionByName(select_tombstones(raw.where(~is_pending()), spec))
 
 
+def select_settled(raw: DataFrame, spec: StreamSpec) -> DataFrame:
+    """The rows that `select_batch` leaves: loaded records that are no tombstones. No merge needs them."""
+    read, loaded = field_reader(spec, ()), raw.where(~is_pending())
+    possible = F.expr(may_have_member_sql("_data", spec.delete_marker))
+    return loaded.where(~possible).union(read(loaded.where(possible)).where(~read.is_tombstone).select(raw.columns))
+
+
 def extract_fields(records: DataFrame, spec: StreamSpec, names: Sequence[str] | None = None) -> DataFrame:
     """Each record's `_raw_id`, `is_readable`, the named fields and the delete marker, as untyped text."""
     read = field_reader(spec, names, verbatim=True)

@@ -1,5 +1,7 @@
 """Cheap estimates for sizing and screening: distinct keys, lag quantiles, touched keys and samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def approx_distinct_keys(records: DataFrame, spec: StreamSpec) -> DataFrame:
     )
 
 
-def approx_lag_quantiles(records: DataFrame, spec: StreamSpec, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approx_lag_quantiles(records: DataFrame, spec: StreamSpec, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per day, estimated percentiles and the exact maximum of extraction time minus cursor, in microseconds."""
     read = field_reader(spec, [spec.cursor])
     seconds = (F.col("_extracted_at") - read.value[spec.cursor]).cast("decimal(20,6)")

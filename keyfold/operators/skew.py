@@ -7,20 +7,23 @@ or join would send them to a single task.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from keyfold.columns import quoted
 from keyfold.runtime import materialize
 
 MAX_SLICES = 8192
 _SLICES_PER_PARTITION = 16
+_MIN_SLICE_ROWS = 50
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _slice_count(spark: SparkSession) -> int:
-    return min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _rows_per_slice(rows: DataFrame) -> int:
+    """A size that gives every shuffle partition several slices, and no more than `MAX_SLICES` in all."""
+    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(_MIN_SLICE_ROWS, rows.count() // slices + 1)
 
 
 class KeyOrder:
@@ -44,11 +47,9 @@ class KeyOrder:
 
         position = F.struct(_positional_struct(self._key_columns).alias("key"), self._order.alias("order"))
         placed = rows.withColumn("_position", position)
-        fences, fence_count = _draw_fences(placed.select("_position"))
-        hot_keys = rows.sparkSession.range(1, numPartitions=1).select(F.explode(fences["key"]).alias("_hot"))
-        of_hot_keys = placed.join(F.broadcast(hot_keys), F.expr("_position.key = _hot"), "left_semi")
-        self._rows = _with_slice(placed, fences, fence_count)
-        self._rows_of_hot_keys = _with_slice(of_hot_keys, fences, fence_count)
+        fences = _Fences(placed)
+        self._rows = fences.with_slice(placed)
+        self._rows_of_hot_keys = fences.with_slice(fences.of_hot_keys(placed))
 
     def with_number(self, name: str, total: str) -> DataFrame:
         """Add each row's number within its key, from 1, and the key's row count."""
@@ -100,27 +101,40 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _draw_fences(positions: DataFrame) -> tuple[Column, int]:
-    """The fences as a sorted literal array, so that every task sees the same ones, and their number."""
-    wanted = _slice_count(positions.sparkSession)
-    drawn = positions.sample(wanted / max(positions.count(), wanted), seed=0).limit(MAX_SLICES)
-    spelled, count = (
-        drawn.withColumn("_draws", F.expr("count(*) OVER (PARTITION BY _position.key)"))
-        .where("_draws > 1")
-        .select(F.to_json(F.sort_array(F.collect_list("_position")), _MICROSECONDS), F.count("*"))
-        .first()
-    )
-    return F.from_json(F.lit(spelled), ArrayType(positions.schema[0].dataType), _MICROSECONDS), count
+class _Fences:
+    """Positions drawn from the hot keys. They enter plans as literals, so every task sees the same ones."""
+
+    def __init__(self, placed: DataFrame):
+        self._type = placed.schema["_position"].dataType
+        drawn = placed.select("_position").sample(1 / _rows_per_slice(placed), seed=0).limit(MAX_SLICES)
+        hot = drawn.withColumn("_draws", F.expr("count(*) OVER (PARTITION BY _position.key)")).where("_draws > 1")
+        self._sorted, self._keys = hot.select(
+            F.transform(F.sort_array(F.collect_list("_position")), lambda fence: F.to_json(fence, _MICROSECONDS)),
+            F.collect_set(F.to_json("_position.key", _MICROSECONDS)),
+        ).first()
+
+    def of_hot_keys(self, placed: DataFrame) -> DataFrame:
+        """The rows whose key has fences."""
+        keys = F.explode(_array_literal(self._keys, self._type["key"].dataType)).alias("_hot_key")
+        hot_keys = placed.sparkSession.range(1, numPartitions=1).select(keys)
+        return placed.join(F.broadcast(hot_keys), F.expr("_position.key = _hot_key"), "left_semi")
+
+    def with_slice(self, placed: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of fences up to the row's position.
+
+        It is a binary search that finds one bit per projection, from the highest. Each projection
+        holds only the fences that its step can be asked about.
+        """
+        rows, found = placed.withColumn("_slice", F.lit(0)), F.col("_slice")
+        for bit in reversed(range(len(self._sorted).bit_length())):
+            midpoints = _array_literal(self._sorted[(1 << bit) - 1 :: 2 << bit], self._type)
+            is_past = F.get(midpoints, found) <= F.col("_position")
+            rows = rows.withColumn("_slice", 2 * found + F.when(is_past, 1).otherwise(0))
+        return rows
 
 
-def _with_slice(placed: DataFrame, fences: Column, fence_count: int) -> DataFrame:
-    """Add `_slice`, the number of fences up to the row's position, by a binary search of one projection per bit."""
-    passed, position = F.col("_slice"), F.col("_position")
-    rows = placed.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(fence_count.bit_length())):
-        further = passed + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(F.get(fences, further - 1) <= position, further).otherwise(passed))
-    return rows
+def _array_literal(spelled: Sequence[str], element_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(spelled)}]"), ArrayType(element_type), _MICROSECONDS)
 
 
 def salted_join(records: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -131,10 +145,9 @@ def salted_join(records: DataFrame, per_key: DataFrame, key: Sequence[str]) -> D
     `records` needs distinct `_raw_id`s and is read more than once, so pass a stored table.
     """
     on = list(key)
-    rows_per_piece = records.count() // _slice_count(records.sparkSession) + 1
     hot_keys = F.broadcast(
         records.groupBy(*map(quoted, key))
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+        .agg(F.ceil(F.count("*") / _rows_per_slice(records)).alias("_pieces"))
         .where("_pieces > 1")
     )
     left = records.join(hot_keys, on, "left").withColumn("_salt", F.expr("pmod(xxhash64(_raw_id), nvl(_pieces, 1))"))

@@ -3,7 +3,7 @@
 Both kinds of *candidate* share one shape, whose names cannot clash with declared fields:
 
 * `_key0`, `_key1`, ..., `_cursor`, `_raw_id`, `_extracted_at`, `_is_keyed` and `_is_tombstone`;
-* `_data` and `_loaded_at`, filled for a raw record;
+* `_data`, `_loaded_at` and `_cursor_is_invalid`, filled for a raw record;
 * `_stored`, the whole typed row, filled for a row of the final table.
 
 A record competes with its payload still untyped. Most versions lose, so most are never typed.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import RAW_COLUMNS, is_pending, quoted
-from keyfold.operators.records import as_pending, field_reader, may_be_in_batch_sql
+from keyfold.operators.records import as_pending, error_list, field_reader, may_be_in_batch_sql
 from keyfold.operators.versions import keep_greatest, version_order
 from keyfold.spec import StreamSpec
 
@@ -34,6 +34,7 @@ class Contest:
         return [
             *(read.value[name].alias(slot) for name, slot in zip(self._spec.key, self.key, strict=True)),
             read.value[self._spec.cursor].alias("_cursor"),
+            read.is_invalid[self._spec.cursor].alias("_cursor_is_invalid"),
             read.is_keyed.alias("_is_keyed"),
             read.is_tombstone.alias("_is_tombstone"),
             *map(F.col, RAW_COLUMNS),
@@ -42,11 +43,19 @@ class Contest:
 
     @cached_property
     def _final_columns(self) -> list[Column]:
-        typed_row, stored = field_reader(self._spec).typed_row, F.col("_stored")
-        return [
-            F.when(stored.isNull(), typed).otherwise(stored[name]).alias(name)
-            for name, typed in zip(self._spec.final_schema.names, typed_row, strict=True)
-        ]
+        """A winner's typed row. Its key and cursor were read for the contest and are not read again."""
+        spec, stored = self._spec, F.col("_stored")
+        read = field_reader(spec, spec.content_names)
+        is_invalid = {spec.cursor: F.col("_cursor_is_invalid"), **dict.fromkeys(spec.key, F.lit(False))}
+        typed = {
+            **dict(zip((spec.cursor, *spec.key), map(F.col, ("_cursor", *self.key)), strict=True)),
+            **read.value,
+            "_meta": error_list(spec, is_invalid | read.is_invalid),
+            "_raw_id": F.col("_raw_id"),
+            "_extracted_at": F.col("_extracted_at"),
+        }
+        is_record = stored.isNull()
+        return [F.when(is_record, typed[name]).otherwise(stored[name]).alias(name) for name in spec.final_schema.names]
 
     def from_raw(self, raw: DataFrame, *, all_loaded: bool = False) -> DataFrame:
         """The records that compete: the pending ones, and the keyed tombstones loaded earlier.
@@ -65,6 +74,7 @@ class Contest:
         return final.selectExpr(
             *(f"{column} AS {slot}" for column, slot in zip(self._spec.key_columns, self.key, strict=True)),
             f"{quoted(self._spec.cursor)} AS _cursor",
+            "false AS _cursor_is_invalid",
             "true AS _is_keyed",
             "false AS _is_tombstone",
             "_raw_id",
@@ -97,7 +107,7 @@ class Contest:
     def final_rows(self, winners: DataFrame) -> DataFrame:
         """The typed rows of the live winners. A winning tombstone leaves its key without a row."""
         live = winners.where("_is_keyed AND NOT _is_tombstone")
-        return field_reader(self._spec)(live).select(self._final_columns)
+        return field_reader(self._spec, self._spec.content_names)(live).select(self._final_columns)
 
     def raw_rows(self, winners: DataFrame, raw: DataFrame | None = None) -> DataFrame:
         """The compacted raw table: the record behind each winner, tombstones included, once.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import RECORD_COLUMNS, SYSTEM_COLUMNS
-from keyfold.plans.merge import Keyless
-from keyfold.plans.sync import try_merge
+from keyfold.errors import DeclarationError, MissingKeyError
+from keyfold.plans.merge import Keyless, merge_pending
 from keyfold.runtime import concurrently, small_frame
 from keyfold.sources.catalog import Catalog
 from keyfold.sources.table import FileSet, Layout
@@ -22,6 +22,8 @@ _log = logging.getLogger(__name__)
 # The route of records whose stream is not well declared.
 UNROUTED = "none"
 
+Refusal = MissingKeyError | DeclarationError
+
 
 def create_tables(warehouse: Warehouse, catalog: Catalog, by_day: bool = False) -> list[StreamTables]:
     """Create the absent tables of every well declared stream. Existing tables keep their rows."""
@@ -60,17 +62,23 @@ def with_route(feed: DataFrame, catalog: Catalog) -> DataFrame:
 
 def merge_routed(
     streams: Sequence[StreamTables], routed: FileSet, keyless: Keyless, now: datetime | None = None
-) -> list[int]:
+) -> list[Refusal | None]:
     """Hand each stream its own files as pending raw rows, uncopied, and merge the streams side by side.
 
-    Returns, for each stream, the number of keyless records that refused its merge.
+    Returns, for each stream, what refused its merge, if anything. Its records then stay pending.
     """
 
-    def merge(route: int, tables: StreamTables) -> int:
+    def merge(route: int, tables: StreamTables) -> Refusal | None:
         arrived = routed.part(str(route))
         if arrived.files:
             tables.raw.publish(arrived)
-        return try_merge(tables, now, keyless=keyless) if arrived.files or tables.has_pending() else 0
+        try:
+            if arrived.files or tables.has_pending():
+                merge_pending(tables, now, keyless=keyless)
+        except (MissingKeyError, DeclarationError) as refusal:
+            _log.error("%s", refusal)
+            return refusal
+        return None
 
     return concurrently(routed.spark, *(partial(merge, *numbered) for numbered in enumerate(streams)))
 
@@ -84,15 +92,16 @@ def sync_catalog(
 
     Returns:
         The report that is also saved as the table `sync_report`: per stream its `status` (synced,
-        failed or skipped), `delivered_rows`, `missing_keys`, and the `problem` with its declaration.
+        failed or skipped), `delivered_rows`, `missing_keys`, and the `problem`, if any.
     """
     streams = create_tables(warehouse, catalog)
     routed = Layout.by_column("route").write(with_route(feed, catalog), f"{warehouse.path}/landed/{uuid.uuid4().hex}")
-    missing = merge_routed(streams, routed, keyless, now)
+    refusals = merge_routed(streams, routed, keyless, now)
 
     outcomes = [(name, "skipped", 0, problem) for name, problem in catalog.rejected.items()]
-    for spec, count in zip(catalog.specs, missing, strict=True):
-        outcomes.append((spec.name, "failed" if count else "synced", count, None))
+    for spec, refusal in zip(catalog.specs, refusals, strict=True):
+        missing = refusal.count if isinstance(refusal, MissingKeyError) else 0
+        outcomes.append((spec.name, "failed", missing, str(refusal)) if refusal else (spec.name, "synced", 0, None))
     report = (
         small_frame(warehouse.spark, outcomes, "stream_name string, status string, missing_keys bigint, problem string")
         .join(routed.rows.groupBy("stream_name").count(), "stream_name", "full")

@@ -18,14 +18,15 @@ from keyfold.operators.records import (
     mark_loaded,
     select_batch,
     select_pending,
+    select_settled,
     type_records,
 )
 from keyfold.operators.versions import drop_superseded
 from keyfold.operators.winners import contest_of
 from keyfold.runtime import cached, materialize, tasks_for
 from keyfold.sources.table import Table
-from keyfold.sources.warehouse import RAW_DAY_LAYOUT, StreamTables
-from keyfold.spec import Field, StreamSpec
+from keyfold.sources.warehouse import StreamTables
+from keyfold.spec import Field
 
 _log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def append_typed(tables: StreamTables, now: datetime | None = None) -> None:
 
 
 def _stamp_version(raw: Table, version: int, now: datetime | None) -> None:
-    stale = raw.snapshot(version).holding(select_pending)
+    taken = set(raw.snapshot(version).files)
+    stale = raw.snapshot().only(lambda file: file in taken).holding(select_pending)
     raw.publish(raw.draft(mark_loaded(stale.rows, now)), stale, notes={_APPENDED_FROM: version})
 
 
@@ -135,14 +137,12 @@ def expire_raw(tables: StreamTables, today: date, retention_days: int) -> None:
     """Remove the loaded live records that were extracted more than `retention_days` ago.
 
     Pending records and tombstones stay however old they are, so later merges give the same final
-    table. Only expired partitions are read and rewritten if raw is partitioned by day; otherwise,
-    the files that hold expired rows.
+    table. Only files with something to remove are rewritten, and if raw is partitioned by day, only
+    expired days are read.
     """
     cutoff = (today - timedelta(days=retention_days)).isoformat()
     raw, expired = tables.raw.snapshot(), F.expr(f"_extracted_at < TIMESTAMP_NTZ '{cutoff}'")
-    if raw.layout.partition_sql == RAW_DAY_LAYOUT.partition_sql:
-        stale = raw.only(lambda file: file.partition is None or file.partition < cutoff)
-    else:
-        stale = raw.holding(lambda rows: rows.where(expired))
-    kept = select_batch(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
-    tables.raw.publish(tables.raw.draft(kept), stale)
+    stale = raw.of_days(lambda day: day < cutoff).holding(lambda rows: select_settled(rows.where(expired), tables.spec))
+    if stale.files:
+        kept = select_batch(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
+        tables.raw.publish(tables.raw.draft(kept), stale)

@@ -21,16 +21,24 @@ from keyfold.operators.history import change_action
 from keyfold.operators.keys import with_key_problem
 from keyfold.operators.records import mark_loaded, select_pending
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import cached, concurrently, materialize, materialize_lookup, tasks_for
+from keyfold.runtime import (
+    HASHED_ROW_BYTES,
+    cached,
+    concurrently,
+    materialize,
+    materialize_lookup,
+    max_broadcast_bytes,
+    tasks_for,
+)
 from keyfold.sources.table import FileSet, Snapshot
 from keyfold.sources.warehouse import StreamTables
 
 Keyless = Literal["fail", "quarantine"]
 
-# `merge_pending` works on touched keys alone once the final table is this large and this many
-# times the size of the batch. Below that, one pass over everything takes fewer steps.
+# Below this size of the final table, one pass over everything beats the extra steps of a touched merge.
 TOUCHED_MERGE_MIN_BYTES = 1 << 30
-TOUCHED_MERGE_MIN_RATIO = 4
+# What a pending record can add to a touched merge's largest broadcast: its own raw id and a stored one.
+_LOOKUP_BYTES_PER_RECORD = 2 * (36 + HASHED_ROW_BYTES)
 
 # Both tables note the version of the final table that their last merge started from. The notes
 # differ exactly when that merge died between its two commits.
@@ -44,7 +52,7 @@ class _Run:
         self.tables = tables
         self.raw, self.final = tables.raw.snapshot(), tables.final.snapshot()
         if self.final.schema.simpleString() != tables.spec.final_schema.simpleString():
-            raise DeclarationError(f"{tables.final.path} has other columns than stream {tables.spec.name!r} declares")
+            raise DeclarationError(f"{tables.spec.name}: the final table has other columns than declared; rebuild it")
         noted = self.final.notes.get(_MERGE_BASE)
         self.resumes = noted != self.raw.notes.get(_MERGE_BASE)
         self._base = noted if self.resumes else self.final.version
@@ -120,7 +128,7 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
 
     The work follows the batch, not the table: only key and id columns are scanned to find the files
     that hold touched keys, only those files are rewritten, and their other rows are not shuffled as
-    long as the touched keys fit in a broadcast.
+    long as the touched keys fit in a broadcast. Small files left by earlier runs are folded in.
 
     Returns:
         One row per touched key, with the `old_raw_id` and `new_raw_id` of its final row, null for
@@ -132,7 +140,7 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     run.check_keys(contenders, keyless)
     touched = materialize_lookup(select_pending(contenders).where("_is_keyed").select(contest.key))
 
-    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched))
+    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched)).plus(run.final.crumbs())
     stored = contest.from_final(contest.match_keys(stale_final.rows, touched))
     candidates = contenders.join(touched, contest.key, "left_semi").unionByName(stored)
 
@@ -140,17 +148,17 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     if run.resumes:
         replaced_already = contest.match_keys(run.final_before_failure().rows, touched)
         contested_ids = contested_ids.union(replaced_already.select("_raw_id"))
-    contested_ids = materialize_lookup(contested_ids)
+    contested_ids = materialize_lookup(contested_ids.distinct())
     with_contested = run.raw.holding(lambda rows: rows.join(contested_ids, "_raw_id", "left_semi"))
-    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending))
+    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending)).plus(run.raw.crumbs())
     contested = stale_raw.rows.join(contested_ids, "_raw_id", "left_semi")
     if contest.ties_on_payload:
         candidates = candidates.unionByName(contest.from_raw(contested, all_loaded=True))
 
     winners = materialize(contest.winners(candidates))
     touched_winners = winners.join(touched, contest.key, "left_semi")
-    other_final = contest.match_keys(stale_final.rows, touched, "left_anti")
-    other_raw = stale_raw.rows.where(~is_pending()).join(contested_ids, "_raw_id", "left_anti")
+    other_final = contest.match_keys(stale_final.rows_to_copy(), touched, "left_anti")
+    other_raw = stale_raw.rows_to_copy().where(~is_pending()).join(contested_ids, "_raw_id", "left_anti")
     settled = mark_loaded(contest.raw_rows(winners, contested), now)
     run.commit(other_final.union(contest.final_rows(touched_winners)), stale_final, other_raw.union(settled), stale_raw)
 
@@ -161,9 +169,17 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
 
 
 def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> None:
-    """Merge in whichever way is cheaper. On tables that only merges have written, both give the same rows."""
-    batch_size = tables.batch_files(tables.raw.snapshot()).size
-    if tables.final.snapshot().size >= max(TOUCHED_MERGE_MIN_BYTES, TOUCHED_MERGE_MIN_RATIO * batch_size):
+    """Merge in whichever way is cheaper. On tables that only merges have written, both give the same rows.
+
+    That is `merge_touched_keys` if the final table is large and the batch's keys can be broadcast. A
+    larger batch touches nearly every file anyway, and `type_and_dedupe` shuffles each table only once.
+    """
+
+    def batch_fits_a_broadcast() -> bool:
+        pending = select_pending(tables.batch_files(tables.raw.snapshot()).rows).count()
+        return pending * _LOOKUP_BYTES_PER_RECORD <= max_broadcast_bytes(tables.spark)
+
+    if tables.final.snapshot().size >= TOUCHED_MERGE_MIN_BYTES and batch_fits_a_broadcast():
         merge_touched_keys(tables, now, keyless=keyless)
     else:
         type_and_dedupe(tables, now, keyless=keyless)

@@ -26,7 +26,8 @@ TIMESTAMPS = rf"""
     SELECT row_id, {typed("sent", "timestamp")} AS updated_at,
         coalesce(updated_at, CASE WHEN contains(sent, '0000') THEN NULL
             WHEN regexp_full_match(sent, '\d\d/\d\d/\d{{4}}') THEN try_strptime(sent, '%m/%d/%Y')
-            WHEN regexp_full_match(sent, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d') THEN try_strptime(sent, '%m/%d/%Y %H:%M:%S')
+            WHEN regexp_full_match(sent, '\d\d/\d\d/\d{{4}} \d\d:\d\d:\d\d')
+                THEN try_strptime(sent, '%m/%d/%Y %H:%M:%S')
             WHEN regexp_full_match(sent, '\d{{4}}/\d\d/\d\d') THEN try_strptime(sent, '%Y/%m/%d')
             WHEN regexp_full_match(sent, '\d\d? [A-Za-z]{{3}} \d{{4}}') THEN try_strptime(sent, '%d %b %Y')
             WHEN regexp_full_match(sent, '[A-Za-z]+ \d\d?, \d{{4}}') THEN try_strptime(sent, '%B %d, %Y')

@@ -24,8 +24,9 @@ def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, catalog = new_warehouse(spark), load_catalog(spark, data_dir)
     connection.sync_catalog(warehouse, catalog, scan(spark, data_dir, "streams_feed"), RUN_TIME)
     nothing = small_frame(spark, [], "stream_name string, _raw_id string, _extracted_at timestamp_ntz, _meta string")
-    finals = (warehouse.stream(spec).final.read().select(F.lit(spec.name), *nothing.columns[1:]) for spec in catalog.specs)
-    return reduce(DataFrame.union, finals, nothing)
+    finals = {spec.name: warehouse.stream(spec).final.read() for spec in catalog.specs}
+    labelled = (rows.select(F.lit(name), *nothing.columns[1:]) for name, rows in finals.items())
+    return reduce(DataFrame.union, labelled, nothing)
 
 
 def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ VERSION_PERIODS = f"""
 
 PAST_STATE = final_table(f"(FROM {KEYED_FEED} WHERE updated_at <= TIMESTAMP '2024-02-01')")
 
-_CHANGED = (f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER older THEN '{name}' END" for name in USERS.content_names)
+_CHANGED = (
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER older THEN '{name}' END" for name in USERS.content_names
+)
 
 CHANGED_FIELDS = f"""
     SELECT _raw_id, id, updated_at, lag(_raw_id) OVER older AS previous_raw_id,

@@ -56,7 +56,8 @@ RAW_FINAL_DISAGREEMENTS = f"""
 
 NON_OBJECT_ADDRESSES = f"""
     SELECT _raw_id, id, {kind("address")} AS json_kind, address, {compact(payload("content"))} AS recovered
-    FROM (SELECT *, CASE WHEN address[1] = '"' THEN address ->> '$' END AS content FROM {RAW} WHERE address[1] != '{{')"""
+    FROM (SELECT *, CASE WHEN address[1] = '"' THEN address ->> '$' END AS content FROM {RAW})
+    WHERE address[1] != '{{'"""
 
 _FIELD_COUNTS = (
     f"""SELECT _extracted_at::DATE AS extracted_day, '{name}' AS field_name, count(*) AS records,

@@ -26,7 +26,8 @@ def stream_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the mixed feed into one typed table per declared stream, and count what each table holds."""
     warehouse, feed = new_warehouse(spark), load_stream(spark, data_dir, "streams_feed", batches=2)
     streams = sync.sync_catalog_stream(warehouse, load_catalog(spark, data_dir), feed, new_run(spark))
-    return count_streams(warehouse, streams).select("stream_name", "quarantined", "raw_rows", "final_rows", "error_rows")
+    counts = count_streams(warehouse, streams)
+    return counts.select("stream_name", "quarantined", "raw_rows", "final_rows", "error_rows")
 
 
 def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ _CELLS = r"""
         lambda cell: nullif(if(cell[1] = '|',
             replace(regexp_extract(cell, '^\|((?:[^|]|\|\|)*)', 1), '||', '|')
                 || regexp_replace(cell, '^\|(?:[^|]|\|\|)*\|?', ''), cell), '')) AS cells
-    FROM bulk_lines WHERE line_no > 1 AND line_text != ''"""
+    FROM bulk_lines
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) > 1 AND line_text != ''"""
 
 _CELLS_AS_RAW = f"""(
     SELECT file_name, cells[1] AS _raw_id, cells[2] AS _data, {typed("cells[3]", "timestamp")} AS _extracted_at,
@@ -59,6 +60,7 @@ DUMP_RECORDS = f"""(
 DUMP_FILE_COUNTS = f"""
     SELECT file_name, count(problem) AS data_lines, count(*) FILTER (problem = 'none') AS whole_lines,
         count(*) FILTER (problem = 'no_raw_id') AS no_raw_id, count(*) FILTER (problem = 'bad_payload') AS bad_payload,
-        count(*) FILTER (problem = 'bad_time') AS bad_time, count(_loaded_at) FILTER (problem = 'none') AS stamped_lines,
+        count(*) FILTER (problem = 'bad_time') AS bad_time,
+        count(_loaded_at) FILTER (problem = 'none') AS stamped_lines,
         count(*) FILTER (problem = 'none' AND NOT is_keyed) AS keyless_lines
     FROM (SELECT DISTINCT file_name FROM bulk_lines) LEFT JOIN {DUMP_RECORDS} USING (file_name) GROUP BY ALL"""

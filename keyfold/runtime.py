@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_SETTING = "spark.keyfold.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 # What a row costs in a broadcast hash table, beyond its own values.
 HASHED_ROW_BYTES = 64
 
@@ -73,9 +74,14 @@ def tasks_for(spark: SparkSession, size_in_bytes: int) -> int:
     return max(1, to_use_cores, size_in_bytes // _MAX_TASK_BYTES)
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest hash table that a job may ask Spark to broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Hint a broadcast when the measured size allows it; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size_in_bytes <= max_broadcast_bytes(rows.sparkSession) else rows
 
 
 def materialize_lookup(values: DataFrame) -> DataFrame:

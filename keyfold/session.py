@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Raw has two partitions. Writing both at once spares a sort of the payloads.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Cached rows are mostly ids and payloads, on which dictionary encoding only costs time.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.columns import RAW_COLUMNS, RAW_SCHEMA
+from keyfold.columns import RAW_COLUMNS, RAW_SCHEMA, is_pending
 from keyfold.functions.dates import iso_timestamp
 from keyfold.functions.payloads import is_readable
 from keyfold.operators.records import field_reader
@@ -123,24 +123,28 @@ def staged_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = D
 
 
 def audit_lines(lines: DataFrame, spec: StreamSpec, dialect: Dialect = Dialect()) -> DataFrame:
-    """Per file of a table of dump lines (`file_name`, `line_no` from 1, `line_text`): what a load would do.
+    """Per file of a table of dump lines (`line_id`, `file_name`, `line_no`, `line_text`): what a load would do.
 
     Each data line is whole or has one problem. Of the whole lines, the `stamped_lines` would not be
     pending after a direct load, and the `keyless_lines` would fail the next merge.
+
+    All lines are counted and the first line's share is subtracted, so no file has to be sorted.
     """
     read = field_reader(spec, spec.key)
-    data = lines.selectExpr("file_name", "IF(line_no > 1, nullif(line_text, ''), NULL) AS line_text")
-    verdict = F.when(F.expr("line_text IS NOT NULL"), _line_problem(read.is_readable).otherwise("whole_lines"))
-    is_whole = F.expr("_verdict = 'whole_lines'")
-    classes = ("whole_lines", "no_raw_id", "bad_payload", "bad_time")
-    return (
-        read(_with_cells(data, dialect))
-        .withColumn("_verdict", verdict)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count(_verdict) AS data_lines"),
-            *(F.expr(f"count_if(_verdict = '{name}') AS {name}") for name in classes),
-            F.count_if(is_whole & F.expr("_loaded_at IS NOT NULL")).alias("stamped_lines"),
-            F.count_if(is_whole & ~read.is_keyed).alias("keyless_lines"),
-        )
+    verdict = F.when(F.expr("line_text != ''"), _line_problem(read.is_readable).otherwise("whole"))
+    tests = {
+        "data_lines": "verdict IS NOT NULL",
+        "whole_lines": "verdict = 'whole'",
+        **{problem: f"verdict = '{problem}'" for problem in ("no_raw_id", "bad_payload", "bad_time")},
+        "stamped_lines": "verdict = 'whole' AND is_stamped",
+        "keyless_lines": "verdict = 'whole' AND NOT is_keyed",
+    }
+    kinds = (
+        read(_with_cells(lines, dialect))
+        .withColumns({"verdict": verdict, "is_stamped": ~is_pending(), "is_keyed": read.is_keyed})
+        .groupBy("file_name", "verdict", "is_stamped", "is_keyed")
+        .agg(F.expr("count(*) AS lines"), F.expr("min(struct(line_no, line_id)) AS first"))
+        .withColumn("lines", F.expr("lines - IF(first = min(first) OVER (PARTITION BY file_name), 1, 0)"))
     )
+    counts = (F.expr(f"sum(IF({test}, lines, 0)) AS {name}") for name, test in tests.items())
+    return kinds.groupBy("file_name").agg(*counts)

@@ -1,7 +1,11 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 import re
+import tempfile
 import uuid
+from contextlib import suppress
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -76,14 +80,28 @@ class Folder:
 
     def put_text(self, name: str, text: str) -> bool:
         """Make a small file appear, whole. Returns false, changing nothing, if the name is taken."""
-        unfinished = f"{name}.{uuid.uuid4().hex}.tmp"
-        stream = self._system.create(self._child(unfinished), False)
+        if self.path.startswith("file:"):
+            with suppress(OSError):
+                return _link_text(Path(self.path.removeprefix("file:"), name), text)
+        unfinished = self._child(f"{name}.{uuid.uuid4().hex}.tmp")
+        stream = self._system.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self.rename(unfinished, name)
+        return not self.has(name) and self._system.rename(unfinished, self._child(name))
 
-    def rename(self, name: str, new_name: str) -> bool:
-        """Move a file or folder within this one. Returns false if the new name is taken."""
-        return not self.has(new_name) and self._system.rename(self._child(name), self._child(new_name))
+
+def _link_text(target: Path, text: str) -> bool:
+    """On a mounted disk a rename would replace a rival's file, whereas a hard link, where possible, fails."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    with tempfile.NamedTemporaryFile(dir=target.parent, prefix=".") as unfinished:
+        unfinished.write(text.encode())
+        unfinished.flush()
+        os.fchmod(unfinished.fileno(), 0o644)
+        os.fsync(unfinished.fileno())
+        try:
+            target.hardlink_to(unfinished.name)
+        except FileExistsError:
+            return False
+    return True

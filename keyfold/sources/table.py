@@ -13,6 +13,7 @@ removed, so a reader keeps the version it started with.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
@@ -30,6 +31,9 @@ from keyfold.sources.folders import Folder, escape_glob, path_of_uri
 # By default Spark does not cut a file into smaller splits than this.
 _MIN_SPLIT_BYTES = 4 << 20
 
+_SMALL_FILE_BYTES = 4 << 20
+MAX_SMALL_FILES = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,7 +65,8 @@ class Layout:
     def write(self, rows: DataFrame, path: str) -> "FileSet":
         """Write `rows` to a new Parquet folder in this layout, and list its files."""
         partition = [self.partition_name] if self.partition_name else []
-        spark, schema = rows.sparkSession, StructType([column for column in rows.schema if column.name not in partition])
+        spark = rows.sparkSession
+        schema = StructType([column for column in rows.schema if column.name not in partition])
         if partition:
             rows = rows.withColumn(self.partition_name, F.expr(self.partition_sql))
         if self.cluster_by:
@@ -75,13 +80,13 @@ class Layout:
             )
         rows.write.partitionBy(*partition).parquet(path)
         sizes = Folder(spark, path).sizes("*/part-*.parquet" if partition else "part-*.parquet")
-        files = (DataFile(file, size, partition_of(file) if partition else None) for file, size in sizes.items())
+        files = (DataFile(file, size, _partition_of(file) if partition else None) for file, size in sizes.items())
         return FileSet(spark, schema, tuple(files))
 
 
-def partition_of(path: str, levels_up: int = 1) -> str:
+def _partition_of(path: str) -> str:
     """The value in the name of the partition folder that holds a file."""
-    return path.split("/")[-1 - levels_up].partition("=")[2]
+    return path.split("/")[-2].partition("=")[2]
 
 
 class DataFile(NamedTuple):
@@ -131,6 +136,16 @@ class FileSet:
         split = max(_MIN_SPLIT_BYTES, largest.size / max(1, Folder(self.spark, largest.path).row_groups()))
         return self.rows.repartition(tasks, quoted(self.schema.names[0])) if split > tolerable else self.rows
 
+    def rows_to_copy(self) -> DataFrame:
+        """The rows, in no more partitions than make files of a useful size."""
+        return self.rows.coalesce(self.size // (4 * _SMALL_FILE_BYTES) + 1)
+
+    def crumbs(self) -> Self:
+        """The small files of those partitions that have gathered too many of them."""
+        small = self.only(lambda file: file.size < _SMALL_FILE_BYTES)
+        counts = Counter(file.partition for file in small.files)
+        return small.only(lambda file: counts[file.partition] > MAX_SMALL_FILES)
+
     def only(self, keep: Callable[[DataFile], bool]) -> Self:
         """The files for which `keep` holds."""
         return replace(self, files=tuple(filter(keep, self.files)))
@@ -153,8 +168,8 @@ class FileSet:
         """The files with a row that passes `narrow`, a filter or semi join. Only its columns are read."""
         if not self.files:
             return self
-        located = narrow(self.rows.selectExpr("*", "_metadata.file_path AS _file"))
-        paths = {path_of_uri(row[0]) for row in located.select("_file").distinct().collect()}
+        located = narrow(self.rows.withColumn("_source_file", self.rows.metadataColumn("_metadata")["file_path"]))
+        paths = {path_of_uri(row[0]) for row in located.select("_source_file").distinct().collect()}
         return self.only(lambda file: file.path in paths)
 
 
@@ -164,7 +179,13 @@ class Snapshot(FileSet):
 
     version: int = 0
     layout: Layout = Layout()
-    notes: Mapping[str, str | int] = field(default_factory=dict)
+    notes: Mapping[str, str | int | None] = field(default_factory=dict)
+
+    def of_days(self, wanted: Callable[[str], bool]) -> Self:
+        """The files that may hold rows extracted on the wanted `YYYY-MM-DD` days: all, in another layout."""
+        if self.layout.partition_sql != Layout.by_day().partition_sql:
+            return self
+        return self.only(lambda file: file.partition is None or wanted(file.partition))
 
 
 class Table:
@@ -239,7 +260,7 @@ class Table:
         replacing: FileSet | None = None,
         *,
         schema: StructType | None = None,
-        notes: Mapping[str, str | int] | None = None,
+        notes: Mapping[str, str | int | None] | None = None,
         only_after: int | None = None,
     ) -> None:
         """In one step, show the `added` files and hide those they are `replacing`.
@@ -291,8 +312,9 @@ class Table:
         self.publish(self.draft(rows.select(*map(quoted, schema.names)), schema), current, schema=schema)
 
     def truncate(self, schema: StructType | None = None) -> None:
-        """Empty the table. It keeps its layout and, unless another is given, its schema."""
-        self.publish(replacing=self.snapshot(), schema=schema)
+        """Empty the table and its notes. It keeps its layout and, unless another is given, its schema."""
+        current = self.snapshot()
+        self.publish(replacing=current, schema=schema, notes=dict.fromkeys(current.notes))
 
     def adopt(self, path: str) -> None:
         """Add the rows of existing Parquet data without copying it. The files are only ever read."""

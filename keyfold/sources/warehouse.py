@@ -51,8 +51,8 @@ class StreamTables:
         finds its batch without reading every payload. With `by_day`, both tables are partitioned
         by day of extraction instead, final clustered by key and raw by load stamp.
         """
-        self.final.create(self.spec.final_schema, final_day_layout(self.spec) if by_day else Layout())
-        self.raw.create(RAW_SCHEMA, RAW_DAY_LAYOUT if by_day else self._merge_layout)
+        self.final.create(self.spec.final_schema, Layout.by_day(*self.spec.key, "_extracted_at") if by_day else Layout())
+        self.raw.create(RAW_SCHEMA, Layout.by_day("_loaded_at") if by_day else self._merge_layout)
         self.quarantine.create(QUARANTINE_SCHEMA)
         return self
 
@@ -98,14 +98,6 @@ class StreamTables:
         )
 
 
-RAW_DAY_LAYOUT = Layout.by_day("_loaded_at")
-
-
-def final_day_layout(spec: StreamSpec) -> Layout:
-    """Partitions by day of extraction, clustered by key and extraction time."""
-    return Layout.by_day(*spec.key, "_extracted_at")
-
-
 class Warehouse:
     """A namespace of streams: a folder on shared storage, created if absent."""
 

@@ -9,14 +9,20 @@ being copied.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from keyfold.sources.folders import Folder, escape_glob, path_of_uri
-from keyfold.sources.table import DataFile, FileSet, partition_of
+from keyfold.sources.table import DataFile, FileSet
+
+# The route of every file in a stream that has no `route` column.
+ONLY_ROUTE = "all"
 
 _POLL_SECONDS = 0.1
+# Batches are named by their time. New ones are looked for this far back, in case a clock was set back.
+_MAX_CLOCK_SETBACK_MILLIS = 24 * 60 * 60 * 1000
 
 
 @dataclass(frozen=True)
@@ -75,25 +81,46 @@ def consume(stream: DataFrame, run: StreamRun, handle: Callable[[Batch], None])
     A batch is marked done when `handle` returns. After a crash the unmarked batch is handed over
     again, so `handle` has to be safe to repeat.
     """
-    spark = stream.sparkSession
-    folder = Folder(spark, run.folder)
-    landing, schema = f"{folder.path}/landed", stream.drop("route").schema
-    routed = stream if "route" in stream.columns else stream.withColumn("route", F.lit("all"))
-    # In a stream the current time is the batch's time, which the checkpoint keeps for a replay.
-    named = routed.withColumn("batch", F.unix_millis(F.current_timestamp()))
-    done: set[str] = set()
+    inbox = _Inbox(stream.sparkSession, run.folder, stream.drop("route").schema)
 
     def hand_over() -> None:
-        # Reading the sink's root goes through its log, which leaves out the files of failed attempts.
-        committed = set(map(path_of_uri, spark.read.schema(schema).parquet(escape_glob(landing)).inputFiles()))
-        for name in sorted({partition_of(path, levels_up=2) for path in committed} - done):
+        for batch in inbox.waiting():
             if run.should_stop():
                 return
-            if not folder.has(f"done/{name}"):
-                sizes = folder.sizes(f"landed/batch={name}/*/*.parquet")
-                files = tuple(DataFile(path, sizes[path], partition_of(path)) for path in sizes if path in committed)
-                handle(Batch(name, FileSet(spark, schema, files)))
-                folder.put_text(f"done/{name}", "")
-            done.add(name)
-
-    run.follow(run.start(named.writeStream.format("parquet").partitionBy("batch", "route"), landing), hand_over)
+            handle(batch)
+            inbox.mark_done(batch)
+
+    routed = stream if "route" in stream.columns else stream.withColumn("route", F.lit(ONLY_ROUTE))
+    # In a stream the current time is the batch's time, which the checkpoint keeps for a replay.
+    named = routed.withColumn("batch", F.unix_millis(F.current_timestamp()))
+    run.follow(run.start(named.writeStream.format("parquet").partitionBy("batch", "route"), inbox.landing), hand_over)
+
+
+class _Inbox:
+    """The landed batches of a run, and which of them are done."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._schema, self._folder = spark, schema, Folder(spark, path)
+        self.landing = f"{self._folder.path}/landed"
+        self._done = {int(marker.rpartition("/")[2].partition(".")[0]) for marker in self._folder.sizes("done/*.done")}
+
+    def waiting(self) -> list[Batch]:
+        """The committed batches that are not done, oldest first."""
+        horizon = max(self._done, default=0) - _MAX_CLOCK_SETBACK_MILLIS
+        self._done = {name for name in self._done if name > horizon}
+        # Reading the sink's root goes through its log, which leaves out the files of failed attempts.
+        landed = self._spark.read.schema("batch bigint, route string").parquet(escape_glob(self.landing))
+        files = (
+            landed.where(f"batch > {horizon} AND batch NOT IN ({', '.join(map(str, (horizon, *self._done)))})")
+            .selectExpr("batch", "_metadata.file_path", "_metadata.file_size", "route")
+            .distinct()
+        )
+        batches: dict[int, list[DataFile]] = {}
+        for name, uri, size, route in sorted(files.collect()):
+            batches.setdefault(name, []).append(DataFile(path_of_uri(uri), size, route))
+        return [Batch(str(name), FileSet(self._spark, self._schema, tuple(found))) for name, found in batches.items()]
+
+    def mark_done(self, batch: Batch) -> None:
+        """Remember, across restarts, that a batch needs no more handling."""
+        self._folder.put_text(f"done/{batch.name}.done", "")
+        self._done.add(int(batch.name))

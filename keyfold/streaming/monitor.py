@@ -32,10 +32,9 @@ def log_typed_records(records: DataFrame, spec: StreamSpec, run: StreamRun, path
     )
     run.follow(run.start(typed.writeStream.format("parquet").partitionBy("_output"), path))
     written = records.sparkSession.read.schema(typed.schema).parquet(escape_glob(path))
-    return (
-        written.where("_output = 'changes'").drop("_unreadable", "_output"),
-        written.where("_output = 'unreadable'").selectExpr("_raw_id", "_unreadable AS _data", "_extracted_at", *carried),
-    )
+    changes = written.where("_output = 'changes'").drop("_unreadable", "_output")
+    unreadable = written.where("_output = 'unreadable'").withColumnRenamed("_unreadable", "_data")
+    return changes, unreadable.select(*RECORD_COLUMNS, *carried)
 
 
 def count_errors_by_hour(records: DataFrame, spec: StreamSpec, run: StreamRun) -> DataFrame:

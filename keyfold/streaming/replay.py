@@ -11,10 +11,13 @@ from keyfold.runtime import scratch_path, tasks_for
 from keyfold.sources.folders import Folder, escape_glob
 from keyfold.sources.table import FileSet
 
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def watch_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at `path`, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.

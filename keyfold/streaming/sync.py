@@ -22,14 +22,15 @@ from keyfold.sources.catalog import Catalog
 from keyfold.sources.dumps import Dialect
 from keyfold.sources.folders import escape_glob
 from keyfold.sources.table import Table
-from keyfold.sources.warehouse import RAW_DAY_LAYOUT, StreamTables, Warehouse
-from keyfold.streaming.inbox import Batch, StreamRun, consume
+from keyfold.sources.warehouse import StreamTables, Warehouse
+from keyfold.streaming.inbox import ONLY_ROUTE, Batch, StreamRun, consume
+from keyfold.streaming.replay import ANY_FILE_AGE
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _merge_batch(tables: StreamTables, batch: Batch) -> None:
-    tables.raw.publish(batch.files.part("all"))
+    tables.raw.publish(batch.files.part(ONLY_ROUTE))
     merge_pending(tables, keyless="quarantine")
 
 
@@ -48,11 +49,9 @@ def land_stream(tables: StreamTables, records: DataFrame, run: StreamRun) -> Non
     tables.create(by_day=True)
 
     def append_unseen(batch: Batch) -> None:
-        raw, unseen = tables.raw.snapshot(), distinct_records(batch.files.rows)
-        if raw.files and raw.layout.partition_sql == RAW_DAY_LAYOUT.partition_sql:
-            days = {day.isoformat() for (day,) in batch.files.rows.select(extracted_day()).distinct().collect()}
-            raw = raw.only(lambda file: file.partition is None or file.partition in days)
-        tables.raw.append(as_pending(unseen.join(raw.rows, "_raw_id", "left_anti")))
+        days = {day.isoformat() for (day,) in batch.files.rows.select(extracted_day()).distinct().collect()}
+        stored = tables.raw.snapshot().of_days(lambda day: day in days).rows
+        tables.raw.append(as_pending(distinct_records(batch.files.rows).join(stored, "_raw_id", "left_anti")))
 
     consume(records.select(*RECORD_COLUMNS), run, append_unseen)
 
@@ -87,10 +86,12 @@ def sync_dump_folder(tables: StreamTables, path: str, run: StreamRun, dialect: D
 
     The stream carries only the names of new files. Their lines are read by the bulk loader, which
     can split large files and tell a file's first line from the rest. Files may reuse a raw id for
-    different records, so the payload settles any tie that is left.
+    different records, so the payload settles any tie that is left. Move a file into the folder only
+    when it is complete.
     """
     tables = replace(tables.create(), spec=replace(tables.spec, tie_break=("_raw_id", "_data")))
-    files = tables.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path, recursiveFileLookup=True)
+    reader = tables.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA)
 
     def load_and_merge(batch: Batch) -> None:
         paths = [escape_glob(path) for (path,) in batch.files.rows.collect()]

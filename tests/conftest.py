@@ -1,12 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from keyfold.session import get_session, local_settings
 from keyfold.sources.warehouse import Warehouse
 from tests.model.data import Data
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,39 @@ def odd_keyed_data(tmp_path_factory):
     return Data(write_odd_tables(tmp_path_factory.mktemp("odd_keyed"), seed=1, keyless_pending=False))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """A catalog, and no records at all."""
+    return Data(write_empty_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Start the `job` of each selected test of a module, a few at a time, since small jobs leave cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = [test.callspec.params["job"] for test in tests if "job" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda folder: {job: pool.submit(inheritable_thread_target(spark)(job), spark, folder) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -129,5 +129,7 @@ class Data:
     @cached_property
     def dump_lines(self):
         """Each data line's file, record and problem."""
-        lines = (row for row in self.table("bulk_lines") if row["line_no"] > 1 and row["line_text"])
+        ordered = sorted(self.table("bulk_lines"), key=lambda row: (row["line_no"], row["line_id"]))
+        files = group(ordered, lambda row: row["file_name"]).values()
+        lines = (row for rows in files for row in rows[1:] if row["line_text"])
         return [(row["file_name"], *dump_record(row["line_text"])) for row in lines]

@@ -34,14 +34,16 @@ SPELLINGS = {
     "boolean": [*'true false 1 0 2 1.0 null "TRUE" "Yes" "oFF" "t" "n" "1.0" "maybe" ""'.split(), '" on "', '" true"'],
     "timestamp": [
         *'"2024-01-05T10:00:00Z" "2024-01-05T15:30:00+05:30" "2024-01-05T10:00:00.000001Z" "2024-02-01"'.split(),
-        *'"2024-01-20T00:00:00.9999999Z" "2024-01-31T16:00:00-08:00" "2024-02-10T00:00:00+23:59" null 1704200730'.split(),
+        *'"2024-01-20T00:00:00.9999999Z" "2024-01-31T16:00:00-08:00" "2024-02-10T00:00:00+23:59"'.split(),
+        *("null", "1704200730"),
         *'"2023-02-29" "2024-01-05T24:00:00" "2024-01-05T23:59:60Z" "-2024-01-05T10:00:00Z" "0000-01-01"'.split(),
         *'"0001-01-01T00:00:00+01:00" "9999-12-31T23:00:00-02:00" "2024" "10:00:00" "2024-01-05Z" "2024-1-5"'.split(),
         *'"2024-01-05T10:00" "2024-01-05T10:00:00+0530" "2024-01-05t10:00:00z" "0001-01-01" "1582-10-10" ""'.split(),
         '" 2024-01-07 08:00:00\\n"',
     ],
     "string": [
-        *r'"Ada" "ada" "" "null" "Z\u00e9" "Zé" "Ze\u0301" "a|b" "a\tb" "q\"\\" "😀" "1e5" "v1.2" 12.50 1e2 true'.split(),
+        *r'"Ada" "ada" "" "null" "Z\u00e9" "Zé" "Ze\u0301" "a|b" "a\tb" "q\"\\" "😀" "1e5" "v1.2"'.split(),
+        *("12.50", "1e2", "true"),
         '"Ada "',
         '{"b": 1.10, "a": [null]}',
         "null",
@@ -121,7 +123,8 @@ COLUMNS = {
     "streams_feed": {"_raw_id": TEXT, "stream_name": TEXT, "_data": TEXT, "_extracted_at": TIME},
     "bulk_lines": {"line_id": BIGINT, "file_name": TEXT, "line_no": BIGINT, "line_text": TEXT},
     "users_relaxed": {"record_id": BIGINT, "body": TEXT, "emitted_at": TIME},
-    "users_text": {"row_id": BIGINT} | dict.fromkeys("id first_name age ltv is_active updated_at address".split(), TEXT),
+    "users_text": {"row_id": BIGINT}
+    | dict.fromkeys("id first_name age ltv is_active updated_at address".split(), TEXT),
 }
 
 
@@ -223,7 +226,8 @@ class _Maker:
         files |= {"only/header [1].tsv": ['header\t{"id":901}\t2024-01-01']}
         if self.keyless_pending:
             files["plain.tsv"] += ["same\t{}\t2024-01-01", 'same\t{"id":"x"}\t2024-01-01']
-        numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+        starts = {"_no header": 777}
+        numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, starts.get(name, 1))]
         return [(at, *line) for at, line in enumerate(self.random.sample(numbered, len(numbered)))]
 
     def users_relaxed(self):

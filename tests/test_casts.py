@@ -54,13 +54,10 @@ def random_texts(pieces, count=4000):
         (casts.to_boolean, values.boolean),
     ],
 )
-def test_casts_match_the_model_on_random_text(spark, cast, model, ansi):
+def test_casts_match_the_model_on_random_text(spark, cast, model, ansi, configure):
     texts = random_texts([*"0019+-..eE \t\n\x00fdtN", "922337203685477580", "7", "8", "On", "٤"])
-    spark.conf.set("spark.sql.ansi.enabled", ansi)
-    try:
-        assert evaluate(spark, cast, texts) == {text: model(text) for text in texts}
-    finally:
-        spark.conf.unset("spark.sql.ansi.enabled")
+    configure("spark.sql.ansi.enabled", ansi)
+    assert evaluate(spark, cast, texts) == {text: model(text) for text in texts}
 
 
 def test_iso_timestamps_match_the_model_on_every_combination_of_parts(spark):

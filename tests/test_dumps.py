@@ -64,8 +64,11 @@ def test_an_export_loads_as_a_backup(spark, tables, tmp_path, dialect):
 def test_cells_match_a_character_by_character_reading(spark):
     chooser, dialect = random.Random(0), Dialect()
     lines = {"".join(chooser.choices('||\t\ta "\\', k=chooser.randint(0, 9))) for _ in range(5000)}
-    found = evaluate(spark, lambda text: F.array(*(dialect.unquote(F.get(dialect.split(text), at)) for at in range(4))), lines)
-    assert found == {text: values.cells(text) for text in lines}
+
+    def cells(text):
+        return F.array(*(dialect.unquote(F.get(dialect.split(text), at)) for at in range(4)))
+
+    assert evaluate(spark, cells, lines) == {text: values.cells(text) for text in lines}
 
 
 def test_exactly_the_first_line_of_each_file_is_skipped(tables, folder):
@@ -79,13 +82,10 @@ def test_exactly_the_first_line_of_each_file_is_skipped(tables, folder):
     assert column(tables.rejected_lines, "reason") == []
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(spark, tables, folder):
+def test_a_file_read_in_many_splits_loses_only_its_header(tables, folder, configure):
     (folder / "large.tsv").write_text("\n".join(line(f"{at:05}", at) for at in range(3000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    try:
-        load_dump(tables, [str(folder)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+    load_dump(tables, [str(folder)])
     assert column(tables.raw) == [f"{at:05}" for at in range(1, 3000)]
 
 

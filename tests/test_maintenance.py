@@ -30,13 +30,17 @@ def test_append_typed_adds_each_record_once_even_if_it_dies_before_stamping(ware
 
 @pytest.mark.parametrize("by_day", [True, False])
 def test_expiry_keeps_what_later_merges_need(warehouse, by_day):
-    settled = [record("old", 1, 5), record("delete", 2, 5, extracted=2, deleted=True), record("new", 3, 5, extracted=10)]
+    delete = record("delete", 2, 5, extracted=2, deleted=True)
+    settled = [record("old", 1, 5), delete, record("new", 3, 5, extracted=10)]
     type_and_dedupe(tables_with(warehouse, *settled, by_day=by_day))
     tables = tables_with(warehouse, record("late1", 1, 4, extracted=3), record("late2", 2, 4, extracted=3))
     recent = {file for file in tables.raw.snapshot().files if file.partition == "2024-01-10"}
     maintenance.expire_raw(tables, date(2024, 1, 20), retention_days=10)
     assert column(tables.raw) == ["delete", "late1", "late2", "new"]
     assert recent <= set(tables.raw.snapshot().files) and bool(recent) == by_day
+    expired = tables.raw.snapshot()
+    maintenance.expire_raw(tables, date(2024, 1, 20), retention_days=10)
+    assert tables.raw.snapshot() == expired
     type_and_dedupe(tables)
     assert column(tables.final) == ["new", "old"]
 

@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import pytest
 
-from keyfold import DeclarationError, Field, MissingKeyError, RunStopped, merge_touched_keys, type_and_dedupe
+from keyfold import Field, merge_touched_keys, type_and_dedupe, type_records
 from keyfold.columns import RAW_COLUMNS
+from keyfold.errors import DeclarationError, MissingKeyError, RunStopped, WriteConflictError
 from keyfold.plans import merge as merging
 from keyfold.queries.inputs import USERS
 from tests.helpers import Crash, column, crash, day, raw_frame, record
@@ -74,7 +75,8 @@ def test_ties_go_to_the_later_extraction_then_the_greater_raw_id(tables):
 
 def test_a_keyless_record_fails_the_run_before_anything_is_written(tables, merge, tmp_path):
     # The cut payload is made up for the test.
-    land(tables, record("ok", 1, 1), record("null", None, 1), record("word", "abc", 1), ("cut", '{"id":2', day(1), None))
+    cut = ("cut", '{"id":2', day(1), None)
+    land(tables, record("ok", 1, 1), record("null", None, 1), record("word", "abc", 1), cut)
     files_before = set(tmp_path.rglob("*"))
     with pytest.raises(MissingKeyError) as refusal:
         merge(tables)
@@ -163,7 +165,6 @@ def test_payloads_can_settle_ties_across_runs_even_under_one_raw_id(warehouse, m
 
 def test_a_touched_merge_rewrites_only_the_files_of_touched_keys(tables, monkeypatch):
     monkeypatch.setattr(merging, "TOUCHED_MERGE_MIN_BYTES", 0)
-    monkeypatch.setattr(merging, "TOUCHED_MERGE_MIN_RATIO", 0)
     land(tables, record("a", 1, 1))
     merging.merge_pending(tables)
     holding_a = [table.snapshot().holding(lambda rows: rows).files for table in (tables.raw, tables.final)]
@@ -173,12 +174,37 @@ def test_a_touched_merge_rewrites_only_the_files_of_touched_keys(tables, monkeyp
     assert set(holding_a[1]) < set(tables.final.snapshot().files)
 
 
-def test_a_touched_merge_works_when_the_keys_are_too_many_to_broadcast(tables, monkeypatch):
-    monkeypatch.setattr("keyfold.runtime.MAX_BROADCAST_BYTES", -1)
+def test_a_touched_merge_works_when_the_keys_are_too_many_to_broadcast(tables, configure):
+    configure("spark.keyfold.maxBroadcastBytes", "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     land(tables, record("a", 1, 1), record("b", 2, 1, deleted=True))
     assert_rows(merge_touched_keys(tables), [(1, "insert", None, "a"), (2, "none", None, None)])
 
 
+def test_a_touched_merge_folds_small_files_together(spark, tables, monkeypatch):
+    monkeypatch.setattr("keyfold.sources.table.MAX_SMALL_FILES", 4)
+    stored = raw_frame(spark, [record(f"old{key}", key, 1) for key in range(20)])
+    tables.final.append(type_records(stored, USERS).repartition(8))
+    land(tables, record("new", 20, 1))
+    merge_touched_keys(tables)
+    assert column(tables.final, "id") == list(range(21)) and len(tables.final.snapshot().files) <= 2
+
+
+def test_two_merges_at_once_cannot_both_publish(tables, monkeypatch):
+    write_side_by_side = merging.concurrently
+
+    def overtake(*arguments):
+        monkeypatch.undo()
+        type_and_dedupe(tables.reopen())
+        return write_side_by_side(*arguments)
+
+    land(tables, record("a", 1, 1))
+    monkeypatch.setattr(merging, "concurrently", overtake)
+    with pytest.raises(WriteConflictError):
+        type_and_dedupe(tables)
+    assert state(tables) == (["a"], ["a"])
+
+
 def test_a_merge_refuses_a_final_table_of_another_declaration(warehouse, tables):
     with pytest.raises(DeclarationError):
         type_and_dedupe(warehouse.stream(USERS.with_field(Field("email", "string"))))

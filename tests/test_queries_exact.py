@@ -1,4 +1,4 @@
-"""Every job with an exact result, against the plain-Python model, on tables full of edge cases."""
+"""Every job with an exact result, against the plain-Python model, on edge-case and on empty tables."""
 
 import inspect
 
@@ -18,14 +18,24 @@ EXACT_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["odd_data", "empty_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running(start_jobs, data):
+    return start_jobs(data.folder)
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_matches_the_model(spark, odd_data, job):
-    assert_rows(job(spark, odd_data.folder), getattr(results, job.__name__)(odd_data))
+def test_job_matches_the_model(running, data, job):
+    assert_rows(running[job].result(), getattr(results, job.__name__)(data))
 
 
-@pytest.mark.parametrize("job", REFUSE_KEYLESS)
-def test_merge_matches_the_model(spark, odd_keyed_data, job):
-    assert_rows(job(spark, odd_keyed_data.folder), getattr(results, job.__name__)(odd_keyed_data))
+@pytest.mark.parametrize("merge", REFUSE_KEYLESS)
+def test_merge_matches_the_model(spark, odd_keyed_data, merge):
+    assert_rows(merge(spark, odd_keyed_data.folder), getattr(results, merge.__name__)(odd_keyed_data))
 
 
 def test_merge_fails_with_the_number_of_keyless_records(spark, odd_data):

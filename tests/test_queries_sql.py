@@ -94,6 +94,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(start_jobs, sample_data):
+    return start_jobs(sample_data.folder)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, sample_data, job):
-    assert_matches_sql(job(spark, sample_data.folder), STATEMENTS[job], sample_data.folder)
+def test_job_matches_its_sql(running, sample_data, job):
+    assert_matches_sql(running[job].result(), STATEMENTS[job], sample_data.folder)

@@ -50,7 +50,8 @@ def test_a_string_in_a_json_field_is_kept_or_reparsed(spark):
 def test_lenient_booleans_and_dates(spark):
     rules = CastRules(booleans="equals_true", timestamp_formats=("dd/MM/yyyy",), freeform_dates=True)
     spec = replace(USERS.with_field(Field("active", "boolean")), rules=rules)
-    rows = typed(spark, spec, '{"active":"TRUE","updated_at":"02/01/2024"}', '{"active":"yes","updated_at":"Jan 3 2024"}')
+    sent = ('{"active":"TRUE","updated_at":"02/01/2024"}', '{"active":"yes","updated_at":"Jan 3 2024"}')
+    rows = typed(spark, spec, *sent)
     assert [(row["active"], row["updated_at"], row["_meta"]) for row in rows] == [
         (True, day(2), CLEAN),
         (False, day(3), CLEAN),
@@ -64,7 +65,8 @@ def test_where_a_null_cursor_ranks(spark, null_cursor, winner):
 
 
 def test_another_delete_marker(spark):
-    raw = raw_frame(spark, [record("a", 1, 1, deleted=True), record("b", 2, 1, gone=False), record("c", 3, 1, gone=None)])
+    rows = [record("a", 1, 1, deleted=True), record("b", 2, 1, gone=False), record("c", 3, 1, gone=None)]
+    raw = raw_frame(spark, rows)
     assert column(current_rows(raw, replace(USERS, delete_marker="gone"))) == ["a", "c"]
 
 

@@ -32,13 +32,9 @@ def order(rows):
 
 
 @pytest.fixture
-def shuffles_as_planned(spark):
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def shuffles_as_planned(configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def largest_share(frame):

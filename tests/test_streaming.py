@@ -1,5 +1,7 @@
 """Restarts, crashes and redeliveries of the streaming jobs."""
 
+import os
+
 import pytest
 
 from keyfold import StreamRun, sync_stream
@@ -63,7 +65,8 @@ def test_a_continuous_sync_stops_on_request_and_restarts_from_its_checkpoint(tab
     stamps = column(tables.raw, "_loaded_at")
 
     sync_stream(tables.reopen(), source.deliver(*first, record("late", 2, 4, extracted=30)), run)
-    assert (column(tables.raw), column(tables.final), column(tables.quarantine)) == (["a", "delete"], ["a"], ["keyless"])
+    assert (column(tables.raw), column(tables.final)) == (["a", "delete"], ["a"])
+    assert column(tables.quarantine) == ["keyless"]
     assert column(tables.raw, "_loaded_at") == stamps
 
 
@@ -77,7 +80,8 @@ def test_landing_stores_a_raw_id_once_however_late_its_copy_is(tables, source, r
 
 def test_change_events_are_published_once_across_a_crash(warehouse, tables, source, run, monkeypatch):
     events = warehouse.table("events")
-    stream = source.deliver(record("a", 1, 1), record("b", 1, 3, extracted=2), record("c", 1, 4, extracted=3, deleted=True))
+    delete = record("c", 1, 4, extracted=3, deleted=True)
+    stream = source.deliver(record("a", 1, 1), record("b", 1, 3, extracted=2), delete)
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(sync, "merge_pending", crash)
         sync.sync_stream_with_events(tables, stream, run, events)
@@ -88,12 +92,15 @@ def test_change_events_are_published_once_across_a_crash(warehouse, tables, sour
     assert column(tables.final) == ["back"]
 
 
-def test_a_watched_folder_takes_each_dump_file_once(tables, run, tmp_path):
+def test_a_watched_folder_takes_each_dump_file_once_however_old(tables, run, tmp_path):
     folder = tmp_path / "dumps"
     folder.mkdir()
-    for name, row in (("first wave [1] 100%.tsv", record("delete", 1, 5, deleted=True)), ("2.tsv", record("late", 1, 4))):
+    waves = {"first wave [1] 100%.tsv": record("delete", 1, 5, deleted=True), "2.tsv": record("late", 1, 4)}
+    for name, row in waves.items():
         # The last line of each file is damaged on purpose.
         (folder / name).write_text(f"header\n{row[0]}\t{row[1]}\t{row[2]}\ncut")
+        if row[0] == "late":
+            os.utime(folder / name, (10**9, 10**9))
         sync.sync_dump_folder(tables, str(folder), run)
     assert (column(tables.raw), column(tables.final)) == (["delete"], [])
     assert column(tables.rejected_lines, "line_text") == ["cut", "cut"]
