@@ -14,7 +14,7 @@ from functools import cached_property, lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import RAW_COLUMNS, is_pending, quoted
+from keyfold.columns import RAW_COLUMNS, quoted
 from keyfold.operators.records import as_pending, error_list, field_reader, may_be_in_batch_sql
 from keyfold.operators.versions import keep_greatest, version_order
 from keyfold.spec import StreamSpec
@@ -94,15 +94,15 @@ class Contest:
         """A candidate's key under its declared names."""
         return [F.col(slot).alias(name) for slot, name in zip(self.key, self._spec.key, strict=True)]
 
-    def winners(self, candidates: DataFrame, *, pending_apart: bool = False) -> DataFrame:
+    def winners(self, candidates: DataFrame) -> DataFrame:
         """The greatest candidate of each key, and every distinct keyless record.
 
         On a full tie a record beats the stored row, which may have been edited, and a loaded record
-        beats its own redelivery. With `pending_apart`, a key's pending records have a winner of their own.
+        beats its own redelivery.
         """
         groups = [*self.key, F.expr("IF(_is_keyed, NULL, struct(_raw_id, _extracted_at, _data))")]
         order = [*version_order(self._spec, F.expr("_cursor")), F.expr("_stored IS NULL"), F.expr("_loaded_at")]
-        return keep_greatest(candidates, [*groups, is_pending()] if pending_apart else groups, order)
+        return keep_greatest(candidates, groups, order)
 
     def final_rows(self, winners: DataFrame) -> DataFrame:
         """The typed rows of the live winners. A winning tombstone leaves its key without a row."""

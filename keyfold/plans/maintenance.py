@@ -1,14 +1,18 @@
 """Upkeep and repair of a stream's tables."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import RAW_COLUMNS, is_pending
+from keyfold.columns import RAW_COLUMNS, RECORD_COLUMNS, is_pending
+from keyfold.errors import DeclarationError
+from keyfold.functions.casts import to_declared_type
 from keyfold.functions.ids import random_id
+from keyfold.functions.payloads import compact_json
 from keyfold.operators.keys import with_key_problem
 from keyfold.operators.records import (
     as_pending,
@@ -16,9 +20,9 @@ from keyfold.operators.records import (
     fallible_names,
     field_reader,
     mark_loaded,
-    select_batch,
     select_pending,
     select_settled,
+    select_tombstones,
     type_records,
 )
 from keyfold.operators.versions import drop_superseded
@@ -26,10 +30,12 @@ from keyfold.operators.winners import contest_of
 from keyfold.runtime import cached, materialize, tasks_for
 from keyfold.sources.table import Table
 from keyfold.sources.warehouse import StreamTables
-from keyfold.spec import Field
+from keyfold.spec import Field, StreamSpec
 
 _log = logging.getLogger(__name__)
 
+_Selection = Callable[[DataFrame, StreamSpec], DataFrame]
+
 # The note, kept by both tables, of the raw version whose pending records were last appended.
 _APPENDED_FROM = "appended_from_raw_version"
 
@@ -66,6 +72,19 @@ def quarantine_pending(tables: StreamTables) -> None:
         tables.raw.publish(tables.raw.draft(kept), batch)
 
 
+def release_quarantine(tables: StreamTables, repair: Callable[[Column], Column] = lambda payload: payload) -> None:
+    """Return to raw, as pending, the quarantined records that have a key once `repair` has mended their payload.
+
+    Without a repair, it releases those that a changed declaration can now read. Raw is written first:
+    a run that dies in between releases the records again, and a merge takes copies once.
+    """
+    held = tables.quarantine.snapshot()
+    mended = held.rows.selectExpr("struct(*) AS _held", *RECORD_COLUMNS).withColumn("_data", repair(F.col("_data")))
+    with cached(with_key_problem(mended, tables.spec)) as checked:
+        tables.raw.append(as_pending(checked.where("reason IS NULL")))
+        tables.quarantine.publish(tables.quarantine.draft(checked.where("reason IS NOT NULL").select("_held.*")), held)
+
+
 def rebuild_final(tables: StreamTables) -> int:
     """Replace the final table by what raw alone gives, under the current declaration. Raw is not changed.
 
@@ -88,20 +107,26 @@ def dedupe_final(tables: StreamTables) -> DataFrame:
     return survivors.rows
 
 
-def add_column(tables: StreamTables, field: Field) -> tuple[StreamTables, DataFrame]:
-    """Declare one more field, and fill its column from the payloads that raw still holds.
+def backfill_column(tables: StreamTables, field: Field) -> tuple[StreamTables, DataFrame]:
+    """Declare a new field, or a new type for an old one, and fill its column from the payloads in raw.
 
     Returns the tables under the new declaration, and the new rows with a `backfill` column that says
-    `filled`, `absent`, `invalid` or, for a row whose record is gone from raw, `no_raw`.
+    `filled`, `absent`, `invalid` or `no_raw`. A row whose record is gone from raw keeps its old value,
+    if it had one and the new type takes it.
     """
+    if field.name in tables.spec.version_names:
+        raise DeclarationError(f"Retyping {field.name!r} can change which record wins; rebuild the final table")
     spec, final = tables.spec.with_field(field), tables.final.snapshot()
     read = field_reader(spec, (*fallible_names(spec), field.name))
     stored = distinct_records(final.rows).selectExpr("_raw_id", "struct(*) AS _stored")
     payloads = distinct_records(tables.raw.read().select("_raw_id", "_data"))
+
     has_source = F.expr("_data IS NOT NULL")
     columns = {name: F.col("_stored")[name] for name in final.schema.names}
+    old_text = columns.get(field.name, F.lit(None)).cast("string")
+    old_value = compact_json(old_text) if field.type == "json" else to_declared_type(old_text, field.type, spec.rules)
     columns["_meta"] = F.when(has_source, read.meta).otherwise(columns["_meta"])
-    columns[field.name] = read.value[field.name]
+    columns[field.name] = F.when(has_source, read.value[field.name]).otherwise(old_value)
     columns["backfill"] = (
         F.when(~has_source, "no_raw")
         .when(read.text[field.name].isNull(), "absent")
@@ -109,8 +134,8 @@ def add_column(tables: StreamTables, field: Field) -> tuple[StreamTables, DataFr
         .otherwise("filled")
     )
     rows = read(stored.join(payloads, "_raw_id", "left")).select([value.alias(name) for name, value in columns.items()])
-    filled = tables.final.draft(rows)
-    tables.final.publish(filled, final, schema=spec.final_schema)
+    filled = tables.final.draft(rows, spec.final_schema)
+    tables.final.publish(filled, final, schema=spec.final_schema, only_after=final.version)
     return replace(tables, spec=spec), filled.rows
 
 
@@ -140,9 +165,24 @@ def expire_raw(tables: StreamTables, today: date, retention_days: int) -> None:
     table. Only files with something to remove are rewritten, and if raw is partitioned by day, only
     expired days are read.
     """
-    cutoff = (today - timedelta(days=retention_days)).isoformat()
-    raw, expired = tables.raw.snapshot(), F.expr(f"_extracted_at < TIMESTAMP_NTZ '{cutoff}'")
-    stale = raw.of_days(lambda day: day < cutoff).holding(lambda rows: select_settled(rows.where(expired), tables.spec))
+    _remove_expired(tables, today - timedelta(days=retention_days), removed=select_settled, kept=select_tombstones)
+
+
+def purge_tombstones(tables: StreamTables, today: date, retention_days: int) -> None:
+    """Remove the loaded tombstones that were extracted more than `retention_days` ago.
+
+    Every merge reads all tombstones, so this bounds that work. The price is that an older update
+    which comes after the purge revives its key; `history.tombstone_retention` measures that risk.
+    """
+    _remove_expired(tables, today - timedelta(days=retention_days), removed=select_tombstones, kept=select_settled)
+
+
+def _remove_expired(tables: StreamTables, first_kept_day: date, removed: _Selection, kept: _Selection) -> None:
+    """Of the loaded rows from before a day, which `removed` and `kept` divide between them, drop the former."""
+    cutoff = first_kept_day.isoformat()
+    expired = F.expr(f"_loaded_at IS NOT NULL AND _extracted_at < TIMESTAMP_NTZ '{cutoff}'")
+    old_days = tables.raw.snapshot().of_days(lambda day: day < cutoff)
+    stale = old_days.holding(lambda rows: removed(rows.where(expired), tables.spec))
     if stale.files:
-        kept = select_batch(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
-        tables.raw.publish(tables.raw.draft(kept), stale)
+        remaining = kept(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
+        tables.raw.publish(tables.raw.draft(remaining), stale)

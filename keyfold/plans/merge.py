@@ -23,10 +23,10 @@ from keyfold.operators.records import mark_loaded, select_pending
 from keyfold.operators.winners import contest_of
 from keyfold.runtime import (
     HASHED_ROW_BYTES,
+    as_lookup,
     cached,
     concurrently,
     materialize,
-    materialize_lookup,
     max_broadcast_bytes,
     tasks_for,
 )
@@ -136,21 +136,25 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     """
     run, contest = _Run(tables), contest_of(tables.spec)
     batch = tables.batch_files(run.raw)
-    contenders = materialize(contest.winners(contest.from_raw(batch.rows_to_parse()), pending_apart=True))
-    run.check_keys(contenders, keyless)
-    touched = materialize_lookup(select_pending(contenders).where("_is_keyed").select(contest.key))
+    arrived = materialize(contest.winners(contest.from_raw(select_pending(batch.rows_to_parse()))))
+    run.check_keys(arrived, keyless)
+    arrived = arrived.where("_is_keyed")
+    touched = as_lookup(arrived.select(contest.key))
 
-    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched)).plus(run.final.crumbs())
+    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched)).plus(run.final.small_files())
     stored = contest.from_final(contest.match_keys(stale_final.rows, touched))
-    candidates = contenders.join(touched, contest.key, "left_semi").unionByName(stored)
+    old_deletes = contest.from_raw(batch.rows.where(~is_pending())).join(touched, contest.key, "left_semi")
+    standing = materialize(stored.unionByName(old_deletes))
+    candidates = arrived.unionByName(standing)
 
+    # Raw has no key column, so the records that may have lost are found by their raw ids.
     contested_ids = candidates.select("_raw_id")
     if run.resumes:
         replaced_already = contest.match_keys(run.final_before_failure().rows, touched)
         contested_ids = contested_ids.union(replaced_already.select("_raw_id"))
-    contested_ids = materialize_lookup(contested_ids.distinct())
+    contested_ids = as_lookup(materialize(contested_ids.distinct()))
     with_contested = run.raw.holding(lambda rows: rows.join(contested_ids, "_raw_id", "left_semi"))
-    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending)).plus(run.raw.crumbs())
+    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending)).plus(run.raw.small_files())
     contested = stale_raw.rows.join(contested_ids, "_raw_id", "left_semi")
     if contest.ties_on_payload:
         candidates = candidates.unionByName(contest.from_raw(contested, all_loaded=True))
@@ -162,7 +166,7 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     settled = mark_loaded(contest.raw_rows(winners, contested), now)
     run.commit(other_final.union(contest.final_rows(touched_winners)), stale_final, other_raw.union(settled), stale_raw)
 
-    before = contest.winners(stored).selectExpr(*contest.key, "_raw_id AS old_raw_id")
+    before = contest.winners(standing.where("_stored IS NOT NULL")).selectExpr(*contest.key, "_raw_id AS old_raw_id")
     after = touched_winners.selectExpr(*contest.key, "IF(_is_tombstone, NULL, _raw_id) AS new_raw_id")
     changes = after.join(before, contest.key, "left")
     return changes.select(*contest.declared_key, change_action(), "old_raw_id", "new_raw_id")

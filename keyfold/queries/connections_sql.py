@@ -1,13 +1,14 @@
 """What the jobs in `connections` return, as DuckDB SQL."""
 
 from keyfold.queries.inputs import DEVICES, MEMBERSHIPS
-from keyfold.queries.sql_fragments import compact, newest_first, payload, records, typed, winners
+from keyfold.queries.sql_fragments import compact, newest_first, payload, plain, records, typed, winners
 from keyfold.spec import StreamSpec
 
 _PARSED = f"SELECT *, {payload('_data')} AS doc FROM (SELECT DISTINCT * FROM streams_feed)"
 _POINTER = "('/' || replace(replace(field_name, '~', '~0'), '/', '~1'))"
 _SCALAR_TYPES = ("integer", "number", "boolean", "timestamp")
-_SENT = compact(f"if(field_type = 'json', nullif((doc -> {_POINTER})::VARCHAR, 'null'), doc ->> {_POINTER})")
+_AS_TEXT = plain(f"doc ->> {_POINTER}")
+_AS_JSON = compact(f"nullif((doc -> {_POINTER})::VARCHAR, 'null')")
 _READINGS = [
     *(f"CASE WHEN field_type = '{name}' THEN {typed('sent', name)} END" for name in _SCALAR_TYPES),
     "CASE WHEN field_type IN ('string', 'json') THEN sent END",
@@ -22,7 +23,8 @@ CATALOG_RECORDS = f"""
             AND NOT bool_or(lower(field_name) IN ('_meta', '_raw_id', '_extracted_at'))),
     parsed AS MATERIALIZED ({_PARSED}),
     cells AS (
-        SELECT *, {_SENT} AS sent FROM streams JOIN parsed USING (stream_name) JOIN stream_fields USING (stream_name)),
+        SELECT *, if(field_type = 'json', {_AS_JSON}, {_AS_TEXT}) AS sent
+        FROM streams JOIN parsed USING (stream_name) JOIN stream_fields USING (stream_name)),
     typed_cells AS (
         SELECT *, row({", ".join(_READINGS)}) AS value,
             {" OR ".join(f"{reading} IS NOT NULL" for reading in _READINGS)} AS is_valid
@@ -50,7 +52,7 @@ KEY_CHECKS = f"""
     FROM streams LEFT JOIN typed_records USING (stream_name) GROUP BY stream_name"""
 
 _MEMBERS = f"""(
-    SELECT *, {compact(f"doc ->> {_POINTER}")} AS sent, json_type(doc, {_POINTER}) IN ('OBJECT', 'ARRAY') AS is_nested
+    SELECT *, {_AS_TEXT} AS sent, json_type(doc, {_POINTER}) IN ('OBJECT', 'ARRAY') AS is_nested
     FROM (SELECT *, unnest(json_keys(doc)) AS field_name FROM ({_PARSED})) WHERE field_name != '_deleted_at')"""
 
 UNDECLARED_MEMBERS = f"""

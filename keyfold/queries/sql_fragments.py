@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL from which the `*_sql` modules state what the ready-made jobs return.
 
 No job runs this SQL. It is a second, declarative statement of the results, which the tests compare
-the jobs with. It does not write out numbers that were sent with an exponent.
+the jobs with. It writes out a number sent with an exponent only if that fits a decimal.
 """
 
 from keyfold.queries.inputs import USERS
@@ -15,6 +15,7 @@ def document(text: str) -> str:
     """Strict JSON with sorted members and its numbers as marked strings, which keeps their digits; else null."""
     tokens = rf"({_STRING})|(-?\d+(?:\.\d*[1-9])?)\.?0*([eE][+-]?\d+)?"
     marked = rf"""replace(regexp_replace({text}, '{tokens}', '\1"{_NUMBER_MARK}\2\3"', 'g'), '"{_NUMBER_MARK}"', '')"""
+    marked = f"""replace({marked}, '{_NUMBER_MARK}-0"', '{_NUMBER_MARK}0"')"""
     lenient = rf"""regexp_matches(regexp_replace({text}, '{_STRING}', '0', 'g'), '(?i),\s*[\]}}]|nan|inf')"""
     # A variant keeps only one member of each name, so it is shorter if a name repeats.
     return f"""CASE WHEN json_valid({text}) AND NOT {lenient} THEN
@@ -32,6 +33,12 @@ def compact(doc: str) -> str:
     return rf"""regexp_replace({doc}, '"?{_NUMBER_MARK}([-+.\deE]+)"?', '\1', 'g')"""
 
 
+def plain(member: str) -> str:
+    """A member of a `document`, extracted as text, with a number in plain digits."""
+    token = rf"regexp_extract({member}, '^{_NUMBER_MARK}(.*[eE](\+?\d\d?|-1?\d))$', 1)"
+    return rf"coalesce(regexp_replace(TRY_CAST({token} AS DECIMAL(38, 18))::VARCHAR, '\.?0*$', ''), {compact(member)})"
+
+
 def kind(json: str) -> str:
     """What compact JSON holds."""
     return f"""CASE WHEN {json} IS NOT NULL THEN CASE {json}[1] WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
@@ -58,10 +65,10 @@ def typed(text: str, field_type: str) -> str:
     if field_type == "timestamp":
         clock = r"([01]\d|2[0-3]):[0-5]\d"
         shape = rf"\d{{4}}-\d\d-\d\d([T ]{clock}:[0-5]\d(\.\d+)?(Z|[+-]{clock})?)?"
-        return rf"""CASE WHEN regexp_full_match({bare}, '{shape}') AND {bare} >= '0001'
-            THEN TRY_CAST(regexp_replace({bare}, 'Z$|[+-]\d\d:\d\d$', '') AS TIMESTAMP)
-                - coalesce(TRY_CAST(ltrim(regexp_extract({bare}, '[+-]\d\d:\d\d$'), '+') AS INTERVAL), INTERVAL 0 HOUR)
-            END"""
+        local = rf"TRY_CAST(regexp_replace({bare}, 'Z$|[+-]\d\d:\d\d$', '') AS TIMESTAMP)"
+        offset = rf"TRY_CAST(ltrim(regexp_extract({bare}, '[+-]\d\d:\d\d$'), '+') AS INTERVAL)"
+        return f"""CASE WHEN regexp_full_match({bare}, '{shape}') AND {bare} >= '0001' THEN list_filter(
+            [{local} - coalesce({offset}, INTERVAL 0 HOUR)], lambda utc: year(utc) BETWEEN 1 AND 9999)[1] END"""
     return text
 
 
@@ -70,10 +77,10 @@ def records(source: str, spec: StreamSpec = USERS) -> str:
     texts, values, errors = [], [], []
     for field in spec.fields:
         name, sent = f'"{field.name}"', f'"sent {field.name}"'
-        member = f"doc ->> '/{field.name}'"
         if field.type == "json":
-            member = f"nullif((doc -> '/{field.name}')::VARCHAR, 'null')"
-        texts.append(f"{compact(member)} AS {sent}")
+            texts.append(compact(f"nullif((doc -> '/{field.name}')::VARCHAR, 'null')") + f" AS {sent}")
+        else:
+            texts.append(plain(f"doc ->> '/{field.name}'") + f" AS {sent}")
         values.append(f"{typed(sent, field.type)} AS {name}")
         errors.append(f"""CASE WHEN {sent} IS NOT NULL AND {name} IS NULL THEN '"Problem with `{field.name}`"' END""")
     keyed = " AND ".join(f'"{name}" IS NOT NULL' for name in spec.key)

@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.operators import history
-from keyfold.plans import sync
+from keyfold.plans import maintenance, merge, sync
 from keyfold.queries.inputs import RUN_TIME, USERS, load, new_warehouse, scan, stored_users
 from keyfold.runtime import small_frame
 from keyfold.sources.warehouse import StreamTables
@@ -80,3 +81,12 @@ def quarantine_keyless_records(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = warehouse.table("feed_quarantine")
     sync.append_keyed(warehouse.stream(USERS), load(spark, data_dir, "users_feed"), quarantine)
     return quarantine.read()
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table once the quarantined records that came wrapped in an array are unwrapped and merged too."""
+    tables = new_warehouse(spark).stream(USERS)
+    sync.full_refresh(tables, scan(spark, data_dir, "users_feed"), RUN_TIME)
+    maintenance.release_quarantine(tables, lambda payload: F.regexp_extract(payload, r"(?s)\A\[(.*)\]\z", 1))
+    merge.merge_pending(tables, RUN_TIME)
+    return tables.final.read()

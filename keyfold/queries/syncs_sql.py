@@ -1,6 +1,6 @@
 """What the jobs in `syncs` return, as DuckDB SQL."""
 
-from keyfold.queries.sql_fragments import FEED, KEYED_FEED, TYPED_ROW, final_table, winners
+from keyfold.queries.sql_fragments import FEED, KEYED_FEED, TYPED_ROW, final_table, records, winners
 
 _UNBLOCKED = f"""
     WITH feed AS MATERIALIZED {FEED},
@@ -43,3 +43,7 @@ QUARANTINE = f"""
     SELECT _raw_id, sync_no, _data, _extracted_at,
         CASE WHEN doc IS NULL THEN 'unreadable' WHEN "sent id" IS NULL THEN 'missing' ELSE 'invalid' END AS reason
     FROM {FEED} WHERE NOT is_keyed"""
+
+_UNWRAPPED = "(SELECT * REPLACE (if(_data LIKE '[%]', _data[2:-2], _data) AS _data) FROM users_feed)"
+
+FINAL_OF_UNWRAPPED_FEED = final_table(f"(FROM {records(_UNWRAPPED)} WHERE is_keyed)")

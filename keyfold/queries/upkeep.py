@@ -44,6 +44,13 @@ def expire_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.raw.read()
 
 
+def purge_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after forgetting the deletes that are older than the retention period."""
+    tables = stored_users(spark, data_dir, final=False)
+    maintenance.purge_tombstones(tables, RUN_TIME.date(), RETENTION_DAYS)
+    return tables.raw.read()
+
+
 def drop_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a final table that has duplicates, and say how many rows each id lost."""
     return maintenance.dedupe_final(stored_users(spark, data_dir, raw=False))
@@ -58,7 +65,13 @@ def rebuild_final_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add `is_active` to the final table and fill it from the payloads in raw."""
-    _, rows = maintenance.add_column(stored_users(spark, data_dir), Field("is_active", "boolean"))
+    _, rows = maintenance.backfill_column(stored_users(spark, data_dir), Field("is_active", "boolean"))
+    return rows
+
+
+def retype_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare `age` a number instead of an integer, and recover from raw the fractions that were refused."""
+    _, rows = maintenance.backfill_column(stored_users(spark, data_dir), Field("age", "number"))
     return rows
 
 

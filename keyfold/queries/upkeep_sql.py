@@ -16,6 +16,9 @@ RAW_PARTITION_BACKLOG = """
 
 UNEXPIRED_RAW = f"SELECT {RAW_ROW} FROM {RAW} WHERE _loaded_at IS NULL OR is_tombstone OR _extracted_at >= '2024-01-17'"
 
+UNPURGED_RAW = f"""
+    SELECT {RAW_ROW} FROM {RAW} WHERE _loaded_at IS NULL OR NOT is_tombstone OR _extracted_at >= DATE '2024-01-17'"""
+
 DEDUPLICATED_FINAL = f"""
     SELECT * FROM {winners("(SELECT *, count(*) OVER (PARTITION BY id) - 1 AS removed_rows FROM users_stored)")}"""
 
@@ -28,6 +31,14 @@ BACKFILLED_FINAL = f"""
     FROM (SELECT DISTINCT * FROM users_stored) AS stored
     LEFT JOIN {records("users_raw", USERS.with_field(Field("is_active", "boolean")))} AS source USING (_raw_id)"""
 
+RETYPED_FINAL = f"""
+    SELECT stored.* REPLACE (
+            if(_data IS NULL, stored.age, source.age) AS age, coalesce(source._meta, stored._meta) AS _meta),
+        CASE WHEN _data IS NULL THEN 'no_raw' WHEN "sent age" IS NULL THEN 'absent'
+            WHEN source.age IS NULL THEN 'invalid' ELSE 'filled' END AS backfill
+    FROM (SELECT DISTINCT * FROM users_stored) AS stored
+    LEFT JOIN {records("users_raw", USERS.with_field(Field("age", "number")))} AS source USING (_raw_id)"""
+
 TABLE_COUNTS = """
     SELECT count(*) AS raw_rows, count(*) - count(_loaded_at) AS pending_rows,
         (SELECT count(*) FROM users_stored) AS final_rows,

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +26,8 @@ MAX_CONCURRENT_JOBS = 8
 _MIN_TASK_BYTES = 192 << 10
 _MAX_TASK_BYTES = 64 << 20
 
+_Result = TypeVar("_Result")
+
 
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
@@ -84,9 +87,8 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes <= max_broadcast_bytes(rows.sparkSession) else rows
 
 
-def materialize_lookup(values: DataFrame) -> DataFrame:
-    """`materialize` the small side of several joins, and measure it to see whether it can be broadcast."""
-    stored = materialize(values)
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again, as the small side of joins: measured, and broadcast if they fit."""
     size = stored.selectExpr(f"sum(octet_length(concat_ws('', *)) + {HASHED_ROW_BYTES})").first()[0]
     return broadcast_if_small(stored, size or 0)
 
@@ -98,7 +100,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], _Result]) -> list[_Result]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

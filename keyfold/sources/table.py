@@ -140,7 +140,7 @@ class FileSet:
         """The rows, in no more partitions than make files of a useful size."""
         return self.rows.coalesce(self.size // (4 * _SMALL_FILE_BYTES) + 1)
 
-    def crumbs(self) -> Self:
+    def small_files(self) -> Self:
         """The small files of those partitions that have gathered too many of them."""
         small = self.only(lambda file: file.size < _SMALL_FILE_BYTES)
         counts = Counter(file.partition for file in small.files)

@@ -51,7 +51,8 @@ class StreamTables:
         finds its batch without reading every payload. With `by_day`, both tables are partitioned
         by day of extraction instead, final clustered by key and raw by load stamp.
         """
-        self.final.create(self.spec.final_schema, Layout.by_day(*self.spec.key, "_extracted_at") if by_day else Layout())
+        final_layout = Layout.by_day(*self.spec.key, "_extracted_at") if by_day else Layout()
+        self.final.create(self.spec.final_schema, final_layout)
         self.raw.create(RAW_SCHEMA, Layout.by_day("_loaded_at") if by_day else self._merge_layout)
         self.quarantine.create(QUARANTINE_SCHEMA)
         return self

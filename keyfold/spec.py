@@ -152,5 +152,6 @@ class StreamSpec:
         return self.fields[self.names.index(name)]
 
     def with_field(self, field: Field) -> "StreamSpec":
-        """The same stream with one more field, declared last."""
-        return replace(self, fields=(*self.fields, field))
+        """The same stream with `field` in place of the one of that name or, if it is new, declared last."""
+        fields = {declared.name: declared for declared in (*self.fields, field)}
+        return replace(self, fields=tuple(fields.values()))

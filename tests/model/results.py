@@ -126,6 +126,11 @@ def quarantine_keyless_records(data):
             yield (record.raw_id, record.sync_no, record.data, record.extracted_at, reason)
 
 
+def repair_quarantine(data):
+    wrapped = (record.row for record in data.feed if record.data.startswith("[") and record.data.endswith("]"))
+    return final_table(data.feed + [Record(row | {"_data": row["_data"][1:-1]}) for row in wrapped])
+
+
 def create_final_tables(data):
     stored = {"integer": "bigint", "number": "double", "timestamp": "timestamp_ntz", "json": "string"}
     system = [("_meta", "string"), ("_raw_id", "string"), ("_extracted_at", "timestamp_ntz")]
@@ -214,15 +219,29 @@ def rebuild_final_from_raw(data):
     return final_table(data.raw)
 
 
-def add_column_backfill(data):
-    sources = {record.raw_id: Record(record.row, USERS | {"is_active": "boolean"}) for record in data.raw}
+def _backfilled(data, name, declared):
+    sources = {record.raw_id: Record(record.row, USERS | {name: declared}) for record in data.raw}
     for row in distinct(data.stored):
         if source := sources.get(row.raw_id):
-            value = source.values["is_active"]
-            outcome = "invalid" if "is_active" in source.invalid else "absent" if value is None else "filled"
-            yield (*(row.row | {"_meta": source.meta}).values(), value, outcome)
+            value = source.values[name]
+            outcome = "invalid" if name in source.invalid else "absent" if value is None else "filled"
+            yield (*(row.row | {"_meta": source.meta, name: value}).values(), outcome)
         else:
-            yield (*row.typed, None, "no_raw")
+            kept = None if row.row.get(name) is None else values.read_as(str(row.row[name]), declared)
+            yield (*(row.row | {name: kept}).values(), "no_raw")
+
+
+def add_column_backfill(data):
+    return _backfilled(data, "is_active", "boolean")
+
+
+def retype_column(data):
+    return _backfilled(data, "age", "number")
+
+
+def purge_tombstones(data):
+    cutoff = datetime(2024, 1, 17)
+    return [_raw_row(one) for one in data.raw if one.pending or not one.tombstone or one.extracted_at >= cutoff]
 
 
 def prepare_raw_table(data):

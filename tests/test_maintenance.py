@@ -1,8 +1,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyfold import Field, full_refresh, type_and_dedupe
+from keyfold import DeclarationError, Field, full_refresh, type_and_dedupe
 from keyfold.plans import maintenance
 from keyfold.plans.sync import append_keyed, drain_backlog
 from keyfold.queries.inputs import USERS
@@ -57,13 +58,27 @@ def test_merges_go_on_under_the_new_declaration_after_adding_a_column(spark, war
     tables = tables_with(warehouse, record("a", 1, 1, email="first"))
     type_and_dedupe(tables)
     raw_before = tables.raw.snapshot()
-    tables, _ = maintenance.add_column(tables, Field("email", "string"))
+    tables, _ = maintenance.backfill_column(tables, Field("email", "string"))
     assert tables.raw.snapshot() == raw_before
     tables.raw.append(raw_frame(spark, [record("b", 2, 1, email="second")]))
     type_and_dedupe(tables)
     assert column(tables.final, "email") == ["first", "second"]
 
 
+def test_the_key_cannot_be_retyped_in_place(warehouse):
+    with pytest.raises(DeclarationError, match="rebuild"):
+        maintenance.backfill_column(warehouse.stream(USERS).create(), Field("id", "string"))
+
+
+def test_a_release_moves_only_the_records_that_the_repair_mends(warehouse):
+    hopeless = record("hopeless", "user-x", 1)
+    tables = tables_with(warehouse, record("mended", "user-7", 1), hopeless)
+    maintenance.quarantine_pending(tables)
+    maintenance.release_quarantine(tables, lambda payload: F.regexp_replace(payload, "user-", ""))
+    assert_rows(tables.raw.read(), [record("mended", "7", 1)])
+    assert_rows(tables.quarantine.read(), [(*hopeless[:3], "invalid")])
+
+
 def test_a_rebuild_reports_skipped_records_and_leaves_raw_alone(warehouse):
     tables = tables_with(warehouse, record("a", 1, 2, loaded=3), record("b", 1, 1), record("c", None, 1, loaded=3))
     raw_before = tables.raw.snapshot()

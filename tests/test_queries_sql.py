@@ -40,6 +40,7 @@ STATEMENTS = {
     syncs.full_refresh: syncs_sql.FINAL_OF_FEED,
     syncs.out_of_order_delete: syncs_sql.DELETED_KEYS,
     syncs.reinsert_after_delete: syncs_sql.RESTORED_ROWS,
+    syncs.repair_quarantine: syncs_sql.FINAL_OF_UNWRAPPED_FEED,
     syncs.quarantine_keyless_records: syncs_sql.QUARANTINE,
     connections.catalog_sync: connections_sql.FINAL_ROWS_OF_ALL_STREAMS,
     connections.validate_keys: connections_sql.KEY_CHECKS,
@@ -50,9 +51,11 @@ STATEMENTS = {
     upkeep.write_partitioned_final: upkeep_sql.FINAL_BY_DAY,
     upkeep.write_partitioned_raw: upkeep_sql.RAW_PARTITION_BACKLOG,
     upkeep.expire_raw_partitions: upkeep_sql.UNEXPIRED_RAW,
+    upkeep.purge_tombstones: upkeep_sql.UNPURGED_RAW,
     upkeep.drop_superseded: upkeep_sql.DEDUPLICATED_FINAL,
     upkeep.rebuild_final_from_raw: upkeep_sql.REBUILT_FINAL,
     upkeep.add_column_backfill: upkeep_sql.BACKFILLED_FINAL,
+    upkeep.retype_column: upkeep_sql.RETYPED_FINAL,
     upkeep.prepare_raw_table: upkeep_sql.WHOLE_RAW,
     upkeep.table_counts: upkeep_sql.TABLE_COUNTS,
     upkeep.reset_tables: upkeep_sql.COUNTS_AROUND_RESET,
