@@ -14,7 +14,7 @@ from keyfold.errors import DeclarationError, MissingKeyError
 from keyfold.plans.merge import Keyless, merge_pending
 from keyfold.runtime import concurrently, small_frame
 from keyfold.sources.catalog import Catalog
-from keyfold.sources.table import FileSet, Layout
+from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.warehouse import StreamTables, Warehouse
 
 _log = logging.getLogger(__name__)

@@ -30,13 +30,14 @@ from keyfold.runtime import (
     max_broadcast_bytes,
     tasks_for,
 )
-from keyfold.sources.table import FileSet, Snapshot
+from keyfold.sources.files import FileSet
+from keyfold.sources.table import Snapshot
 from keyfold.sources.warehouse import StreamTables
 
 Keyless = Literal["fail", "quarantine"]
 
-# Below this size of the final table, one pass over everything beats the extra steps of a touched merge.
-TOUCHED_MERGE_MIN_BYTES = 1 << 30
+# From this size on, it pays to spend extra steps on moving less of a final table.
+LARGE_TABLE_BYTES = 1 << 30
 # What a pending record can add to a touched merge's largest broadcast: its own raw id and a stored one.
 _LOOKUP_BYTES_PER_RECORD = 2 * (36 + HASHED_ROW_BYTES)
 
@@ -50,7 +51,8 @@ class _Run:
 
     def __init__(self, tables: StreamTables):
         self.tables = tables
-        self.raw, self.final = tables.raw.snapshot(), tables.final.snapshot()
+        # Final first: a rival merge that commits after this line is then noticed before anything is published.
+        self.final, self.raw = tables.final.snapshot(), tables.raw.snapshot()
         if self.final.schema.simpleString() != tables.spec.final_schema.simpleString():
             raise DeclarationError(f"{tables.spec.name}: the final table has other columns than declared; rebuild it")
         noted = self.final.notes.get(_MERGE_BASE)
@@ -113,10 +115,15 @@ def type_and_dedupe(
 
     batch = raw if contest.ties_on_payload else tables.batch_files(raw)
     candidates = contest.from_raw(batch.rows_to_parse().where(~waits), all_loaded=contest.ties_on_payload)
-    if final.files:
-        candidates = candidates.union(contest.from_final(final.rows))
-    with cached(contest.winners(candidates).coalesce(tasks_for(tables.spark, batch.size + final.size))) as winners:
+    # A small final table joins the contest at once. A large one meets only the batch's winners, after
+    # the key check, so that what is cached grows with the batch and never with the table.
+    is_large, cached_size = final.size >= LARGE_TABLE_BYTES, batch.size
+    if final.files and not is_large:
+        candidates, cached_size = candidates.union(contest.from_final(final.rows)), batch.size + final.size
+    with cached(contest.winners(candidates).coalesce(tasks_for(tables.spark, cached_size))) as winners:
         run.check_keys(winners, keyless)
+        if is_large:
+            winners = contest.winners(winners.union(contest.from_final(final.rows)))
         compacted = mark_loaded(contest.raw_rows(winners, raw.rows.where(~waits) if final.files else None), now)
         if extracted_before:
             compacted = compacted.union(raw.rows.where(waits))
@@ -183,7 +190,7 @@ def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless:
         pending = select_pending(tables.batch_files(tables.raw.snapshot()).rows).count()
         return pending * _LOOKUP_BYTES_PER_RECORD <= max_broadcast_bytes(tables.spark)
 
-    if tables.final.snapshot().size >= TOUCHED_MERGE_MIN_BYTES and batch_fits_a_broadcast():
+    if tables.final.snapshot().size >= LARGE_TABLE_BYTES and batch_fits_a_broadcast():
         merge_touched_keys(tables, now, keyless=keyless)
     else:
         type_and_dedupe(tables, now, keyless=keyless)

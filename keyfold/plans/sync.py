@@ -17,8 +17,9 @@ from keyfold.operators.records import as_pending, distinct_records, select_pendi
 from keyfold.plans.maintenance import quarantine_pending
 from keyfold.plans.merge import Keyless, merge_pending, type_and_dedupe
 from keyfold.runtime import cached
+from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.relaxed import ingest_relaxed_json
-from keyfold.sources.table import FileSet, Layout, Table
+from keyfold.sources.table import Table
 from keyfold.sources.warehouse import StreamTables
 
 _log = logging.getLogger(__name__)

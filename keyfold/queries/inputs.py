@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.runtime import scratch_path
 from keyfold.sources.catalog import CATALOG_SCHEMA, Catalog
+from keyfold.sources.files import FileSet
 from keyfold.sources.folders import Folder, escape_glob
-from keyfold.sources.table import FileSet
 from keyfold.sources.warehouse import StreamTables, Warehouse
 from keyfold.spec import Field, StreamSpec
 from keyfold.streaming.inbox import StreamRun

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.columns import QUARANTINE_SCHEMA, RAW_SCHEMA
 from keyfold.operators.records import may_be_in_batch_sql, select_pending
+from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.folders import Folder
-from keyfold.sources.table import FileSet, Layout, Snapshot, Table
+from keyfold.sources.table import Snapshot, Table
 from keyfold.spec import StreamSpec
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from keyfold.sources.files import DataFile, FileSet
 from keyfold.sources.folders import Folder, escape_glob, path_of_uri
-from keyfold.sources.table import DataFile, FileSet
 
 # The route of every file in a stream that has no `route` column.
 ONLY_ROUTE = "all"

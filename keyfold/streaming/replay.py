@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfold.runtime import scratch_path, tasks_for
+from keyfold.sources.files import FileSet
 from keyfold.sources.folders import Folder, escape_glob
-from keyfold.sources.table import FileSet
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"

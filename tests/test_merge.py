@@ -164,7 +164,7 @@ def test_payloads_can_settle_ties_across_runs_even_under_one_raw_id(warehouse, m
 
 
 def test_a_touched_merge_rewrites_only_the_files_of_touched_keys(tables, monkeypatch):
-    monkeypatch.setattr(merging, "TOUCHED_MERGE_MIN_BYTES", 0)
+    monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
     land(tables, record("a", 1, 1))
     merging.merge_pending(tables)
     holding_a = [table.snapshot().holding(lambda rows: rows).files for table in (tables.raw, tables.final)]
@@ -182,7 +182,7 @@ def test_a_touched_merge_works_when_the_keys_are_too_many_to_broadcast(tables, c
 
 
 def test_a_touched_merge_folds_small_files_together(spark, tables, monkeypatch):
-    monkeypatch.setattr("keyfold.sources.table.MAX_SMALL_FILES", 4)
+    monkeypatch.setattr("keyfold.sources.files.MAX_SMALL_FILES", 4)
     stored = raw_frame(spark, [record(f"old{key}", key, 1) for key in range(20)])
     tables.final.append(type_records(stored, USERS).repartition(8))
     land(tables, record("new", 20, 1))

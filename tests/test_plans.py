@@ -58,6 +58,12 @@ def test_a_merge_shuffles_once_and_thins_hot_keys_before_it(spark, raw, sample_d
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
+def test_finding_the_ids_that_raw_keeps_reads_no_content_column(spark, raw, sample_data, plan_of):
+    contest, final = contest_of(USERS), scan(spark, sample_data.folder, "users_stored")
+    plan = plan_of(contest.raw_rows(contest.winners(contest.from_raw(raw).union(contest.from_final(final))), raw))
+    assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz,_raw_id:string,_extracted_at:timestamp_ntz>" in plan
+
+
 def test_losing_versions_are_never_typed(raw, plan_of):
     before_shuffle, after_shuffle = re.split(r"\n\(\d+\) Exchange", plan_of(current_rows(raw, USERS)))
     assert "address" not in before_shuffle and "address" in after_shuffle

@@ -1,21 +1,15 @@
 """Every job with an exact result, against the plain-Python model, on edge-case and on empty tables."""
 
-import inspect
-
 import pytest
 
 from keyfold.errors import MissingKeyError
-from keyfold.queries import casts, connections, extraction, histories, merges, reports, streams, syncs, upkeep
+from keyfold.queries import merges
+from keyfold.queries.runner import find_jobs
 from tests.model import results
 from tests.model.data import assert_rows
 
 REFUSE_KEYLESS = [merges.type_and_dedupe, merges.compact_raw]
-EXACT_JOBS = [
-    job
-    for module in (casts, connections, extraction, histories, merges, reports, streams, syncs, upkeep)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and hasattr(results, name) and job not in REFUSE_KEYLESS
-]
+EXACT_JOBS = [job for name, job in find_jobs().items() if hasattr(results, name) and job not in REFUSE_KEYLESS]
 
 
 @pytest.fixture(scope="module", params=["odd_data", "empty_data"])
@@ -33,8 +27,10 @@ def test_job_matches_the_model(running, data, job):
     assert_rows(running[job].result(), getattr(results, job.__name__)(data))
 
 
+@pytest.mark.parametrize("large_from", [0, 1 << 30], ids=["as a large table", "as a small table"])
 @pytest.mark.parametrize("merge", REFUSE_KEYLESS)
-def test_merge_matches_the_model(spark, odd_keyed_data, merge):
+def test_merge_matches_the_model(spark, odd_keyed_data, merge, large_from, monkeypatch):
+    monkeypatch.setattr("keyfold.plans.merge.LARGE_TABLE_BYTES", large_from)
     assert_rows(merge(spark, odd_keyed_data.folder), getattr(results, merge.__name__)(odd_keyed_data))
 
 

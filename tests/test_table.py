@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from keyfold import WriteConflictError
 from keyfold.columns import RAW_SCHEMA
 from keyfold.runtime import concurrently, scratch_path
-from keyfold.sources.table import Layout, Table
+from keyfold.sources.files import Layout
+from keyfold.sources.table import Table
 from tests.helpers import column, raw_frame, record
 
 
