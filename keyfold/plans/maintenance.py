@@ -27,7 +27,7 @@ from keyfold.operators.records import (
 )
 from keyfold.operators.versions import drop_superseded
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import cached, materialize, tasks_for
+from keyfold.runtime import cached, tasks_for
 from keyfold.sources.table import Table
 from keyfold.sources.warehouse import StreamTables
 from keyfold.spec import Field, StreamSpec
@@ -65,11 +65,11 @@ def quarantine_pending(tables: StreamTables) -> None:
     """Move pending keyless records from raw to the quarantine, which unblocks a stream that they stopped."""
     batch = tables.batch_files(tables.raw.snapshot())
     checked = with_key_problem(select_pending(batch.rows_to_parse()), tables.spec)
-    keyless = materialize(checked.where("reason IS NOT NULL"))
-    if not keyless.isEmpty():
-        tables.set_aside(keyless)
-        kept = checked.where("reason IS NULL").drop("reason").union(batch.rows.where(~is_pending()))
-        tables.raw.publish(tables.raw.draft(kept), batch)
+    with cached(checked.where("reason IS NOT NULL")) as keyless:
+        if keyless.count():
+            tables.set_aside(keyless)
+            kept = checked.where("reason IS NULL").drop("reason").union(batch.rows.where(~is_pending()))
+            tables.raw.publish(tables.raw.draft(kept), batch)
 
 
 def release_quarantine(tables: StreamTables, repair: Callable[[Column], Column] = lambda payload: payload) -> None:

@@ -26,6 +26,7 @@ from keyfold.runtime import (
     as_lookup,
     cached,
     concurrently,
+    discarding_intermediates,
     materialize,
     max_broadcast_bytes,
     tasks_for,
@@ -191,6 +192,7 @@ def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless:
         return pending * _LOOKUP_BYTES_PER_RECORD <= max_broadcast_bytes(tables.spark)
 
     if tables.final.snapshot().size >= LARGE_TABLE_BYTES and batch_fits_a_broadcast():
-        merge_touched_keys(tables, now, keyless=keyless)
+        with discarding_intermediates(tables.spark):
+            merge_touched_keys(tables, now, keyless=keyless)
     else:
         type_and_dedupe(tables, now, keyless=keyless)

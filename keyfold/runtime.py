@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyfold.sources.folders import escape_glob
+
 MAX_BROADCAST_SETTING = "spark.keyfold.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 # What a row costs in a broadcast hash table, beyond its own values.
@@ -27,6 +30,7 @@ _MIN_TASK_BYTES = 192 << 10
 _MAX_TASK_BYTES = 64 << 20
 
 _Result = TypeVar("_Result")
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
 @cache
@@ -58,7 +62,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.get([]).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `materialize` made in it, and nothing else.
+
+    It is for work that leaves its results in tables and repeats, such as a stream's batches.
+    """
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from keyfold.operators.versions import key_versions
 from keyfold.plans.bulk import load_dump
 from keyfold.plans.connection import UNROUTED, create_tables, merge_routed, with_route
 from keyfold.plans.merge import merge_pending
+from keyfold.runtime import discarding_intermediates
 from keyfold.sources.catalog import Catalog
 from keyfold.sources.dumps import Dialect
 from keyfold.sources.folders import escape_glob
@@ -75,7 +76,8 @@ def sync_stream_with_events(
             *map(quoted, spec.version_names), "false AS is_tombstone", "_extracted_at", "_raw_id"
         )
         standing = key_versions(select_tombstones(loaded, spec), spec).unionByName(live, allowMissingColumns=True)
-        events.append(change_events(standing, batch.files.rows_to_parse(), spec, arrival), once_for=batch.name)
+        with discarding_intermediates(tables.spark):
+            events.append(change_events(standing, batch.files.rows_to_parse(), spec, arrival), once_for=batch.name)
         _merge_batch(tables, batch)
 
     consume(records.select(*RECORD_COLUMNS, *arrival), run, publish_then_merge)

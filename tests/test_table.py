@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold import WriteConflictError
 from keyfold.columns import RAW_SCHEMA
-from keyfold.runtime import concurrently, scratch_path
+from keyfold.runtime import concurrently, discarding_intermediates, materialize, scratch_path
 from keyfold.sources.files import Layout
 from keyfold.sources.table import Table
 from tests.helpers import column, raw_frame, record
@@ -112,6 +112,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_intermediates_of_a_block_are_discarded(spark):
+    kept, scratch = materialize(rows(spark, "kept")), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    with discarding_intermediates(spark):
+        assert column(materialize(kept)) == ["kept"] and set(scratch.iterdir()) > before
+    assert column(kept) == ["kept"] and set(scratch.iterdir()) == before
+
+
 def test_a_cluster_has_to_name_its_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
