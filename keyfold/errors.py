@@ -8,6 +8,7 @@ class DeclarationError(ValueError):
 class MissingKeyError(RuntimeError):
     """Pending records have no usable primary key, so the merge changed nothing."""
 
+    # The wording of a failed key check, in errors and in reports.
     TEMPLATE = "Raw table has %d rows missing a primary key"
 
     def __init__(self, stream: str, count: int):

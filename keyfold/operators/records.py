@@ -20,6 +20,9 @@ from keyfold.functions.ids import random_id
 from keyfold.functions.payloads import field_text_steps, may_have_member_sql
 from keyfold.spec import StreamSpec
 
+# What `_meta` says about a field whose value is invalid.
+ERROR_MESSAGE = "Problem with `{}`"
+
 
 class FieldReader:
     """Reads some of a stream's fields, and its delete marker, with one parse per payload.
@@ -107,7 +110,7 @@ def field_reader(spec: StreamSpec, names: Sequence[str] | None = None, *, verbat
 def error_list(spec: StreamSpec, is_invalid: Mapping[str, Column]) -> Column:
     """`_meta`: `{"errors":[...]}` with one message per invalid field, in declared order."""
     messages = [
-        F.when(is_invalid[name], json.dumps(f"Problem with `{name}`", ensure_ascii=False))
+        F.when(is_invalid[name], json.dumps(ERROR_MESSAGE.format(name), ensure_ascii=False))
         for name in fallible_names(spec)
     ]
     return F.concat(F.lit('{"errors":['), F.concat_ws(",", *messages), F.lit("]}"))

@@ -80,7 +80,7 @@ def run_syncs(tables: StreamTables, feed: DataFrame, *, keyless: Keyless = "fail
 
     The feed is read once and written as files per sync. Each sync then appends its own files to raw.
     """
-    records = distinct_records(feed.select("sync_no", *RECORD_COLUMNS))
+    records = feed.select("sync_no", *RECORD_COLUMNS).distinct()
     landed = Layout.by_column("sync_no").write(records, tables.create().raw.new_data_folder())
     for sync_no in sorted({int(file.partition) for file in landed.files}):
         appended = landed.part(str(sync_no))

@@ -36,7 +36,7 @@ def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, invalid, valid and estimated distinct counts for every declared column."""
-    return feeds.profile_columns(load(spark, data_dir, "streams_feed"), load_catalog(spark, data_dir))
+    return feeds.profile_columns(scan(spark, data_dir, "streams_feed"), load_catalog(spark, data_dir))
 
 
 def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft catalog: the type that each payload field's values suggest."""
-    return discovery.suggest_field_types(load(spark, data_dir, "streams_feed"))
+    return discovery.suggest_field_types(scan(spark, data_dir, "streams_feed"))
 
 
 def _sync_one(spark: SparkSession, data_dir: str, spec: StreamSpec) -> DataFrame:

@@ -34,7 +34,7 @@ def collect_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared fields and the delete marker of each distinct record as text, with no digit lost."""
-    return records.extract_fields(records.distinct_records(load(spark, data_dir, "users_feed")), USERS)
+    return records.extract_fields(records.distinct_records(scan(spark, data_dir, "users_feed")), USERS)
 
 
 def ingest_relaxed_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result to this new Parquet folder instead of showing its first rows")
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
     result = jobs[options.job](get_session(), options.data_dir)
     if options.out:

@@ -79,7 +79,7 @@ def quarantine_keyless_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into a raw table and a quarantine. Returns the quarantine, with reasons."""
     warehouse = new_warehouse(spark)
     quarantine = warehouse.table("feed_quarantine")
-    sync.append_keyed(warehouse.stream(USERS), load(spark, data_dir, "users_feed"), quarantine)
+    sync.append_keyed(warehouse.stream(USERS), scan(spark, data_dir, "users_feed"), quarantine)
     return quarantine.read()
 
 

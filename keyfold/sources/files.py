@@ -55,7 +55,7 @@ class FileSet:
         return self.spark.read.schema(self.schema).parquet(*(escape_glob(file.path) for file in self.files))
 
     def rows_to_parse(self) -> DataFrame:
-        """The rows, shuffled by their first column if one split would otherwise keep most cores waiting.
+        """The rows, dealt out evenly if one split would otherwise keep most cores waiting.
 
         Parsing a payload costs far more than moving it. Input with enough even splits, as any large
         table has, is left as it is.
@@ -66,7 +66,7 @@ class FileSet:
         if largest is None or largest.size <= tolerable:
             return self.rows
         split = max(_MIN_SPLIT_BYTES, largest.size / max(1, Folder(self.spark, largest.path).row_groups()))
-        return self.rows.repartition(tasks, quoted(self.schema.names[0])) if split > tolerable else self.rows
+        return self.rows.repartition(tasks) if split > tolerable else self.rows
 
     def rows_to_copy(self) -> DataFrame:
         """The rows, in no more partitions than make files of a useful size."""

@@ -77,7 +77,7 @@ def sync_stream_with_events(
         )
         standing = key_versions(select_tombstones(loaded, spec), spec).unionByName(live, allowMissingColumns=True)
         with discarding_intermediates(tables.spark):
-            events.append(change_events(standing, batch.files.rows_to_parse(), spec, arrival), once_for=batch.name)
+            events.append(change_events(standing, batch.files.rows, spec, arrival), once_for=batch.name)
         _merge_batch(tables, batch)
 
     consume(records.select(*RECORD_COLUMNS, *arrival), run, publish_then_merge)
