@@ -1,0 +1,92 @@
+"""Filtering a large table by a set of keys without shuffling the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyfold.columns import quoted
+from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, materialize, max_broadcast_bytes
+
+# A key sets five bits of one 64-bit word. At four keys per word, about one in 200 other keys passes.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+_WORDS_PER_BLOCK = 64
+_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK + HASHED_ROW_BYTES
+
+
+def _block_count(key_count: int) -> int:
+    return key_count // (_KEYS_PER_WORD * _WORDS_PER_BLOCK) + 1
+
+
+class BloomFilter:
+    """A Bloom filter of about two bytes per key, held as a table of blocks and built in parallel.
+
+    `key_count` is the number of rows of `keys`, or more. The blocks are broadcast if their size
+    allows, and joined like any table if not.
+    """
+
+    def __init__(self, keys: DataFrame, key_count: int):
+        self._block_count = _block_count(key_count)
+        words = keys.select(self._probe(keys.columns)).groupBy("_block", "_word").agg(F.bit_or("_mask").alias("_bits"))
+        blocks = (
+            words.groupBy("_block")
+            .agg(F.expr("map_from_entries(collect_list((_word, _bits))) AS _set"))
+            .selectExpr("_block", f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), at -> nvl(_set[at], 0)) AS _words")
+        )
+        self._blocks = broadcast_if_small(materialize(blocks), self._block_count * _BLOCK_BYTES)
+
+    @staticmethod
+    def can_broadcast(spark: SparkSession, key_count: int) -> bool:
+        """Whether a filter of this many keys is small enough to spare a table its shuffle."""
+        return _block_count(key_count) * _BLOCK_BYTES <= max_broadcast_bytes(spark)
+
+    def mark(self, rows: DataFrame, names: Sequence[str], flag: str) -> DataFrame:
+        """Add the column `flag`, false only if the named columns hold none of the keys."""
+        return (
+            rows.select("*", *self._probe(names))
+            .join(self._blocks, "_block", "left")
+            .select(*map(quoted, rows.columns), F.expr("(_words[_word] & _mask) <=> _mask").alias(flag))
+        )
+
+    def _probe(self, names: Sequence[str]) -> list[Column]:
+        key = ", ".join(map(quoted, names))
+        word, *bits = (f"CAST((xxhash64(0, {key}) >> {6 * at}) & 63 AS INT)" for at in range(_BITS_PER_KEY + 1))
+        return [
+            F.expr(f"pmod(xxhash64({key}), {self._block_count}) AS _block"),
+            F.expr(f"{word} AS _word"),
+            F.expr(" | ".join(f"shiftleft(1L, {bit})" for bit in bits)).alias("_mask"),
+        ]
+
+
+class Lookup:
+    """A set of keys, and the cheapest exact way to split a table by it.
+
+    The keys are measured. If they fit in a broadcast, the table is not shuffled. If only a Bloom
+    filter of them fits, just the rows that pass it are. Beyond that it is a plain join. `keys` is read
+    several times, so pass stored rows.
+    """
+
+    def __init__(self, keys: DataFrame):
+        spark, keys = keys.sparkSession, keys.toDF(*(f"_wanted{at}" for at in range(len(keys.columns))))
+        count, text_bytes = keys.selectExpr("count(*)", "nvl(sum(octet_length(concat_ws('', *))), 0)").first()
+        fits = text_bytes + count * HASHED_ROW_BYTES <= max_broadcast_bytes(spark)
+        self._keys = F.broadcast(keys) if fits else keys
+        self._screen = BloomFilter(keys, count) if not fits and BloomFilter.can_broadcast(spark, count) else None
+
+    def matching(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows whose named columns hold one of the keys."""
+        return self._join(self._screened(rows, names, passed=True) if self._screen else rows, names, "left_semi")
+
+    def others(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows that `matching` leaves out."""
+        if not self._screen:
+            return self._join(rows, names, "left_anti")
+        false_alarms = self._join(self._screened(rows, names, passed=True), names, "left_anti")
+        return self._screened(rows, names, passed=False).union(false_alarms)
+
+    def _screened(self, rows: DataFrame, names: Sequence[str], passed: bool) -> DataFrame:
+        return self._screen.mark(rows, names, "_passes").where(F.col("_passes") == passed).drop("_passes")
+
+    def _join(self, rows: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+        return rows.join(self._keys, [F.expr(f"{quoted(name)} = _wanted{at}") for at, name in enumerate(names)], how)

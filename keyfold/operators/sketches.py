@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.columns import extracted_day
+from keyfold.operators.lookup import BloomFilter
 from keyfold.operators.records import field_reader, select_pending
-from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small
 from keyfold.spec import StreamSpec
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% from 16 kB per sketch.
@@ -15,11 +15,6 @@ _HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size is off by less than 0.04% of the ranks, and returns values it was given.
 _KLL_SIZE = 8192
 
-# A Bloom filter blocked into 64-bit words. With at most four keys per word on average and five
-# bits per key, about one in 200 untouched keys passes.
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 5
-
 
 def distinct_sketch(*values: Column) -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the different tuples, skipping those that start with null."""
@@ -66,24 +61,10 @@ def approx_lag_quantiles(records: DataFrame, spec: StreamSpec, percentiles: Sequ
 
 
 def screen_touched(rows: DataFrame, raw: DataFrame, spec: StreamSpec) -> DataFrame:
-    """Add `maybe_touched` to rows that have the key: false only if no pending record has it.
-
-    The pending keys are folded into a Bloom filter that is a table of words, built in parallel. It
-    is broadcast if its size allows, and joined like any table if not.
-    """
+    """Add `maybe_touched` to rows that have the key: false only if no pending record has it."""
     pending, read = select_pending(raw), field_reader(spec, spec.key)
-    word_count = pending.count() // _KEYS_PER_WORD + 1
-    key = ", ".join(spec.key_columns)
-    bits = (f"shiftleft(1L, CAST(xxhash64({bit}, {key}) & 63 AS INT))" for bit in range(_BITS_PER_KEY))
-    probe = {"_word": F.expr(f"pmod(xxhash64({key}), {word_count})"), "_mask": F.expr(" | ".join(bits))}
     keys = read(pending).where(read.is_keyed).select(read.columns)
-    words = keys.withColumns(probe).groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))
-    return (
-        rows.withColumns(probe)
-        .join(broadcast_if_small(words, word_count * HASHED_ROW_BYTES), "_word", "left")
-        .withColumn("maybe_touched", F.expr("(_bits & _mask) <=> _mask"))
-        .drop("_word", "_mask", "_bits")
-    )
+    return BloomFilter(keys, pending.count()).mark(rows, spec.key, "maybe_touched")
 
 
 def is_sampled(key: list[Column | str], fraction: float, seed: int) -> Column:

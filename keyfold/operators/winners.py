@@ -84,11 +84,6 @@ class Contest:
             "struct(*) AS _stored",
         )
 
-    def match_keys(self, final: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-        """The typed rows whose key is among these candidates' `keys` or, with `left_anti`, is not."""
-        pairs = zip(self._spec.key_columns, self.key, strict=True)
-        return final.join(keys, [final[column] == keys[slot] for column, slot in pairs], how)
-
     @property
     def declared_key(self) -> list[Column]:
         """A candidate's key under its declared names."""

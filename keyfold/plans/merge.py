@@ -19,18 +19,10 @@ from keyfold.columns import RECORD_COLUMNS, is_pending, utc_literal
 from keyfold.errors import DeclarationError, MissingKeyError, RunStopped
 from keyfold.operators.history import change_action
 from keyfold.operators.keys import with_key_problem
+from keyfold.operators.lookup import BloomFilter, Lookup
 from keyfold.operators.records import mark_loaded, select_pending
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import (
-    HASHED_ROW_BYTES,
-    as_lookup,
-    cached,
-    concurrently,
-    discarding_intermediates,
-    materialize,
-    max_broadcast_bytes,
-    tasks_for,
-)
+from keyfold.runtime import cached, concurrently, discarding_intermediates, materialize, tasks_for
 from keyfold.sources.files import FileSet
 from keyfold.sources.table import Snapshot
 from keyfold.sources.warehouse import StreamTables
@@ -39,8 +31,6 @@ Keyless = Literal["fail", "quarantine"]
 
 # From this size on, it pays to spend extra steps on moving less of a final table.
 LARGE_TABLE_BYTES = 1 << 30
-# What a pending record can add to a touched merge's largest broadcast: its own raw id and a stored one.
-_LOOKUP_BYTES_PER_RECORD = 2 * (36 + HASHED_ROW_BYTES)
 
 # Both tables note the version of the final table that their last merge started from. The notes
 # differ exactly when that merge died between its two commits.
@@ -135,8 +125,8 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     """Merge only the keys that have pending records. Rows of other keys stay exactly as they are.
 
     The work follows the batch, not the table: only key and id columns are scanned to find the files
-    that hold touched keys, only those files are rewritten, and their other rows are not shuffled as
-    long as the touched keys fit in a broadcast. Small files left by earlier runs are folded in.
+    that hold touched keys, only those files are rewritten, and their other rows are copied without
+    a shuffle (see `Lookup`). Small files left by earlier runs are folded in.
 
     Returns:
         One row per touched key, with the `old_raw_id` and `new_raw_id` of its final row, null for
@@ -147,31 +137,32 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
     arrived = materialize(contest.winners(contest.from_raw(select_pending(batch.rows_to_parse()))))
     run.check_keys(arrived, keyless)
     arrived = arrived.where("_is_keyed")
-    touched = as_lookup(arrived.select(contest.key))
+    touched, key = Lookup(arrived.select(contest.key)), tables.spec.key
 
-    stale_final = run.final.holding(lambda rows: contest.match_keys(rows, touched)).plus(run.final.small_files())
-    stored = contest.from_final(contest.match_keys(stale_final.rows, touched))
-    old_deletes = contest.from_raw(batch.rows.where(~is_pending())).join(touched, contest.key, "left_semi")
+    stale_final = run.final.holding(lambda rows: touched.matching(rows, key)).plus(run.final.small_files())
+    stored = contest.from_final(touched.matching(stale_final.rows, key))
+    old_deletes = touched.matching(contest.from_raw(batch.rows.where(~is_pending())), contest.key)
     standing = materialize(stored.unionByName(old_deletes))
     candidates = arrived.unionByName(standing)
 
     # Raw has no key column, so the records that may have lost are found by their raw ids.
-    contested_ids = candidates.select("_raw_id")
+    raw_id = ["_raw_id"]
+    ids = candidates.select(raw_id)
     if run.resumes:
-        replaced_already = contest.match_keys(run.final_before_failure().rows, touched)
-        contested_ids = contested_ids.union(replaced_already.select("_raw_id"))
-    contested_ids = as_lookup(materialize(contested_ids.distinct()))
-    with_contested = run.raw.holding(lambda rows: rows.join(contested_ids, "_raw_id", "left_semi"))
-    stale_raw = with_contested.plus(batch.without(with_contested).holding(select_pending)).plus(run.raw.small_files())
-    contested = stale_raw.rows.join(contested_ids, "_raw_id", "left_semi")
+        ids = ids.union(touched.matching(run.final_before_failure().rows, key).select(raw_id))
+    contested = Lookup(materialize(ids.distinct()))
+    stale_raw = run.raw.holding(lambda rows: contested.matching(rows, raw_id))
+    stale_raw = stale_raw.plus(batch.without(stale_raw).holding(select_pending)).plus(run.raw.small_files())
+    contested_records = contested.matching(stale_raw.rows, raw_id)
     if contest.ties_on_payload:
-        candidates = candidates.unionByName(contest.from_raw(contested, all_loaded=True))
+        candidates = candidates.unionByName(contest.from_raw(contested_records, all_loaded=True))
 
     winners = materialize(contest.winners(candidates))
-    touched_winners = winners.join(touched, contest.key, "left_semi")
-    other_final = contest.match_keys(stale_final.rows_to_copy(), touched, "left_anti")
-    other_raw = stale_raw.rows_to_copy().where(~is_pending()).join(contested_ids, "_raw_id", "left_anti")
-    settled = mark_loaded(contest.raw_rows(winners, contested), now)
+    # Where raw ids repeat, the contested records can include those of untouched keys.
+    touched_winners = touched.matching(winners, contest.key) if contest.ties_on_payload else winners
+    other_final = touched.others(stale_final.rows_to_copy(), key)
+    other_raw = contested.others(stale_raw.rows_to_copy().where(~is_pending()), raw_id)
+    settled = mark_loaded(contest.raw_rows(winners, contested_records), now)
     run.commit(other_final.union(contest.final_rows(touched_winners)), stale_final, other_raw.union(settled), stale_raw)
 
     before = contest.winners(standing.where("_stored IS NOT NULL")).selectExpr(*contest.key, "_raw_id AS old_raw_id")
@@ -183,15 +174,16 @@ def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, key
 def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> None:
     """Merge in whichever way is cheaper. On tables that only merges have written, both give the same rows.
 
-    That is `merge_touched_keys` if the final table is large and the batch's keys can be broadcast. A
-    larger batch touches nearly every file anyway, and `type_and_dedupe` shuffles each table only once.
+    That is `merge_touched_keys` if the final table is large and at least a Bloom filter of the batch
+    can be broadcast. Beyond that the tables have to be shuffled, and `type_and_dedupe` does it least.
     """
 
-    def batch_fits_a_broadcast() -> bool:
+    def can_screen_tables() -> bool:
         pending = select_pending(tables.batch_files(tables.raw.snapshot()).rows).count()
-        return pending * _LOOKUP_BYTES_PER_RECORD <= max_broadcast_bytes(tables.spark)
+        # Each pending record contests two raw ids at most: its own, and that of its key's winner so far.
+        return BloomFilter.can_broadcast(tables.spark, 2 * pending)
 
-    if tables.final.snapshot().size >= LARGE_TABLE_BYTES and batch_fits_a_broadcast():
+    if tables.final.snapshot().size >= LARGE_TABLE_BYTES and can_screen_tables():
         with discarding_intermediates(tables.spark):
             merge_touched_keys(tables, now, keyless=keyless)
     else:

@@ -109,12 +109,6 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes <= max_broadcast_bytes(rows.sparkSession) else rows
 
 
-def as_lookup(stored: DataFrame) -> DataFrame:
-    """Rows that are cheap to read again, as the small side of joins: measured, and broadcast if they fit."""
-    size = stored.selectExpr(f"sum(octet_length(concat_ws('', *)) + {HASHED_ROW_BYTES})").first()[0]
-    return broadcast_if_small(stored, size or 0)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows that are already in this process, such as a run report, as a local relation."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,0 +1,29 @@
+import pytest
+
+from keyfold.operators.lookup import BloomFilter, Lookup
+from tests.helpers import column
+
+KEY = ["team.name", "score"]
+
+
+@pytest.fixture
+def rows(spark):
+    return spark.range(60_000).selectExpr("id", "CAST(id % 7 AS STRING) AS `team.name`", "id / 2 AS score")
+
+
+@pytest.mark.parametrize("limit", [1 << 30, 100_000, 0], ids=["keys fit", "only the filter fits", "nothing fits"])
+def test_a_lookup_splits_rows_exactly_however_many_keys_it_has(rows, configure, limit):
+    configure("spark.keyfold.maxBroadcastBytes", str(limit))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Zero is looked up as negative zero, which has to count as the same key.
+    lookup = Lookup(rows.where("id % 3 = 0").selectExpr("`team.name`", "IF(id = 0, -score, score)"))
+    assert column(lookup.matching(rows, KEY), "id") == list(range(0, 60_000, 3))
+    assert column(lookup.others(rows, KEY), "id") == [at for at in range(60_000) if at % 3]
+
+
+@pytest.mark.parametrize("limit", [1 << 30, 0], ids=["broadcast", "joined"])
+def test_a_full_bloom_filter_passes_every_key_and_under_one_percent_of_the_rest(rows, configure, limit):
+    configure("spark.keyfold.maxBroadcastBytes", str(limit))
+    marked = BloomFilter(rows.where("id < 20000").select("id"), 20_000).mark(rows, ["id"], "passes")
+    passed = column(marked.where("passes"), "id")
+    assert passed[:20_000] == list(range(20_000)) and len(passed) - 20_000 < 400

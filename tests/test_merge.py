@@ -9,8 +9,9 @@ from keyfold import Field, merge_touched_keys, type_and_dedupe, type_records
 from keyfold.columns import RAW_COLUMNS
 from keyfold.errors import DeclarationError, MissingKeyError, RunStopped, WriteConflictError
 from keyfold.plans import merge as merging
-from keyfold.queries.inputs import USERS
+from keyfold.queries.inputs import USERS, stored_users
 from tests.helpers import Crash, column, crash, day, raw_frame, record
+from tests.model import results
 from tests.model.data import assert_rows, final_table, rows_of, winners
 from tests.model.values import Record
 
@@ -174,11 +175,15 @@ def test_a_touched_merge_rewrites_only_the_files_of_touched_keys(tables, monkeyp
     assert set(holding_a[1]) < set(tables.final.snapshot().files)
 
 
-def test_a_touched_merge_works_when_the_keys_are_too_many_to_broadcast(tables, configure):
-    configure("spark.keyfold.maxBroadcastBytes", "-1")
+def test_a_touched_merge_is_exact_when_only_a_bloom_filter_can_be_broadcast(spark, odd_data, configure):
+    configure("spark.keyfold.maxBroadcastBytes", "4000")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    land(tables, record("a", 1, 1), record("b", 2, 1, deleted=True))
-    assert_rows(merge_touched_keys(tables), [(1, "insert", None, "a"), (2, "none", None, None)])
+    tables = stored_users(spark, odd_data.folder)
+    assert_rows(merge_touched_keys(tables, keyless="quarantine"), results.merge_touched_keys(odd_data))
+    touched = {one.key for one in odd_data.raw if one.pending}
+    merged = final_table(one for one in odd_data.stored + odd_data.batch if one.key in touched)
+    assert_rows(tables.final.read(), merged + [row.typed for row in odd_data.stored if row.key not in touched])
+    assert not tables.has_pending()
 
 
 def test_a_touched_merge_folds_small_files_together(spark, tables, monkeypatch):
