@@ -24,7 +24,9 @@ def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        ),
     }
 
 
