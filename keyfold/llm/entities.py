@@ -56,11 +56,8 @@ _OPENINGS = {
     r"[\d+(]": ["ip", "card", "ssn", "phone"],
     r"[^\d\x00-@\[-\x7F]\p{L}*+(?:\d|\.? \p{Lu})": ["iban", "person"],
 }
-MENTION = (
-    r"(?<![\p{L}\d])(?:"
-    + "|".join(f"(?={opening}){_any_of([_PATTERNS[kind] for kind in kinds])}" for opening, kinds in _OPENINGS.items())
-    + r")(?![\p{L}\d])"
-)
+_BRANCHES = [f"(?={opening}){_any_of([_PATTERNS[kind] for kind in kinds])}" for opening, kinds in _OPENINGS.items()]
+MENTION = rf"(?<![\p{{L}}\d]){_any_of(_BRANCHES)}(?![\p{{L}}\d])"
 
 # The part of a number that says nothing about a person and stays: the calling code.
 PUBLIC_PREFIX = r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d)"

@@ -3,7 +3,7 @@
 A text is a bag of terms: its words (hashed), their shapes, how its lines end, how much it repeats
 itself and how long it is. A truncated SVD of the labelled texts' TF-IDF matrix gives the space. The
 labelled vectors are broadcast, every document is compared with all of them in blocks, and its nearest
-ones vote with their cosine as weight. Scoring shuffles nothing.
+ones vote, weighted by their cosine. Scoring shuffles nothing.
 """
 
 from typing import NamedTuple
@@ -36,6 +36,8 @@ _WORD_BUCKETS = 512
 _LENGTH_CLASSES = 8
 _TERMS = _WORD_BUCKETS + _KINDS**3 + _KINDS + 2 + _LENGTH_CLASSES
 
+# A vote weighs this power of its cosine, so that distant examples cannot outvote the few of a rare kind.
+SHARPNESS = 8
 # Coordinates are multiples of this, so single precision sums their products exactly, in any order.
 _GRID = 2.0**-11
 _BLOCK_PRODUCTS = 1 << 20
@@ -81,7 +83,7 @@ def fit_quality(
     return QualityModel(projection, _embed(terms, projection), table["label"].to_numpy())
 
 
-def quality_score(spark: SparkSession, model: QualityModel, text: Column | str, neighbours: int = 25) -> Column:
+def quality_score(spark: SparkSession, model: QualityModel, text: Column | str, neighbours: int = 10) -> Column:
     """The similarity-weighted share of label 1 among a whole text's nearest examples, from 0 to 1.
 
     Examples that tie with the last neighbour vote too, so the score depends on nothing but the text.
@@ -113,7 +115,7 @@ def vote(vectors: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarra
         cosines = vectors[start : start + step] @ model.vectors.T
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last], _GRID**2)
         rows, voters = np.divmod(np.flatnonzero(cosines >= least[:, None]), examples)
-        weights = cosines[rows, voters].astype(np.float64)
+        weights = cosines[rows, voters].astype(np.float64) ** SHARPNESS
         totals = np.bincount(rows, weights, len(cosines))
         in_favour = np.bincount(rows, weights * model.labels[voters], len(cosines))
         np.divide(in_favour, totals, out=scores[start : start + step], where=totals > 0)

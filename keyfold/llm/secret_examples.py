@@ -22,7 +22,7 @@ _SECRET_NAMES = (
     "access_key access_token api_key apikey auth auth_token client_secret credentials db_password key pass passphrase "
     "passwd password private_key pwd secret secret_key signing_key token"
 ).split()
-_PLAIN_NAMES = "build checksum color commit email etag host id md5 mode name path port revision sha256 url user version".split()
+_PLAIN_NAMES = "build checksum commit email etag host id md5 name path port revision sha256 url user version".split()
 _PLAIN_WORDS = "admin autumn default dragon example false garden localhost none orange production server true".split()
 # How files and people write a setting, and a secret in particular. The value stands between the two parts.
 _SETTINGS = (
@@ -115,7 +115,7 @@ def _decoy(chance: random.Random, words: list[str]) -> tuple[str, str, str]:
     values = (
         "-".join(_random(chance, _HEX, length) for length in (8, 4, 4, 4, 12)),
         ".".join(digits(1, 3) for _ in range(chance.randint(2, 4))),
-        f"{word()}.{digits(2)}@{word()}{digits(1)}.{chance.choice(_PLAIN_WORDS)}.{chance.choice(('com', 'org', 'net'))}",
+        f"{word()}.{digits(2)}@{word()}{digits(1)}.{chance.choice(_PLAIN_WORDS)}.{chance.choice(('com', 'org'))}",
         f"https://{word()}.example.org/{word()}/{digits(1, 6)}?page={digits(1)}",
         f"+{digits(1, 2)} ({digits(3)}) {digits(3)}-{digits(4)}",
         f"{digits(4)}-{digits(2)}-{digits(2)}T{digits(2)}:{digits(2)}:{digits(2)}Z",
