@@ -27,9 +27,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    """The generated tables at scale 0.01."""
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def generated_tables():
+    """The folder of the generated tables at scale 0.01. Tests that need it are skipped where none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds the generated tables")
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def sample_data(generated_tables):
+    return Data(generated_tables)
 
 
 @pytest.fixture(scope="session")
