@@ -1,18 +1,22 @@
 """The command line: the jobs that a scheduler runs against a warehouse."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyfold.columns import RECORD_SCHEMA
-from keyfold.errors import DeclarationError, MissingKeyError
+from keyfold.errors import DeclarationError, IncompleteRawError, MissingKeyError
 from keyfold.operators.audits import reconcile
-from keyfold.plans import bulk, connection, maintenance, merge
+from keyfold.plans import bulk, connection, maintenance, merge, native
+from keyfold.plans.sql import SqlNames
 from keyfold.session import get_session
 from keyfold.sources.catalog import Catalog
 from keyfold.sources.dumps import export_raw
+from keyfold.sources.table import Table
 from keyfold.sources.warehouse import StreamTables, Warehouse
 from keyfold.streaming.inbox import StreamRun
 from keyfold.streaming.replay import watch_parquet
@@ -51,14 +55,37 @@ def _load(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -
 
 def _merge(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -> bool:
     """Type and deduplicate a stream's pending records."""
-    job = merge.type_and_dedupe if options.whole_table else merge.merge_pending
-    job(_stream(warehouse, catalog, options), keyless=options.keyless)
+    tables = _stream(warehouse, catalog, options)
+    merge.merge_pending(tables, keyless=options.keyless, touched_only=options.touched_only)
     return True
 
 
 def _rebuild(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -> bool:
     """Rebuild a stream's final table from its raw table, under the current declaration."""
-    maintenance.rebuild_final(_stream(warehouse, catalog, options))
+    maintenance.rebuild_final(_stream(warehouse, catalog, options), options.force)
+    return True
+
+
+def _backfill(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -> bool:
+    """Fill the columns that the catalog has added or retyped, keeping every row of the final table."""
+    _log.info("Backfilled %s", maintenance.backfill_declared(_stream(warehouse, catalog, options)) or "nothing")
+    return True
+
+
+def _sql(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -> bool:
+    """Answer an SQL query. A final table has its stream's name, and a raw table that name plus _raw."""
+    result = SqlNames(warehouse.spark, connection.create_tables(warehouse, catalog)).sql(options.statement)
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+    return True
+
+
+def _publish(warehouse: Warehouse, catalog: Catalog, options: argparse.Namespace) -> bool:
+    """Store a stream's final table at a path, with native JSON columns."""
+    tables = _stream(warehouse, catalog, options)
+    native.store_native(tables.final.read(), tables.spec, Table(warehouse.spark, options.path), options.description)
     return True
 
 
@@ -88,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("keyfold", description="Turn raw JSON records into typed, deduplicated tables.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--catalog", required=True, help="the streams' fields, as Parquet or as JSON lines (.json)")
+    parser.add_argument("--settings", type=Path, help="a JSON file with each stream's own settings, by stream name")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -102,12 +130,15 @@ def _parser() -> argparse.ArgumentParser:
     for merges in (syncing, merging):
         merges.add_argument("--keyless", choices=("fail", "quarantine"), default="fail", help="what keyless records do")
     watching.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
-    merging.add_argument("--whole-table", action="store_true", help="also repair keys that have no pending record")
+    merging.add_argument("--touched-only", action="store_true", help="do not repair keys without a pending record")
     loading = command(_load, "stream")
     loading.add_argument("paths", nargs="+")
     loading.add_argument("--fresh-ids", action="store_true", help="replace the files' raw ids")
     command(_export, "stream", "path")
-    command(_rebuild, "stream")
+    command(_rebuild, "stream").add_argument("--force", action="store_true", help="even if raw records have expired")
+    command(_backfill, "stream")
+    command(_sql, "statement").add_argument("--out", help="write the whole result to this new Parquet folder")
+    command(_publish, "stream", "path").add_argument("--description", help="what the table holds")
     command(_check, "stream")
     command(_status)
     return parser
@@ -120,8 +151,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     spark = get_session(dict(setting.split("=", 1) for setting in options.conf))
     try:
-        catalog = Catalog.read(spark, options.catalog)
+        settings = json.loads(options.settings.read_text()) if options.settings else {}
+        catalog = Catalog.read(spark, options.catalog, settings=settings)
+        if strangers := sorted(settings.keys() - set(catalog.stream_names)):
+            raise DeclarationError(f"The settings name streams that are not in the catalog: {strangers}")
         return 0 if options.job(Warehouse(spark, options.warehouse), catalog, options) else 1
-    except (DeclarationError, MissingKeyError) as refusal:
+    except (DeclarationError, IncompleteRawError, MissingKeyError) as refusal:
         _log.error("%s", refusal)
         return 1

@@ -23,3 +23,7 @@ class RunStopped(RuntimeError):
 
 class WriteConflictError(RuntimeError):
     """Another writer changed the table in a way that this write did not see."""
+
+
+class IncompleteRawError(RuntimeError):
+    """Raw no longer holds the record of every live row, so a rebuild from it would lose rows."""

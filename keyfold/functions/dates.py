@@ -62,12 +62,28 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_SHAPE), moment)
 
 
+def _shape_of(pattern: str) -> str:
+    """A regular expression that limits the width of a pattern's numbers. Spark would take 005 for d, or +02024."""
+
+    def piece(token: re.Match) -> str:
+        spelled, letter = token[0], token[1]
+        if not letter:
+            return {"[": "(?:", "]": ")?"}.get(spelled) or (".*?" if spelled[0] == "'" else re.escape(spelled))
+        if letter in "dMLHhKkms" and len(spelled) <= 2:
+            return rf"\d{{{len(spelled)},2}}"
+        if letter == "y" and len(spelled) in (2, 4):
+            return rf"\d{{{len(spelled)}}}"
+        return r"\D+" if letter in "MLEa" else ".+?"
+
+    pieces = re.finditer(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", pattern, re.DOTALL)
+    return rf"\A\s*+{''.join(map(piece, pieces))}\s*\z"
+
+
 def formatted_timestamp(text: Column, pattern: str) -> Column:
     """Text that matches a Spark datetime pattern as a whole. Without a zone, it is read as UTC."""
-    text = strip_space(text)
+    text = F.when(text.rlike(_shape_of(pattern)), strip_space(text))
     if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
-        # Spark would take a signed five-digit year such as +02024 for yyyy.
-        text, pattern = F.when(~text.rlike(r"\+\d{5}"), F.concat(text, F.lit(" Z"))), f"{pattern} X"
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
     micros = F.unix_micros(F.try_to_timestamp(text, F.lit(pattern)))
     return _in_calendar(F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'")))
 

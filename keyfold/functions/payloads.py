@@ -4,25 +4,32 @@ A payload is *readable* if it is exactly one JSON object in which no object repe
 *Compact JSON* has no white space, members sorted by name, and numbers without trailing
 fractional zeros.
 
-Spark's variant parser does the work. Two of its habits would corrupt data and are handled here:
+Spark's variant parser does the work. Three of its habits would corrupt data and are handled here:
 
 * It stops after the first value and ignores what follows. The text is therefore parsed as the
   first element of an array whose second element has to be a known tag.
 * It reads *wide* numbers, those with an exponent or more than 38 digits, as doubles. They pass
   through the parser as tagged strings instead, and get their digits back afterwards.
+* It refuses very deep or very long values, and sorts a few names wrongly. Only the texts to which
+  that may have happened are read again, by `outsized`.
 """
 
 import json
 import re
+import secrets
 from collections.abc import Container, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.columns import quoted
+from keyfold.functions import outsized
 from keyfold.functions.text import let
 
-_TAG = "kf~7d3b9c51a0f6~"
+# Drawn anew by every process, so that no text can hold it.
+_TAG = f"kf~{secrets.token_hex(8)}~"
+# No shorter text reaches any of the parser's limits.
+_ALWAYS_PARSED_BYTES = 1000
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\[^\x27])*+"'
@@ -75,19 +82,37 @@ def _untag_text(text: Column) -> Column:
     return F.when(text.startswith(_TAG) & text.rlike(parts), written_out).otherwise(_untag_json(text))
 
 
+def may_be_outsized(text: Column, parsed: Column) -> Column:
+    """Whether the parser may have refused a text only for its size or depth."""
+    return (F.octet_length(text) > _ALWAYS_PARSED_BYTES) & parsed.isNull()
+
+
+def _may_be_missorted(printed: Column) -> Column:
+    """Whether printed JSON holds both kinds of character whose order differs between UTF-16 and UTF-8."""
+    return printed.contains('":') & printed.rlike(r"[\uE000-\uFFFF]") & printed.rlike(r"[\x{10000}-\x{10FFFF}]")
+
+
+def _compacted(text: Column, parsed: Column, relaxed: bool = False) -> Column:
+    """A text's compact JSON: as printed from its `parsed` value, or from the second reading where that is in doubt."""
+    printed = json_text(parsed)
+    is_unusual = (F.octet_length(text) > _ALWAYS_PARSED_BYTES) | text.rlike(r"[\uE000-\uFFFF]|\\u[eEfF]")
+    in_doubt = is_unusual & let(printed, lambda compact: compact.isNull() | _may_be_missorted(compact))
+    return F.coalesce(outsized.compact_json(F.when(in_doubt, text), relaxed), printed)
+
+
 def parse_json(text: Column, as_type: str = "variant", exact: bool = True) -> Column:
-    """Exactly one strict JSON value, as `as_type`; null for any other text.
+    """Exactly one strict JSON value, as `as_type`; null for any other text, and for one that `may_be_outsized`.
 
     Read the variants it yields with `json_text` and `plain_text`. Where only the shape matters,
-    `exact=False` saves the search for wide numbers and makes the variants fit for `variant_kind`.
+    `exact=False` saves the search for wide numbers.
     """
     return _enclosed_value(F.try_parse_json(_enclose(_protect_digits(text) if exact else text)), as_type)
 
 
-def parse_relaxed_json(text: Column) -> Column:
-    """Like `parse_json`, but names may be bare, and names and strings may stand in single quotes."""
+def compact_relaxed_json(text: Column) -> Column:
+    """Like `compact_json`, but names may be bare, and names and strings may stand in single quotes."""
     parsed = F.from_json(_enclose(_protect_digits(text)), "variant", _RELAXED_OPTIONS)
-    return F.when(text.rlike(_RELAXED_TOKENS), _enclosed_value(parsed, "variant"))
+    return _compacted(text, F.when(text.rlike(_RELAXED_TOKENS), _enclosed_value(parsed, "variant")), relaxed=True)
 
 
 def is_strictly_spelled(relaxed: Column) -> Column:
@@ -122,7 +147,9 @@ def variant_kind(value: Column) -> Column:
     """The `json_kind` of a parsed value, without printing it."""
     is_scalar_of = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
     kinds = F.create_map(*(F.lit(word) for pair in is_scalar_of.items() for word in pair))
-    return F.coalesce(container_kind(value), F.try_element_at(kinds, F.schema_of_variant(value)), F.lit("number"))
+    wide_number = F.when(F.try_variant_get(value, "$", "string").startswith(_TAG), "number")
+    scalar = F.try_element_at(kinds, F.schema_of_variant(value))
+    return F.coalesce(container_kind(value), wide_number, scalar, F.lit("number"))
 
 
 def container_kind(value: Column) -> Column:
@@ -133,7 +160,12 @@ def container_kind(value: Column) -> Column:
 
 def compact_json(text: Column) -> Column:
     """Strict JSON of any kind as compact JSON; null for any other text."""
-    return json_text(parse_json(text))
+    return _compacted(text, parse_json(text))
+
+
+def as_json_string(text: Column) -> Column:
+    """Any text as a JSON string."""
+    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
 
 
 def only_object(compact: Column) -> Column:
@@ -143,12 +175,33 @@ def only_object(compact: Column) -> Column:
 
 def is_readable(payload: Column) -> Column:
     """Whether a payload is one strict JSON object without repeated names. Never null."""
-    return parse_json(payload, "struct<>", exact=False).isNotNull()
+    parsed = parse_json(payload, "struct<>", exact=False)
+    reread = outsized.field_texts(F.when(may_be_outsized(payload, parsed), payload), (), ())
+    return parsed.isNotNull() | reread.isNotNull()
+
+
+def members(payload: Column, with_text: bool = True) -> Column:
+    """A map from a payload's top-level names to their values' `kind` and plain `text`; null if it is unreadable."""
 
+    def described(_name: Column, value: Column) -> Column:
+        text = plain_text(value) if with_text else F.lit(None).cast("string")
+        return F.struct(variant_kind(value).alias("kind"), text.alias("text"))
 
-def members(payload: Column, exact: bool = True) -> Column:
-    """A payload's top-level members as a map of parsed values; null if it is not readable."""
-    return parse_json(payload, "map<string,variant>", exact)
+    parsed = parse_json(payload, "map<string,variant>", exact=with_text)
+    reread = outsized.member_reader()(F.when(may_be_outsized(payload, parsed) | _may_be_missorted(payload), payload))
+    return F.coalesce(reread, F.transform_values(parsed, described))
+
+
+def define_field_function(spark: SparkSession) -> None:
+    """Give a session the SQL function `payload_field(payload, name)`: any top-level field, read as a string."""
+    spark.udf.register("keyfold_members", outsized.member_reader())
+    parsed = "try_variant_get(try_parse_json(payload), '$', 'map<string,variant>')"
+    may_be_rounded = f"schema_of_variant({parsed}[name]) RLIKE 'DOUBLE|OBJECT'"
+    reread = f"keyfold_members(IF({parsed} IS NULL OR {may_be_rounded}, payload, NULL))"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION payload_field(payload STRING, name STRING) RETURNS STRING "
+        f"RETURN coalesce({reread}[name].text, try_variant_get({parsed}[name], '$', 'string'))"
+    )
 
 
 def field_text_steps(
@@ -183,12 +236,16 @@ def field_text_steps(
     suspect = F.concat_ws("", *(state[at] for at, name in enumerate(names) if name in exact))
     lost_digits = (suspect.contains(".") | suspect.contains("Infinity")) & payload.rlike(_MAY_HOLD_WIDE_NUMBER)
     restored = F.transform(texts_of(reparsed), _untag_text)
+    reread = outsized.field_texts(F.col("_in_doubt"), names, as_json)
     return [
         {"_texts": F.try_parse_json(_enclose(payload))},
         {"_texts": F.when(_is_enclosed(state), find(state))},
         {"_texts": texts_of(state)},
-        {"_reparsed": F.when(lost_digits, find(F.try_parse_json(_enclose(_tag_wide_numbers(payload)))))},
-        {"_texts": F.explode(F.array(F.coalesce(restored, state)))},
+        {
+            "_reparsed": F.when(lost_digits, find(F.try_parse_json(_enclose(_tag_wide_numbers(payload))))),
+            "_in_doubt": F.when(may_be_outsized(payload, state) | _may_be_missorted(suspect), payload),
+        },
+        {"_texts": F.explode(F.array(F.coalesce(reread, restored, state)))},
     ]
 
 

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions import outsized
 from keyfold.functions.casts import to_declared_type
-from keyfold.functions.payloads import container_kind, members, parse_json, plain_text, variant_kind
+from keyfold.functions.payloads import container_kind, json_text, may_be_outsized, members, parse_json, variant_kind
 from keyfold.operators.records import distinct_records
 from keyfold.runtime import materialize
 from keyfold.sources.catalog import Catalog
@@ -14,7 +15,8 @@ from keyfold.spec import DELETE_MARKER
 
 # The types that can refuse a value, from the narrowest reading of a value to the widest.
 _SUGGESTED_FIRST = ("integer", "number", "boolean", "timestamp")
-_MAX_LEVELS_PER_PASS = 8
+# How many levels of nesting each pass opens. Passes open more as the rows thin out.
+_LEVELS_PER_PASS = (2, 4, 8)
 
 
 def undeclared_fields(feed: DataFrame, catalog: Catalog, marker: str = DELETE_MARKER) -> DataFrame:
@@ -23,10 +25,10 @@ def undeclared_fields(feed: DataFrame, catalog: Catalog, marker: str = DELETE_MA
     Declared members are dropped before anything is shuffled.
     """
     declared = catalog.field_names(feed.sparkSession)
-    sent = feed.select("stream_name", "_raw_id", "_extracted_at", F.explode(members(F.col("_data"), exact=False)))
+    sent = feed.select("stream_name", "_raw_id", "_extracted_at", F.explode(members(F.col("_data"), with_text=False)))
     return (
         sent.where(F.col("key") != marker)
-        .selectExpr("stream_name", "key AS field_name", "_raw_id", "_extracted_at", "is_variant_null(value) AS _null")
+        .selectExpr("stream_name", "key AS field_name", "_raw_id", "_extracted_at", "value.kind = 'null' AS _null")
         .join(F.broadcast(declared), ["stream_name", "field_name"], "left_anti")
         .distinct()
         .groupBy("stream_name", "field_name")
@@ -49,8 +51,8 @@ def suggest_field_types(feed: DataFrame, marker: str = DELETE_MARKER, min_valid_
     values = (
         distinct_records(feed)
         .select("stream_name", F.explode(members(F.col("_data"))).alias("field_name", "_value"))
-        .where((F.col("field_name") != marker) & ~F.is_variant_null("_value"))
-        .withColumn("_scalar", F.when(container_kind(F.col("_value")).isNull(), plain_text(F.col("_value"))))
+        .where((F.col("field_name") != marker) & F.expr("_value.kind != 'null'"))
+        .withColumn("_scalar", F.expr("IF(_value.kind IN ('object', 'array'), NULL, _value.text)"))
     )
     counts = values.groupBy("stream_name", "field_name").agg(
         F.expr("count(*) AS filled_values"),
@@ -76,34 +78,39 @@ def nested_path_profile(records: DataFrame) -> DataFrame:
 
     A path is `$` followed by `["name"]` for a member and `[*]` for an array element. Each pass opens
     a few levels and writes what it found, and the next pass starts from the containers still
-    unopened. Passes open more levels as the rows thin out.
+    unopened. What lies deeper still, and payloads that Spark's parser refuses for their size, are
+    walked to the end one by one.
     """
-    root = F.explode(F.array(parse_json(F.col("_data"), exact=False))).alias("_unopened")
+    payload, parsed = F.col("_data"), F.col("_unopened")
+    refused = F.when(may_be_outsized(payload, parsed) & payload.rlike(r"\A\s*\{"), payload)
     frontier = (
-        records.select("_raw_id", root)
-        .where(container_kind(F.col("_unopened")) == "object")
-        .selectExpr("_raw_id", "CAST(array() AS ARRAY<STRING>) AS _steps", "false AS _in_array", "_unopened")
+        records.select("_raw_id", "_data", F.explode(F.array(parse_json(payload))).alias("_unopened"))
+        .withColumn("_refused", refused)
+        .where((container_kind(parsed) == "object") | F.col("_refused").isNotNull())
+        .withColumns({"_steps": F.expr("CAST(array() AS ARRAY<STRING>)"), "_in_array": F.lit(False)})
     )
     # Outside arrays a record has a path at most once, so there raw ids are neither written nor shuffled.
-    needed_id = F.expr("IF(_in_array OR _unopened IS NOT NULL, _raw_id, NULL)")
-    found, levels = [], 2
-    while not found or not frontier.isEmpty():
-        found.append(materialize(_open_levels(frontier, levels).withColumn("_raw_id", needed_id)))
-        frontier = found[-1].where("_unopened IS NOT NULL")
-        levels = min(2 * levels, _MAX_LEVELS_PER_PASS)
+    needed_id = F.expr("IF(_in_array OR _unopened IS NOT NULL OR _refused IS NOT NULL, _raw_id, NULL)")
+    passes = []
+    for levels in _LEVELS_PER_PASS:
+        if passes and frontier.isEmpty():
+            break
+        passes.append(materialize(_open_levels(frontier, levels).withColumn("_raw_id", needed_id)))
+        frontier = passes[-1].where("_unopened IS NOT NULL")
+
+    path = "concat_ws('', '$', transform(_steps, name -> IF(name IS NULL, '[*]', to_json(array(name)))))"
+    rest = frontier.union(passes[0].where("_refused IS NOT NULL"))
+    walked = rest.select("*", F.explode(outsized.path_counts(F.coalesce("_refused", json_text(parsed)))).alias("below"))
+    opened = reduce(DataFrame.union, passes).where("_refused IS NULL")
+    # Equal steps are counted together before they are spelled as a path.
+    counted = opened.groupBy("_steps", F.expr("IF(_in_array, _raw_id, NULL) AS _record"), "json_kind").count()
     return (
-        reduce(DataFrame.union, found)
-        .groupBy("_steps", "json_kind")
+        counted.selectExpr("_steps", "_record", "'' AS _below", "json_kind", "0L AS _deeper", "count AS _values")
+        .union(walked.select("_steps", "_raw_id", "below.*"))
+        .groupBy(F.expr(f"{path} || _below AS path"), "json_kind", F.expr("size(_steps) + _deeper AS depth"))
         .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("count(DISTINCT IF(_in_array, _raw_id, NULL)) + count_if(NOT _in_array) AS record_count"),
-        )
-        .selectExpr(
-            "concat_ws('', '$', transform(_steps, name -> IF(name IS NULL, '[*]', to_json(array(name))))) AS path",
-            "json_kind",
-            "CAST(size(_steps) AS BIGINT) AS depth",
-            "value_count",
-            "record_count",
+            F.expr("sum(_values) AS value_count"),
+            F.expr("count(DISTINCT _record) + sum(IF(_record IS NULL, _values, 0)) AS record_count"),
         )
     )
 
@@ -118,15 +125,16 @@ def _open_levels(containers: DataFrame, levels: int) -> DataFrame:
     rows = containers.withColumn("json_kind", F.lit(None).cast("string"))
     for level in range(levels):
         # A container found in this pass goes on twice: once to be counted, once to be opened.
-        opens = "explode(IF(_unopened IS NULL, array(false), array(false, true)))" if level else "true"
+        twice = "explode(IF(_unopened IS NULL, array(false), array(false, true)))"
         rows = (
-            rows.withColumn("_opens", F.expr(opens))
+            rows.withColumn("_opens", F.expr(twice if level else "_refused IS NULL"))
             .withColumn("_unopened", F.expr("IF(_opens, _unopened, NULL)"))
             .lateralJoin(tvf.variant_explode_outer(F.col("_unopened").outer()))
             .where("pos IS NOT NULL OR NOT _opens")
             .withColumn("json_kind", kind)
             .selectExpr(
                 "_raw_id",
+                "_refused",
                 "IF(_opens, concat(_steps, array(key)), _steps) AS _steps",
                 "json_kind",
                 "_in_array OR _opens AND key IS NULL AS _in_array",

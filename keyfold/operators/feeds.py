@@ -8,41 +8,50 @@ from pyspark.sql import functions as F
 
 from keyfold.errors import MissingKeyError
 from keyfold.functions.casts import to_declared_type
-from keyfold.functions.payloads import json_text, members, plain_text
+from keyfold.functions.payloads import as_json_string, field_text_steps, members
 from keyfold.operators.records import distinct_records
 from keyfold.operators.sketches import distinct_sketch
 from keyfold.sources.catalog import Catalog
-from keyfold.spec import STORED_TYPES, CastRules
+from keyfold.spec import STORED_TYPES
 
 
-def _as_read(text: Column, rules: CastRules) -> Column:
+def _as_read(text: Column, catalog: Catalog) -> Column:
     """A value of the row's `field_type`, spelled so that equal values are equal text; null if invalid."""
-    return F.coalesce(
-        *(
-            F.when(F.col("field_type") == name, to_declared_type(text, name, rules).cast("string"))
-            for name in STORED_TYPES
-        )
-    )
+    readings = {
+        f"field_type = '{name}' AND rules_no = {number}": to_declared_type(text, name, rules)
+        for number, rules in enumerate(catalog.distinct_rules)
+        for name in STORED_TYPES
+    }
+    return F.coalesce(*(F.when(F.expr(applies), value.cast("string")) for applies, value in readings.items()))
 
 
-def _declared_values(feed: DataFrame, fields: DataFrame, rules: CastRules) -> DataFrame:
+def _declared_values(feed: DataFrame, fields: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per record and listed field of its stream, with the `_text` sent and the `_value` read."""
-    member = F.col("_member")
-    text = F.when(F.col("field_type") != "json", plain_text(member)).when(~F.is_variant_null(member), json_text(member))
+    member = F.try_element_at("_members", "field_name")
+    is_json_string = (F.col("field_type") == "json") & (member.kind == "string")
     return (
         feed.select("stream_name", "_raw_id", members(F.col("_data")).alias("_members"))
         .join(F.broadcast(fields), "stream_name")
-        .withColumn("_member", F.try_element_at("_members", "field_name"))
-        .withColumn("_text", text)
-        .withColumn("_value", _as_read(F.col("_text"), rules))
+        .withColumn("_text", F.when(is_json_string, as_json_string(member.text)).otherwise(member.text))
+        .withColumn("_value", _as_read(F.col("_text"), catalog))
     )
 
 
+def _key_values(feed: DataFrame, key_fields: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per record and key field of its stream, with the `_value` read. No other member is looked at."""
+    names = list(dict.fromkeys(name for spec in catalog.specs for name in spec.key)) or [""]
+    for step in field_text_steps(F.col("_data"), names, as_json=(), exact=names):
+        feed = feed.withColumns(step)
+    places = key_fields.withColumn("_place", F.array_position(F.lit(names), F.col("field_name")).cast("int"))
+    sent = feed.select("stream_name", "_raw_id", "_texts").join(F.broadcast(places), "stream_name")
+    return sent.withColumn("_value", _as_read(F.element_at("_texts", F.col("_place")), catalog))
+
+
 def validate_keys(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """For each well declared stream: its distinct records, how many lack a key, and whether it `passed`."""
     key_fields = catalog.valid_fields(feed.sparkSession).where("is_key")
     counts = (
-        _declared_values(feed, key_fields, catalog.rules)
+        _key_values(feed, key_fields, catalog)
         .groupBy("stream_name", "_raw_id")
         .agg(F.expr("bool_or(_value IS NULL) AS _is_keyless"))
         .groupBy("stream_name")
@@ -58,7 +67,7 @@ def profile_columns(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Per field of each well declared stream: exact null, invalid and valid counts, and estimated distinct values."""
     fields, column = catalog.valid_fields(feed.sparkSession), ["stream_name", "field_name"]
     counts = (
-        _declared_values(distinct_records(feed), fields, catalog.rules)
+        _declared_values(distinct_records(feed), fields, catalog)
         .groupBy(column)
         .agg(
             F.expr("count(*) - count(_text) AS null_values"),

@@ -9,7 +9,7 @@ import json
 import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from keyfold.columns import RAW_COLUMNS, is_pending, utc_literal
 from keyfold.functions.casts import can_fail, to_declared_type
 from keyfold.functions.ids import random_id
 from keyfold.functions.payloads import field_text_steps, may_have_member_sql
+from keyfold.runtime import kept_per_context
 from keyfold.spec import StreamSpec
 
 # What `_meta` says about a field whose value is invalid.
@@ -40,7 +41,8 @@ class FieldReader:
     def __init__(self, spec: StreamSpec, names: tuple[str, ...], verbatim: bool):
         self._spec = spec
         fields = [spec.field(name) for name in names]
-        extracted = list(dict.fromkeys((*names, spec.delete_marker)))
+        marker = () if spec.delete_marker is None else (spec.delete_marker,)
+        extracted = list(dict.fromkeys((*names, *marker) or spec.key))
         self.text = {name: F.expr(f"_texts[{at}]") for at, name in enumerate(extracted)}
         self.value = {name: F.expr(f"_value{at}") for at, name in enumerate(names)}
         casts = {
@@ -72,7 +74,7 @@ class FieldReader:
     @cached_property
     def is_tombstone(self) -> Column:
         """Whether the record reports a delete. Any marker but JSON null does, `false` included."""
-        return self.text[self._spec.delete_marker].isNotNull()
+        return self.text.get(self._spec.delete_marker, F.lit(None)).isNotNull()
 
     @cached_property
     def is_keyed(self) -> Column:
@@ -95,7 +97,7 @@ class FieldReader:
         return [*self.columns, self.meta.alias("_meta"), F.col("_raw_id"), F.col("_extracted_at")]
 
 
-_shared_reader = lru_cache(maxsize=1024)(FieldReader)
+_shared_reader = kept_per_context(FieldReader)
 
 
 def field_reader(spec: StreamSpec, names: Sequence[str] | None = None, *, verbatim: bool = False) -> FieldReader:
@@ -109,16 +111,26 @@ def field_reader(spec: StreamSpec, names: Sequence[str] | None = None, *, verbat
 
 def error_list(spec: StreamSpec, is_invalid: Mapping[str, Column]) -> Column:
     """`_meta`: `{"errors":[...]}` with one message per invalid field, in declared order."""
-    messages = [
-        F.when(is_invalid[name], json.dumps(ERROR_MESSAGE.format(name), ensure_ascii=False))
-        for name in fallible_names(spec)
-    ]
+    messages = [F.when(is_invalid[name], _message_json(name)) for name in fallible_names(spec)]
     return F.concat(F.lit('{"errors":['), F.concat_ws(",", *messages), F.lit("]}"))
 
 
+def lists_error(meta: Column, name: str) -> Column:
+    """Whether a stored `_meta` reports the named field."""
+    return meta.contains(_message_json(name))
+
+
+def _message_json(name: str) -> str:
+    return json.dumps(ERROR_MESSAGE.format(name), ensure_ascii=False)
+
+
+def _may_be_tombstone_sql(spec: StreamSpec) -> str:
+    return "false" if spec.delete_marker is None else may_have_member_sql("_data", spec.delete_marker)
+
+
 def may_be_in_batch_sql(spec: StreamSpec) -> str:
     """SQL that holds for every pending record and every tombstone, and parses no payload."""
-    return f"_loaded_at IS NULL OR {may_have_member_sql('_data', spec.delete_marker)}"
+    return f"_loaded_at IS NULL OR {_may_be_tombstone_sql(spec)}"
 
 
 def select_pending(raw: DataFrame) -> DataFrame:
@@ -129,7 +141,7 @@ def select_pending(raw: DataFrame) -> DataFrame:
 def select_tombstones(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     """The raw rows that report a delete. Only payloads that mention the marker are parsed."""
     read = field_reader(spec, ())
-    possible = raw.where(may_have_member_sql("_data", spec.delete_marker))
+    possible = raw.where(_may_be_tombstone_sql(spec))
     return read(possible).where(read.is_tombstone).select(raw.columns)
 
 
@@ -141,7 +153,7 @@ def select_batch(raw: DataFrame, spec: StreamSpec) -> DataFrame:
 def select_settled(raw: DataFrame, spec: StreamSpec) -> DataFrame:
     """The rows that `select_batch` leaves: loaded records that are no tombstones. No merge needs them."""
     read, loaded = field_reader(spec, ()), raw.where(~is_pending())
-    possible = F.expr(may_have_member_sql("_data", spec.delete_marker))
+    possible = F.expr(_may_be_tombstone_sql(spec))
     return loaded.where(~possible).union(read(loaded.where(possible)).where(~read.is_tombstone).select(raw.columns))
 
 
@@ -191,13 +203,6 @@ def wrap_records(payloads: DataFrame, extracted_at: datetime | None = None) -> D
     )
 
 
-def as_payloads(rows: DataFrame) -> DataFrame:
-    """Each row of a typed source as one JSON text in `_data`, keeping the microseconds of its times."""
-    times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    options = {"timestampNTZFormat": times, "timestampFormat": f"{times}XXX", "timeZone": "UTC"}
-    return rows.select(F.to_json(F.struct("*"), options).alias("_data"))
-
-
 def as_pending(records: DataFrame) -> DataFrame:
     """Delivered records as raw rows that wait for a merge."""
     return records.selectExpr("_raw_id", "_data", "_extracted_at", "CAST(NULL AS TIMESTAMP_NTZ) AS _loaded_at")

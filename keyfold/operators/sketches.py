@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.columns import extracted_day
-from keyfold.operators.lookup import BloomFilter
+from keyfold.operators.bloom import BloomFilter
 from keyfold.operators.records import field_reader, select_pending
 from keyfold.spec import StreamSpec
 

@@ -114,7 +114,9 @@ class _Fences:
         ).first()
 
     def of_hot_keys(self, placed: DataFrame) -> DataFrame:
-        """The rows whose key has fences."""
+        """The rows whose key has fences. Without any, Spark sees that there are none and plans no stitching."""
+        if not self._keys:
+            return placed.limit(0)
         keys = F.explode(_array_literal(self._keys, self._type["key"].dataType)).alias("_hot_key")
         hot_keys = placed.sparkSession.range(1, numPartitions=1).select(keys)
         return placed.join(F.broadcast(hot_keys), F.expr("_position.key = _hot_key"), "left_semi")

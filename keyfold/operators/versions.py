@@ -16,15 +16,18 @@ from keyfold.operators.skew import KeyOrder
 from keyfold.spec import StreamSpec
 
 
-def version_order(spec: StreamSpec, cursor: Column | None = None, ties: Sequence[str] | None = None) -> list[Column]:
+def version_order(
+    spec: StreamSpec, cursor: Column | None = None, ties: Sequence[str] | None = None, fields: Sequence[str] = ()
+) -> list[Column]:
     """The columns that order versions from oldest to newest when nulls sort lowest.
 
-    `cursor` defaults to the cursor's declared column. Typed rows have no payload, so they are
-    ordered with `ties=["_raw_id"]`.
+    `cursor` and the tie `fields` default to their declared columns. Typed rows have no payload, so they
+    are ordered with `ties=["_raw_id"]`.
     """
     cursor = F.col(quoted(spec.cursor)) if cursor is None else cursor
     nulls_first = [cursor.isNull()] if spec.null_cursor == "first" else []
-    return [*nulls_first, cursor, *map(F.expr, ("_extracted_at", *(ties or spec.tie_break)))]
+    later = ("_extracted_at", *map(quoted, fields or spec.tie_fields), *(ties or spec.tie_break))
+    return [*nulls_first, cursor, *map(F.expr, later)]
 
 
 def version_struct(spec: StreamSpec, *carried: str) -> Column:
@@ -71,13 +74,15 @@ def drop_superseded(typed: DataFrame, spec: StreamSpec) -> DataFrame:
     )
 
 
-def apply_cdc_deletes(typed: DataFrame, compacted_raw: DataFrame, spec: StreamSpec) -> DataFrame:
-    """The typed rows whose key has no tombstone in a compacted raw table.
+def apply_cdc_deletes(typed: DataFrame, raw: DataFrame, spec: StreamSpec) -> DataFrame:
+    """The typed rows whose key no tombstone in `raw` has deleted.
 
-    Compaction has to come first: a beaten tombstone would otherwise delete a key that came back.
+    Tombstones are ranked against the rows first. Only one that wins deletes, so a key that came back stays.
     """
-    read = field_reader(spec, spec.key)
-    deleted_keys = read(select_tombstones(compacted_raw, spec)).select(read.columns).distinct()
+    deletes = key_versions(select_tombstones(raw, spec), spec).drop("_data")
+    versions = typed.withColumn("is_tombstone", F.lit(False)).select(*map(quoted, deletes.columns)).union(deletes)
+    order = [*version_order(spec, ties=["_raw_id"]), F.col("is_tombstone")]
+    deleted_keys = keep_greatest(versions, spec.key_columns, order).where("is_tombstone").select(spec.key_columns)
     return typed.join(deleted_keys, list(spec.key), "left_anti").select(*map(quoted, typed.columns))
 
 

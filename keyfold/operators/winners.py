@@ -2,21 +2,25 @@
 
 Both kinds of *candidate* share one shape, whose names cannot clash with declared fields:
 
-* `_key0`, `_key1`, ..., `_cursor`, `_raw_id`, `_extracted_at`, `_is_keyed` and `_is_tombstone`;
+* `_key0`, ..., `_cursor`, `_tie0`, ..., `_raw_id`, `_extracted_at`, `_is_keyed` and `_is_tombstone`;
 * `_data`, `_loaded_at` and `_cursor_is_invalid`, filled for a raw record;
 * `_stored`, the whole typed row, filled for a row of the final table.
 
 A record competes with its payload still untyped. Most versions lose, so most are never typed.
+A *keyed row* is a raw row that a merge stored together with its key, cursor and delete flag, which
+later merges need not parse again.
 """
 
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from keyfold.columns import RAW_COLUMNS, quoted
+from keyfold.columns import RAW_COLUMNS, RAW_SCHEMA, quoted
 from keyfold.operators.records import as_pending, error_list, field_reader, may_be_in_batch_sql
 from keyfold.operators.versions import keep_greatest, version_order
+from keyfold.runtime import kept_per_context
 from keyfold.spec import StreamSpec
 
 
@@ -27,13 +31,18 @@ class Contest:
         self._spec = spec
         self.key = [f"_key{at}" for at in range(len(spec.key))]
         self.ties_on_payload = "_data" in spec.tie_break
+        self._ties = [f"_tie{at}" for at in range(len(spec.tie_fields))]
+        slots = (*self.key, "_cursor", *self._ties)
+        self._field_in = dict(zip(slots, (*spec.key, spec.cursor, *spec.tie_fields), strict=True))
+        typed = (StructField(slot, spec.field(name).stored.dataType) for slot, name in self._field_in.items())
+        flags = (StructField(flag, BooleanType()) for flag in ("_cursor_is_invalid", "_is_tombstone"))
+        self.keyed_schema = StructType([*RAW_SCHEMA, *typed, *flags])
 
     @cached_property
     def _record_columns(self) -> list[Column]:
         read = field_reader(self._spec, self._spec.version_names)
         return [
-            *(read.value[name].alias(slot) for name, slot in zip(self._spec.key, self.key, strict=True)),
-            read.value[self._spec.cursor].alias("_cursor"),
+            *(read.value[name].alias(slot) for slot, name in self._field_in.items()),
             read.is_invalid[self._spec.cursor].alias("_cursor_is_invalid"),
             read.is_keyed.alias("_is_keyed"),
             read.is_tombstone.alias("_is_tombstone"),
@@ -63,17 +72,28 @@ class Contest:
         With `all_loaded`, loaded live records compete too. Where payloads break ties they have to,
         in place of their stored rows, which have no payload to compare.
         """
-        read = field_reader(self._spec, self._spec.version_names)
         if all_loaded:
-            return read(raw).select(self._record_columns).where("_loaded_at IS NULL OR _is_keyed")
-        candidates = read(raw.where(may_be_in_batch_sql(self._spec))).select(self._record_columns)
+            return self._parsed(raw).where("_loaded_at IS NULL OR _is_keyed")
+        candidates = self._parsed(raw.where(may_be_in_batch_sql(self._spec)))
         return candidates.where("_loaded_at IS NULL OR _is_keyed AND _is_tombstone")
 
+    def from_keyed(self, keyed: DataFrame) -> DataFrame:
+        """The keyed rows that compete: the tombstones or, where payloads break ties, all."""
+        competing = keyed.dropna(subset=self.key).where("true" if self.ties_on_payload else "_is_tombstone")
+        flags = ("_cursor_is_invalid", F.lit(True).alias("_is_keyed"), "_is_tombstone")
+        return competing.select(*self._field_in, *flags, *RAW_COLUMNS, self._record_columns[-1])
+
+    def keyed(self, raw: DataFrame) -> DataFrame:
+        """Any raw rows as keyed rows."""
+        return self._parsed(raw).selectExpr(*self.keyed_schema.names)
+
+    def _parsed(self, raw: DataFrame) -> DataFrame:
+        return field_reader(self._spec, self._spec.version_names)(raw).select(self._record_columns)
+
     def from_final(self, final: DataFrame) -> DataFrame:
         """Stored rows as candidates. They count as live."""
         return final.selectExpr(
-            *(f"{column} AS {slot}" for column, slot in zip(self._spec.key_columns, self.key, strict=True)),
-            f"{quoted(self._spec.cursor)} AS _cursor",
+            *(f"{quoted(name)} AS {slot}" for slot, name in self._field_in.items()),
             "false AS _cursor_is_invalid",
             "true AS _is_keyed",
             "false AS _is_tombstone",
@@ -96,31 +116,45 @@ class Contest:
         beats its own redelivery.
         """
         groups = [*self.key, F.expr("IF(_is_keyed, NULL, struct(_raw_id, _extracted_at, _data))")]
-        order = [*version_order(self._spec, F.expr("_cursor")), F.expr("_stored IS NULL"), F.expr("_loaded_at")]
-        return keep_greatest(candidates, groups, order)
+        order = version_order(self._spec, F.expr("_cursor"), fields=self._ties)
+        return keep_greatest(candidates, groups, [*order, F.expr("_stored IS NULL"), F.expr("_loaded_at")])
 
     def final_rows(self, winners: DataFrame) -> DataFrame:
         """The typed rows of the live winners. A winning tombstone leaves its key without a row."""
         live = winners.where("_is_keyed AND NOT _is_tombstone")
         return field_reader(self._spec, self._spec.content_names)(live).select(self._final_columns)
 
-    def raw_rows(self, winners: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-        """The compacted raw table: the record behind each winner, tombstones included, once.
+    def winning_records(self, winners: DataFrame) -> DataFrame:
+        """The winners that are records, tombstones included, as keyed rows. Each is its own raw row, whole."""
+        return winners.where("_is_keyed AND _stored IS NULL").selectExpr(*self.keyed_schema.names)
 
-        A winning record carries its own raw row. A winning stored row only names one, so pass
-        `raw` when stored rows took part.
+    def records_of_stored(self, winners: DataFrame, keyed: DataFrame) -> DataFrame:
+        """The keyed rows that the winning stored rows were typed from."""
+        on = [*self.key, "_raw_id"]
+        stored = winners.where("_stored IS NOT NULL").selectExpr(*on)
+        return keyed.join(stored, on, "left_semi").selectExpr(*self.keyed_schema.names)
+
+    def records_named_by(self, winners: DataFrame, raw: DataFrame) -> DataFrame:
+        """Like `records_of_stored`, for tables in any state: by raw id alone, and keyed as the stored row is.
+
+        Copies are removed after the join. Of different records under one id, a row takes that of its own
+        version. A record that has won itself is not taken a second time.
         """
-        keyed = winners.where("_is_keyed")
-        if raw is None or self.ties_on_payload:
-            return keyed.where("_stored IS NULL").selectExpr(*RAW_COLUMNS)
-        once = raw.groupBy("_raw_id").agg(*(F.expr(f"min({name}) AS {name}") for name in RAW_COLUMNS[1:]))
-        return once.join(keyed.select("_raw_id"), "_raw_id", "left_semi")
+        spec, read = self._spec, field_reader(self._spec, self._spec.version_names)
+        id_has_won = "bool_or(_stored IS NULL) OVER (PARTITION BY _raw_id) AS _id_has_won"
+        names = winners.where("_is_keyed").selectExpr(
+            "_raw_id", *self._field_in, "_extracted_at AS _typed_at", "_stored IS NOT NULL AS _is_stored", id_has_won
+        )
+        named = raw.join(names.where("_is_stored"), "_raw_id")
+        named = read(named.where(f"NOT (_id_has_won AND ({may_be_in_batch_sql(spec)}))"))
+        is_own = [read.value[name].eqNullSafe(F.col(slot)) for slot, name in self._field_in.items()]
+        preference = [*is_own, F.expr("_extracted_at = _typed_at"), ~read.is_tombstone, F.col("_loaded_at")]
+        taken = keep_greatest(named, ["_raw_id", *self.key], preference)
+        return taken.selectExpr(*RAW_COLUMNS, *self._field_in, "false AS _cursor_is_invalid", "false AS _is_tombstone")
 
 
-@lru_cache(maxsize=1024)
-def contest_of(spec: StreamSpec) -> Contest:
-    """The stream's contest. It is kept, since every merge of a stream needs the same expressions."""
-    return Contest(spec)
+# A stream's contest is kept, since every merge of the stream needs the same expressions.
+contest_of = kept_per_context(Contest)
 
 
 def current_rows(records: DataFrame, spec: StreamSpec, as_of: Column | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keyfold.functions.ids import random_id
 from keyfold.functions.payloads import compact_json
-from keyfold.operators.records import as_pending
-from keyfold.plans.sync import try_merge
-from keyfold.sources.dumps import Dialect, staged_lines
+from keyfold.plans.sync import draft_by_reason, try_merge
+from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small
+from keyfold.sources.dumps import Dialect, header_positions, read_lines
+from keyfold.sources.files import Layout
 from keyfold.sources.warehouse import StreamTables
 from keyfold.spec import StreamSpec
 
@@ -37,20 +38,33 @@ def load_dump(
 ) -> None:
     """Append the whole lines of dump files to raw, and the other lines to `tables.rejected_lines`.
 
+    The files are read once and written once, and nothing is cached. Headers are found afterwards from two
+    narrow columns. They nearly always lie among the rejected lines; only a written file with a header
+    that looks like data is written again.
+
     Args:
         keep_stamps: restore the files' load times, as for a backup, rather than make every row pending.
         compact_payloads: store payloads as compact JSON rather than as written.
         fresh_ids: replace the files' raw ids, so that loading a file twice cannot repeat one.
         once_for: a name for this load, so that retrying it adds nothing twice.
     """
-    with staged_lines(tables.spark, paths, dialect) as lines:
-        tables.rejected_lines.create(REJECTED_LINE_SCHEMA).append(lines.where("reason IS NOT NULL"), once_for)
-        rows = lines.where("reason IS NULL")
-        if compact_payloads:
-            rows = rows.withColumn("_data", compact_json(F.col("_data")))
-        if fresh_ids:
-            rows = rows.withColumn("_raw_id", random_id())
-        tables.create().raw.append(rows if keep_stamps else as_pending(rows), once_for)
+    lines = read_lines(tables.spark, paths, dialect)
+    if compact_payloads:
+        lines = lines.withColumn("_data", compact_json(F.col("_data")))
+    if fresh_ids:
+        lines = lines.withColumn("_raw_id", random_id())
+    whole, rejected = draft_by_reason(tables, lines if keep_stamps else lines.drop("_loaded_at"))
+
+    headers = header_positions(whole.plus(rejected).rows)
+    file_count, any_looks_whole = headers.selectExpr("count(*)", "bool_or(looks_whole)").first()
+    headers = broadcast_if_small(headers.select("_position"), file_count * HASHED_ROW_BYTES)
+    if any_looks_whole:
+        headed = whole.holding(lambda rows: rows.join(headers, "_position", "left_semi"))
+        without_headers = headed.rows.join(headers, "_position", "left_anti")
+        whole = whole.without(headed).plus(Layout().write(without_headers, tables.raw.new_data_folder()))
+    damaged = rejected.rows.where(r"line_text NOT IN ('', '\r')").join(headers, "_position", "left_anti")
+    tables.rejected_lines.create(REJECTED_LINE_SCHEMA).append(damaged, once_for)
+    tables.raw.publish_once(whole, once_for)
 
 
 def seed_from_dump(tables: StreamTables, paths: Sequence[str], dialect: Dialect = Dialect()) -> int:

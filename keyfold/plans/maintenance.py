@@ -1,5 +1,6 @@
 """Upkeep and repair of a stream's tables."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
@@ -8,17 +9,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import RAW_COLUMNS, RECORD_COLUMNS, is_pending
-from keyfold.errors import DeclarationError
-from keyfold.functions.casts import to_declared_type
+from keyfold.columns import RAW_COLUMNS, RECORD_COLUMNS, SYSTEM_COLUMNS, is_pending
+from keyfold.errors import DeclarationError, IncompleteRawError
 from keyfold.functions.ids import random_id
-from keyfold.functions.payloads import compact_json
+from keyfold.functions.payloads import as_json_string, compact_json
 from keyfold.operators.keys import with_key_problem
 from keyfold.operators.records import (
     as_pending,
     distinct_records,
+    error_list,
     fallible_names,
     field_reader,
+    lists_error,
     mark_loaded,
     select_pending,
     select_settled,
@@ -27,10 +29,11 @@ from keyfold.operators.records import (
 )
 from keyfold.operators.versions import drop_superseded
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import cached, tasks_for
+from keyfold.runtime import cached, discarding_intermediates, materialize
+from keyfold.sources.files import FileSet
 from keyfold.sources.table import Table
 from keyfold.sources.warehouse import StreamTables
-from keyfold.spec import Field, StreamSpec
+from keyfold.spec import STORED_TYPES, Field, StreamSpec
 
 _log = logging.getLogger(__name__)
 
@@ -38,6 +41,8 @@ _Selection = Callable[[DataFrame, StreamSpec], DataFrame]
 
 # The note, kept by both tables, of the raw version whose pending records were last appended.
 _APPENDED_FROM = "appended_from_raw_version"
+# Raw's note that live records from before this day have been removed.
+_EXPIRED_BEFORE = "expired_before"
 
 
 def append_typed(tables: StreamTables, now: datetime | None = None) -> None:
@@ -50,7 +55,7 @@ def append_typed(tables: StreamTables, now: datetime | None = None) -> None:
     if unfinished != tables.raw.snapshot().notes.get(_APPENDED_FROM):
         _stamp_version(tables.raw, unfinished, now)
     raw = tables.raw.snapshot()
-    typed = type_records(select_pending(tables.batch_files(raw).rows_to_parse()), tables.spec)
+    typed = type_records(select_pending(tables.pending_files(raw).rows_to_parse()), tables.spec)
     tables.final.publish(tables.final.draft(typed), notes={_APPENDED_FROM: raw.version})
     _stamp_version(tables.raw, raw.version, now)
 
@@ -63,7 +68,7 @@ def _stamp_version(raw: Table, version: int, now: datetime | None) -> None:
 
 def quarantine_pending(tables: StreamTables) -> None:
     """Move pending keyless records from raw to the quarantine, which unblocks a stream that they stopped."""
-    batch = tables.batch_files(tables.raw.snapshot())
+    batch = tables.pending_files(tables.raw.snapshot())
     checked = with_key_problem(select_pending(batch.rows_to_parse()), tables.spec)
     with cached(checked.where("reason IS NOT NULL")) as keyless:
         if keyless.count():
@@ -85,14 +90,20 @@ def release_quarantine(tables: StreamTables, repair: Callable[[Column], Column]
         tables.quarantine.publish(tables.quarantine.draft(checked.where("reason IS NOT NULL").select("_held.*")), held)
 
 
-def rebuild_final(tables: StreamTables) -> int:
+def rebuild_final(tables: StreamTables, force: bool = False) -> int:
     """Replace the final table by what raw alone gives, under the current declaration. Raw is not changed.
 
-    Returns the number of keyless records that were skipped.
+    Returns the number of keyless records that were skipped. After `expire_raw` the rows of expired
+    records would be lost, so the rebuild raises `IncompleteRawError` unless it is forced.
     """
     contest, raw = contest_of(tables.spec), tables.raw.snapshot()
-    candidates = contest.from_raw(as_pending(raw.rows_to_parse()))
-    with cached(contest.winners(candidates).coalesce(tasks_for(tables.spark, raw.size))) as winners:
+    if (expired_before := raw.notes.get(_EXPIRED_BEFORE)) and not force:
+        raise IncompleteRawError(
+            f"{tables.spec.name}: raw records from before {expired_before} have expired, and a rebuild would lose "
+            "their rows; backfill instead, or force it"
+        )
+    with discarding_intermediates(tables.spark):
+        winners = materialize(contest.winners(contest.from_raw(as_pending(raw.rows_to_parse()))))
         skipped = winners.where("NOT _is_keyed").count()
         tables.create().final.overwrite(contest.final_rows(winners), tables.spec.final_schema)
     _log.log(logging.WARNING if skipped else logging.INFO, "%s: skipped %d keyless records", tables.spec.name, skipped)
@@ -112,7 +123,7 @@ def backfill_column(tables: StreamTables, field: Field) -> tuple[StreamTables, D
 
     Returns the tables under the new declaration, and the new rows with a `backfill` column that says
     `filled`, `absent`, `invalid` or `no_raw`. A row whose record is gone from raw keeps its old value,
-    if it had one and the new type takes it.
+    if it had one, read like any sent value: 12.0 is an integer, and 12.5 is an error in `_meta`.
     """
     if field.name in tables.spec.version_names:
         raise DeclarationError(f"Retyping {field.name!r} can change which record wins; rebuild the final table")
@@ -121,24 +132,53 @@ def backfill_column(tables: StreamTables, field: Field) -> tuple[StreamTables, D
     stored = distinct_records(final.rows).selectExpr("_raw_id", "struct(*) AS _stored")
     payloads = distinct_records(tables.raw.read().select("_raw_id", "_data"))
 
-    has_source = F.expr("_data IS NOT NULL")
     columns = {name: F.col("_stored")[name] for name in final.schema.names}
-    old_text = columns.get(field.name, F.lit(None)).cast("string")
-    old_value = compact_json(old_text) if field.type == "json" else to_declared_type(old_text, field.type, spec.rules)
-    columns["_meta"] = F.when(has_source, read.meta).otherwise(columns["_meta"])
-    columns[field.name] = F.when(has_source, read.value[field.name]).otherwise(old_value)
+    sourced = stored.join(payloads, "_raw_id", "left").withColumn("_has_source", F.expr("_data IS NOT NULL"))
+    has_source, old_meta = F.col("_has_source"), columns["_meta"]
+    if field.name in columns:
+        old_payload = _payload_of(columns[field.name], tables.spec.field(field.name))
+        sourced = sourced.withColumn("_data", F.coalesce("_data", old_payload))
+    with_new_error = {name: lists_error(old_meta, name) for name in spec.names} | {field.name: F.lit(True)}
+    kept_meta = F.when(read.is_invalid[field.name], error_list(spec, with_new_error)).otherwise(old_meta)
+    columns["_meta"] = F.when(has_source, read.meta).otherwise(kept_meta)
+    columns[field.name] = read.value[field.name]
     columns["backfill"] = (
         F.when(~has_source, "no_raw")
         .when(read.text[field.name].isNull(), "absent")
         .when(read.is_invalid[field.name], "invalid")
         .otherwise("filled")
     )
-    rows = read(stored.join(payloads, "_raw_id", "left")).select([value.alias(name) for name, value in columns.items()])
+    rows = read(sourced).select([value.alias(name) for name, value in columns.items()])
     filled = tables.final.draft(rows, spec.final_schema)
     tables.final.publish(filled, final, schema=spec.final_schema, only_after=final.version)
     return replace(tables, spec=spec), filled.rows
 
 
+def backfill_declared(tables: StreamTables) -> list[str]:
+    """Bring the final table in line with its declaration by backfilling each new or retyped field. Returns those."""
+    stored = {column.name: column.dataType for column in tables.final.snapshot().schema[: -len(SYSTEM_COLUMNS)]}
+    if tuple(stored) != tables.spec.names[: len(stored)]:
+        raise DeclarationError(f"{tables.spec.name}: a backfill cannot drop or move columns; declare new fields last")
+    changed = [field for field in tables.spec.fields if stored.get(field.name) != field.stored.dataType]
+    type_stored_as = {column_type: name for name, column_type in reversed(STORED_TYPES.items())}
+    as_stored = [
+        replace(field, type=type_stored_as[stored[field.name]]) if field in changed else field
+        for field in tables.spec.fields[: len(stored)]
+    ]
+    tables = replace(tables, spec=replace(tables.spec, fields=as_stored))
+    for field in changed:
+        tables, _ = backfill_column(tables, field)
+    return [field.name for field in changed]
+
+
+def _payload_of(value: Column, field: Field) -> Column:
+    """A payload that sends one stored value as it is."""
+    sent = as_json_string(value.cast("string"))
+    if field.type not in ("string", "timestamp"):
+        sent = F.coalesce(compact_json(value.cast("string")), sent)
+    return F.concat(F.lit(f"{{{json.dumps(field.name)}:"), sent, F.lit("}"))
+
+
 def regenerate_raw_ids(raw: Table) -> DataFrame:
     """Give pending rows fresh ids, so that loading the same file again cannot clash with them.
 
@@ -163,9 +203,10 @@ def expire_raw(tables: StreamTables, today: date, retention_days: int) -> None:
 
     Pending records and tombstones stay however old they are, so later merges give the same final
     table. Only files with something to remove are rewritten, and if raw is partitioned by day, only
-    expired days are read.
+    expired days are read. Once something is removed, `rebuild_final` refuses to run.
     """
-    _remove_expired(tables, today - timedelta(days=retention_days), removed=select_settled, kept=select_tombstones)
+    first_kept_day = today - timedelta(days=retention_days)
+    _remove_expired(tables, first_kept_day, select_settled, select_tombstones, {_EXPIRED_BEFORE: str(first_kept_day)})
 
 
 def purge_tombstones(tables: StreamTables, today: date, retention_days: int) -> None:
@@ -174,15 +215,21 @@ def purge_tombstones(tables: StreamTables, today: date, retention_days: int) ->
     Every merge reads all tombstones, so this bounds that work. The price is that an older update
     which comes after the purge revives its key; `history.tombstone_retention` measures that risk.
     """
-    _remove_expired(tables, today - timedelta(days=retention_days), removed=select_tombstones, kept=select_settled)
+    _remove_expired(tables, today - timedelta(days=retention_days), select_tombstones, select_settled, {})
 
 
-def _remove_expired(tables: StreamTables, first_kept_day: date, removed: _Selection, kept: _Selection) -> None:
+def _remove_expired(
+    tables: StreamTables, first_kept_day: date, removed: _Selection, kept: _Selection, notes: dict[str, str]
+) -> None:
     """Of the loaded rows from before a day, which `removed` and `kept` divide between them, drop the former."""
     cutoff = first_kept_day.isoformat()
     expired = F.expr(f"_loaded_at IS NOT NULL AND _extracted_at < TIMESTAMP_NTZ '{cutoff}'")
     old_days = tables.raw.snapshot().of_days(lambda day: day < cutoff)
-    stale = old_days.holding(lambda rows: removed(rows.where(expired), tables.spec))
-    if stale.files:
-        remaining = kept(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
-        tables.raw.publish(tables.raw.draft(remaining), stale)
+    written = replaced = FileSet(tables.spark, old_days.schema)
+    for part, draft in ((tables.keyed_files, tables.draft_keyed), (tables.loose_files, tables.raw.draft)):
+        stale = part(old_days).holding(lambda rows: removed(rows.where(expired), tables.spec))
+        if stale.files:
+            remaining = kept(stale.rows.where(expired), tables.spec).union(stale.rows.where(~expired))
+            written, replaced = written.plus(draft(remaining)), replaced.plus(stale)
+    if replaced.files:
+        tables.raw.publish(written, replaced, notes=notes)

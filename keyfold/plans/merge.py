@@ -2,81 +2,51 @@
 
 A merge checks keys, picks each key's winner, replaces the final table's rows, and compacts raw to
 the winners, stamped as loaded. Winning tombstones stay in raw, so that an older update cannot undo
-a delete however late it comes.
+a delete however late it comes. Both tables are written in ranges of the key, and raw rows with their
+typed key, so that a later batch has to rewrite only the files that hold its keys.
 
 The two tables have no common commit, so the final table is always published first. A run that dies
 in between leaves its records pending, and the next run picks the same winners.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.columns import RECORD_COLUMNS, is_pending, utc_literal
+from keyfold.columns import RECORD_COLUMNS, is_pending, quoted, utc_literal
 from keyfold.errors import DeclarationError, MissingKeyError, RunStopped
 from keyfold.operators.history import change_action
 from keyfold.operators.keys import with_key_problem
-from keyfold.operators.lookup import BloomFilter, Lookup
 from keyfold.operators.records import mark_loaded, select_pending
 from keyfold.operators.winners import contest_of
-from keyfold.runtime import cached, concurrently, discarding_intermediates, materialize, tasks_for
-from keyfold.sources.files import FileSet
-from keyfold.sources.table import Snapshot
+from keyfold.runtime import (
+    HASHED_ROW_BYTES,
+    broadcast_if_small,
+    cached,
+    concurrently,
+    discarding_intermediates,
+    materialize,
+    tasks_for,
+)
+from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.warehouse import StreamTables
 
 Keyless = Literal["fail", "quarantine"]
 
-# From this size on, it pays to spend extra steps on moving less of a final table.
+# These sizes choose only between plans that give the same rows. Smaller tables than the first are simply
+# rewritten, as are those that a batch is a large share of. Above the last, winners are stored and not cached.
+SMALL_TABLE_BYTES = 16 << 20
+LARGE_BATCH_SHARE = 0.125
 LARGE_TABLE_BYTES = 1 << 30
 
-# Both tables note the version of the final table that their last merge started from. The notes
-# differ exactly when that merge died between its two commits.
-_MERGE_BASE = "merged_from_final_version"
-
-
-class _Run:
-    """The steps that both ways of merging share, on the two tables as they were at its start."""
-
-    def __init__(self, tables: StreamTables):
-        self.tables = tables
-        # Final first: a rival merge that commits after this line is then noticed before anything is published.
-        self.final, self.raw = tables.final.snapshot(), tables.raw.snapshot()
-        if self.final.schema.simpleString() != tables.spec.final_schema.simpleString():
-            raise DeclarationError(f"{tables.spec.name}: the final table has other columns than declared; rebuild it")
-        noted = self.final.notes.get(_MERGE_BASE)
-        self.resumes = noted != self.raw.notes.get(_MERGE_BASE)
-        self._base = noted if self.resumes else self.final.version
-
-    def final_before_failure(self) -> Snapshot:
-        """The version of the final table that raw's loaded records belong to."""
-        return self.tables.final.snapshot(self._base)
-
-    def check_keys(self, winners: DataFrame, keyless: Keyless) -> None:
-        """Fail the run if there are keyless records, or put them in the quarantine."""
-        rejected = winners.where("NOT _is_keyed")
-        if count := rejected.count():
-            if keyless != "quarantine":
-                raise MissingKeyError(self.tables.spec.name, count)
-            self.tables.set_aside(with_key_problem(rejected.select(*RECORD_COLUMNS), self.tables.spec))
-
-    def commit(
-        self,
-        final_rows: DataFrame,
-        stale_final: FileSet,
-        raw_rows: DataFrame,
-        stale_raw: FileSet,
-        should_stop: Callable[[], bool] = lambda: False,
-    ) -> None:
-        """Write the rows that replace the stale files of both tables, then publish final, then raw."""
-        final, raw, notes = self.tables.final, self.tables.raw, {_MERGE_BASE: self._base}
-        new_final, new_raw = concurrently(raw.spark, lambda: final.draft(final_rows), lambda: raw.draft(raw_rows))
-        final.publish(new_final, stale_final, notes=notes, only_after=self.final.version)
-        if should_stop():
-            raise RunStopped(f"{self.tables.spec.name}: stopped before the raw table was compacted and stamped")
-        raw.publish(new_raw, stale_raw, notes=notes)
+# Both tables note the declaration and the version of the final table that a merge last left in order.
+_SETTLED = "settled_at"
 
 
 def type_and_dedupe(
@@ -87,104 +57,224 @@ def type_and_dedupe(
     extracted_before: datetime | None = None,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> None:
-    """Merge the pending records with the whole final table, which also repairs duplicates in it.
+    """Merge the pending records, and leave one row per key in the whole of both tables.
+
+    Tables that nothing but merges and new records has changed are *settled*: keys without a pending
+    record need no repair. There a small batch rewrites only the files that hold its keys, and no batch
+    writes nothing. The rows are the same either way.
 
     Args:
         now: the load stamp, in UTC; the current time by default.
-        keyless: whether pending records without a key `fail` the run before anything is written,
+        keyless: whether pending records without a key `fail` the run before a table is written,
             with `MissingKeyError`, or move to the `quarantine`.
         extracted_before: take only records extracted before this time. The others stay pending,
             and files that hold nothing else are not rewritten.
         should_stop: asked once the final table is published. If it says so, the run ends there
             with `RunStopped`, as a shutdown would end it.
     """
-    run, contest = _Run(tables), contest_of(tables.spec)
-    raw, final, waits = run.raw, run.final, F.lit(False)
-    if extracted_before:
-        waits = is_pending() & (F.col("_extracted_at") >= utc_literal(extracted_before))
-        raw = raw.holding(lambda rows: rows.where(~waits))
-
-    batch = raw if contest.ties_on_payload else tables.batch_files(raw)
-    candidates = contest.from_raw(batch.rows_to_parse().where(~waits), all_loaded=contest.ties_on_payload)
-    # A small final table joins the contest at once. A large one meets only the batch's winners, after
-    # the key check, so that what is cached grows with the batch and never with the table.
-    is_large, cached_size = final.size >= LARGE_TABLE_BYTES, batch.size
-    if final.files and not is_large:
-        candidates, cached_size = candidates.union(contest.from_final(final.rows)), batch.size + final.size
-    with cached(contest.winners(candidates).coalesce(tasks_for(tables.spark, cached_size))) as winners:
-        run.check_keys(winners, keyless)
-        if is_large:
-            winners = contest.winners(winners.union(contest.from_final(final.rows)))
-        compacted = mark_loaded(contest.raw_rows(winners, raw.rows.where(~waits) if final.files else None), now)
-        if extracted_before:
-            compacted = compacted.union(raw.rows.where(waits))
-        run.commit(contest.final_rows(winners), final, compacted, raw, should_stop)
-
-
-def merge_touched_keys(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> DataFrame:
-    """Merge only the keys that have pending records. Rows of other keys stay exactly as they are.
-
-    The work follows the batch, not the table: only key and id columns are scanned to find the files
-    that hold touched keys, only those files are rewritten, and their other rows are copied without
-    a shuffle (see `Lookup`). Small files left by earlier runs are folded in.
+    run = _Run(tables, now, keyless, extracted_before, should_stop)
+    standing = run.final.size + run.keyed.size
+    is_small_batch = standing >= SMALL_TABLE_BYTES and run.loose.size <= LARGE_BATCH_SHARE * standing
+    if not run.loose.files and run.is_settled:
+        return
+    with discarding_intermediates(tables.spark):
+        if is_small_batch and run.is_settled:
+            run.merge_touched_keys()
+        else:
+            run.merge_all_keys()
+
+
+def merge_touched_keys(
+    tables: StreamTables,
+    now: datetime | None = None,
+    *,
+    keyless: Keyless = "fail",
+    extracted_before: datetime | None = None,
+) -> DataFrame:
+    """Merge only the keys that have pending records. Rows of other keys stay as they are, duplicates too.
+
+    Only key columns are scanned to find the files that hold touched keys, and only those files are
+    rewritten. Small files left by earlier runs are folded in. The options are those of `type_and_dedupe`.
 
     Returns:
         One row per touched key, with the `old_raw_id` and `new_raw_id` of its final row, null for
         none, and the `action`: insert, update, delete or none.
     """
-    run, contest = _Run(tables), contest_of(tables.spec)
-    batch = tables.batch_files(run.raw)
-    arrived = materialize(contest.winners(contest.from_raw(select_pending(batch.rows_to_parse()))))
-    run.check_keys(arrived, keyless)
-    arrived = arrived.where("_is_keyed")
-    touched, key = Lookup(arrived.select(contest.key)), tables.spec.key
-
-    stale_final = run.final.holding(lambda rows: touched.matching(rows, key)).plus(run.final.small_files())
-    stored = contest.from_final(touched.matching(stale_final.rows, key))
-    old_deletes = touched.matching(contest.from_raw(batch.rows.where(~is_pending())), contest.key)
-    standing = materialize(stored.unionByName(old_deletes))
-    candidates = arrived.unionByName(standing)
-
-    # Raw has no key column, so the records that may have lost are found by their raw ids.
-    raw_id = ["_raw_id"]
-    ids = candidates.select(raw_id)
-    if run.resumes:
-        ids = ids.union(touched.matching(run.final_before_failure().rows, key).select(raw_id))
-    contested = Lookup(materialize(ids.distinct()))
-    stale_raw = run.raw.holding(lambda rows: contested.matching(rows, raw_id))
-    stale_raw = stale_raw.plus(batch.without(stale_raw).holding(select_pending)).plus(run.raw.small_files())
-    contested_records = contested.matching(stale_raw.rows, raw_id)
-    if contest.ties_on_payload:
-        candidates = candidates.unionByName(contest.from_raw(contested_records, all_loaded=True))
-
-    winners = materialize(contest.winners(candidates))
-    # Where raw ids repeat, the contested records can include those of untouched keys.
-    touched_winners = touched.matching(winners, contest.key) if contest.ties_on_payload else winners
-    other_final = touched.others(stale_final.rows_to_copy(), key)
-    other_raw = contested.others(stale_raw.rows_to_copy().where(~is_pending()), raw_id)
-    settled = mark_loaded(contest.raw_rows(winners, contested_records), now)
-    run.commit(other_final.union(contest.final_rows(touched_winners)), stale_final, other_raw.union(settled), stale_raw)
-
-    before = contest.winners(standing.where("_stored IS NOT NULL")).selectExpr(*contest.key, "_raw_id AS old_raw_id")
-    after = touched_winners.selectExpr(*contest.key, "IF(_is_tombstone, NULL, _raw_id) AS new_raw_id")
+    contest = contest_of(tables.spec)
+    stored, winners = _Run(tables, now, keyless, extracted_before).merge_touched_keys()
+    before = contest.winners(stored).selectExpr(*contest.key, "_raw_id AS old_raw_id")
+    after = winners.selectExpr(*contest.key, "IF(_is_tombstone, NULL, _raw_id) AS new_raw_id")
     changes = after.join(before, contest.key, "left")
     return changes.select(*contest.declared_key, change_action(), "old_raw_id", "new_raw_id")
 
 
-def merge_pending(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> None:
-    """Merge in whichever way is cheaper. On tables that only merges have written, both give the same rows.
+def merge_pending(
+    tables: StreamTables,
+    now: datetime | None = None,
+    *,
+    keyless: Keyless = "fail",
+    extracted_before: datetime | None = None,
+    touched_only: bool = False,
+) -> None:
+    """Run `type_and_dedupe` or, if the caller asks for `touched_only`, `merge_touched_keys` without its report."""
+    merge = merge_touched_keys if touched_only else type_and_dedupe
+    with discarding_intermediates(tables.spark):
+        merge(tables, now, keyless=keyless, extracted_before=extracted_before)
+
+
+class _Run:
+    """One merge, on the two tables as they were at its start."""
 
-    That is `merge_touched_keys` if the final table is large and at least a Bloom filter of the batch
-    can be broadcast. Beyond that the tables have to be shuffled, and `type_and_dedupe` does it least.
-    """
+    def __init__(
+        self,
+        tables: StreamTables,
+        now: datetime | None,
+        keyless: Keyless,
+        extracted_before: datetime | None,
+        should_stop: Callable[[], bool] = lambda: False,
+    ):
+        self._tables, self._now, self._keyless, self._should_stop = tables, now, keyless, should_stop
+        self._contest = contest_of(tables.spec)
+        # Final first: a rival merge that commits after this line is then noticed before anything is published.
+        self.final, self._raw = tables.final.snapshot(), tables.raw.snapshot()
+        if self.final.schema.simpleString() != tables.spec.final_schema.simpleString():
+            raise DeclarationError(
+                f"{tables.spec.name}: the final table has other columns than declared; backfill them, or rebuild it"
+            )
+        self.keyed, self.loose = tables.keyed_files(self._raw), tables.loose_files(self._raw)
+        self._waits, self._some_wait = F.lit(False), extracted_before is not None
+        if self._some_wait:
+            self._waits = is_pending() & (F.col("_extracted_at") >= utc_literal(extracted_before))
+            self.loose = self.loose.holding(lambda rows: rows.where(~self._waits))
+
+    @cached_property
+    def is_settled(self) -> bool:
+        """Whether only pending records have come, and at most old raw rows gone, since a merge put all in order."""
+        notes = {self.final.notes.get(_SETTLED), self._raw.notes.get(_SETTLED)}
+        is_empty = not self.final.files and not self.keyed.files
+        return (is_empty or notes == {self._settled_note(self.final.version)}) and not self._has_loose_loaded
+
+    @cached_property
+    def _has_loose_loaded(self) -> bool:
+        return bool(self.loose.files) and not self.loose.rows.where(~is_pending()).isEmpty()
+
+    def merge_all_keys(self) -> None:
+        """Rank every key once, and rewrite both tables."""
+        contest, spark = self._contest, self._tables.spark
+        loose = self.loose if contest.ties_on_payload else self._tables.batch_files(self.loose)
+        keyed = self.keyed if contest.ties_on_payload else self._tables.batch_files(self.keyed)
+        candidates = contest.from_raw(loose.rows_to_parse().where(~self._waits), all_loaded=contest.ties_on_payload)
+        if keyed.files:
+            candidates = candidates.union(contest.from_keyed(keyed.rows))
+        if self.final.files:
+            candidates = candidates.union(contest.from_final(self.final.rows))
+
+        size = self.final.size + self.keyed.size + self.loose.size
+        ranges = tasks_for(spark, size, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+        def arranged(rows: DataFrame) -> DataFrame:
+            is_small = size < SMALL_TABLE_BYTES
+            return rows.coalesce(tasks_for(spark, size)) if is_small else _in_ranges(rows, contest.key, ranges)
+
+        winners = arranged(contest.winners(candidates))
+        with cached(winners) if size < LARGE_TABLE_BYTES else nullcontext(materialize(winners)) as winners:
+            self._check_keys(winners, winners.where("NOT _is_keyed").count())
+            raw_rows = contest.winning_records(winners)
+            if self.final.files and not contest.ties_on_payload:
+                if self.is_settled:
+                    named = contest.records_of_stored(winners, self.keyed.rows)
+                else:
+                    named = contest.records_named_by(winners, self.loose.plus(self.keyed).rows.where(~self._waits))
+                raw_rows = raw_rows.union(arranged(named))
+            self._commit(contest.final_rows(winners), self.final, raw_rows, self.keyed, settles=True)
+
+    def merge_touched_keys(self) -> tuple[DataFrame, DataFrame]:
+        """Rewrite the files that hold the batch's keys. Returns those keys' stored rows and their winners."""
+        contest, key = self._contest, self._tables.spec.key
+        pending = select_pending(self._tables.batch_files(self.loose).rows_to_parse()).where(~self._waits)
+        arrived = materialize(contest.winners(contest.from_raw(pending)))
+        touched = _TouchedKeys(arrived, contest.key)
+        self._check_keys(arrived, touched.keyless)
+
+        stale_final, stale_raw = concurrently(
+            self._tables.spark,
+            lambda: self.final.holding(lambda rows: touched.matching(rows, key)).plus(self.final.small_files()),
+            lambda: self.keyed.holding(lambda rows: touched.matching(rows, contest.key)).plus(self.keyed.small_files()),
+        )
+        loaded = stale_raw.rows
+        if self._has_loose_loaded:
+            loaded = loaded.union(contest.keyed(self.loose.rows.where(~is_pending())))
+        stored, records = touched.matching(stale_final.rows, key), touched.matching(loaded, contest.key)
+        stored = contest.from_final(stored)
+        candidates = arrived.where("_is_keyed").union(stored).union(contest.from_keyed(records))
+        winners = materialize(contest.winners(candidates))
+
+        final_rows = touched.others(stale_final.rows, key).union(contest.final_rows(winners))
+        raw_rows = touched.others(loaded, contest.key).union(contest.winning_records(winners))
+        raw_rows = raw_rows.union(contest.records_of_stored(winners, records))
+        final_files = math.ceil((stale_final.size + self.loose.size) / self.final.usual_file_size())
+        raw_files = math.ceil((stale_raw.size + self.loose.size) / self.keyed.usual_file_size())
+        final_rows, raw_rows = _in_ranges(final_rows, key, final_files), _in_ranges(raw_rows, contest.key, raw_files)
+        self._commit(final_rows, stale_final, raw_rows, stale_raw, settles=self.is_settled)
+        return stored, winners
+
+    def _check_keys(self, winners: DataFrame, keyless_count: int) -> None:
+        """Fail the run if there are keyless records, or put them in the quarantine."""
+        if keyless_count:
+            if self._keyless != "quarantine":
+                raise MissingKeyError(self._tables.spec.name, keyless_count)
+            rejected = winners.where("NOT _is_keyed").select(*RECORD_COLUMNS)
+            self._tables.set_aside(with_key_problem(rejected, self._tables.spec))
+
+    def _commit(
+        self, final_rows: DataFrame, stale_final: FileSet, raw_rows: DataFrame, stale_keyed: FileSet, settles: bool
+    ) -> None:
+        """Write the rows that replace the stale and the loose files, then publish final, then raw."""
+        tables, spark = self._tables, self._tables.spark
+        new_final, new_raw = concurrently(
+            spark,
+            lambda: tables.final.draft(final_rows, in_order=True),
+            lambda: tables.draft_keyed(mark_loaded(raw_rows, self._now)),
+        )
+        if self._some_wait:
+            by_time = Layout(cluster_by=("_extracted_at",))
+            new_raw = new_raw.plus(by_time.write(self.loose.rows.where(self._waits), tables.raw.new_data_folder()))
+        notes = {_SETTLED: self._settled_note(self.final.version + 1) if settles else None}
+        tables.final.publish(new_final, stale_final, notes=notes, only_after=self.final.version)
+        if self._should_stop():
+            raise RunStopped(f"{tables.spec.name}: stopped before the raw table was compacted and stamped")
+        tables.raw.publish(new_raw, stale_keyed.plus(self.loose), notes=notes)
+
+    def _settled_note(self, final_version: int) -> str:
+        return f"{self._tables.spec.version_digest}:{final_version}"
+
+
+class _TouchedKeys:
+    """The keys of a batch's stored winners, measured, and the number of its `keyless` records."""
+
+    def __init__(self, arrived: DataFrame, key: Sequence[str]):
+        has_range = dict(arrived.dtypes)[key[0]] in ("bigint", "string")
+        self.keyless, size, *self._range = arrived.selectExpr(
+            "count_if(NOT _is_keyed)",
+            f"nvl(sum({HASHED_ROW_BYTES} + octet_length(concat_ws('', {', '.join(key)}))), 0)",
+            *(f"{end}({key[0]})" for end in ("min", "max") if has_range),
+        ).first()
+        self._keys = broadcast_if_small(arrived.where("_is_keyed").select(*key), size)
+
+    def matching(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows of touched keys. The keys' range reaches the scan, which skips the row groups outside it."""
+        if self._range:
+            rows = rows.where(F.col(quoted(names[0])).between(*map(F.lit, self._range)))
+        return self._join(rows, names, "left_semi")
+
+    def others(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows of all other keys."""
+        return self._join(rows, names, "left_anti")
+
+    def _join(self, rows: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+        return rows.join(self._keys.toDF(*names), list(names), how).select(*map(quoted, rows.columns))
 
-    def can_screen_tables() -> bool:
-        pending = select_pending(tables.batch_files(tables.raw.snapshot()).rows).count()
-        # Each pending record contests two raw ids at most: its own, and that of its key's winner so far.
-        return BloomFilter.can_broadcast(tables.spark, 2 * pending)
 
-    if tables.final.snapshot().size >= LARGE_TABLE_BYTES and can_screen_tables():
-        with discarding_intermediates(tables.spark):
-            merge_touched_keys(tables, now, keyless=keyless)
-    else:
-        type_and_dedupe(tables, now, keyless=keyless)
+def _in_ranges(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    columns = [quoted(name) for name in key]
+    return rows.repartitionByRange(max(1, count), *columns).sortWithinPartitions(*columns)

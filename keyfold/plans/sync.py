@@ -1,7 +1,7 @@
 """Syncs: land a source's records in raw, then merge them. All state lives in the stream's tables."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
@@ -15,12 +15,12 @@ from keyfold.functions.ids import sequenced_id
 from keyfold.operators.keys import with_key_problem
 from keyfold.operators.records import as_pending, distinct_records, select_pending, wrap_records
 from keyfold.plans.maintenance import quarantine_pending
-from keyfold.plans.merge import Keyless, merge_pending, type_and_dedupe
-from keyfold.runtime import cached
+from keyfold.plans.merge import Keyless, merge_pending
 from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.relaxed import ingest_relaxed_json
 from keyfold.sources.table import Table
-from keyfold.sources.warehouse import StreamTables
+from keyfold.sources.typed import as_payloads, declare_source
+from keyfold.sources.warehouse import StreamTables, Warehouse
 
 _log = logging.getLogger(__name__)
 
@@ -60,9 +60,16 @@ def append_records(tables: StreamTables, records: DataFrame) -> FileSet:
 
 def append_keyed(tables: StreamTables, records: DataFrame, quarantine: Table) -> None:
     """Land only the keyed records. The others go to `quarantine` with all their columns and a `reason`."""
-    with cached(with_key_problem(distinct_records(records), tables.spec)) as checked:
-        quarantine.create(checked.schema).append_new(checked.where("reason IS NOT NULL"))
-        tables.create().raw.append(as_pending(checked.where("reason IS NULL")))
+    checked = with_key_problem(distinct_records(records.drop("_loaded_at")), tables.spec)
+    accepted, refused = draft_by_reason(tables, checked)
+    quarantine.create(checked.schema).append_new(refused.rows)
+    tables.raw.publish(accepted)
+
+
+def draft_by_reason(tables: StreamTables, checked: DataFrame) -> tuple[FileSet, FileSet]:
+    """Write rows once, as two sets of files: those without a `reason`, ready to join raw, and the others."""
+    written = Layout("is_accepted", "reason IS NULL").write(checked, tables.create().raw.new_data_folder())
+    return written.part("true"), written.part("false")
 
 
 def try_merge(tables: StreamTables, now: datetime | None = None, *, keyless: Keyless = "fail") -> int:
@@ -112,17 +119,29 @@ def sync_relaxed_json(tables: StreamTables, bodies: DataFrame, now: datetime | N
         F.expr("emitted_at AS _extracted_at"),
         F.expr("IF(payload IS NULL, 'unreadable', NULL) AS reason"),
     )
-    with cached(converted) as records:
-        tables.create().set_aside(records.where("reason IS NOT NULL"))
-        tables.raw.append(as_pending(records.where("reason IS NULL")))
+    readable, broken = draft_by_reason(tables, converted)
+    if broken.files:
+        tables.set_aside(broken.rows)
+    tables.raw.publish(readable)
+    merge_pending(tables, now, keyless="quarantine")
+
+
+def sync_typed_table(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], cursor: str, now: datetime | None = None
+) -> StreamTables:
+    """Sync an ordinary typed table as the stream `name`, declared from its columns. Keyless rows are quarantined."""
+    tables = warehouse.stream(declare_source(name, rows.schema, key, cursor))
+    append_payloads(tables, as_payloads(rows), now)
     merge_pending(tables, now, keyless="quarantine")
+    return tables
 
 
 def drain_backlog(tables: StreamTables) -> Iterator[BacklogWeek]:
     """Merge a large backlog one week of extraction at a time, oldest first, yielding after each commit.
 
     Keyless records go to the quarantine first. Progress is the load stamps themselves, so a restart
-    goes on with the first week that is still pending.
+    goes on with the first week that is still pending. Only the first week's merge repairs the whole
+    table; the later ones take just the keys that they touch.
     """
     quarantine_pending(tables)
     monday = F.expr("date_sub(CAST(_extracted_at AS DATE), weekday(CAST(_extracted_at AS DATE)))")
@@ -130,6 +149,6 @@ def drain_backlog(tables: StreamTables) -> Iterator[BacklogWeek]:
     for week_start, taken in weeks:
         is_last = week_start == weeks[-1][0]
         week_end = None if is_last else datetime.combine(week_start, time()) + timedelta(weeks=1)
-        type_and_dedupe(tables, extracted_before=week_end)
+        merge_pending(tables, extracted_before=week_end, touched_only=week_start != weeks[0][0])
         counts = tables.counts().first()
         yield BacklogWeek(week_start, taken, counts.pending_rows, counts.final_rows)

@@ -48,6 +48,12 @@ def cast_freeform_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return casting.cast_timestamps(rows, ["updated_at"], freeform=True).withColumnRenamed("updated_at_failed", "failed")
 
 
+def cast_everyday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates as people and other programs wrote them, as UTC timestamps beside the `sent_text`."""
+    rows = load(spark, data_dir, "dates_text").selectExpr("row_id", "updated_at AS sent_text", "updated_at")
+    return casting.cast_timestamps(rows, ["updated_at"], freeform=True).withColumnRenamed("updated_at_failed", "failed")
+
+
 def cast_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """`address` as compact JSON, with the kind of value it holds."""
     rows = casting.cast_json(_staged(spark, data_dir, "address"), ["address"])

@@ -1,16 +1,38 @@
 """A connection with several streams, declared by a catalog and delivered in one feed."""
 
+from collections.abc import Iterator
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.columns import utc_literal
 from keyfold.operators import discovery, feeds, versions
 from keyfold.plans import connection, merge, sync
+from keyfold.plans.sql import SqlNames
 from keyfold.queries.inputs import DEVICES, MEMBERSHIPS, RUN_TIME, load, load_catalog, new_warehouse, scan
 from keyfold.runtime import small_frame
+from keyfold.sources.catalog import Catalog
+from keyfold.sources.warehouse import StreamTables
 from keyfold.spec import StreamSpec
 
+SECOND_RUN_FROM = datetime(2024, 2, 1)
+
+STREAM_SETTINGS = {
+    "users": {"delete_marker": "signed_up", "by_day": True},
+    "devices": {"delete_marker": None},
+    "invoice_lines": {"null_cursor": "first", "by_day": True},
+    "memberships": {"fractions": "truncate"},
+}
+
+USER_OVERVIEW = """
+    WITH device_counts AS (SELECT user_id AS id, count(*) AS device_count FROM devices GROUP BY user_id),
+    team_counts AS (SELECT user_id AS id, count(*) AS team_count FROM memberships GROUP BY user_id),
+    emails AS (SELECT _raw_id, payload_field(_data, 'email') AS email FROM users_raw)
+    SELECT id, first_name, updated_at, email, nvl(device_count, 0) AS device_count, nvl(team_count, 0) AS team_count
+    FROM users LEFT JOIN emails USING (_raw_id) LEFT JOIN device_counts USING (id) LEFT JOIN team_counts USING (id)"""
+
 
 def create_final_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every well declared stream's empty tables, and list the final tables' columns as stored."""
@@ -29,6 +51,36 @@ def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, labelled, nothing)
 
 
+def _two_runs(spark: SparkSession, data_dir: str, catalog: Catalog) -> Iterator[list[StreamTables]]:
+    """Sync the feed's earlier records and then the rest into a new warehouse, yielding its streams after each run."""
+    warehouse, feed = new_warehouse(spark), scan(spark, data_dir, "streams_feed")
+    is_early = F.col("_extracted_at") < utc_literal(SECOND_RUN_FROM)
+    for run in (is_early, ~is_early):
+        connection.sync_catalog(warehouse, catalog, feed.where(run), RUN_TIME, keyless="quarantine")
+        yield [warehouse.stream(spec) for spec in catalog.specs]
+
+
+def query_synced_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the tables in SQL after one sync and join them after the next: each user's mail, devices and teams."""
+    runs = _two_runs(spark, data_dir, load_catalog(spark, data_dir))
+    names = SqlNames(spark, next(runs))
+    next(runs)
+    return names.sql(USER_OVERVIEW)
+
+
+def sync_with_stream_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync streams that have their own delete marker, null order, fraction rule or layout. Returns all final rows."""
+    _, streams = _two_runs(spark, data_dir, load_catalog(spark, data_dir, STREAM_SETTINGS))
+    schema = "stream_name string, _raw_id string, _extracted_at timestamp_ntz, _meta string, extracted_day date"
+
+    def listed(tables: StreamTables) -> DataFrame:
+        rows = tables.final.read_partitioned() if tables.spec.by_day else tables.final.read()
+        day = F.col("extracted_day") if tables.spec.by_day else F.lit(None)
+        return rows.select(F.lit(tables.spec.name), "_raw_id", "_extracted_at", "_meta", day)
+
+    return reduce(DataFrame.union, map(listed, streams), small_frame(spark, [], schema))
+
+
 def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stream's incoming records for a usable primary key, writing nothing."""
     return feeds.validate_keys(load(spark, data_dir, "streams_feed"), load_catalog(spark, data_dir))

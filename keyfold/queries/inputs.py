@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.runtime import scratch_path
-from keyfold.sources.catalog import CATALOG_SCHEMA, Catalog
+from keyfold.sources.catalog import CATALOG_SCHEMA, Catalog, Settings
 from keyfold.sources.files import FileSet
 from keyfold.sources.folders import Folder, escape_glob
 from keyfold.sources.warehouse import StreamTables, Warehouse
@@ -74,6 +74,7 @@ SCHEMAS = {
         "row_id bigint, id string, first_name string, age string, ltv string, "
         "is_active string, updated_at string, address string"
     ),
+    "dates_text": "row_id bigint, updated_at string",
 }
 
 
@@ -83,8 +84,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table_path(data_dir, name)))
+    """An input table under its declared schema or, if it has none here, under its own."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(escape_glob(table_path(data_dir, name)))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,9 +101,9 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     return replay(spark, table_path(data_dir, name), scan(spark, data_dir, name).schema, batches)
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+def load_catalog(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Catalog:
     """The catalog of the mixed feed."""
-    return Catalog.from_table(scan(spark, data_dir, "stream_fields"))
+    return Catalog.from_table(scan(spark, data_dir, "stream_fields"), settings=settings)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -66,9 +66,9 @@ def count_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_cdc_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delete step on its own: the stored rows whose id has no tombstone among the loaded records."""
-    compacted = load(spark, data_dir, "users_raw").where("_loaded_at IS NOT NULL")
-    return versions.apply_cdc_deletes(scan(spark, data_dir, "users_stored"), compacted, USERS)
+    """The delete step on its own: the stored rows of ids that no newer, loaded tombstone has deleted."""
+    loaded = load(spark, data_dir, "users_raw").where("_loaded_at IS NOT NULL")
+    return versions.apply_cdc_deletes(scan(spark, data_dir, "users_stored"), loaded, USERS)
 
 
 def mark_loaded(spark: SparkSession, data_dir: str) -> DataFrame:

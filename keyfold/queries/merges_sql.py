@@ -42,5 +42,6 @@ MISSING_KEY_COUNT = f"""
     FROM {RAW} WHERE _loaded_at IS NULL"""
 
 UNDELETED_ROWS = f"""
+    WITH standing AS (FROM {_CANDIDATES} WHERE NOT is_pending)
     SELECT * FROM users_stored
-    WHERE id NOT IN (SELECT id FROM {KEYED_RAW} WHERE is_tombstone AND _loaded_at IS NOT NULL)"""
+    WHERE id NOT IN (SELECT id FROM {winners("standing", order=_ORDER)} WHERE is_tombstone)"""

@@ -68,6 +68,12 @@ def relaxed_json_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.final.read()
 
 
+def sync_typed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync an ordinary typed table of events. The final table has each user's latest event of each type."""
+    events, key = scan(spark, data_dir, "events"), ("user_id", "event_type")
+    return sync.sync_typed_table(new_warehouse(spark), "events", events, key, "ts", RUN_TIME).final.read()
+
+
 def append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's payloads in the stored raw table, each under a new id. Returns the whole table."""
     tables = stored_users(spark, data_dir, final=False)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.plans import maintenance
-from keyfold.queries.inputs import RUN_TIME, USERS, empty_tables, load, scan, stored_users
+from keyfold.plans import maintenance, native
+from keyfold.queries.inputs import RUN_TIME, USERS, empty_tables, load, new_warehouse, scan, stored_users
 from keyfold.runtime import scratch_path
 from keyfold.sources import dumps
 from keyfold.spec import Field
@@ -19,6 +19,22 @@ def write_partitioned_final(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.read_partitioned()
 
 
+def store_native_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final table with native JSON columns and a description, and read nested values back by path."""
+    table = new_warehouse(spark).table("users")
+    native.store_native(scan(spark, data_dir, "users_stored"), USERS, table, "users table")
+    latitude = native.stored_member("address", "geo", "lat")
+    rows = table.read().select(
+        "id",
+        "_raw_id",
+        *(native.stored_json(name).alias(name) for name in ("address", "_meta")),
+        *(native.stored_member("address", name).text.alias(name) for name in ("city", "zip")),
+        F.when(latitude.kind == "number", latitude.text.try_cast("double")).alias("lat"),
+        F.array_size(F.try_variant_get("_meta", "$.errors", "array<variant>")).cast("bigint").alias("error_count"),
+    )
+    return rows.distinct().withColumn("table_description", F.lit(native.description_of(table)))
+
+
 def write_partitioned_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw table by extraction day, clustered by load stamp, and report each partition's backlog."""
     raw = empty_tables(spark, by_day=True).raw

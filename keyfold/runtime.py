@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, lru_cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -93,10 +93,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def tasks_for(spark: SparkSession, size_in_bytes: int) -> int:
-    """How many tasks suit this much stored input: one per core if they all get enough, more if too much."""
-    to_use_cores = min(spark.sparkContext.defaultParallelism, size_in_bytes // _MIN_TASK_BYTES)
-    return max(1, to_use_cores, size_in_bytes // _MAX_TASK_BYTES)
+def tasks_for(spark: SparkSession, size_in_bytes: int, slots: int | None = None) -> int:
+    """How many tasks suit this much stored input: one per core, or per slot, if all get enough; more if too much."""
+    to_use_all = min(slots or spark.sparkContext.defaultParallelism, size_in_bytes // _MIN_TASK_BYTES)
+    return max(1, to_use_all, size_in_bytes // _MAX_TASK_BYTES)
+
+
+def kept_per_context(build: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Remember the expressions that `build` makes, for as long as the Spark context that they belong to."""
+    remembered = lru_cache(maxsize=1024)(lambda _context, *arguments: build(*arguments))
+    return lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

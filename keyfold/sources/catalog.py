@@ -1,7 +1,9 @@
 """A connection's catalog: the table that declares its streams, one row per field."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
+from dataclasses import fields as attributes_of
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,11 @@ MAX_CATALOG_FIELDS = 200_000
 CATALOG_SCHEMA = """field_id bigint, stream_name string, field_name string, field_type string,
                     is_key boolean, is_cursor boolean, description string"""
 
+# Per stream name, the settings in which the stream departs from the defaults.
+Settings = Mapping[str, Mapping[str, Any]]
+_STREAM_SETTINGS = {"delete_marker", "null_cursor", "tie_break", "tie_fields", "by_day"}
+_RULE_SETTINGS = {rule.name for rule in attributes_of(CastRules)}
+
 
 class CatalogEntry(NamedTuple):
     """One declared field. `field_id` ascends in column order."""
@@ -31,14 +38,18 @@ class CatalogEntry(NamedTuple):
 class Catalog:
     """Every stream's declaration, checked.
 
+    `rules` hold for all streams. `settings` give single streams their own `delete_marker`, `null_cursor`,
+    `tie_break`, `tie_fields` or `by_day` (see `StreamSpec`), or any of the `CastRules`.
+
     Attributes:
         specs: the *well declared* streams: those with a key, exactly one cursor, only known types
             and no two columns whose names differ at most in case.
         rejected: for each other stream, what is wrong with it.
     """
 
-    def __init__(self, entries: Iterable[CatalogEntry], rules: CastRules = CastRules()):
-        self.rules = rules
+    def __init__(
+        self, entries: Iterable[CatalogEntry], rules: CastRules = CastRules(), settings: Settings | None = None
+    ):
         self.specs: list[StreamSpec] = []
         self.rejected: dict[str, str] = {}
         self._streams: dict[str, list[CatalogEntry]] = {}
@@ -46,23 +57,27 @@ class Catalog:
             self._streams.setdefault(entry.stream_name, []).append(entry)
         for name, declared in self._streams.items():
             try:
-                self.specs.append(_to_spec(name, declared, rules))
+                self.specs.append(_to_spec(name, declared, rules, (settings or {}).get(name, {})))
             except DeclarationError as problem:
                 self.rejected[name] = str(problem)
 
     @classmethod
-    def from_table(cls, fields: DataFrame, rules: CastRules = CastRules()) -> "Catalog":
+    def from_table(
+        cls, fields: DataFrame, rules: CastRules = CastRules(), settings: Settings | None = None
+    ) -> "Catalog":
         """Read a table that has the columns of `CatalogEntry`."""
         rows = fields.selectExpr(*CatalogEntry._fields).take(MAX_CATALOG_FIELDS + 1)
         if len(rows) > MAX_CATALOG_FIELDS:
             raise DeclarationError(f"A catalog can declare at most {MAX_CATALOG_FIELDS} fields; split the connection")
-        return cls((CatalogEntry(*row) for row in rows), rules)
+        return cls((CatalogEntry(*row) for row in rows), rules, settings)
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str, rules: CastRules = CastRules()) -> "Catalog":
+    def read(
+        cls, spark: SparkSession, path: str, rules: CastRules = CastRules(), settings: Settings | None = None
+    ) -> "Catalog":
         """Read a catalog stored as Parquet or, if the path ends in `.json` or `.jsonl`, as JSON lines."""
         source = "json" if path.endswith((".json", ".jsonl")) else "parquet"
-        return cls.from_table(spark.read.load(path, source, CATALOG_SCHEMA, mode="FAILFAST"), rules)
+        return cls.from_table(spark.read.load(path, source, CATALOG_SCHEMA, mode="FAILFAST"), rules, settings)
 
     def spec(self, name: str) -> StreamSpec:
         """A well declared stream. Raises `DeclarationError`, saying why, for any other name."""
@@ -81,18 +96,31 @@ class Catalog:
         rows = ((name, entry.field_name) for name, declared in self._streams.items() for entry in declared)
         return small_frame(spark, rows, "stream_name string, field_name string")
 
+    @property
+    def distinct_rules(self) -> list[CastRules]:
+        """The different typing rules among the well declared streams."""
+        return list(dict.fromkeys(spec.rules for spec in self.specs)) or [CastRules()]
+
     def valid_fields(self, spark: SparkSession) -> DataFrame:
-        """The fields of the well declared streams, with `field_type` and `is_key`."""
+        """The well declared streams' fields, with `field_type`, `is_key` and `rules_no`, a place in `distinct_rules`."""
+        rules = self.distinct_rules
         rows = (
-            (spec.name, field.name, field.type, field.name in spec.key) for spec in self.specs for field in spec.fields
+            (spec.name, field.name, field.type, field.name in spec.key, rules.index(spec.rules))
+            for spec in self.specs
+            for field in spec.fields
         )
-        return small_frame(spark, rows, "stream_name string, field_name string, field_type string, is_key boolean")
+        schema = "stream_name string, field_name string, field_type string, is_key boolean, rules_no int"
+        return small_frame(spark, rows, schema)
 
 
-def _to_spec(name: str, entries: list[CatalogEntry], rules: CastRules) -> StreamSpec:
+def _to_spec(name: str, entries: list[CatalogEntry], rules: CastRules, settings: Mapping[str, Any]) -> StreamSpec:
+    if unknown := sorted(settings.keys() - _STREAM_SETTINGS - _RULE_SETTINGS):
+        raise DeclarationError(f"Stream {name!r} has unknown settings: {unknown}")
     cursors = [entry.field_name for entry in entries if entry.is_cursor]
     if len(cursors) != 1:
         raise DeclarationError(f"Stream {name!r} needs exactly one cursor, not {len(cursors)}")
     fields = tuple(Field(entry.field_name, entry.field_type, entry.description) for entry in entries)
     key = tuple(entry.field_name for entry in entries if entry.is_key)
-    return StreamSpec(name, fields, key, cursors[0], rules=rules)
+    rules = replace(rules, **{rule: settings[rule] for rule in settings.keys() & _RULE_SETTINGS})
+    options = {option: settings[option] for option in settings.keys() & _STREAM_SETTINGS}
+    return StreamSpec(name, fields, key, cursors[0], rules=rules, **options)

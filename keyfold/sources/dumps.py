@@ -5,8 +5,7 @@ quotes, so by default a tab separates cells and a pipe quotes them.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,6 @@ from keyfold.columns import RAW_COLUMNS, RAW_SCHEMA, is_pending
 from keyfold.functions.dates import iso_timestamp
 from keyfold.functions.payloads import is_readable
 from keyfold.operators.records import field_reader
-from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, cached
 from keyfold.spec import StreamSpec
 
 
@@ -69,7 +67,7 @@ def export_raw(raw: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
 def read_export(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Read back what `export_raw` wrote, exactly, line breaks inside payloads included.
 
-    It trusts the quoting and fails on damage. Use `staged_lines` for files from elsewhere.
+    It trusts the quoting and fails on damage. Use `read_lines` for files from elsewhere.
     """
     # By default, quoted empty text would read as null, and NUL would act as an escape character.
     lossless = {"nullValue": "\ufdd0null", "charToEscapeQuoteEscaping": dialect.quote}
@@ -92,34 +90,32 @@ def _line_problem(readable: Column) -> Column:
     )
 
 
-@contextmanager
-def staged_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = Dialect()) -> Iterator[DataFrame]:
-    """The data lines of dump files, parsed once and staged until the block ends.
+def read_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """Every line of some dump files, parsed. Store the result before finding its `header_positions`.
 
     A whole line has the raw table's columns and a null `reason`. Any other has the `reason` and its
-    `line_text`. Both have their `file_name`.
+    `line_text`. Both have their `file_name` and, in a file's first split, a rising `_position`.
 
     Files are read as plain lines rather than as CSV. That keeps large files splittable, keeps a cut
-    line from swallowing the next, and skips a file's first line even if it is blank.
+    line from swallowing the next, and finds a file's first line even if it is blank.
     """
-    files = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    lines = files.selectExpr(
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "value AS line_text",
         "_metadata.file_path AS file_name",
-        "_metadata.file_block_start = 0 AS _in_first_split",
-        "monotonically_increasing_id() AS _position",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS _position",
     )
-    parsed = (
+    return (
         _with_cells(lines, dialect)
+        .drop("_cells")
         .withColumn("reason", _line_problem(is_readable(F.col("_data"))))
         .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-        .drop("_cells")
     )
-    with cached(parsed) as staged:
-        headers = staged.where("_in_first_split").groupBy("file_name").agg(F.min("_position").alias("_position"))
-        headers = broadcast_if_small(headers.select("_position"), len(files.inputFiles()) * HASHED_ROW_BYTES)
-        data = staged.where(r"reason IS NULL OR line_text NOT IN ('', '\r')").join(headers, "_position", "left_anti")
-        yield data.select(*RAW_COLUMNS, "reason", "line_text", "file_name")
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """The `_position` of each file's first line, and whether it `looks_whole`."""
+    first = F.min(F.struct("_position", F.isnull("reason").alias("looks_whole")))
+    return lines.where("_position IS NOT NULL").groupBy("file_name").agg(first.alias("first")).select("first.*")
 
 
 def audit_lines(lines: DataFrame, spec: StreamSpec, dialect: Dialect = Dialect()) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from keyfold.columns import quoted
 from keyfold.runtime import small_frame, tasks_for
-from keyfold.sources.folders import Folder, escape_glob, path_of_uri
+from keyfold.sources.folders import Folder, path_of_uri, read_parquet
 
 # By default Spark does not cut a file into smaller splits than this.
 _MIN_SPLIT_BYTES = 4 << 20
 
 _SMALL_FILE_BYTES = 4 << 20
-MAX_SMALL_FILES = 32
+_LARGE_FILE_BYTES = 128 << 20
+MAX_SMALL_FILES = 128
 
 
 class DataFile(NamedTuple):
@@ -52,7 +53,7 @@ class FileSet:
         """The rows of these files, whatever is written later."""
         if not self.files:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(escape_glob(file.path) for file in self.files))
+        return read_parquet(self.spark, self.schema, (file.path for file in self.files))
 
     def rows_to_parse(self) -> DataFrame:
         """The rows, dealt out evenly if one split would otherwise keep most cores waiting.
@@ -68,9 +69,10 @@ class FileSet:
         split = max(_MIN_SPLIT_BYTES, largest.size / max(1, Folder(self.spark, largest.path).row_groups()))
         return self.rows.repartition(tasks) if split > tolerable else self.rows
 
-    def rows_to_copy(self) -> DataFrame:
-        """The rows, in no more partitions than make files of a useful size."""
-        return self.rows.coalesce(self.size // (4 * _SMALL_FILE_BYTES) + 1)
+    def usual_file_size(self) -> int:
+        """The size to aim for when some of these files are rewritten: that of the largest, within reason."""
+        largest = max((file.size for file in self.files), default=0)
+        return min(max(largest, 2 * _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
 
     def small_files(self) -> Self:
         """The small files of those partitions that have gathered too many of them."""
@@ -150,11 +152,11 @@ class Layout:
                 .sortWithinPartitions(*order)
             )
         rows.write.partitionBy(*partition).parquet(path)
-        sizes = Folder(spark, path).sizes("*/part-*.parquet" if partition else "part-*.parquet")
-        files = (DataFile(file, size, _partition_of(file) if partition else None) for file, size in sizes.items())
+        sizes = Folder(spark, path).data_files()
+        files = (DataFile(file, size, partition_of(file) if partition else None) for file, size in sizes.items())
         return FileSet(spark, schema, tuple(files))
 
 
-def _partition_of(path: str) -> str:
+def partition_of(path: str) -> str:
     """The value in the name of the partition folder that holds a file."""
     return path.split("/")[-2].partition("=")[2]

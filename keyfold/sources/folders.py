@@ -4,11 +4,13 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 from contextlib import suppress
 from pathlib import Path
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -21,6 +23,12 @@ def path_of_uri(uri: str) -> str:
     return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
 
 
+def read_parquet(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    """Read exactly these files. Their paths reach the JVM as one string, since a list would cost a call for each."""
+    listed = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(map(escape_glob, paths)))
+    return DataFrame(spark.read.schema(schema)._jreader.parquet(listed), spark)
+
+
 class Folder:
     """A folder on shared storage. It does not have to exist yet."""
 
@@ -47,28 +55,27 @@ class Folder:
         return self._system.getContentSummary(self._child("")).getFileCount()
 
     def data_files(self) -> dict[str, int]:
-        """The full path and the length of every file at or below this path that Spark would read."""
-        found, folders = {}, [self._child("")]
-        while folders:
-            for status in self._system.listStatus(folders.pop()):
-                path = status.getPath().toString()
-                if path != self.path and path.rpartition("/")[2].startswith(("_", ".")):
-                    continue
-                if status.isDirectory():
-                    folders.append(status.getPath())
-                else:
-                    found[path] = status.getLen()
-        return found
+        """The full path and the length of every file at or below this path that Spark would read.
+
+        Spark does the listing, on the executors if there are many folders, and opens no file.
+        """
+        files = self._spark.read.load(escape_glob(self.path), "binaryFile", recursiveFileLookup=True)
+        return dict(sorted(files.select("path", "length").coalesce(1).collect()))
 
     def row_groups(self) -> int:
         """The number of row groups in the Parquet file at this path. No more tasks than that can share it."""
         reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._system.getConf(), self._child("")).getBlocks().size()
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The full path and the length of everything that matches a relative glob pattern."""
-        found = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()
-        return {status.getPath().toString(): status.getLen() for status in found}
+    def first_match(self, pattern: str) -> str | None:
+        """The name of the first entry that matches a relative glob pattern, if there is one."""
+        found = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
+        return found[0].getPath().getName() if found else None
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, in one step."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

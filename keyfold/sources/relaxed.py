@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.columns import quoted
-from keyfold.functions.payloads import is_strictly_spelled, json_text, only_object, parse_relaxed_json
+from keyfold.functions.payloads import compact_relaxed_json, is_strictly_spelled, only_object
 
 
 def ingest_relaxed_json(rows: DataFrame, name: str) -> DataFrame:
@@ -20,4 +20,4 @@ def ingest_relaxed_json(rows: DataFrame, name: str) -> DataFrame:
         .when(is_strictly_spelled(body), "strict")
         .otherwise("relaxed")
     )
-    return rows.withColumn("payload", only_object(json_text(parse_relaxed_json(body)))).withColumn("status", status)
+    return rows.withColumn("payload", only_object(compact_relaxed_json(body))).withColumn("status", status)

@@ -15,8 +15,8 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ from pyspark.sql.types import StructType
 from keyfold.columns import quoted
 from keyfold.errors import WriteConflictError
 from keyfold.sources.files import DataFile, FileSet, Layout
-from keyfold.sources.folders import Folder, escape_glob
+from keyfold.sources.folders import Folder
+
+# For each session, the path of the table behind each view that `Table.show_as` made.
+_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -83,28 +86,35 @@ class Table:
         """The rows with their partition as a last column. A filter on it skips the other partitions' files."""
         current = self.snapshot()
         layout = current.layout
-        unsorted = current.only(lambda file: file.partition is None).rows
-        parts = [unsorted.withColumn(layout.partition_name, F.expr(layout.partition_sql))]
-        writes: dict[str, list[str]] = {}
-        for file in current.files:
-            if file.partition is not None:
-                writes.setdefault(file.path.rsplit("/", 2)[0], []).append(escape_glob(file.path))
-        for folder, paths in writes.items():
-            parts.append(self.spark.read.schema(parts[0].schema).option("basePath", folder).parquet(*paths))
-        return reduce(DataFrame.unionByName, parts)
-
-    def draft(self, rows: DataFrame, schema: StructType | None = None) -> FileSet:
+        unsorted = current.only(lambda file: file.partition is None)
+        computed = unsorted.rows.withColumn(layout.partition_name, F.expr(layout.partition_sql))
+        if unsorted.files == current.files:
+            return computed
+        rows = current.without(unsorted).rows
+        label = F.regexp_extract(rows.metadataColumn("_metadata")["file_path"], "=([^/=]*)/[^/]*$", 1)
+        return computed.union(rows.select("*", label.cast(computed.schema[layout.partition_name].dataType)))
+
+    def show_as(self, name: str) -> None:
+        """Make the table a view of its session. The view follows every later write that this process makes."""
+        self.read().createOrReplaceTempView(quoted(name))
+        _views.setdefault(self.spark, {})[name.lower()] = self.path
+
+    def draft(
+        self, rows: DataFrame, schema: StructType | None = None, *, in_order: bool = False, label: str = ""
+    ) -> FileSet:
         """Write `rows` in the table's layout without showing them to readers; see `publish`.
 
         `rows` needs the columns of `schema`, the table's own by default. Further columns can be
-        read from the draft only.
+        read from the draft only. Rows that are `in_order` already are not clustered again, unless
+        they have to be partitioned too. A `label` ends the name of the draft's folder.
         """
         current = self.snapshot()
         types = {column.name: column.dataType for column in rows.schema}
         misfits = [column.name for column in schema or current.schema if types.get(column.name) != column.dataType]
         if misfits:
             raise ValueError(f"Columns {misfits} are missing or have another type than in {self.path}")
-        return current.layout.write(rows, self.new_data_folder())
+        layout = Layout() if in_order and not current.layout.partition_name else current.layout
+        return layout.write(rows, self.new_data_folder() + label)
 
     def new_data_folder(self) -> str:
         """An unused path for files that are meant to join this table."""
@@ -143,18 +153,18 @@ class Table:
                 return
 
     def append(self, rows: DataFrame, once_for: str | None = None) -> FileSet:
-        """Add rows, matching columns by name, and return the files written.
-
-        `once_for` names a batch. If the last such append had the same name, this is a retry and
-        adds nothing.
-        """
-        current = self.snapshot()
-        if once_for is not None and current.notes.get("last_batch") == once_for:
-            return FileSet(self.spark, current.schema)
-        written = self.draft(rows.select(*map(quoted, current.schema.names)))
-        self.publish(written, notes=None if once_for is None else {"last_batch": once_for})
+        """Add rows, matching columns by name, and return the files written. See `publish_once` for `once_for`."""
+        written = self.draft(rows.select(*map(quoted, self.snapshot().schema.names)))
+        self.publish_once(written, once_for)
         return written
 
+    def publish_once(self, added: FileSet, batch: str | None) -> None:
+        """Show the files of a batch. If the last named batch had the same name, this is a retry and adds nothing."""
+        if batch is None:
+            self.publish(added)
+        elif self.snapshot().notes.get("last_batch") != batch:
+            self.publish(added, notes={"last_batch": batch})
+
     def append_new(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table does not hold yet."""
         current = self.snapshot()
@@ -212,6 +222,9 @@ class Table:
         name = f"versions/{snapshot.version}.json"
         if self._folder.put_text(name, json.dumps(saved)):
             self._latest = snapshot
+            for view, path in list(_views.get(self.spark, {}).items()):
+                if path == self.path:
+                    self.show_as(view)
             return True
         if not self._folder.has(name):
             raise OSError(f"Could not write {self.path}/{name}")

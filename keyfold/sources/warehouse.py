@@ -1,12 +1,13 @@
 """The tables that belong to a stream, and the folder that holds the tables of many streams."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.columns import QUARANTINE_SCHEMA, RAW_SCHEMA
 from keyfold.operators.records import may_be_in_batch_sql, select_pending
+from keyfold.operators.winners import contest_of
 from keyfold.sources.files import FileSet, Layout
 from keyfold.sources.folders import Folder
 from keyfold.sources.table import Snapshot, Table
@@ -48,11 +49,13 @@ class StreamTables:
     def create(self, by_day: bool = False) -> "StreamTables":
         """Create whichever tables are absent; existing ones keep their rows.
 
-        By default raw keeps pending records and tombstones apart from the rest, so that a merge
-        finds its batch without reading every payload. With `by_day`, both tables are partitioned
-        by day of extraction instead, final clustered by key and raw by load stamp.
+        By default final is clustered by key, and raw keeps pending records and tombstones apart from
+        the rest, so that a merge finds its batch without reading every payload. With `by_day`, here or
+        in the declaration, both tables are partitioned by day of extraction instead, final clustered
+        by key and raw by load stamp.
         """
-        final_layout = Layout.by_day(*self.spec.key, "_extracted_at") if by_day else Layout()
+        by_day = by_day or self.spec.by_day
+        final_layout = Layout.by_day(*self.spec.key, "_extracted_at") if by_day else Layout(cluster_by=self.spec.key)
         self.final.create(self.spec.final_schema, final_layout)
         self.raw.create(RAW_SCHEMA, Layout.by_day("_loaded_at") if by_day else self._merge_layout)
         self.quarantine.create(QUARANTINE_SCHEMA)
@@ -66,6 +69,27 @@ class StreamTables:
         self.raw.truncate()
         self.final.truncate(self.spec.final_schema if drop else None)
 
+    @property
+    def _keyed_label(self) -> str:
+        return f"-keyed-{self.spec.version_digest}"
+
+    def draft_keyed(self, keyed_rows: DataFrame) -> FileSet:
+        """Write loaded raw rows together with the key, cursor and delete flag that this declaration gives them."""
+        return self.raw.draft(keyed_rows, label=self._keyed_label)
+
+    def keyed_files(self, raw: Snapshot) -> Snapshot:
+        """The files of `raw` that `draft_keyed` wrote under this declaration, read with those further columns."""
+        return replace(raw.without(self.loose_files(raw)), schema=contest_of(self.spec).keyed_schema)
+
+    def loose_files(self, raw: Snapshot) -> Snapshot:
+        """The other files of `raw`. All pending records lie in these."""
+        keyed = f"{self._keyed_label}/"
+        return raw.only(lambda file: not (file.path.startswith(self.raw.path) and keyed in file.path))
+
+    def pending_files(self, raw: Snapshot) -> FileSet:
+        """The files of `raw` that may hold pending records."""
+        return self.batch_files(self.loose_files(raw))
+
     def batch_files(self, raw: Snapshot) -> FileSet:
         """The files of `raw` that may hold pending records or tombstones."""
         return raw.only(lambda file: file.partition != "false") if raw.layout == self._merge_layout else raw
@@ -76,7 +100,7 @@ class StreamTables:
 
     def has_pending(self) -> bool:
         """Whether any record waits for a merge."""
-        batch = self.batch_files(self.raw.snapshot())
+        batch = self.pending_files(self.raw.snapshot())
         return bool(batch.files) and not select_pending(batch.rows).isEmpty()
 
     def counts(self, distinct_ids: bool = False) -> DataFrame:

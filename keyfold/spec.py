@@ -1,5 +1,6 @@
 """Stream declarations: the fields, key, cursor and typing rules that drive every job."""
 
+import hashlib
 from collections import Counter
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -86,37 +87,42 @@ class StreamSpec:
     """A named collection of records that yields one final table.
 
     Of a key's versions, the one with the greatest cursor wins, then the latest extraction, then
-    the greatest `tie_break`.
+    the greatest `tie_fields`, then the greatest `tie_break`.
 
     Attributes:
         fields: the declared fields, in column order.
         key: the names of the primary key's fields.
         cursor: the name of the field that holds the source's version.
-        delete_marker: a record whose member of this name is not null reports a delete.
+        delete_marker: a record whose member of this name is not null reports a delete. `None` is
+            for a source without deletes.
         null_cursor: whether a null cursor ranks `last`, so that a corrupt cursor cannot
             freeze a key, or `first`.
         tie_break: raw columns that settle a full tie. Add `_data` where raw ids are random or
             may repeat, as in dump files, to make the outcome depend on the records alone.
+        tie_fields: declared fields whose values, nulls lowest, settle a tie before `tie_break` does.
+        by_day: whether the stream's tables are created partitioned by day of extraction.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     cursor: str
-    delete_marker: str = DELETE_MARKER
+    delete_marker: str | None = DELETE_MARKER
     null_cursor: Literal["last", "first"] = "last"
     tie_break: tuple[str, ...] = ("_raw_id",)
     rules: CastRules = CastRules()
+    tie_fields: tuple[str, ...] = ()
+    by_day: bool = False
 
     def __post_init__(self) -> None:
-        for attribute in ("fields", "key", "tie_break"):
+        for attribute in ("fields", "key", "tie_break", "tie_fields"):
             value = getattr(self, attribute)
             object.__setattr__(self, attribute, (value,) if isinstance(value, str) else tuple(value))
         _require_one_of("null_cursor", self.null_cursor, ("last", "first"))
         _require_one_of("tie_break", self.tie_break, (("_raw_id",), ("_raw_id", "_data"), ("_data", "_raw_id")))
         if not self.key:
             raise DeclarationError(f"Stream {self.name!r} has no key field")
-        if undeclared := [name for name in (*self.key, self.cursor) if name not in self.names]:
+        if undeclared := [name for name in self.version_names if name not in self.names]:
             raise DeclarationError(f"Stream {self.name!r} does not declare {undeclared}")
         uses = Counter(name.lower() for name in (*self.names, *SYSTEM_COLUMNS))
         if clashes := [name for name, count in uses.items() if count > 1]:
@@ -130,12 +136,19 @@ class StreamSpec:
     @property
     def version_names(self) -> tuple[str, ...]:
         """The fields that say which version of which key a record is."""
-        return tuple(dict.fromkeys((*self.key, self.cursor)))
+        return tuple(dict.fromkeys((*self.key, self.cursor, *self.tie_fields)))
+
+    @property
+    def version_digest(self) -> str:
+        """A short name for all that decides a record's key, its rank and whether it deletes."""
+        types = [self.field(name).type for name in self.version_names]
+        order = (self.key, self.cursor, self.null_cursor, self.tie_fields, self.tie_break)
+        return hashlib.sha256(repr((order, types, self.delete_marker, self.rules)).encode()).hexdigest()[:12]
 
     @property
     def content_names(self) -> tuple[str, ...]:
         """The declared fields other than the key and the cursor."""
-        return tuple(name for name in self.names if name not in self.version_names)
+        return tuple(name for name in self.names if name not in (*self.key, self.cursor))
 
     @property
     def key_columns(self) -> list[str]:

@@ -1,28 +1,32 @@
 """Receiving a stream exactly once, and handing its micro-batches to jobs that rewrite tables.
 
-Spark's Parquet sink lands each micro-batch in a folder of its own, under a checkpoint. While the
-query goes on receiving, the calling thread hands over each batch that the sink has committed. A slow
-merge therefore never holds up the source, and the landed files serve as pending raw rows without
-being copied.
+Spark's Parquet sink lands each micro-batch under a checkpoint, and its log names the batch's files. While
+the query goes on receiving, the calling thread hands over the batches that the sink has committed, by
+Spark's batch id. All it keeps is the id of the next one, so no clock matters and a poll looks at one log
+entry. A slow merge never holds up the source, and the landed files serve as pending raw rows uncopied.
 """
 
-from collections.abc import Callable
+import json
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from keyfold.sources.files import DataFile, FileSet
-from keyfold.sources.folders import Folder, escape_glob, path_of_uri
+from keyfold.sources.files import DataFile, FileSet, partition_of
+from keyfold.sources.folders import Folder, path_of_uri
 
 # The route of every file in a stream that has no `route` column.
 ONLY_ROUTE = "all"
 
 _POLL_SECONDS = 0.1
-# Batches are named by their time. New ones are looked for this far back, in case a clock was set back.
-_MAX_CLOCK_SETBACK_MILLIS = 24 * 60 * 60 * 1000
+# The high-water mark is an empty file whose name ends in the next batch id.
+_MARK = "next-batch-"
+_COMPACT_INTERVAL = "spark.sql.streaming.fileSink.log.compactInterval"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,51 +80,50 @@ class Batch:
 
 
 def consume(stream: DataFrame, run: StreamRun, handle: Callable[[Batch], None]) -> None:
-    """Call `handle` with every micro-batch of `stream`, oldest first. A `route` column splits a batch's files.
+    """Call `handle` with every micro-batch of `stream`, in the order of Spark's batch ids.
 
-    A batch is marked done when `handle` returns. After a crash the unmarked batch is handed over
-    again, so `handle` has to be safe to repeat.
+    A `route` column splits a batch's files. The high-water mark moves on when `handle` returns. After a
+    crash the batch at the mark is handed over again, so `handle` has to be safe to repeat.
     """
-    inbox = _Inbox(stream.sparkSession, run.folder, stream.drop("route").schema)
+    spark, schema = stream.sparkSession, stream.drop("route").schema
+    folder = Folder(spark, run.folder)
+    if not folder.first_match(f"{_MARK}*[0-9]"):
+        folder.put_text(f"{_MARK}0", "")
+    batch_id = int(folder.first_match(f"{_MARK}*[0-9]").removeprefix(_MARK))
 
     def hand_over() -> None:
-        for batch in inbox.waiting():
-            if run.should_stop():
-                return
-            handle(batch)
-            inbox.mark_done(batch)
+        nonlocal batch_id
+        while not run.should_stop() and (files := _committed_files(folder, batch_id)) is not None:
+            if files:
+                handle(Batch(f"{query.id}/{batch_id}", FileSet(spark, schema, files)))
+            folder.rename(f"{_MARK}{batch_id}", f"{_MARK}{batch_id + 1}")
+            batch_id += 1
 
     routed = stream if "route" in stream.columns else stream.withColumn("route", F.lit(ONLY_ROUTE))
-    # In a stream the current time is the batch's time, which the checkpoint keeps for a replay.
-    named = routed.withColumn("batch", F.unix_millis(F.current_timestamp()))
-    run.follow(run.start(named.writeStream.format("parquet").partitionBy("batch", "route"), inbox.landing), hand_over)
-
-
-class _Inbox:
-    """The landed batches of a run, and which of them are done."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._schema, self._folder = spark, schema, Folder(spark, path)
-        self.landing = f"{self._folder.path}/landed"
-        self._done = {int(marker.rpartition("/")[2].partition(".")[0]) for marker in self._folder.sizes("done/*.done")}
-
-    def waiting(self) -> list[Batch]:
-        """The committed batches that are not done, oldest first."""
-        horizon = max(self._done, default=0) - _MAX_CLOCK_SETBACK_MILLIS
-        self._done = {name for name in self._done if name > horizon}
-        # Reading the sink's root goes through its log, which leaves out the files of failed attempts.
-        landed = self._spark.read.schema("batch bigint, route string").parquet(escape_glob(self.landing))
-        files = (
-            landed.where(f"batch > {horizon} AND batch NOT IN ({', '.join(map(str, (horizon, *self._done)))})")
-            .selectExpr("batch", "_metadata.file_path", "_metadata.file_size", "route")
-            .distinct()
-        )
-        batches: dict[int, list[DataFile]] = {}
-        for name, uri, size, route in sorted(files.collect()):
-            batches.setdefault(name, []).append(DataFile(path_of_uri(uri), size, route))
-        return [Batch(str(name), FileSet(self._spark, self._schema, tuple(found))) for name, found in batches.items()]
-
-    def mark_done(self, batch: Batch) -> None:
-        """Remember, across restarts, that a batch needs no more handling."""
-        self._folder.put_text(f"done/{batch.name}.done", "")
-        self._done.add(int(batch.name))
+    with _one_log_entry_per_batch(spark):
+        query = run.start(routed.writeStream.format("parquet").partitionBy("route"), f"{folder.path}/landed")
+    run.follow(query, hand_over)
+
+
+def _committed_files(folder: Folder, batch_id: int) -> tuple[DataFile, ...] | None:
+    """The files that the sink has committed for a batch, without those of failed attempts; `None` until then."""
+    entry = f"landed/_spark_metadata/{batch_id}"
+    if not folder.has(entry):
+        if folder.has(f"{entry}.compact"):
+            raise RuntimeError(f"{folder.path} was written by another kind of query; start in a new folder")
+        return None
+    _version, *lines = folder.read_text(entry).split("\n")
+    sizes = {path_of_uri(file["path"]): file["size"] for file in map(json.loads, filter(None, lines))}
+    return tuple(DataFile(path, size, partition_of(path)) for path, size in sorted(sizes.items()))
+
+
+@contextmanager
+def _one_log_entry_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Keep a sink that starts in this block from folding its log, which would blur which batch wrote a file."""
+    with _starting:
+        before = spark.conf.get(_COMPACT_INTERVAL)
+        spark.conf.set(_COMPACT_INTERVAL, 2**31 - 1)
+        try:
+            yield
+        finally:
+            spark.conf.set(_COMPACT_INTERVAL, before)

@@ -46,7 +46,7 @@ def count_errors_by_hour(records: DataFrame, spec: StreamSpec, run: StreamRun) -
     """
     spark, counts = records.sparkSession, hourly_error_counts(records, spec)
     run.follow(run.start(counts.writeStream.outputMode("update").format("noop")))
-    if not Folder(spark, run.checkpoint).sizes("commits/[0-9]*"):
+    if not Folder(spark, run.checkpoint).first_match("commits/[0-9]*"):
         return small_frame(spark, [], counts.schema)
     # The state holds the counters in order but calls them all "count"; the cast names them by position.
     state = spark.read.format("statestore").load(run.checkpoint)

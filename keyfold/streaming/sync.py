@@ -83,17 +83,19 @@ def sync_stream_with_events(
     consume(records.select(*RECORD_COLUMNS, *arrival), run, publish_then_merge)
 
 
-def sync_dump_folder(tables: StreamTables, path: str, run: StreamRun, dialect: Dialect = Dialect()) -> None:
+def sync_dump_folder(
+    tables: StreamTables, path: str, run: StreamRun, dialect: Dialect = Dialect(), files_per_batch: int = 1000
+) -> None:
     """Watch a folder for dump files, and load and merge each new file once. The files stay in place.
 
     The stream carries only the names of new files. Their lines are read by the bulk loader, which
     can split large files and tell a file's first line from the rest. Files may reuse a raw id for
     different records, so the payload settles any tie that is left. Move a file into the folder only
-    when it is complete.
+    when it is complete. A backlog is taken in waves of `files_per_batch`, until no file is left.
     """
     tables = replace(tables.create(), spec=replace(tables.spec, tie_break=("_raw_id", "_data")))
     reader = tables.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA)
+    files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, maxFilesPerTrigger=files_per_batch)
 
     def load_and_merge(batch: Batch) -> None:
         paths = [escape_glob(path) for (path,) in batch.files.rows.collect()]

@@ -119,12 +119,12 @@ class Data:
         return {name: rows for name, rows in streams.items() if is_well_declared(rows)}
 
     @cache
-    def stream(self, name):
+    def stream(self, name, truncate=False):
         declared = self.catalog[name]
         fields = {row["field_name"]: row["field_type"] for row in declared}
         key = [row["field_name"] for row in declared if row["is_key"]]
         cursor = next(row["field_name"] for row in declared if row["is_cursor"])
-        return [Record(row, fields, key, cursor) for row in self.mixed if row["stream_name"] == name]
+        return [Record(row, fields, key, cursor, truncate) for row in self.mixed if row["stream_name"] == name]
 
     @cached_property
     def dump_lines(self):

@@ -70,7 +70,8 @@ def count_missing_keys(data):
 
 
 def apply_cdc_deletes(data):
-    deleted = {record.key for record in data.raw if record.tombstone and not record.pending}
+    standing = data.stored + [record for record in data.raw if record.tombstone and not record.pending]
+    deleted = {winner.key for winner in winners(standing) if winner.tombstone}
     return [row.typed for row in data.stored if row.key not in deleted]
 
 
@@ -545,3 +546,49 @@ def stream_error_counts(data):
         errors = [len(record.invalid) for record in records if record.invalid]
         tombstones, keyless = sum(one.tombstone for one in records), sum(not one.keyed for one in records)
         yield (hour, len(records), tombstones, keyless, len(errors), sum(errors))
+
+
+def query_synced_tables(data):
+    devices, teams = (
+        Counter(row.values["user_id"] for row in live_winners(data.stream(name))) for name in ("devices", "memberships")
+    )
+    for user in live_winners(data.stream("users")):
+        (key,), email = user.key, text_of(user.members.get("email"))
+        yield (key, user.values["first_name"], user.cursor, email, devices[key], teams[key])
+
+
+def sync_with_stream_settings(data):
+    for stream in data.catalog:
+        marker = {"users": "signed_up", "devices": None}.get(stream, "_deleted_at")
+        for versions in by_key(data.stream(stream, stream == "memberships")).values():
+            undated = [one for one in versions if one.cursor is None and stream == "invoice_lines"]
+            winner = (undated or versions)[-1]
+            if winner.members.get(marker) is None:
+                day = _day(winner) if stream in ("users", "invoice_lines") else None
+                yield (stream, winner.raw_id, winner.extracted_at, winner.meta, day)
+
+
+def store_native_json(data):
+    def stored(text):
+        try:
+            return None if text is None else values.parse(text)
+        except ValueError:
+            return text
+
+    def at(value, *path):
+        for name in path:
+            value = value.get(name) if isinstance(value, dict) else None
+        return value
+
+    for row in distinct(data.stored):
+        address, meta = stored(row.row["address"]), stored(row.row["_meta"])
+        latitude, errors = at(address, "geo", "lat"), at(meta, "errors")
+        yield (
+            *row.key,
+            row.raw_id,
+            *(None if value is None else compact(value) for value in (address, meta)),
+            *(text_of(at(address, name)) for name in ("city", "zip")),
+            float(latitude.token) if kind(latitude) == "number" else None,
+            len(errors) if kind(errors) == "array" else None,
+            "users table",
+        )

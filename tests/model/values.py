@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Context, Decimal
@@ -189,3 +190,27 @@ def dump_record(line):
     record = Record(row)
     checks = {"no_raw_id": raw_id, "bad_payload": record.readable, "bad_time": record.extracted_at}
     return record, next((problem for problem, passed in checks.items() if not passed), None)
+
+
+def everyday_date(text):
+    """A date in one of the plainest everyday styles, month first where that is possible; None for any other text."""
+    weekday = r"(?:(?:mon|tue|wed|thu|fri|sat|sun|(?:mon|tues|wednes|thurs|fri|satur|sun)day),? )?"
+    clock = r"(\d\d?)(?::(\d\d)(?::(\d\d)(?:\.(\d+))?)?|(?= ?[ap]))(?: ?([ap])(?:m|\.m\.))?"
+    zone = r"(?: ?(?:z|utc|gmt|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?))?"
+    spelled = " ".join((text or "").lower().split())
+    found = re.fullmatch(rf"{weekday}(.*?)(?:(?<=\d)(?:t|,? | at ){clock}{zone})?", spelled, re.ASCII)
+    date, hour, minute, second, fraction, half_day, sign, *offset = found.groups("0")
+    date = re.sub(r"(?<=\d)(?:st|nd|rd|th)\b|(?<=[a-z])\.|,(?= \d{4}$)| of|(?<=\bsep)t\b", "", date)
+    numeric = ("%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%m/%d/%y", "%d/%m/%y")
+    formats = [layout.replace("/", mark) for mark in "/-." for layout in numeric] + ["%Y%m%d"] * (len(date) == 8)
+    worded = ("%b %d %Y", "%d %b %Y", "%d-%b-%Y", "%d-%b-%y")
+    formats += [layout.replace("b", month) for month in "bB" for layout in worded]
+    if half_day != "0" and not 1 <= int(hour) <= 12:
+        return None
+    hour = int(hour) if half_day == "0" else int(hour) % 12 + 12 * (half_day == "p")
+    shift = timedelta(hours=int(offset[0]), minutes=int(offset[1])) * (-1 if sign == "-" else 1)
+    for layout in formats:
+        with suppress(ValueError):
+            day = datetime.strptime(date, layout).timetuple()[:3]
+            return datetime(*day, hour, int(minute), int(second), int(fraction.ljust(6, "0")[:6])) - shift
+    return None

@@ -94,6 +94,14 @@ DATE_TEXTS = [
     *"01/16/2024 1/16/2024 02/30/2024 13/01/2024 2024/01/12 01/01/0000 01/01/-2024 yesterday 1706263921".split(),
     *("01/16/2024 09:08:51", "01/16/2024 24:00:00", "4 Jan 2024", "28 JAN 2024", "4 January 2024", "10/10/1582"),
     *(" january 5, 2024 ", "May 05, 2024", "Jan 5, 2024", "4 Jan 2024 Z", "03/10/2024 02:30:00", "01/01/+02024"),
+    *("005 Jan 2024", "January 005, 2024", "001/16/2024", "4 Jan 02024"),
+]
+# Addresses as people have left them in a final table.
+EDITED_ADDRESSES = [
+    *("null", "", "Main Street", '"{\\"city\\":1}"', '[{"city":1}]', '{"city":1,"city":2}', '{"City":1,"geo":[1]}'),
+    '{"zip":"007","city":{"a":[]},"geo":{"lat":"1"}}',
+    '{"zip":7.50,"city":null,"geo":{"lat":52.123456789012345678}}',
+    f'{{"zip":{"9" * 45},"city":true,"geo":{{"lat":1.0000000000000000001e1}}}}',
 ]
 
 # Stream name, then each field as name:type, with * for a key and ^ for the cursor.
@@ -103,6 +111,7 @@ CATALOG = {
     "devices": "serial:string*,revision:integer^,user_id:integer,os.version:string,battery level:number,"
     "settings:json,_deleted_at:string",
     "odd/name {é}*%20": "a.b:number*,_data:boolean*,q\"?`':integer,_Deleted_At:integer,_cursor:json,order:string^",
+    "invoice_lines": "invoice:integer*,line:integer*,updated_at:timestamp^",
     "self": "n:integer*^",
     "coupons": "code:string*,updated_at:timestamp^",
     "no key": "n:integer^",
@@ -125,6 +134,9 @@ COLUMNS = {
     "users_relaxed": {"record_id": BIGINT, "body": TEXT, "emitted_at": TIME},
     "users_text": {"row_id": BIGINT}
     | dict.fromkeys("id first_name age ltv is_active updated_at address".split(), TEXT),
+    "dates_text": {"row_id": BIGINT, "updated_at": TEXT},
+    "events": {"event_id": BIGINT, "ts": TIME, "user_id": BIGINT, "event_type": TEXT}
+    | {"value": pa.float64(), "props": TEXT},
 }
 
 
@@ -163,6 +175,8 @@ class _Maker:
                 members.append(spelled + self.pick(SPELLINGS[declared][: self.pick([2, 7, None])]))
         members += [self.pick(MARKERS)] * self.chance(0.3) + [self.pick(EXTRAS)] * self.chance(0.3)
         members += ['"is_active":' + self.pick(SPELLINGS["boolean"])] * self.chance(0.7)
+        for name in ("email", "signed_up"):
+            members += [f'"{name}":' + self.pick(SPELLINGS["string"])] * self.chance(0.3)
         self.random.shuffle(members)
         return self.pick(["{%s}", " { %s } "]) % self.pick([",", ",\t", ",\r\n"]).join(members)
 
@@ -190,6 +204,8 @@ class _Maker:
             for record in records
             if record.keyed and self.chance(0.1 if record.pending else 0.5)
         ]
+        for key, address in enumerate(EDITED_ADDRESSES, start=600):
+            rows.append(rows[0] | {"id": key, "address": address, "_raw_id": self.raw_id()})
         return self.with_copies([tuple(row.values()) for row in rows])
 
     def users_feed(self):
@@ -246,6 +262,15 @@ class _Maker:
         ]
         return [(at, *(column[at % len(column)] for column in columns)) for at in range(max(map(len, columns)))]
 
+    def dates_text(self):
+        return list(enumerate([*DATE_TEXTS, None, ""]))
+
+    def events(self):
+        numbers = [None, 0.1, 1e21, 5e-324, 1.7976931348623157e308, float("nan"), float("-inf")]
+        texts = [None, "", " a ", '{"k": 1.50}', "\x00\"\\é😀", "12"]
+        choices = ([1, 2], [None, self.time(), self.time()], [None, *range(30), 2**63 - 1], texts, numbers, texts)
+        return self.with_copies([tuple(map(self.pick, choices)) for _ in range(600)])
+
 
 def _write(folder, name, rows):
     named = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold import load_dump, seed_from_dump
 from keyfold.queries.inputs import USERS
 from keyfold.sources.dumps import Dialect, export_raw, read_export
-from tests.helpers import column, day, evaluate, raw_frame, record
+from tests.helpers import column, crash, day, evaluate, raw_frame, record
 from tests.model import values
 from tests.model.data import assert_rows
 
@@ -82,7 +82,8 @@ def test_exactly_the_first_line_of_each_file_is_skipped(tables, folder):
     assert column(tables.rejected_lines, "reason") == []
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(tables, folder, configure):
+def test_a_file_read_in_many_splits_loses_only_its_header_and_is_not_cached(tables, folder, configure, monkeypatch):
+    monkeypatch.setattr(type(tables.spark.range(0)), "persist", crash)
     (folder / "large.tsv").write_text("\n".join(line(f"{at:05}", at) for at in range(3000)))
     configure("spark.sql.files.maxPartitionBytes", "10k")
     load_dump(tables, [str(folder)])

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold import DeclarationError, Field, full_refresh, type_and_dedupe
+from keyfold import DeclarationError, Field, IncompleteRawError, full_refresh, type_and_dedupe
 from keyfold.plans import maintenance
 from keyfold.plans.sync import append_keyed, drain_backlog
 from keyfold.queries.inputs import USERS
@@ -46,6 +46,30 @@ def test_expiry_keeps_what_later_merges_need(warehouse, by_day):
     assert column(tables.final) == ["new", "old"]
 
 
+def test_a_rebuild_after_expiry_is_refused_unless_forced(warehouse):
+    tables = tables_with(warehouse, record("old", 1, 1), record("new", 2, 1, extracted=15))
+    type_and_dedupe(tables)
+    maintenance.expire_raw(tables, date(2024, 1, 20), retention_days=10)
+    with pytest.raises(IncompleteRawError):
+        maintenance.rebuild_final(tables.reopen())
+    assert column(tables.final) == ["new", "old"] and not tables.loose_files(tables.raw.snapshot()).files
+    maintenance.rebuild_final(tables, force=True)
+    assert column(tables.final) == ["new"]
+
+
+def test_a_narrowing_retype_keeps_whole_values_and_reports_the_others(warehouse):
+    sent = {"whole": {"ltv": 12.0}, "large": {"ltv": 1e10}, "fraction": {"ltv": 12.5, "age": "x"}, "none": {}}
+    tables = tables_with(warehouse, *(record(name, key, 1, **sent[name]) for key, name in enumerate(sent)))
+    type_and_dedupe(tables)
+    tables.raw.truncate()
+    tables, _ = maintenance.backfill_column(tables, Field("ltv", "integer"))
+    clean, flawed = '{"errors":[]}', '{"errors":["Problem with `age`","Problem with `ltv`"]}'
+    assert_rows(
+        tables.final.read().select("_raw_id", "ltv", "_meta"),
+        [("whole", 12, clean), ("large", 10**10, clean), ("fraction", None, flawed), ("none", None, clean)],
+    )
+
+
 def test_a_backlog_drain_goes_on_where_it_was_stopped(warehouse):
     waiting = [record("a", 1, 9), record("older", 1, 2, extracted=8), record("b", 2, 1, extracted=22)]
     tables = tables_with(warehouse, *waiting, record("keyless", None, 1, extracted=15))

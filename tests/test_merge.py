@@ -1,11 +1,12 @@
 """The guarantees of a merge, checked on both stored tables, for both ways of merging."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from keyfold import Field, merge_touched_keys, type_and_dedupe, type_records
+from keyfold import Field, append_payloads, merge_touched_keys, type_and_dedupe, type_records
 from keyfold.columns import RAW_COLUMNS
 from keyfold.errors import DeclarationError, MissingKeyError, RunStopped, WriteConflictError
 from keyfold.plans import merge as merging
@@ -164,19 +165,81 @@ def test_payloads_can_settle_ties_across_runs_even_under_one_raw_id(warehouse, m
     assert column(tables.raw, "_data") == [record("same", key, 1, age=age)[1] for key, age in ((1, 2), (2, 3), (3, 2))]
 
 
-def test_a_touched_merge_rewrites_only_the_files_of_touched_keys(tables, monkeypatch):
-    monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", 0)
+def test_a_winning_tombstone_is_kept_whole_when_a_live_record_shares_its_raw_id(tables, merge):
+    land(tables, record("same", 1, 1), record("same", 2, 5, age=2))
+    merge(tables)
+    delete = record("same", 1, 5, deleted=True)
+    land(tables, delete, record("same", 2, 1, age=1))
+    tables.final.overwrite(tables.final.read())
+    merge(tables)
+    assert column(tables.raw, "_data") == [delete[1], record("same", 2, 5, age=2)[1]]
+    land(tables, record("late", 1, 3))
+    merge(tables)
+    assert column(tables.final, "id") == [2]
+
+
+def test_no_size_changes_what_a_merge_leaves_in_either_table(spark, odd_data, monkeypatch):
+    later = [(one.raw_id, one.data, one.extracted_at, None) for one in odd_data.deliveries[:150]]
+    outcomes = []
+    for small_below, large_from in ((1 << 40, 1 << 40), (0, 0)):
+        monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", small_below)
+        monkeypatch.setattr(merging, "LARGE_TABLE_BYTES", large_from)
+        monkeypatch.setattr(merging, "LARGE_BATCH_SHARE", 1000)
+        tables, seen = stored_users(spark, odd_data.folder), []
+        for batch in ([], later):
+            land(tables, *batch)
+            merging.merge_pending(tables, day(90), keyless="quarantine")
+            seen += [Counter(rows_of(table.read())) for table in (tables.raw, tables.final)]
+        outcomes.append(seen)
+    assert outcomes[0] == outcomes[1]
+    assert outcomes[0][1] == Counter(results.type_and_dedupe(odd_data))
+
+
+def test_a_small_batch_of_adjacent_keys_leaves_nearly_all_files_in_place(spark, tables, configure, monkeypatch):
+    def sync(keys, cursor):
+        deleted = "IF(id % 10 = 0, 'true', 'null')"
+        payload = f"""format_string('{{"id":%d,"updated_at":"{cursor}","_deleted_at":%s}}', id, {deleted}) AS _data"""
+        append_payloads(tables, keys.selectExpr(payload))
+        merging.merge_pending(tables)
+        return [set(table.snapshot().files) for table in (tables.raw, tables.final)]
+
+    monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", 1 << 20)
+    configure("spark.sql.shuffle.partitions", "32")
+    before = sync(spark.range(200_000), "2024-01-01")
+    after = sync(spark.range(70_000, 70_200), "2024-01-02")
+    for old, new in zip(before, after, strict=True):
+        assert len(old) >= 32 and len(old & new) > 0.9 * len(old)
+    assert tuple(tables.counts().first())[:3] == (200_000, 0, 180_000)
+    assert tables.final.read().where("day(updated_at) = 2").count() == 180
+
+
+def test_a_merge_with_nothing_to_do_writes_nothing_until_something_else_does(tables):
     land(tables, record("a", 1, 1))
-    merging.merge_pending(tables)
-    holding_a = [table.snapshot().holding(lambda rows: rows).files for table in (tables.raw, tables.final)]
-    land(tables, record("b", 2, 1))
-    merging.merge_pending(tables)
-    assert set(holding_a[0]) < set(tables.raw.snapshot().files)
-    assert set(holding_a[1]) < set(tables.final.snapshot().files)
+    type_and_dedupe(tables)
+    before = (tables.raw.snapshot(), tables.final.snapshot())
+    type_and_dedupe(tables.reopen())
+    assert (tables.raw.snapshot(), tables.final.snapshot()) == before
+    tables.final.append(tables.final.read())
+    type_and_dedupe(tables)
+    assert state(tables) == (["a"], ["a"])
+
+
+def test_stored_keys_are_not_trusted_under_another_declaration(warehouse, tables):
+    land(tables, record("a", 1, 5, deleted=True))
+    type_and_dedupe(tables)
+    without_deletes = warehouse.stream(replace(USERS, delete_marker=None))
+    assert not without_deletes.keyed_files(tables.raw.snapshot()).files
+
+
+def test_a_payload_nested_1500_deep_is_merged_whole(tables, merge):
+    address = '{"a":[' * 750 + "1" + "]}" * 750
+    land(tables, ("deep", f'{{"address": {address}, "id": 7}}', day(1), None))
+    merge(tables)
+    assert_rows(tables.final.read().select("id", "address"), [(7, address)])
 
 
-def test_a_touched_merge_is_exact_when_only_a_bloom_filter_can_be_broadcast(spark, odd_data, configure):
-    configure("spark.keyfold.maxBroadcastBytes", "4000")
+def test_a_touched_merge_is_exact_when_nothing_can_be_broadcast(spark, odd_data, configure):
+    configure("spark.keyfold.maxBroadcastBytes", "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = stored_users(spark, odd_data.folder)
     assert_rows(merge_touched_keys(tables, keyless="quarantine"), results.merge_touched_keys(odd_data))
@@ -189,7 +252,7 @@ def test_a_touched_merge_is_exact_when_only_a_bloom_filter_can_be_broadcast(spar
 def test_a_touched_merge_folds_small_files_together(spark, tables, monkeypatch):
     monkeypatch.setattr("keyfold.sources.files.MAX_SMALL_FILES", 4)
     stored = raw_frame(spark, [record(f"old{key}", key, 1) for key in range(20)])
-    tables.final.append(type_records(stored, USERS).repartition(8))
+    tables.final.publish(tables.final.draft(type_records(stored, USERS).repartition(8), in_order=True))
     land(tables, record("new", 20, 1))
     merge_touched_keys(tables)
     assert column(tables.final, "id") == list(range(21)) and len(tables.final.snapshot().files) <= 2

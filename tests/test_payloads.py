@@ -8,16 +8,17 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyfold.functions import payloads
+from keyfold.functions import outsized, payloads
+from keyfold.operators.discovery import nested_path_profile
 from keyfold.runtime import small_frame
 from keyfold.sources.relaxed import ingest_relaxed_json
 from tests.helpers import evaluate
 from tests.model import values
-from tests.model.data import rows_of
+from tests.model.data import assert_rows, rows_of
 from tests.odd_tables import RELAXED, SPELLINGS
 
 NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,45})(\.[0-9]{0,45}[1-9]0{0,3})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
-STRINGS = st.text("ab1e.5 \"'\\/{}[]:,\n\té😀", max_size=8).map(json.dumps)
+STRINGS = st.text("ab1e.5 \"'\\/{}[]:,\n\té😀Ａ", max_size=8).map(json.dumps)
 DOCUMENTS = st.recursive(
     NUMBERS.filter(lambda token: not token.lower().startswith("-0e")) | STRINGS | st.sampled_from(["true", "null"]),
     lambda inner: st.lists(inner, max_size=4).map(lambda items: f"[{' , '.join(items)}]")
@@ -69,10 +70,61 @@ def test_long_payloads_are_read_whole(spark):
     members = {"text": 'a\\"1e5 ' * 200_000, "list": [1.5] * 100_000}
     text = json.dumps(members)[:-1] + ', "wide": 1.00000000000000000001e5}'
     assert evaluate(spark, payloads.compact_json, [text])[text] == compact_or_none(text)
-    relaxed = evaluate(spark, lambda body: payloads.json_text(payloads.parse_relaxed_json(body)), [text])
+    relaxed = evaluate(spark, payloads.compact_relaxed_json, [text])
     assert relaxed[text] == compact_or_none(text)
 
 
+OUTSIZED = {
+    "deep": '{"a":' + "[" * 1500 + "]" * 1500 + "}",
+    "very deep": '{"a":' * 100_000 + "1" + "}" * 100_000,
+    "long name": f'{{"{"n" * 60_000}":1}}',
+    "long number": f'{{"a":{"9" * 2000}}}',
+    "long string": f'{{"a":"{"x" * 20_000_001}"}}',
+}
+
+
+@pytest.mark.parametrize("case", OUTSIZED)
+def test_no_depth_or_length_makes_valid_json_unreadable(spark, case):
+    text = F.col("text")
+    texts = small_frame(spark, [(f" {OUTSIZED[case]}",), (OUTSIZED[case][:-1],)], "text string").repartition(2)
+    read = [F.length(payloads.compact_json(text)), payloads.is_readable(text), F.size(payloads.members(text)) == 1]
+    assert_rows(texts.select(read), [(len(OUTSIZED[case]), True, True), (None, False, None)])
+
+
+def test_the_second_reading_agrees_with_the_first_on_ordinary_and_damaged_texts(spark):
+    texts = {*SPELLINGS["json"], *damaged(SPELLINGS["json"], 3000), '"\\u001f\\\\u001f"', "-0.0", "[1.50E+3]", ""}
+    assert evaluate(spark, outsized.compact_json, texts) == evaluate(spark, payloads.compact_json, texts)
+    bodies = set(damaged(RELAXED, 3000))
+    relaxed = evaluate(spark, lambda body: payloads.only_object(outsized.compact_json(body, relaxed=True)), bodies)
+    assert relaxed == evaluate(spark, lambda body: payloads.only_object(payloads.compact_relaxed_json(body)), bodies)
+
+
+def test_ordinary_payloads_do_not_leave_the_jvm(spark):
+    texts = ['{"a":{"😀":1}}', "{", f'{{"a":"{"x" * 5000}"}}', OUTSIZED["deep"], '{"a":{"😀":1,"Ａ":2}}']
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
+    for step in payloads.field_text_steps(F.col("text"), ["a"], as_json={"a"}, exact={"a"}):
+        rows = rows.withColumns(step)
+    assert [sent for (sent,) in rows_of(rows.select("_in_doubt"))] == [None, None, None, *texts[3:]]
+    assert rows_of(rows.select("_texts"))[-1] == (['{"Ａ":2,"😀":1}'],)
+
+
+def test_names_are_sorted_by_their_utf8_bytes_and_text_cannot_pose_as_the_readers_tag(spark):
+    tag = "kf~7d3b9c51a0f6~"
+    texts = ['{"😀":1,"Ａ":2,"a":3}', r'[{"\ud83d\ude00":1,"\uff21":2}]', f'{{"a":1}},"{tag}"] junk', f'"{tag}12"']
+    assert evaluate(spark, payloads.compact_json, texts) == {text: compact_or_none(text) for text in texts}
+
+
+def test_paths_are_profiled_to_any_depth(spark):
+    depths = {"a": 1500, "b": 20, "c": 3}
+    rows = [(name, '{"a":' + "[" * depth + "1,1" + "]" * depth + "}") for name, depth in depths.items()]
+    expected = [('$["a"]' + "[*]" * depth, "number", depth + 1, 2, 1) for depth in depths.values()]
+    for level in range(1500):
+        holders = sum(level < depth for depth in depths.values())
+        expected.append(('$["a"]' + "[*]" * level, "array", level + 1, holders, holders))
+    unreadable = [("array", "[" * 1500 + "]" * 1500), ("cut", rows[0][1][:-1])]
+    assert_rows(nested_path_profile(small_frame(spark, rows + unreadable, "_raw_id string, _data string")), expected)
+
+
 @pytest.mark.parametrize("name", ["_deleted_at", "a/b", "it's \"gone\" \\", "supprimé😀"])
 def test_the_text_search_for_a_member_misses_no_spelling(spark, name):
     plain, units = json.dumps(name, ensure_ascii=False), name.encode("utf-16-be").hex(" ", 2).upper().split()

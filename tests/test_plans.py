@@ -48,7 +48,8 @@ def test_reports_scan_and_parse_once_in_the_jvm(raw, plan_of, operator):
     assert operators(plan, "Scan") == 1
     # The second mention is the branch that only payloads with wide numbers take.
     assert plan.count("parseJson") <= 2
-    assert not re.search("Python|CartesianProduct|NestedLoop", plan)
+    assert not re.search("BatchEvalPython|Pandas|CartesianProduct|NestedLoop", plan)
+    assert operators(plan, "ArrowEvalPython") == plan.count("read_outsized(CASE WHEN") == 1
 
 
 def test_a_merge_shuffles_once_and_thins_hot_keys_before_it(spark, raw, sample_data, plan_of):
@@ -58,10 +59,13 @@ def test_a_merge_shuffles_once_and_thins_hot_keys_before_it(spark, raw, sample_d
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
-def test_finding_the_ids_that_raw_keeps_reads_no_content_column(spark, raw, sample_data, plan_of):
+def test_compaction_reads_no_content_column_and_ranks_payloads_only_after_the_join(spark, raw, sample_data, plan_of):
     contest, final = contest_of(USERS), scan(spark, sample_data.folder, "users_stored")
-    plan = plan_of(contest.raw_rows(contest.winners(contest.from_raw(raw).union(contest.from_final(final))), raw))
+    winners = contest.winners(contest.from_raw(raw).union(contest.from_final(final)))
+    plan = plan_of(contest.records_named_by(winners, raw))
     assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz,_raw_id:string,_extracted_at:timestamp_ntz>" in plan
+    raw_side = re.split(r"\n\(\d+\) Scan", plan)[1]
+    assert "Aggregate" not in plan and "Window" not in raw_side
 
 
 def test_losing_versions_are_never_typed(raw, plan_of):

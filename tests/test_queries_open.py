@@ -94,6 +94,28 @@ def test_freeform_dates_agree_with_the_known_formats(spark, data):
         assert failed == (sent is not None and moment is None)
 
 
+def test_every_everyday_date_is_read(spark, data):
+    rows = rows_of(casts.cast_everyday_dates(spark, data.folder))
+    assert len(rows) == len(data.table("dates_text"))
+    assert not [(sent, moment) for _, sent, moment, _ in rows if values.everyday_date(sent) not in (None, moment)]
+
+
+def test_a_typed_source_keeps_each_keys_greatest_row_exactly(spark, data):
+    def as_read(event):
+        is_invalid = event["value"] is not None and not math.isfinite(event["value"])
+        errors = values.compact({"errors": ["Problem with `value`"] * is_invalid})
+        return (*(event | {"value": None} if is_invalid else event).values(), errors)
+
+    def order(row):
+        return [values.lowest_if_null(row[at]) for at in (1, 0, 4, 5)]
+
+    versions = group((row for row in map(as_read, data.table("events")) if None not in row[2:4]), lambda row: row[2:4])
+    rows = rows_of(syncs.sync_typed_source(spark, data.folder))
+    assert_rows([row[:6] for row in rows], [max(found, key=order)[:6] for found in versions.values()])
+    assert all(row[:7] in versions[row[2:4]] and row[8] == results.RUN_TIME for row in rows)
+    assert_distinct_uuids([row[7] for row in rows])
+
+
 def test_approx_distinct_keys_is_within_five_percent(spark, data):
     days, seen = by_day(record for record in data.raw if record.keyed), set()
     rows = sorted(rows_of(reports.approx_distinct_keys(spark, data.folder)))

@@ -6,9 +6,10 @@ import pytest
 from keyfold import CastRules, Field, MissingKeyError, StreamSpec, current_rows, type_records
 from keyfold.operators import records
 from keyfold.operators.keys import require_keys
-from keyfold.operators.versions import drop_deleted_rows
+from keyfold.operators.versions import apply_cdc_deletes, drop_deleted_rows
 from keyfold.queries.inputs import USERS
 from keyfold.runtime import small_frame
+from keyfold.sources.typed import as_payloads, declare_source
 from tests.helpers import column, day, raw_frame, record
 from tests.model.data import rows_of
 
@@ -78,6 +79,36 @@ def test_a_marker_declared_as_a_timestamp_still_deletes(spark):
         drop_deleted_rows(type_records(raw, spec), spec)
 
 
+def test_a_stream_without_a_marker_has_no_deletes(spark):
+    raw, spec = raw_frame(spark, [record("a", 1, 1, deleted=True)]), replace(USERS, delete_marker=None)
+    assert column(current_rows(raw, spec)) == ["a"] and column(records.select_tombstones(raw, spec)) == []
+
+
+def test_rows_with_any_value_in_a_declared_marker_are_dropped(spark):
+    spec = USERS.with_field(Field("_deleted_at", "string"))
+    markers = {"null": None, "false": False, "empty": "", "time": "2024-01-01"}
+    raw = raw_frame(spark, [record("absent", 1, 1), *(record(n, 2, 1, _deleted_at=v) for n, v in markers.items())])
+    live = drop_deleted_rows(type_records(raw, spec), spec)
+    assert column(live) == ["absent", "null"] and live.columns == USERS.final_schema.names
+
+
+def test_only_a_tombstone_that_outranks_a_keys_rows_deletes_them(spark):
+    stored = [record("older", 1, 4), record("came back", 2, 6), record("its past", 2, 1), record("untouched", 3, 1)]
+    deletes = [record(f"delete{key}", key, 5, deleted=True, loaded=9) for key in (1, 2, 4, None)]
+    kept = apply_cdc_deletes(type_records(raw_frame(spark, stored), USERS), raw_frame(spark, deletes), USERS)
+    assert column(kept) == ["came back", "its past", "untouched"]
+
+
+def test_a_typed_source_is_declared_from_its_columns_and_loses_nothing(spark):
+    source = spark.sql(
+        "SELECT 1S AS `k.1`, DATE '2024-01-02' AS day, -0.0D AS zero, 0.1F AS single, 1.10BD AS price, true AS flag,"
+        " array(1, NULL) AS list, 'yes' AS _deleted_at"
+    )
+    spec = declare_source("source", source.schema, "k.1", "day")
+    (row,) = rows_of(current_rows(records.wrap_records(as_payloads(source)), spec))
+    assert repr(row[:9]) == repr((1, day(2), -0.0, 0.10000000149011612, "1.10", True, "[1,null]", "yes", CLEAN))
+
+
 def test_only_pending_records_need_a_key(spark):
     require_keys(raw_frame(spark, [record("old", None, 1, loaded=2), record("new", 1, 1)]), USERS)
     with pytest.raises(MissingKeyError, match="users: Raw table has 1 rows missing a primary key"):
@@ -87,7 +118,7 @@ def test_only_pending_records_need_a_key(spark):
 def test_rows_of_a_typed_source_survive_the_trip_through_raw(spark):
     row = (2**60 + 1, "Zoë", None, 0.1, datetime(2024, 3, 10, 2, 30, 0, 1))
     source = small_frame(spark, [row], USERS.final_schema[:5])
-    (back,) = rows_of(type_records(records.wrap_records(records.as_payloads(source), day(9)), USERS))
+    (back,) = rows_of(type_records(records.wrap_records(as_payloads(source), day(9)), USERS))
     assert (back[:5], back[-1]) == (row, day(9))
 
 

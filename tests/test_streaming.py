@@ -1,6 +1,8 @@
 """Restarts, crashes and redeliveries of the streaming jobs."""
 
 import os
+import re
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +59,41 @@ def test_a_batch_is_handed_over_again_only_if_its_handler_died(spark, source, ru
     assert not spark.streams.active
 
 
+def test_a_jump_of_the_clock_loses_no_batch(tables, source, run):
+    sync_stream(tables, source.deliver(record("a", 1, 1)), run)
+    # Make the first run look as if its host's clock had been years ahead.
+    offsets = Path(run.checkpoint, "offsets", "0")
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d', "3", offsets.read_text()))
+    offsets.with_name(".0.crc").unlink()
+    for path in Path(run.folder).rglob("*"):
+        os.utime(path, (3 * 10**9, 3 * 10**9))
+    sync_stream(tables, source.deliver(record("b", 2, 1)), run)
+    assert column(tables.final) == ["a", "b"]
+
+
+def test_progress_is_one_mark_however_many_batches_there_were(spark, source, run):
+    rows, seen = raw_frame(spark, [record(f"{at:02}", at, 1) for at in range(12)]), []
+    rows.write.option("maxRecordsPerFile", 1).parquet(source.path)
+    consume(source.deliver(), run, lambda batch: seen.append(column(batch.files.rows)))
+    assert sorted(seen) == [[f"{at:02}"] for at in range(12)]
+    assert len(list(Path(run.folder).glob("next-batch-*"))) == 1
+
+
+def test_a_backlog_of_dump_files_is_taken_in_bounded_waves(tables, run, tmp_path, monkeypatch):
+    (tmp_path / "dumps").mkdir()
+    for key in range(3):
+        (tmp_path / "dumps" / f"{key}.tsv").write_text("header\n" + "\t".join(map(str, record("id", key, 1)[:3])))
+    waves, load_dump = [], sync.load_dump
+
+    def watched_load(tables, paths, **options):
+        waves.append(len(paths))
+        load_dump(tables, paths, **options)
+
+    monkeypatch.setattr(sync, "load_dump", watched_load)
+    sync.sync_dump_folder(tables, str(tmp_path / "dumps"), run, files_per_batch=2)
+    assert waves == [2, 1] and column(tables.final, "id") == [0, 1, 2]
+
+
 def test_a_continuous_sync_stops_on_request_and_restarts_from_its_checkpoint(tables, source, run):
     first = (record("a", 1, 1), record("delete", 2, 5, deleted=True), record("keyless", None, 1))
     tables.create()
