@@ -108,11 +108,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its source's target, the words that the curriculum takes from it, and when."""
+    """Per document: its source's target, the words that the curriculum takes from it, and when it first does."""
     docs = load(spark, data_dir, "documents")
     plan = curriculum.plan_mix(docs, curriculum.rotating_schedules(docs, SCHEDULES), budget=1.5, max_epochs=2)
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "positions")
+    return plan.select("doc_id", "size", "source_size", "target", taken, F.get("positions", 0).alias("first_position"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
