@@ -3,27 +3,31 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.queries import casts, connections, extraction, histories, merges, reports, streams, syncs, upkeep
 from keyfold.session import get_session
 
+_MODULES = (merges, syncs, connections, streams, upkeep, extraction, casts, histories, reports)
 
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made job by name."""
+
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job by name: the modules' public functions of a session and a folder."""
     return {
         name: job
-        for module in (merges, syncs, connections, streams, upkeep, extraction, casts, histories, reports)
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters) == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the named job or, without a name, say what each job does."""
-    jobs = find_jobs()
-    parser = argparse.ArgumentParser("python -m keyfold.queries", description=main.__doc__)
+    jobs = find_jobs(modules)
+    parser = argparse.ArgumentParser(f"python -m {modules[0].__package__}", description=main.__doc__)
     parser.add_argument("job", nargs="?", choices=jobs, metavar="job")
     parser.add_argument("data_dir", nargs="?", default=".", help="the folder that holds the input tables")
     parser.add_argument("--out", help="write the result to this new Parquet folder instead of showing its first rows")
