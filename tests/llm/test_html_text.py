@@ -58,7 +58,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    pages = small_frame(spark, [(name, html, "old") for name, (html, _) in CASES.items()], "url string, html string, text string")
+    rows = [(name, html, "old") for name, (html, _) in CASES.items()]
+    pages = small_frame(spark, rows, "url string, html string, text string")
     return by_id(extract_pages(with_clashing_columns(pages)), "text", "url")
 
 

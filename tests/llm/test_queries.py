@@ -139,7 +139,7 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_one_before_kept(spa
         assert rows.columns == docs.columns
         rows = materialize(stage(spark, rows, str(tmp_path)))
         results.append(dicts(rows.select("*", "_metadata.file_name", "_metadata.row_index")))
-    good, distinct, safe, mixed, sharded = (Counter(r["doc_id"] for r in found if r["doc_id"] < 123) for found in results)
+    good, distinct, safe, mixed, sharded = (Counter(r["doc_id"] for r in kept if r["doc_id"] < 123) for kept in results)
     assert good == Counter([*range(100), 7, 120, 121, 122])
     assert distinct == Counter([*range(100), 122]) and safe == Counter(range(100))
     assert set(mixed) <= set(safe) and set(mixed.values()) == {1, 2} and sharded == mixed

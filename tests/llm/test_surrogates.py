@@ -19,7 +19,8 @@ TEXTS = {
     "greek": "Νίκος Παπαδόπουλος|Ελένη Παπαδόπουλου",
     "long": f"{prose(0, 30_000)} 203.0.113.25!! 4111111111111111 a.1@b.org.",
 }
-CLEAN = [*ODD_TEXTS, prose(1, 5000), "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab4111111111111111, Ha Ha", "a." * 50_000]
+NEAR_MISSES = "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab4111111111111111, Ha Ha"
+CLEAN = [*ODD_TEXTS, prose(1, 5000), NEAR_MISSES, "a." * 50_000]
 
 
 @pytest.fixture(scope="module")
