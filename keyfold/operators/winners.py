@@ -50,6 +50,11 @@ class Contest:
             F.lit(None).cast(self._spec.final_schema).alias("_stored"),
         ]
 
+    @cached_property
+    def _keyed_columns(self) -> list[Column]:
+        as_stored = (*self._field_in, "_cursor_is_invalid", "true AS _is_keyed", "_is_tombstone", *RAW_COLUMNS)
+        return [*map(F.expr, as_stored), F.lit(None).cast(self._spec.final_schema).alias("_stored")]
+
     @cached_property
     def _final_columns(self) -> list[Column]:
         """A winner's typed row. Its key and cursor were read for the contest and are not read again."""
@@ -79,9 +84,9 @@ class Contest:
 
     def from_keyed(self, keyed: DataFrame) -> DataFrame:
         """The keyed rows that compete: the tombstones or, where payloads break ties, all."""
-        competing = keyed.dropna(subset=self.key).where("true" if self.ties_on_payload else "_is_tombstone")
-        flags = ("_cursor_is_invalid", F.lit(True).alias("_is_keyed"), "_is_tombstone")
-        return competing.select(*self._field_in, *flags, *RAW_COLUMNS, self._record_columns[-1])
+        is_keyed = " AND ".join(f"{slot} IS NOT NULL" for slot in self.key)
+        competing = keyed.where(is_keyed if self.ties_on_payload else f"{is_keyed} AND _is_tombstone")
+        return competing.select(self._keyed_columns)
 
     def keyed(self, raw: DataFrame) -> DataFrame:
         """Any raw rows as keyed rows."""

@@ -5,7 +5,6 @@ digits, and cannot be made from very deep or long text. For just those values th
 compact text, in the map `_exact_json`, so that nothing is lost.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame

@@ -102,7 +102,7 @@ class Catalog:
         return list(dict.fromkeys(spec.rules for spec in self.specs)) or [CastRules()]
 
     def valid_fields(self, spark: SparkSession) -> DataFrame:
-        """The well declared streams' fields, with `field_type`, `is_key` and `rules_no`, a place in `distinct_rules`."""
+        """The well declared streams' fields, with `field_type`, `is_key` and `rules_no` (see `distinct_rules`)."""
         rules = self.distinct_rules
         rows = (
             (spec.name, field.name, field.type, field.name in spec.key, rules.index(spec.rules))

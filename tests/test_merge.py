@@ -128,18 +128,19 @@ def test_a_run_can_be_asked_to_stop_between_its_commits(tables):
 
 
 def test_lost_cached_blocks_and_records_landing_mid_run_do_no_harm(spark, tables, merge, monkeypatch):
-    write_side_by_side = merging.concurrently
+    write_side_by_side, landed = merging.concurrently, []
 
     def interfere(*arguments):
         spark.catalog.clearCache()
-        land(tables.reopen(), record("meanwhile", 1, 9))
+        landed.append((f"meanwhile {len(landed)}", None))
+        land(tables.reopen(), record(landed[-1][0], 1, 9))
         return write_side_by_side(*arguments)
 
     land(tables, record("a", 1, 1), record("b", 1, 2))
     monkeypatch.setattr(merging, "concurrently", interfere)
     merge(tables, day(5))
-    assert_rows(tables.raw.read().select("_raw_id", "_loaded_at"), [("b", day(5)), ("meanwhile", None)])
-    assert column(tables.final) == ["b"]
+    assert_rows(tables.raw.read().select("_raw_id", "_loaded_at"), [("b", day(5)), *landed])
+    assert landed and column(tables.final) == ["b"]
 
 
 @pytest.mark.parametrize("by_day", [False, True])

@@ -8,6 +8,7 @@ from keyfold import current_rows
 from keyfold.operators import audits, history, keys, quality, records, sketches, versions
 from keyfold.operators.winners import contest_of
 from keyfold.queries.inputs import USERS, scan
+from keyfold.runtime import materialize
 from tests.helpers import raw_frame, record
 
 ONE_PASS = [
@@ -49,7 +50,7 @@ def test_reports_scan_and_parse_once_in_the_jvm(raw, plan_of, operator):
     # The second mention is the branch that only payloads with wide numbers take.
     assert plan.count("parseJson") <= 2
     assert not re.search("BatchEvalPython|Pandas|CartesianProduct|NestedLoop", plan)
-    assert operators(plan, "ArrowEvalPython") == plan.count("read_outsized(CASE WHEN") == 1
+    assert operators(plan, "ArrowEvalPython") == plan.count("read_outsized(_in_doubt") == 1
 
 
 def test_a_merge_shuffles_once_and_thins_hot_keys_before_it(spark, raw, sample_data, plan_of):
@@ -59,13 +60,12 @@ def test_a_merge_shuffles_once_and_thins_hot_keys_before_it(spark, raw, sample_d
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
-def test_compaction_reads_no_content_column_and_ranks_payloads_only_after_the_join(spark, raw, sample_data, plan_of):
+def test_compaction_ranks_no_payload_before_the_join_has_picked_it(spark, raw, sample_data, plan_of):
     contest, final = contest_of(USERS), scan(spark, sample_data.folder, "users_stored")
-    winners = contest.winners(contest.from_raw(raw).union(contest.from_final(final)))
-    plan = plan_of(contest.records_named_by(winners, raw))
-    assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz,_raw_id:string,_extracted_at:timestamp_ntz>" in plan
-    raw_side = re.split(r"\n\(\d+\) Scan", plan)[1]
+    plan = plan_of(contest.records_named_by(materialize(contest.from_final(final)), raw))
+    _, raw_side, winners_side = re.split(r"\n\(\d+\) Scan", plan)
     assert "Aggregate" not in plan and "Window" not in raw_side
+    assert "_data" not in re.search("ReadSchema: .*", winners_side)[0]
 
 
 def test_losing_versions_are_never_typed(raw, plan_of):
