@@ -18,6 +18,7 @@ Hashes decide only where bytes go. Whether two windows are equal is decided on t
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,8 @@ from keyfold.llm.suffixes import sort_suffixes
 _LAST_ID = np.iinfo(np.int64).max
 # Bytes that are hashed or suffix-sorted at a time. Both take some dozen bytes of memory for each.
 _STEP_BYTES = 1 << 17
+# Pieces are most of what is shuffled, and Spark's own codec does little for short, unrelated strings.
+_CODEC = "zstd"
 
 # The arrays that blocks and shards send each other, and their element types.
 _ARRAY_TYPES = {
@@ -167,18 +170,21 @@ class _Search:
         arrays = {"lane": runs.route, "doc_id": block.ids_at(runs.start), "start": runs.start, "windows": runs.windows}
         message = _pack("shard", runs.route >> 32, {"block": key[0]}, **arrays)
         data, offsets = self._texts(block, runs)
-        text = as_binary(data, offsets[run_offsets(runs.route >> 32)])
+        bounds = pairwise(offsets[run_offsets(runs.route >> 32)])
+        text = pa.array([pa.compress(data[start:end], _CODEC, asbytes=True) for start, end in bounds], pa.binary())
         # The settled ranges come back through the shards, an equal part with each row.
         ranges = np.column_stack(merge_ranges(settled.start, settled.start + settled.windows)).astype(np.uint32)
         shares = as_binary(ranges.ravel(), 2 * np.linspace(0, len(ranges), len(message) + 1).astype(np.int64))
-        return message.append_column("text", text.cast(pa.binary())).append_column("settled", shares.cast(pa.binary()))
+        return message.append_column("text", text).append_column("settled", shares.cast(pa.binary()))
 
     def find_repeats(self, _key: tuple, pieces: pa.Table) -> pa.Table:
         """Shard: tell each block which of its windows occur under a smaller id."""
         windows, ids, lanes = (_unpack(pieces, name).astype(np.int64) for name in ("windows", "doc_id", "lane"))
         places = _labels(pieces, "block", "start").astype(np.int64) << 32 | _unpack(pieces, "start")
         sizes = windows + self.length - 1
-        texts = as_binary(flatten(pieces["text"])[0], offsets_of(sizes))
+        sent_sizes = np.diff(offsets_of(sizes)[flatten(pieces["lane"])[1]])
+        sent = (pa.decompress(text.as_buffer(), size, _CODEC) for text, size in zip(pieces["text"], sent_sizes))
+        texts = as_binary(np.frombuffer(b"".join(sent), np.uint8), offsets_of(sizes))
 
         settled, offsets = flatten(pieces["settled"])
         senders = pieces["block"].to_numpy().astype(np.int64)[owners(offsets // 8)]
