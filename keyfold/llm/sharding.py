@@ -1,20 +1,28 @@
 """Sharding by a k-d tree over metadata: shards of near equal bytes whose documents resemble each other.
 
-All nodes of a level are split in one distributed pass, each at the exact weighted median of its widest
-dimension. The tree is built on metadata alone, and no node or shard ever goes to a single task.
+All nodes of a level are split together, each at the exact weighted median of its widest dimension.
+Medians are found by histograms that narrow in on them, so growing the tree only scans a table of
+metadata and shuffles none of it. Just the cuts and histograms of a bounded size are collected.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from keyfold.llm.spread import salted_lookup, utf8, with_total_before
+from keyfold.llm.arrays import run_offsets
+from keyfold.llm.spread import dealt, utf8, with_total_before
 from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, materialize
 
 # Equal texts stay in one shard while they weigh no more than this share of one, or than the largest document.
 _GROUP_SHARE = 0.02
+# The histogram cells that the nodes of a level share, and the fewest that each gets.
+_HISTOGRAM_CELLS = 1 << 14
+_MIN_CELLS = 16
 
 
 def assign_shards(
@@ -57,12 +65,8 @@ def assign_shards(
     shards = shards or max(1, -(-(total or 0) // target_bytes))
     rows = rows.withColumns({axis: _scaled(axis, *extent) for axis, extent in zip(axes, ranges, strict=True)})
 
-    rows = _with_units(rows, max(largest or 0, _GROUP_SHARE * (total or 0) / shards), int(shards / _GROUP_SHARE))
-    units = rows.groupBy("content", "copy").agg(
-        F.sum("size").alias("size"), F.min(F.xxhash64("order")).alias("tie"), *(F.min(x).alias(x) for x in axes)
-    )
-    leaves = _grow_tree(units, axes, shards).select("content", "copy", "shard")
-    placed = salted_lookup(rows.drop(*axes), leaves, ["content", "copy"], ["row"])
+    heaviest = max(largest or 0, _GROUP_SHARE * (total or 0) / shards)
+    placed = _grow_tree(materialize(_as_points(rows, axes, heaviest, int(shards / _GROUP_SHARE))), shards)
     slotted = with_total_before(placed, "slot", F.lit(1), ["order", "content", "row"], ["shard"], shards)
     return slotted.select("carried.*", "size", "shard", "slot")
 
@@ -93,29 +97,72 @@ def _scaled(axis: str, low: float | None, high: float | None) -> Column:
     return F.lit(0.0) if low == high else F.coalesce((F.col(axis) - low) / (high - low), F.lit(0.0))
 
 
-def _with_units(rows: DataFrame, heaviest: float, most_heavy_groups: int) -> DataFrame:
-    """Add `copy`, which with `content` names what the tree places: a group of equal texts, or a row of a heavy one."""
+def _as_points(rows: DataFrame, axes: Sequence[str], heaviest: float, most_heavy_groups: int) -> DataFrame:
+    """Replace the axes by a `point` and a `tie`, which the rows of equal texts share unless they are too heavy."""
     heavy = rows.groupBy("content").agg((F.sum("size") > heaviest).alias("heavy")).where("heavy")
-    marked = rows.join(broadcast_if_small(materialize(heavy), most_heavy_groups * HASHED_ROW_BYTES), "content", "left")
-    return marked.withColumn("copy", F.when(F.col("heavy"), F.col("row")).otherwise(-1)).drop("heavy")
-
-
-def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
-    """Add each unit's `shard`. While the tree grows, a node is its first shard and its number of `leaves`."""
-    kept = units.columns
-    units = materialize(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
-    widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
-    widest = F.array_position(widths, F.array_max(widths)).cast("int")
-    for level in range((shards - 1).bit_length()):
-        nodes = units.groupBy("shard").agg(F.sum("size").alias("node_size"), widest.alias("widest"))
-        lined_up = units.join(broadcast_if_small(nodes, 2**level * HASHED_ROW_BYTES), "shard")
-        lined_up = lined_up.withColumn("value", F.element_at(F.array(*axes), F.col("widest")))
-        along = ["value", "content", "tie", "copy"]
-        summed = with_total_before(lined_up, "before", F.col("size"), along, ["shard"], 2**level)
-
-        left = F.shiftright("leaves", 1)
-        goes_left = F.col("before") + F.col("size") / 2 < F.col("node_size") * (left / F.col("leaves"))
-        shard = F.col("shard") + F.when(goes_left, 0).otherwise(left)
-        leaves = F.when(goes_left, left).otherwise(F.col("leaves") - left)
-        units = summed.select(*kept, shard.alias("shard"), leaves.alias("leaves"))
-    return units
+    marked = rows.join(broadcast_if_small(heavy, most_heavy_groups * HASHED_ROW_BYTES), "content", "left")
+    own_tie = dealt(1 << 30, "order").cast("long") * 256 + dealt(256, "row")
+    marked = marked.withColumn("tie", F.when(F.col("heavy"), own_tie).otherwise(F.pmod("content", F.lit(1 << 38))))
+    together = Window.partitionBy("content", F.when(F.col("heavy"), F.col("row")))
+    return marked.withColumn("point", F.array(*(F.min(axis).over(together) for axis in axes))).drop("heavy", *axes)
+
+
+def _grow_tree(points: DataFrame, shards: int) -> DataFrame:
+    """Add each point's `shard`. A level's nodes are numbered from 0, and each has a number of leaves to fill."""
+    points, leaves = points.withColumn("node", F.lit(0)), np.array([shards])
+    while leaves.max() > 1:
+        sizes, widest = _measure(points, len(leaves))
+        # A point's place on its node's widest axis: 24 bits of the coordinate above 38 of its tie.
+        place = F.floor(F.col("point")[_of_node(widest).cast("int")] * (2**24 - 1)) * 2**38 + F.col("tie")
+        points = points.withColumn("place", place)
+        cuts = _weighted_medians(points, sizes * (leaves // 2) / np.maximum(leaves, 1))
+        points = points.withColumn("node", 2 * F.col("node") + (F.col("place") >= _of_node(cuts)).cast("int"))
+        leaves = np.column_stack((leaves // 2, leaves - leaves // 2)).ravel()
+    return points.withColumn("shard", _of_node(np.cumsum(leaves) - leaves).cast("int")).drop("point", "tie", "place")
+
+
+def _measure(points: DataFrame, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's bytes, and the axis along which its points lie furthest apart."""
+    coordinates = points.select("node", "size", F.posexplode("point").alias("axis", "value"))
+    extents = coordinates.groupBy("node", "axis").agg(F.sum("size"), F.max("value") - F.min("value"))
+    node, axis, size, width = _collected(extents)
+    sizes, widths = np.zeros(nodes), np.zeros((nodes, axis.max(initial=0) + 1))
+    sizes[node], widths[node, axis] = size, width
+    return sizes, widths.argmax(axis=1)
+
+
+def _weighted_medians(points: DataFrame, left_bytes: np.ndarray) -> np.ndarray:
+    """For each node, the place before which its points weigh as nearly `left_bytes` as they can.
+
+    Each pass weighs the cells of the range that still holds the cut, and goes on with one of them.
+    """
+    wanted, cuts = left_bytes.copy(), np.zeros(len(left_bytes), np.int64)
+    low, high = np.zeros_like(cuts), np.where(wanted > 0, 2**62, -1)
+    cells = max(_MIN_CELLS, _HISTOGRAM_CELLS // len(cuts))
+    while (low <= high).any():
+        offset, step = F.col("place") - _of_node(low), _of_node(np.maximum(high - low, 0) // cells + 1)
+        cell = F.when(offset.between(0, _of_node(high - low)), F.call_function("div", offset, step))
+        weighed = points.groupBy("node", cell.otherwise(-1).alias("cell"))
+        node, cell, size, least, most = _collected(weighed.agg(F.sum("size"), F.min("place"), F.max("place")))
+        order = np.lexsort((cell, node))
+        order = order[cell[order] >= 0]
+        for start, end in pairwise(run_offsets(node[order])):
+            at, reached = node[order[start]], np.cumsum(size[order[start:end]])
+            crossing = min(np.searchsorted(reached, wanted[at]), end - start - 1)
+            found = order[start + crossing]
+            wanted[at] -= reached[crossing] - size[found]
+            low[at], high[at] = least[found], most[found]
+            if least[found] == most[found]:
+                cuts[at], high[at] = least[found] + (size[found] / 2 < wanted[at]), -1
+    return cuts
+
+
+def _of_node(values: np.ndarray) -> Column:
+    """The entry for a row's node, out of one integer for each node of the level."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<long>")[F.col("node")]
+
+
+def _collected(aggregated: DataFrame) -> list[np.ndarray]:
+    """The columns of an aggregate whose size the number of nodes bounds."""
+    cores = aggregated.sparkSession.sparkContext.defaultParallelism
+    return [column.to_numpy() for column in aggregated.coalesce(cores).toArrow().columns]
