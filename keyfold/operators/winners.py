@@ -133,14 +133,16 @@ class Contest:
         """The winners that are records, tombstones included, as keyed rows. Each is its own raw row, whole."""
         return winners.where("_is_keyed AND _stored IS NULL").selectExpr(*self.keyed_schema.names)
 
-    def records_of_stored(self, winners: DataFrame, keyed: DataFrame) -> DataFrame:
-        """The keyed rows that the winning stored rows were typed from."""
+    def raw_rows(self, winners: DataFrame, keyed: DataFrame) -> DataFrame:
+        """The keyed row behind each winner: the old one for a stored row or a redelivery, else the record's own."""
         on = [*self.key, "_raw_id"]
-        stored = winners.where("_stored IS NOT NULL").selectExpr(*on)
-        return keyed.join(stored, on, "left_semi").selectExpr(*self.keyed_schema.names)
+        paired = winners.where("_is_keyed").join(keyed.selectExpr(*on, "struct(*) AS _old"), on, "left")
+        is_old = "_stored IS NOT NULL OR _old._data = _data AND _old._extracted_at = _extracted_at"
+        columns = (f"IF({is_old}, _old.{name}, {name}) AS {name}" for name in self.keyed_schema.names)
+        return paired.where("_stored IS NULL OR _old IS NOT NULL").selectExpr(*columns)
 
     def records_named_by(self, winners: DataFrame, raw: DataFrame) -> DataFrame:
-        """Like `records_of_stored`, for tables in any state: by raw id alone, and keyed as the stored row is.
+        """For tables in any state: the records that winning stored rows name by raw id, keyed as those rows are.
 
         Copies are removed after the join. Of different records under one id, a row takes that of its own
         version. A record that has won itself is not taken a second time.

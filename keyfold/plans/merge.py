@@ -24,6 +24,7 @@ from keyfold.errors import DeclarationError, MissingKeyError, RunStopped
 from keyfold.operators.history import change_action
 from keyfold.operators.keys import with_key_problem
 from keyfold.operators.records import mark_loaded, select_pending
+from keyfold.operators.versions import keep_greatest
 from keyfold.operators.winners import contest_of
 from keyfold.runtime import (
     HASHED_ROW_BYTES,
@@ -182,10 +183,10 @@ class _Run:
             raw_rows = contest.winning_records(winners)
             if self.final.files and not contest.ties_on_payload:
                 if self.is_settled:
-                    named = contest.records_of_stored(winners, self.keyed.rows)
+                    raw_rows = arranged(contest.raw_rows(winners, self.keyed.rows))
                 else:
                     named = contest.records_named_by(winners, self.loose.plus(self.keyed).rows.where(~self._waits))
-                raw_rows = raw_rows.union(arranged(named))
+                    raw_rows = raw_rows.union(arranged(named))
             self._commit(contest.final_rows(winners), self.final, raw_rows, self.keyed, settles=True)
 
     def merge_touched_keys(self) -> tuple[DataFrame, DataFrame]:
@@ -210,8 +211,10 @@ class _Run:
         winners = materialize(contest.winners(candidates))
 
         final_rows = touched.others(stale_final.rows, key).union(contest.final_rows(winners))
-        raw_rows = touched.others(loaded, contest.key).union(contest.winning_records(winners))
-        raw_rows = raw_rows.union(contest.records_of_stored(winners, records))
+        raw_rows = contest.raw_rows(winners, records)
+        if not self.is_settled:
+            raw_rows = keep_greatest(raw_rows, contest.key, [F.col("_cursor"), F.col("_loaded_at")])
+        raw_rows = touched.others(loaded, contest.key).union(raw_rows)
         final_files = math.ceil((stale_final.size + self.loose.size) / self.final.usual_file_size())
         raw_files = math.ceil((stale_raw.size + self.loose.size) / self.keyed.usual_file_size())
         final_rows, raw_rows = _in_ranges(final_rows, key, final_files), _in_ranges(raw_rows, contest.key, raw_files)
