@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,27 +35,36 @@ _CLOSES = {tag: peers for peers in (("td", "th", "tr"), ("td", "th"), ("dd", "dt
 
 # Words in a class, id or role by which pages mark what is not the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Names that start like this describe a layout, as in "has-sidebar", and not the element itself.
 _LAYOUT_PREFIXES = ("has-", "no-", "with-", "without-")
+# Words by which a header says that it is the article's and not the site's.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_CHARACTER = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # What text outside the article counts for on a page that declares one, and how much of the best
 # region's text another region needs.
 _OUTSIDE_WEIGHT = 0.02
 _REGION_SHARE = 0.5
+# How many times the page's unmarked text a marked block must hold to be taken for the article's wrapper.
+_WRAPPER_FACTOR = 2
+# From this many lines of only links in a row, they are a menu.
+_MENU_LINES = 3
 
 
 def main_text(html: Column | str, sigma: float = 1.0) -> Column:
     """The article of a whole page: its blocks in page order, each trimmed and with single spaces, one per line.
 
     Character references are decoded, and `<br>` ends a block. Null, empty pages and pages of only
-    furniture give the empty text. Unclosed and stray tags are tolerated, at any depth. `sigma` is the
-    width of the smoothing, in lines.
+    furniture give the empty text. Unclosed and stray tags are tolerated, at any depth. Runs of links and
+    articles within the article, which is how HTML marks reader comments, go without being named as such.
+    `sigma` is the width of the smoothing, in lines.
     """
 
     def extract(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -88,15 +97,25 @@ def cluster_threshold(values: np.ndarray) -> float:
     return (low[best] + high[best]) / 2
 
 
+@dataclass(eq=False, slots=True)
+class _Mark:
+    """An element's claim to be furniture. A `doubtful` one, like "content-sidebar-wrap", may be `overruled`."""
+
+    kind: str
+    doubtful: bool
+    outer: "_Mark | None" = None
+    overruled: bool = False
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open block. Its `region` is the article or container that a paragraph inside it belongs to."""
+    """An open block, with its innermost `mark`. Its `region` is the container that a paragraph in it belongs to."""
 
     tag: str
     name: str = ""
     parent: "_Element | None" = None
     region: "_Element | None" = None
-    furniture: str = ""
+    mark: _Mark | None = None
     unseen: bool = False
     declared: bool = False
 
@@ -104,6 +123,7 @@ class _Element:
 class _Line(NamedTuple):
     text: str
     link_chars: int
+    only_links: bool
     tags: int
     element: _Element
 
@@ -117,20 +137,22 @@ class _LineReader(HTMLParser):
         root.region = root
         self.lines: list[_Line] = []
         self._open, self._open_tags = [root], Counter()
-        self._pieces, self._link_chars, self._tags, self._in_link = [], 0, 0, False
+        self._pieces, self._link_chars, self._tags, self._has_own_words = [], 0, 0, False
+        self._in_link = False
 
     def handle_starttag(self, tag, attrs):
-        furniture, hidden = _marks(tag, dict(attrs))
+        attributes = dict(attrs)
+        mark, hidden = self._mark_here(tag, attributes), _is_hidden(tag, attributes)
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_line()
         self._tags += 1
-        self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+        self._in_link |= tag == "a" and "href" in attributes
         if tag in _BLOCKS:
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._pop()
-            self._push(tag, dict(attrs).get("class") or "", furniture, hidden)
-        elif tag not in _VOID and (tag in _UNSEEN or furniture or hidden or self._open_tags[tag]):
-            self._push(tag, "", "", unseen=True)
+            self._push(tag, attributes.get("class") or "", mark, hidden)
+        elif tag not in _VOID and (tag in _UNSEEN or mark or hidden or self._open_tags[tag]):
+            self._push(tag, "", None, unseen=True)
 
     def handle_endtag(self, tag):
         self._tags += 1
@@ -143,7 +165,10 @@ class _LineReader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+            if self._in_link:
+                self._link_chars += len(data.strip())
+            elif not self._has_own_words:
+                self._has_own_words = bool(_WORD_CHARACTER.search(data))
 
     def parse_marked_section(self, i, report=1):
         """Treat `<![` as browsers do. Some versions of the parser raise on what follows it."""
@@ -152,8 +177,9 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if not self._open[-1].unseen:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(_Line(text, min(self._link_chars, len(text)), self._tags, self._open[-1]))
-            self._pieces, self._link_chars, self._tags = [], 0, 0
+                only_links = self._link_chars > 0 and not self._has_own_words
+                self.lines.append(_Line(text, min(self._link_chars, len(text)), only_links, self._tags, self._open[-1]))
+            self._pieces, self._link_chars, self._tags, self._has_own_words = [], 0, 0, False
 
     def close(self):
         super().close()
@@ -161,13 +187,26 @@ class _LineReader(HTMLParser):
             self._pop()
         self.end_line()
 
-    def _push(self, tag: str, name: str, furniture: str, unseen: bool) -> None:
+    def _mark_here(self, tag: str, attributes: dict[str, str | None]) -> _Mark | None:
+        """An element's mark, given where it stands. Highlighted code and the links of a sentence have none."""
+        if self._open_tags["pre"] and tag not in _BLOCKS:
+            return None
+        mark = _mark(tag, attributes)
+        if not mark and tag == "article" and self._open_tags["article"]:
+            return _Mark("comment", doubtful=True)
+        return None if mark and mark.doubtful and tag == "a" and self._open[-1].tag == "p" else mark
+
+    def _push(self, tag: str, name: str, mark: _Mark | None, unseen: bool) -> None:
         parent = self._open[-1]
-        declares = tag in ("article", "main")
+        declares, outer = tag in ("article", "main"), parent.mark
         # Some sites wrap the whole page in a form, or in a block that is named after its sidebar.
-        is_wrapper = tag == "main" or (declares and parent.furniture == "form")
-        furniture = furniture if is_wrapper else parent.furniture or furniture
-        element = _Element(tag, name, parent, None, furniture, unseen or parent.unseen, declares or parent.declared)
+        if tag == "main":
+            outer = None
+        elif declares and outer and outer.kind == "form":
+            outer = outer.outer
+        if mark:
+            mark.outer = _beyond_header(outer) if mark.kind.endswith("header") else outer
+        element = _Element(tag, name, parent, None, mark or outer, unseen or parent.unseen, declares or parent.declared)
         within_region = tag in _PROSE or tag in _TABLE or parent.region.tag == "article"
         element.region = parent.region if within_region else element
         self._open.append(element)
@@ -178,30 +217,81 @@ class _LineReader(HTMLParser):
         self._open_tags[self._open.pop().tag] -= 1
 
 
-def _marks(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """The kind of furniture that an element says it is, if any, and whether it is hidden."""
-    furniture = tag if tag in _FURNITURE else ""
+def _mark(tag: str, attributes: dict[str, str | None]) -> _Mark | None:
+    """The furniture that an element says it is. A name that also has other words leaves a doubt, as does a form."""
+    kinds, doubtful = {tag} & _FURNITURE, tag not in _FURNITURE or tag == "form"
+    if attributes and tag not in ("html", "body", "main"):
+        for key in ("class", "id", "role"):
+            for name in (attributes.get(key) or "").split():
+                words = {word.lower() for word in _NAME_WORD.findall(name)}
+                found = words & _FURNITURE_WORDS
+                is_anchor = key == "id" and tag in _HEADINGS and found != words
+                if found and not is_anchor and not name.startswith(_LAYOUT_PREFIXES):
+                    kinds |= {"article header"} if found == {"header"} and words & _ARTICLE_WORDS else found
+                    doubtful &= found != words
+    return _Mark(min(kinds), doubtful) if kinds else None
+
+
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     if not attributes or tag in ("html", "body", "main"):
-        return furniture, False
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
-    own_names = (name for name in names if not name.startswith(_LAYOUT_PREFIXES))
-    words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
-    hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    return furniture or min(words & _FURNITURE_WORDS, default=""), hidden
+        return False
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 
 
 def _lines(page: str) -> list[_Line]:
     reader = _LineReader()
     reader.feed(page)
     reader.close()
+    _overrule_wrappers(reader.lines)
     return reader.lines
 
 
+def _beyond_header(mark: _Mark | None) -> _Mark | None:
+    """The mark around a header, or any other mark itself. Nested headers count as one."""
+    return mark.outer if mark and mark.kind.endswith("header") else mark
+
+
+def _overrule_wrappers(lines: list[_Line]) -> None:
+    """Overrule the doubtful marks around most of the text, if they leave the page without a title or an article."""
+    chars, claimants = Counter(), []
+    for line in lines:
+        element = line.element
+        chars[element.mark] += len(line.text) - line.link_chars
+        if element.tag == "h1" or element.region.tag == "article":
+            if not element.mark:
+                return
+            claimants.append(_beyond_header(element.mark))
+    mark, wrappers = max(filter(None, claimants), key=chars.__getitem__, default=None), []
+    if chars[mark] > _WRAPPER_FACTOR * chars[None]:
+        while mark and mark.doubtful:
+            wrappers.append(mark)
+            mark = mark.outer
+        for wrapper in wrappers:
+            wrapper.overruled = mark is None
+
+
 def _is_furniture(line: _Line) -> bool:
     """Whether the page marks a line as furniture. The heading in an article's own header is not."""
-    element = line.element
-    is_title = element.furniture == "header" and element.declared and element.tag in _HEADINGS
-    return bool(element.furniture) and not is_title
+    element, mark = line.element, line.element.mark
+    if mark and element.tag in _HEADINGS and (element.declared or mark.kind == "article header"):
+        mark = _beyond_header(mark)
+    return bool(mark) and not mark.overruled
+
+
+def _is_byline(line: _Line) -> bool:
+    """Whether a line is part of an article's header without being its heading."""
+    return _is_furniture(line) and line.element.mark.kind == "article header"
+
+
+def _menu_lines(lines: list[_Line]) -> set[int]:
+    """The lines of only links that stand outside prose or in a run of their like. A heading may be a link."""
+    found = set()
+    is_link = [line.only_links and line.element.tag not in _HEADINGS and not _is_furniture(line) for line in lines]
+    for are_links, numbers in groupby(range(len(lines)), is_link.__getitem__):
+        if are_links:
+            run = list(numbers)
+            found.update(n for n in run if len(run) >= _MENU_LINES or lines[n].element.tag not in _PROSE | _TABLE)
+    return found
 
 
 def _content(lines: list[_Line], sigma: float) -> list[_Line]:
@@ -232,10 +322,11 @@ def _content(lines: list[_Line], sigma: float) -> list[_Line]:
             return False
         return element.region.tag == "article" or (element.tag in _PROSE and chars[number] > 0)
 
-    kept = {number for number in dense if is_selected(lines[number].element.region)}
-    kept.update(filter(belongs, range(len(lines))))
+    kept = set(filter(belongs, range(len(lines)))) - _menu_lines(lines)
+    kept.update(number for number in dense if is_selected(lines[number].element.region))
     first, last = min(kept), max(kept)
     kept.update(number for number in range(first, last) if 2 * chars[number] > len(lines[number].text))
-    if first and chars[first - 1] and lines[first - 1].element.tag == "h1" and lines[first].element.tag != "h1":
-        kept.add(first - 1)
+    above = next((number for number in reversed(range(first)) if not _is_byline(lines[number])), first)
+    if chars[above] and lines[above].element.tag == "h1" and lines[first].element.tag != "h1":
+        kept.add(above)
     return [lines[number] for number in sorted(kept)]

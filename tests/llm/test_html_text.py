@@ -41,6 +41,47 @@ CASES = {
         f'<body class="sidebar"><form><div class="has-sidebar"><article>{STORY}</article></div></form>',
         STORY_TEXT,
     ),
+    "article named after its topics": (
+        f'<article class="post tag-social comments-open">{STORY}<div class="share-bar">Share this</div></article>'
+        f'<div class="comment-list"><p>{FIRST}</p><p>{FIRST}</p><p>{SECOND}</p></div>',
+        STORY_TEXT,
+    ),
+    "wrapper named after its sidebar": (
+        f'<div class="menu-closed"><div class="content-sidebar-wrap"><div>{STORY}</div>'
+        f'<div class="sidebar"><p>{FIRST}</p></div></div></div><div>&copy; 2024 Site</div>',
+        STORY_TEXT,
+    ),
+    "page inside a form": (f"<form><div>{LINKS}</div><div>{STORY}</div></form>", STORY_TEXT),
+    "titled notice without an article": (f'<div class="cookie-banner"><h1>Cookies</h1><p>{FIRST}</p></div>', ""),
+    "titled sidebar beside a short article": (
+        f'<div class="left-sidebar"><h1>About</h1><p>{FIRST}</p></div><div><h1>Hi</h1><p>Only a few words.</p></div>',
+        "Hi\nOnly a few words.",
+    ),
+    "comments without an article": (f'<div id="comments"><article class="comment-body">{FIRST}</article></div>', ""),
+    "unmarked comments nested in the article": (
+        f"<article>{STORY}<section><article><p>{ASIDE}</p></article></section></article>",
+        STORY_TEXT,
+    ),
+    "article nested in an empty one": (f"<article><article>{STORY}</article></article>", STORY_TEXT),
+    "unmarked menus inside the article": (
+        f'<article><div><a href="/">Home</a> &gt; <a href="/news">News</a></div>{STORY}{LINKS}</article>',
+        STORY_TEXT,
+    ),
+    "links that belong to the article": (
+        f'<article><h1><a href="/1">A title</a></h1><p>{FIRST}</p><p><a href="/2">The source</a></p>'
+        '<p>See <a class="related-link" href="/3">this</a> too.</p></article>',
+        f"A title\n{FIRST}\nThe source\nSee this too.",
+    ),
+    "heading anchors and highlighted code": (
+        f'<article><h2 id="related-work">Related work</h2><p>{FIRST}</p>'
+        '<pre><code>x = 1 <span class="comment"># one</span></code></pre></article>',
+        f"Related work\n{FIRST}\nx = 1 # one",
+    ),
+    "header of a post without an article tag": (
+        '<div class="site-header"><h1>Site</h1></div><div class="entry-header"><h1>A title</h1><div>By someone</div>'
+        f'</div><div class="entry-content"><p>{FIRST}</p></div>',
+        f"A title\n{FIRST}",
+    ),
     "article header": (
         f"<article><header><h1>A title</h1><div>By someone</div></header><p>{FIRST}</p></article>",
         f"A title\n{FIRST}",
