@@ -28,6 +28,10 @@ TITLES = {
     "male": "Herr Monsieur Mr Señor Sir Sr господин κύριος".split(),
     "unknown": "Dr Prof".split(),
 }
+# The words that end a street's name.
+_STREET_TYPES = r"Avenue Ave\. Boulevard Blvd\. Drive Lane Road Rd\. Street St\.".split()
+# The kinds of the words in a person's name.
+NAME_KINDS = ("listed_name", "female_name", "male_name", "surname")
 
 
 def _any_of(*groups: list[str]) -> str:
@@ -37,9 +41,16 @@ def _any_of(*groups: list[str]) -> str:
 _TITLE = _any_of(*TITLES.values()) + r"\.?"
 _NAME = r"(?:O'|Mc|Mac)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = r"[\dA-Fa-f]"
+_GROUP = rf"{_HEX}{{1,4}}+"
 # What each kind of entity looks like. Where two match at one place, the earlier wins.
 _PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,255}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++){0,8}\.\p{L}{2,}",
+    "mac": rf"(?<!\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]{_HEX}{{2}}\b)",
+    "ipv6": (
+        rf"(?={_HEX}{{0,3}}\d)(?!(?:{_HEX}{{0,4}}+:){{8}}{_HEX})[23Ff]{_HEX}{{3}}"
+        rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})"
+    ),
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
@@ -47,18 +58,23 @@ _PATTERNS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{8,15}|\+\d{1,3}(?=(?:[ .()-]{0,2}\d){7})(?:[ .-]\(?\d{1,8}\)?){1,5}"
     ),
+    "street": rf"(?<!\d[.,:])[1-9]\d{{0,4}}(?: {_NAME}){{1,3}}? {_any_of(_STREET_TYPES)}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "person": rf"(?:{_TITLE}|{_any_of(*GIVEN_NAMES.values())})(?: {_NAME}){{1,2}}",
 }
 # A cheap look at the first characters spares most words the full patterns.
 _OPENINGS = {
     r"[\p{L}\d]": ["email"],
-    r"[\d+(]": ["ip", "card", "ssn", "phone"],
+    rf"{_HEX}{{2,4}}+[:-]": ["mac", "ipv6"],
+    r"[\d+(]": ["ip", "card", "ssn", "phone", "street"],
     r"[^\d\x00-@\[-\x7F]\p{L}*+(?:\d|\.? \p{Lu})": ["iban", "person"],
 }
 _BRANCHES = [f"(?={opening}){_any_of([_PATTERNS[kind] for kind in kinds])}" for opening, kinds in _OPENINGS.items()]
 MENTION = rf"(?<![\p{{L}}\d]){_any_of(_BRANCHES)}(?![\p{{L}}\d])"
+_CAPITALIZED = rf"(?<![\p{{L}}\d]){_NAME}(?![\p{{L}}\d])"
 
+# A street's type, which says nothing about a person and stays.
+STREET_TYPE = r" \S+$"
 # The part of a number that says nothing about a person and stays: the calling code.
 PUBLIC_PREFIX = r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d)"
 # How surnames of women end, and the ending of the same name for men.
@@ -86,17 +102,42 @@ def split_mentions(text: Column) -> Column:
     return F.flatten(F.zip_with(F.split(text, MENTION), F.regexp_extract_all(text, F.lit(MENTION), 0), pieces))
 
 
+def split_capitalized(pieces: Column) -> Column:
+    """In a text that names someone, make every other capitalized word a piece without a kind: it may name them too."""
+    unknown = F.lit(None).cast("string")
+
+    def split(piece: Column) -> Column:
+        def part(gap: Column, word: Column) -> Column:
+            return F.when(word.isNull(), piece.withField("before", gap)).otherwise(_piece(gap, word, unknown, unknown))
+
+        words = F.regexp_extract_all(piece.before, F.lit(_CAPITALIZED), 0)
+        return F.zip_with(F.split(piece.before, _CAPITALIZED), words, part)
+
+    names_someone = F.exists(pieces, lambda piece: piece.kind.isin(*NAME_KINDS))
+    return F.when(names_someone, F.flatten(F.transform(pieces, split))).otherwise(pieces)
+
+
 def canonical(kind: Column, surface: Column) -> Column:
     """The form that all mentions of one entity share: without case, spacing, calling code or feminine ending."""
     masculine = reduce(lambda name, ends: F.regexp_replace(name, ends[0] + "$", ends[1]), SURNAME_ENDINGS, surface)
     return (
         F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(surface, PUBLIC_PREFIX + r"|\D", ""))
         .when(kind == "iban", F.replace(surface, F.lit(" ")))
+        .when(kind == "mac", F.upper(F.translate(surface, ":-", "")))
+        .when(kind == "ipv6", _in_eight_groups(surface))
+        .when(kind == "street", F.lower(F.regexp_replace(surface, STREET_TYPE, "")))
         .when(kind == "surname", F.lower(masculine))
         .otherwise(F.lower(surface))
     )
 
 
+def _in_eight_groups(address: Column) -> Column:
+    """An IPv6 address in lower case, with the zero groups that `::` leaves out and without leading zeros."""
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(":")))
+    whole = F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), left_out))
+    return F.regexp_replace(whole, rf"(?<=:)0+(?={_HEX})", "")
+
+
 def _piece(before: Column, surface: Column, kind: Column, gender: Column) -> Column:
     return F.struct(before.alias("before"), surface.alias("surface"), kind.alias("kind"), gender.alias("gender"))
 

@@ -13,7 +13,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.entities import GIVEN_NAMES, MENTION, PUBLIC_PREFIX, SURNAME_ENDINGS, canonical, split_mentions
+from keyfold.llm.entities import (
+    GIVEN_NAMES,
+    MENTION,
+    NAME_KINDS,
+    PUBLIC_PREFIX,
+    STREET_TYPE,
+    SURNAME_ENDINGS,
+    canonical,
+    split_capitalized,
+    split_mentions,
+)
 from keyfold.llm.spread import salted_lookup
 from keyfold.runtime import materialize
 
@@ -27,6 +37,8 @@ _SCRIPTS = {
 _SAME_LENGTH_ATTEMPTS = 4
 _MAX_ATTEMPTS = 64
 _ENTITY = ["kind", "value"]
+# What an IPv6 group holds beyond its leading zeros.
+_SIGNIFICANT_DIGITS = r"[1-9A-Fa-f][\dA-Fa-f]*"
 
 _Draw = Callable[[Column | int, Column | int], Column]
 
@@ -34,10 +46,11 @@ _Draw = Callable[[Column | int, Column | int], Column]
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Every row with surrogates in its text, and their number as `n_replaced`.
 
-    It covers e-mail and IPv4 addresses, phone, card, social security and bank account numbers, and names
-    in Latin, Cyrillic or Greek script that start with a title or a common given name. Different entities
-    get different surrogates, and one entity the same in every spelling and document. No surrogate is a
-    real entity of the corpus, except that listed given names trade places with each other.
+    It covers e-mail, street, IP and hardware addresses, phone, card, social security and bank account
+    numbers, and names in Latin, Cyrillic or Greek script that start with a title or a common given name.
+    A word of such a name is also replaced wherever else its document has it. Different entities get
+    different surrogates, and one entity the same in every spelling and document. No surrogate is a real
+    entity of the corpus, except that listed given names trade places with each other.
 
     Null, empty and clean texts come back as they are. Repeated rows stay repeated, and other columns stay,
     except one named `n_replaced`. An empty table gives an empty result. Values derived from `key` appear
@@ -50,11 +63,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         F.struct("*").withField(text_col, F.lit("")).alias("doc"),
         split_mentions(F.col(text_col)).alias("pieces"),
     )
-    affected = materialize(affected)
-    mentions = affected.select("row", F.posexplode("pieces").alias("at", "piece"))
-    mentions = mentions.select("row", "at", "piece.kind", "piece.surface", "piece.gender")
-    mentions = mentions.where(F.col("kind").isNotNull()).withColumn("value", canonical(F.col("kind"), F.col("surface")))
-    mentions = materialize(mentions)
+    affected = materialize(affected.withColumn("pieces", split_capitalized(F.col("pieces"))))
+    mentions = materialize(_mentions(affected).withColumn("value", canonical(F.col("kind"), F.col("surface"))))
 
     replaced = salted_lookup(mentions, assign_surrogates(mentions, key), _ENTITY, ["row"])
     by_row = replaced.groupBy("row").agg(F.collect_list(F.struct("at", _rendered().alias("new"))).alias("new"))
@@ -86,6 +96,16 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"Some entities found no free surrogate in {_MAX_ATTEMPTS} draws: their kind has too few values")
 
 
+def _mentions(affected: DataFrame) -> DataFrame:
+    """The pieces that have a kind, and those that repeat a word of a name in their row, with that word's kind."""
+    pieces = affected.select("row", F.posexplode("pieces").alias("at", "piece"))
+    pieces = pieces.select("row", "at", "piece.kind", "piece.surface", "piece.gender")
+    names = pieces.where(F.col("kind").isin(*NAME_KINDS)).groupBy("row", "surface")
+    names = names.agg(F.min_by(F.struct("kind", "gender"), "at").alias("first")).select("row", "surface", "first.*")
+    words = pieces.where(F.col("kind").isNull() & (F.col("surface") != "")).drop("kind", "gender")
+    return pieces.where(F.col("kind").isNotNull()).unionByName(words.join(names, ["row", "surface"]))
+
+
 def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA256, under the SHA-256 digest of `key`."""
     block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
@@ -106,6 +126,9 @@ def _proposal(key: str, attempt: int) -> Column:
     return (
         F.when(kind == "email", _email(value, draw, extra))
         .when(kind == "ip", _address(value, draw, any_length=extra > 0))
+        .when(kind == "ipv6", _hex_groups(value, draw))
+        .when(kind == "mac", F.upper(F.substring("seed", 1, 12)))
+        .when(kind == "street", _street(value, draw, extra))
         .when(kind == "card", _with_luhn_digit(F.concat(F.left(value, F.lit(1)), digits(F.length(value) - 2))))
         .when(kind == "iban", _with_iban_check(F.left(value, F.lit(2)), digits(F.length(value) - 4)))
         .when(kind.isin("phone", "ssn"), F.concat((2 + draw(0, 7)).cast("string"), digits(F.length(value) - 1)))
@@ -125,17 +148,38 @@ def _letter(at: Column, draw: _Draw, consonants: str, vowels: str) -> Column:
     return F.substr(alphabet, draw(at, F.length(alphabet)) + 1, F.lit(1))
 
 
-def _email(value: Column, draw: _Draw, extra: int) -> Column:
-    """Other letters and digits in the same places. Marks and the top-level domain stay."""
+def _respelled(text: Column, draw: _Draw) -> Column:
+    """Other letters and digits in the same places. Marks stay."""
 
     def replaced(character: Column, at: Column) -> Column:
         letter = _by_script(character, lambda consonants, vowels, *_: _letter(at, draw, consonants, vowels))
         digit = F.when(character.rlike(r"\d"), draw(at, 10).cast("string"))
         return digit.when(character.rlike(r"\p{L}"), letter).otherwise(character)
 
+    return F.array_join(F.transform(F.split(text, ""), replaced), "")
+
+
+def _email(value: Column, draw: _Draw, extra: int) -> Column:
+    """An address of the same shape under the same top-level domain."""
     private = F.concat(F.lit("0" * extra), F.regexp_replace(value, r"\.[^.]*$", ""))
-    top_level = F.regexp_extract(value, r"\.[^.]*$", 0)
-    return F.concat(F.array_join(F.transform(F.split(private, ""), replaced), ""), top_level)
+    return F.concat(_respelled(private, draw), F.regexp_extract(value, r"\.[^.]*$", 0))
+
+
+def _street(value: Column, draw: _Draw, extra: int) -> Column:
+    """A house number, which does not start with 0, and a street's name of the same shape."""
+    rest = F.concat(F.lit("0" * extra), F.substr(value, F.lit(2)))
+    return F.concat((1 + draw(-1, 9)).cast("string"), _respelled(rest, draw))
+
+
+def _hex_groups(value: Column, draw: _Draw) -> Column:
+    """Other groups of the same lengths. Zero groups stay, so every short spelling fits, as does the first digit."""
+
+    def group(old: Column, at: Column) -> Column:
+        least = F.pow(16, F.length(old) - 1).cast("int")
+        return F.when(old == "0", old).otherwise(F.lower(F.hex(least + draw(at, 15 * least))))
+
+    drawn = F.array_join(F.transform(F.split(value, ":"), group), ":")
+    return F.overlay(drawn, F.left(value, F.lit(1)), 1)
 
 
 def _address(value: Column, draw: _Draw, any_length: bool) -> Column:
@@ -183,9 +227,14 @@ def _traded_names(key: str) -> Column:
 def _rendered() -> Column:
     """A mention's `surrogate`, written the way its `surface` is."""
     kind, surface, surrogate = F.col("kind"), F.col("surface"), F.col("surrogate")
-    marks = F.split(F.regexp_replace(surface, PUBLIC_PREFIX, ""), r"[A-Z\d]")
-    filled = F.zip_with(marks, F.split(surrogate, ""), lambda mark, character: F.concat_ws("", mark, character))
-    number = F.concat(F.regexp_extract(surface, PUBLIC_PREFIX, 0), F.array_join(filled, ""))
+
+    def filled(marks: Column, parts: Column) -> Column:
+        return F.array_join(F.zip_with(marks, parts, lambda mark, part: F.concat_ws("", mark, part)), "")
+
+    characters = filled(F.split(F.regexp_replace(surface, PUBLIC_PREFIX, ""), r"[A-Za-z\d]"), F.split(surrogate, ""))
+    number = F.concat(F.regexp_extract(surface, PUBLIC_PREFIX, 0), characters)
+    groups = F.regexp_extract_all(surrogate, F.lit(_SIGNIFICANT_DIGITS), 0)
+    in_hex = F.when(kind == "mac", characters).otherwise(filled(F.split(surface, _SIGNIFICANT_DIGITS), groups))
 
     def cased(old: Column, new: Column) -> Column:
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
@@ -193,6 +242,8 @@ def _rendered() -> Column:
     feminine = reduce(lambda name, ends: F.regexp_replace(name, ends[1] + "$", ends[0]), SURNAME_ENDINGS, surrogate)
     return (
         F.when(kind.isin("phone", "card", "ssn", "iban"), number)
+        .when(kind.isin("mac", "ipv6"), cased(surface, F.lower(in_hex)))
+        .when(kind == "street", F.concat(F.initcap(surrogate), F.regexp_extract(surface, STREET_TYPE, 0)))
         .when(kind == "email", F.array_join(F.zip_with(F.split(surface, ""), F.split(surrogate, ""), cased), ""))
         .when((kind == "surname") & (F.col("gender") == "female"), F.initcap(feminine))
         .otherwise(F.initcap(surrogate))
@@ -200,10 +251,8 @@ def _rendered() -> Column:
 
 
 def _joined(pieces: Column, replacements: Column) -> Column:
-    """The text of `pieces`, in which the surfaces that have a kind give way to structs of `at` and `new`."""
-
-    def staying(piece: Column, at: Column) -> Column:
-        return F.when(piece.kind.isNull(), F.struct(at.alias("at"), piece.surface.alias("new")))
-
-    surfaces = F.sort_array(F.concat(F.array_compact(F.transform(pieces, staying)), replacements)).new
+    """The text of `pieces`, in which some surfaces give way to structs of `at` and `new`."""
+    originals = F.map_from_arrays(F.sequence(F.lit(0), F.size(pieces) - 1), pieces.surface)
+    chosen = F.map_zip_with(originals, F.map_from_entries(replacements), lambda _, old, new: F.coalesce(new, old))
+    surfaces = F.sort_array(F.map_entries(chosen)).value
     return F.array_join(F.zip_with(pieces.before, surfaces, lambda before, surface: F.concat(before, surface)), "")

@@ -1,4 +1,5 @@
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -17,9 +18,16 @@ TEXTS = {
     "latin": "Jane Quill|Ms. Quill|Dr. Peter Quill|Mrs. Zelda Marsh|Mr. Bilbo Marsh",
     "cyrillic": "Иван Петров|Ольга Петрова",
     "greek": "Νίκος Παπαδόπουλος|Ελένη Παπαδόπουλου",
+    "bare": "Quill left.|Mrs. Zelda Quill|Then Zelda met Quill's aunt in Quillon.|Ольга Петрова|Петрова|Marsh",
+    "mac": "00:1A:2B:3C:4D:5E|00-1a-2b-3c-4d-5e|00:1a:2b:3c:4d:5f",
+    "ipv6": "2001:db8::8a2e:370:7334|2001:0DB8:0000:0000:0000:8A2E:0370:7334|2001:db8:8a2e::370:7334|fe80::1",
+    "street": "221 Old Quarry Street|221 Old Quarry St.|9 Mill Lane",
     "long": f"{prose(0, 30_000)} 203.0.113.25!! 4111111111111111 a.1@b.org.",
 }
-NEAR_MISSES = "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab4111111111111111, Ha Ha"
+NEAR_MISSES = (
+    "Version 1.2.3.4.5 of 2024-01-15, 999.1.1.1, ab4111111111111111, Ha Ha, Quill, face::add at 12:30:45, "
+    "aa:bb:cc:dd:ee:ff:00:11, 2001:1:2:3:4:5:6:7:8, 3 miles down the Road"
+)
 CLEAN = [*ODD_TEXTS, prose(1, 5000), NEAR_MISSES, "a." * 50_000]
 
 
@@ -76,6 +84,30 @@ def test_names_keep_gender_script_and_family(replaced):
     assert nikos[0] in GIVEN_NAMES["Greek", "male"] and eleni[1] == nikos[1].removesuffix("ος") + "ου"
 
 
+def test_the_words_of_a_name_are_replaced_throughout_its_document_only(replaced):
+    before, full, after, olga, petrova, stranger = parts(replaced, "bare")
+    _, given, surname = full.split()
+    assert (given, surname) == (parts(replaced, "latin")[3].split()[1], parts(replaced, "latin")[0].split()[1])
+    assert (before, after) == (f"{surname} left.", f"Then {given} met {surname}'s aunt in Quillon.")
+    assert petrova == olga.split()[1] != "Петрова" and stranger == "Marsh"
+
+
+def test_network_addresses_stay_valid_and_equal_in_every_spelling(replaced):
+    colons, dashes, other = parts(replaced, "mac")
+    assert re.fullmatch(r"([\dA-F]{2}:){5}[\dA-F]{2}", colons) and colons not in TEXTS["mac"]
+    assert colons.lower().replace(":", "-") == dashes != other.replace(":", "-")
+    old, new = TEXTS["ipv6"].split("|"), parts(replaced, "ipv6")
+    assert [re.sub(r"\w", "x", part) for part in new] == [re.sub(r"\w", "x", part) for part in old]
+    short, full, shifted, local = map(IPv6Address, new)
+    assert short == full != shifted and not {short, shifted, local} & set(map(IPv6Address, old))
+
+
+def test_streets_keep_their_shape_and_type(replaced):
+    full, short, other = parts(replaced, "street")
+    assert re.fullmatch(r"[1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{5} Street", full) and "Quarry" not in full
+    assert short == full.replace("Street", "St.") and re.fullmatch(r"[1-9] (?!Mill)[A-Z][a-z]{3} Lane", other)
+
+
 def test_clean_texts_and_repeated_rows_come_back_as_they_were(replaced):
     assert sorted((row["doc_id"], row["text"]) for row in replaced if not row["n_replaced"]) == list(
         enumerate(CLEAN, len(TEXTS))
