@@ -51,6 +51,14 @@ def dealt(groups: int | Column, *by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*by), F.lit(groups)).cast("int")
 
 
+def row_digest() -> Column:
+    """A digest of all of a row's columns, by which a plan made without the texts finds its rows again."""
+    # By default JSON cuts times to milliseconds, and rows that differ only beyond those would become copies.
+    whole_time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": whole_time + "XXX", "timestampNTZFormat": whole_time}
+    return F.unhex(F.sha2(F.to_json(F.struct("*"), formats), 256))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join on equally named columns in which null matches null."""
     theirs = {key: f"_right_{key}" for key in keys}

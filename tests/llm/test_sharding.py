@@ -59,6 +59,14 @@ def test_repeated_rows_null_ids_and_clashing_columns_keep_their_rows_and_order(s
     assert {row["size"] for row in placed} == {"extra"}
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_that_differ_by_a_microsecond_do_not_become_copies(spark, kind):
+    times = spark.range(3).select(F.timestamp_micros("id").cast(kind).alias("fetched_at"))
+    docs = times.selectExpr("1L AS doc_id", "'same' AS text", "fetched_at")
+    placed = dicts(shard_documents(docs, ["text"], shards=1))
+    assert sorted(row["fetched_at"].microsecond for row in placed) == [0, 1, 2]
+
+
 def test_an_empty_table_and_bad_options(spark):
     assert assign_shards(documents(spark, []), ["n_chars"], shards=2).collect() == []
     with pytest.raises(ValueError):
