@@ -53,6 +53,7 @@ def assign_shards(
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
         F.struct(F.col(id_col), *carry).alias("carried"),
         F.struct(*(key.alias(f"key_{number}") for number, key in enumerate([*order, F.col(id_col)]))).alias("order"),
         (F.length(utf8(text_col)).cast("long") + 1).alias("size"),
@@ -101,7 +102,7 @@ def _as_points(rows: DataFrame, axes: Sequence[str], heaviest: float, most_heavy
     """Replace the axes by a `point` and a `tie`, which the rows of equal texts share unless they are too heavy."""
     heavy = rows.groupBy("content").agg((F.sum("size") > heaviest).alias("heavy")).where("heavy")
     marked = rows.join(broadcast_if_small(heavy, most_heavy_groups * HASHED_ROW_BYTES), "content", "left")
-    own_tie = dealt(1 << 30, "order").cast("long") * 256 + dealt(256, "row")
+    own_tie = dealt(1 << 30, "id").cast("long") * 256 + dealt(256, "row")
     marked = marked.withColumn("tie", F.when(F.col("heavy"), own_tie).otherwise(F.pmod("content", F.lit(1 << 38))))
     together = Window.partitionBy("content", F.when(F.col("heavy"), F.col("row")))
     return marked.withColumn("point", F.array(*(F.min(axis).over(together) for axis in axes))).drop("heavy", *axes)

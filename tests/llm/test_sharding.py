@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyfold.llm.sharding import assign_shards, shard_documents
 from keyfold.llm.spread import salted_lookup, with_total_before
 from keyfold.runtime import small_frame
-from tests.llm.helpers import ODD_TEXTS, dicts, documents, prose, with_clashing_columns
+from tests.llm.helpers import ODD_TEXTS, by_id, dicts, documents, prose, with_clashing_columns
 
 
 def shard_sizes(manifest):
@@ -67,6 +67,12 @@ def test_rows_that_differ_by_a_microsecond_do_not_become_copies(spark, kind):
     assert sorted(row["fetched_at"].microsecond for row in placed) == [0, 1, 2]
 
 
+def test_the_order_of_slots_does_not_decide_the_shards_of_a_heavy_group(spark):
+    docs = documents(spark, ["same"] * 40)
+    rising, falling = (assign_shards(docs, ["n_chars"], shards=2, order=[sign * F.col("doc_id")]) for sign in (1, -1))
+    assert by_id(rising, "shard") == by_id(falling, "shard")
+
+
 def test_an_empty_table_and_bad_options(spark):
     assert assign_shards(documents(spark, []), ["n_chars"], shards=2).collect() == []
     with pytest.raises(ValueError):
