@@ -35,7 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats included, a `shard` and a `slot`. Slots keep the order in which rows are stored."""
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    # Spark pads file numbers to five digits only, so a longer name is a later file.
+    file = F.input_file_name()
+    stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return sharding.shard_documents(docs, queries.SHARD_DIMENSIONS, shards=queries.SHARDS, order=stored_order)
 
 

@@ -46,7 +46,8 @@ def assign_shards(
     Numbers and times are dimensions by value and other columns by hash; nulls lie at the low end, and
     ties are cut by a hash of the text. Equal texts stay together unless they would unbalance a shard.
     Repeated rows and rows without an id get a slot each. Other columns are ignored. With few rows some
-    shards stay empty, and an empty table gives an empty manifest.
+    shards stay empty, and an empty table gives an empty manifest. Reruns agree in any partitioning; only
+    rows that are equal in id, text, dimensions and `order` can trade places.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either a positive shards or a positive target_bytes")
@@ -99,13 +100,20 @@ def _scaled(axis: str, low: float | None, high: float | None) -> Column:
 
 
 def _as_points(rows: DataFrame, axes: Sequence[str], heaviest: float, most_heavy_groups: int) -> DataFrame:
-    """Replace the axes by a `point` and a `tie`, which the rows of equal texts share unless they are too heavy."""
-    heavy = rows.groupBy("content").agg((F.sum("size") > heaviest).alias("heavy")).where("heavy")
-    marked = rows.join(broadcast_if_small(heavy, most_heavy_groups * HASHED_ROW_BYTES), "content", "left")
-    own_tie = dealt(1 << 30, "id").cast("long") * 256 + dealt(256, "row")
-    marked = marked.withColumn("tie", F.when(F.col("heavy"), own_tie).otherwise(F.pmod("content", F.lit(1 << 38))))
-    together = Window.partitionBy("content", F.when(F.col("heavy"), F.col("row")))
-    return marked.withColumn("point", F.array(*(F.min(axis).over(together) for axis in axes))).drop("heavy", *axes)
+    """Replace the axes by a `point` and a `tie`, which the rows of equal texts share unless they are too heavy.
+
+    The rows of a heavy group are numbered by their values, so a cut can fall between any two, alike in every run.
+    """
+    groups = rows.groupBy("content").agg(F.sum("size").alias("size"))
+    heavy = materialize(groups.where(F.col("size") > heaviest).select("content"))
+    contents = broadcast_if_small(heavy, most_heavy_groups * HASHED_ROW_BYTES)
+    corner = {axis: F.min(axis).over(Window.partitionBy("content")) for axis in axes}
+    points = rows.join(contents, "content", "left_anti").withColumns(corner | {"copy": F.lit(0)})
+    if not heavy.isEmpty():
+        copies, order = rows.join(contents, "content", "left_semi"), ["id", *axes, "order", "row"]
+        points = points.unionByName(with_total_before(copies, "copy", F.lit(1), order, ["content"], most_heavy_groups))
+    tie = (F.pmod("content", F.lit(2**38)) + F.col("copy")) % 2**38
+    return points.withColumns({"point": F.array(*axes), "tie": tie}).drop("copy", *axes)
 
 
 def _grow_tree(points: DataFrame, shards: int) -> DataFrame:

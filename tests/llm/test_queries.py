@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -151,6 +152,15 @@ def test_each_stage_of_the_pipeline_takes_effect_on_what_the_one_before_kept(spa
         assert all(doc_id in upcoming for _, doc_id in slots)
 
 
+def test_slots_keep_the_stored_order_where_file_numbers_outgrow_their_padding(spark, tmp_path):
+    for doc_id in (99_999, 100_000):
+        row = {"doc_id": doc_id, "text": "same", "lang": "en", "source": "web", "n_chars": 4}
+        longest = row | {"doc_id": -doc_id, "text": prose(doc_id, 50)}
+        pq.write_table(pa.Table.from_pylist([row, longest]), tmp_path / f"part-{doc_id:05}-c000.parquet")
+    slots = by_id(corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path)), str(tmp_path)), "slot")
+    assert slots[99_999] < slots[100_000]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path, documents(spark, []), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -73,6 +73,15 @@ def test_the_order_of_slots_does_not_decide_the_shards_of_a_heavy_group(spark):
     assert by_id(rising, "shard") == by_id(falling, "shard")
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_row_are_cut_evenly_and_alike_in_any_partitioning(spark, doc_id):
+    docs = spark.range(2000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("same").alias("text"), "id")
+    options = {"shards": 4, "order": [F.col("id")], "carry": [F.col("id")]}
+    for partitions in (2, 5):
+        manifest = dicts(assign_shards(docs.repartition(partitions), ["text"], **options))
+        assert {row["id"]: (row["shard"], row["slot"]) for row in manifest} == {n: divmod(n, 500) for n in range(2000)}
+
+
 def test_an_empty_table_and_bad_options(spark):
     assert assign_shards(documents(spark, []), ["n_chars"], shards=2).collect() == []
     with pytest.raises(ValueError):
