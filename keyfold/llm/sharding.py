@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from keyfold.llm.arrays import run_offsets
-from keyfold.llm.spread import dealt, row_digest, utf8, with_total_before
+from keyfold.llm.spread import row_digest, utf8, with_documents, with_total_before
 from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, materialize
 
 # Equal texts stay in one shard while they weigh no more than this share of one, or than the largest document.
@@ -79,10 +79,9 @@ def shard_documents(docs: DataFrame, dimensions: Sequence[str], **options) -> Da
     Options and edge cases are those of `assign_shards`. Input columns named `shard` or `slot` are replaced.
     """
     docs = docs.drop("shard", "slot")
-    identity = row_digest().alias("_identity")
-    manifest = assign_shards(docs, dimensions, carry=[identity], **options).select("_identity", "shard", "slot")
-    distinct = docs.select(identity, F.struct("*").alias("doc")).dropDuplicates(["_identity"])
-    return distinct.join(manifest, "_identity").select("doc.*", "shard", "slot").orderBy("shard", "slot")
+    manifest = assign_shards(docs, dimensions, carry=[row_digest().alias("_identity")], **options)
+    placed = with_documents(manifest.select("_identity", "shard", "slot"), docs, "_identity")
+    return placed.select("doc.*", "shard", "slot").orderBy("shard", "slot")
 
 
 def _coordinate(docs: DataFrame, dimension: str) -> Column:

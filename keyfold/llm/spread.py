@@ -14,6 +14,8 @@ from keyfold.runtime import HASHED_ROW_BYTES, broadcast_if_small, materialize
 
 # What a row counts for in a slice beyond its text, which bounds the rows in a slice of very short texts.
 _ROW_BYTES = 256
+# An id or a digest that more rows than this share is hot, and is not left to the task that its hash names.
+HOT_ROWS = 64
 
 
 def utf8(text: Column | str) -> Column:
@@ -76,6 +78,27 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_b
     return join_on(salted, copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of a short `key`, null too, that over `HOT_ROWS` rows share, ready to join; `None` if none is."""
+    hot = materialize(rows.groupBy(key).count().where(F.col("count") > HOT_ROWS).select(key))
+    count = hot.count()
+    return broadcast_if_small(hot, count * 2 * HASHED_ROW_BYTES) if count else None
+
+
+def with_documents(plan: DataFrame, docs: DataFrame, digest_col: str) -> DataFrame:
+    """Add to each row of a `plan` the struct `doc`: the row of `docs` whose `row_digest` it holds.
+
+    Repeated rows share their digest. A hot one is salted by the plan's other columns, so many tasks deliver it.
+    """
+    docs = docs.select(row_digest().alias(digest_col), F.struct("*").alias("doc"))
+    hot, key = hot_keys(plan, digest_col), [digest_col]
+    if hot is None:
+        return docs.dropDuplicates(key).join(plan, key)
+    usual, repeated = (docs.join(hot, key, how).dropDuplicates(key) for how in ("left_anti", "left_semi"))
+    salted = salted_lookup(plan.join(hot, key, "left_semi"), repeated, key, plan.columns)
+    return usual.join(plan.join(hot, key, "left_anti"), key).unionByName(salted)
+
+
 def with_total_before(
     rows: DataFrame, name: str, weight: Column, order: Sequence[Column | str], by: Sequence[str] = (), groups: int = 1
 ) -> DataFrame:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm.sharding import assign_shards, shard_documents
-from keyfold.llm.spread import salted_lookup, with_total_before
-from keyfold.runtime import small_frame
+from keyfold.llm.spread import row_digest, salted_lookup, with_documents, with_total_before
+from keyfold.runtime import materialize, small_frame
 from tests.llm.helpers import ODD_TEXTS, by_id, dicts, documents, prose, with_clashing_columns
 
 
@@ -88,6 +88,18 @@ def test_an_empty_table_and_bad_options(spark):
         assign_shards(documents(spark, []), ["n_chars"], shards=2, target_bytes=10)
 
 
+def test_a_row_that_fills_most_of_a_plan_is_delivered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ids = [7] * 900 + list(range(100, 200))
+    docs = with_clashing_columns(documents(spark, [f"text {n}" for n in ids], ids))
+    plan = materialize(docs.select(row_digest().alias("digest"), "doc_id", F.monotonically_increasing_id().alias("at")))
+    delivered = dicts(with_documents(plan, docs, "digest").select("doc_id", "doc.text", F.spark_partition_id()))
+    doc_ids, texts, tasks = zip(*(row.values() for row in delivered), strict=True)
+    assert sorted(doc_ids) == ids and list(texts) == [f"text {n}" for n in doc_ids]
+    assert max(Counter(tasks).values()) < 300
+
+
 def test_running_totals_and_lookups_span_a_hot_and_a_null_key(spark):
     rows = spark.range(3000).selectExpr("id", "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN 'rare' ELSE 'hot' END AS key")
     summed = with_total_before(rows, "total", F.col("id"), ["id"], ["key"], 3)
