@@ -40,10 +40,12 @@ from keyfold.llm.arrays import (
     run_offsets,
     scramble,
 )
-from keyfold.llm.spread import dealt, group_count, utf8
+from keyfold.llm.spread import dealt, group_count, hot_keys, join_on, utf8
 from keyfold.llm.suffixes import sort_suffixes
 
 _LAST_ID = np.iinfo(np.int64).max
+# What a row counts for in a block beyond its text, which bounds the rows in a block of empty texts.
+_ROW_BYTES = 8
 # Bytes that are hashed or suffix-sorted at a time. Both take some dozen bytes of memory for each.
 _STEP_BYTES = 1 << 17
 # Pieces are most of what is shuffled, and Spark's own codec does little for short, unrelated strings.
@@ -72,17 +74,18 @@ def remove_repeats(
     Strings are judged on the input and never cross documents. A null text is empty, and texts shorter
     than `min_length` stay whole. Repeats within a document, or between rows of one id, stay. A null id
     comes after all others. Other columns are ignored, and an empty table gives an empty result. A task
-    needs about twenty times `block_bytes`, or its longest text, of memory.
+    needs about twenty times `block_bytes`, or its longest text, of memory, however many rows share an id.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     parts = group_count(docs.sparkSession, total, block_bytes)
     search = _Search(min_length, parts, crowd=max(64, total // parts // (4 * min_length)))
+    texts = deal_into_blocks(texts, parts)
 
     def blocks():
-        return texts.select("*", dealt(parts, "doc_id").alias("block")).toDF("doc_id", "text", "block").groupBy("block")
+        return texts.toDF(*texts.columns).groupBy("block")
 
     def in_shards(step: Callable, messages: DataFrame, schema: str) -> DataFrame:
         return messages.groupBy("shard").applyInArrow(lambda key, rows: step(key, rows), schema)
@@ -99,17 +102,36 @@ def remove_repeats(
     return in_blocks(search.cut_out, repeats, result).withColumnRenamed("doc_id", id_col)
 
 
+def deal_into_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """Give rows of `doc_id` and `text` their `block`, and the number of `copies` that each stands for.
+
+    The id decides the block, unless it is hot. Then the text does, and equal rows are folded into at most
+    one for each block.
+    """
+    by_id = texts.withColumns({"copies": F.lit(1).cast("long"), "block": dealt(blocks, "doc_id")})
+    hot = hot_keys(texts, "doc_id")
+    if hot is None:
+        return by_id
+    rows, turn = F.col("count"), F.col("turn")
+    folded = join_on(texts, hot, ["doc_id"], "left_semi").groupBy("doc_id", "text").count()
+    folded = folded.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(rows, F.lit(blocks)) - 1)))
+    copies = F.call_function("div", rows - turn + blocks - 1, F.lit(blocks))
+    block = ((dealt(blocks, "doc_id", "text") + turn) % blocks).cast("int")
+    return join_on(by_id, hot, ["doc_id"], "left_anti").union(folded.select("doc_id", "text", copies, block))
+
+
 class _Block(NamedTuple):
     """A block's texts end to end, in an order that every pass over the block finds again."""
 
     ids: pa.Array
+    copies: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, docs: pa.Table) -> "_Block":
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return cls(docs["doc_id"].combine_chunks(), *flatten(docs["text"]))
+        return cls(docs["doc_id"].combine_chunks(), docs["copies"].to_numpy(), *flatten(docs["text"]))
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
@@ -215,7 +237,7 @@ class _Search:
         removed = np.bincount(rows, ends - starts, len(sizes)).astype(np.int64)
         kept = as_binary(block.data[stays], offsets_of(sizes - removed)).cast(pa.binary())
         columns = [block.ids, sizes, lists_by_row(rows, spans, len(sizes)), kept]
-        return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"])
+        return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"]).take(owners(offsets_of(block.copies)))
 
     def _earliest_ids(self, texts: pa.Array, ids: np.ndarray) -> np.ndarray:
         """For each window of each text, the least id among the texts that hold it."""

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from keyfold.llm.repeats import remove_repeats
+from keyfold.llm.repeats import deal_into_blocks, remove_repeats
 from keyfold.llm.suffixes import sort_suffixes
 from tests.llm.brute_force import without_repeats
 from tests.llm.helpers import ODD_TEXTS, dicts, documents, prose, with_clashing_columns
@@ -62,3 +62,15 @@ def test_rows_of_one_id_do_not_cut_each_other_and_null_ids_come_last(spark):
 def test_tables_without_text(spark):
     assert_exact(documents(spark, []))
     assert_exact(documents(spark, [None, ""]))
+
+
+def test_rows_without_an_id_and_repeats_of_one_row_are_spread_over_all_blocks(spark):
+    passage = prose("shared", 20)
+    rows = [(n, f"{prose(n, 15)} {passage * (n % 2)}") for n in range(200)]
+    rows += [(None, f"{prose(-n, 15)} {passage * (n % 2)}") for n in range(100, 300)]
+    rows += [(50, f"{prose(60, 15)} {passage}")] * 203
+    docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+
+    blocks = dicts(deal_into_blocks(docs.select("doc_id", "text"), 8).groupBy("block").sum("copies"))
+    assert len(blocks) == 8 and max(block["sum(copies)"] for block in blocks) < len(rows) / 5
+    assert_exact(docs)
