@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.llm.arrays import expand
-from keyfold.llm.spread import dealt
+from keyfold.llm.spread import dealt, hot_keys
 
 _BUCKET_SIZE = 512
 _MIN_BUCKET_SIZE = 32
@@ -68,14 +68,16 @@ def top_inner_products(
 
     def to_tasks(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        return rows.select("*", dealt(own_count, "id").alias(own), every.alias(other)).groupBy("shard", "block")
+        placed = rows.select("*", dealt(own_count, "id", "vector").alias(own), every.alias(other))
+        return placed.groupBy("shard", "block")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         lengths = [pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (block, shard)]
         best = retrieve(_vectors(block, max(lengths)), _vectors(shard, max(lengths)), k, exclude_self)
         return best.as_table()
 
-    queries, candidates = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")), usable(candidates)
+    queries = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    candidates = without_spare_copies(usable(candidates), k)
     blocks, shards = parts(queries), max(parts(candidates), 2 * queries.sparkSession.sparkContext.defaultParallelism)
     tasks = to_tasks(queries, "block", blocks, "shard", shards)
     tasks = tasks.cogroup(to_tasks(candidates, "shard", shards, "block", blocks))
@@ -84,6 +86,16 @@ def top_inner_products(
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
+def without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Keep `k` of the rows that are equal in a hot `id` and in `vector`. More cannot rank, and would crowd a task."""
+    hot = hot_keys(candidates, "id")
+    if hot is None:
+        return candidates
+    folded = candidates.join(hot, "id", "left_semi").groupBy("id", "vector").count()
+    copies = F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int")))
+    return candidates.join(hot, "id", "left_anti").union(folded.select("id", copies))
+
+
 class Vectors(NamedTuple):
     """Integer vectors with their ids and lengths."""
 

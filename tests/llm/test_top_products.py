@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from keyfold.llm.top_products import Vectors, quantize, retrieve, top_inner_products
+from keyfold.llm.top_products import Vectors, quantize, retrieve, top_inner_products, without_spare_copies
 from keyfold.runtime import small_frame
 from tests.llm.helpers import by_id, dicts, with_clashing_columns
 
@@ -48,6 +48,14 @@ def test_many_blocks_and_shards_with_copies_and_odd_vectors(spark):
     assert sorted(tuple(row.values()) for row in dicts(found)) == list(brute_force(rows[250:], rows + rows[:5], 10))
 
 
+def test_a_row_that_fills_half_the_table_is_ranked_as_often_as_places_allow(spark):
+    distinct = list(enumerate(sample("varied lengths", 200).tolist()))
+    rows = distinct + [(7, [900] * 12)] * 300 + [(7, vector[::-1]) for _, vector in distinct[:100]]
+    assert without_spare_copies(vectors(spark, rows).toDF("id", "vector"), 10).count() == 310
+    found = top_inner_products(vectors(spark, distinct[:20]), vectors(spark, rows), 10)
+    assert sorted(tuple(row.values()) for row in dicts(found)) == list(brute_force(distinct[:20], rows, 10))
+
+
 def test_fewer_candidates_than_asked_for_and_none(spark):
     two, none = vectors(spark, [(1, [1, 2]), (2, [-3, 1])]), vectors(spark, [])
     assert sorted(map(tuple, top_inner_products(two, two).collect())) == [(1, 1, 2, -1), (2, 1, 1, -1)]
