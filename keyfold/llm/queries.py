@@ -57,7 +57,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets' spans, and the counts and a digest of those that the fixed patterns find."""
+    """Per document: its secrets' spans, and the counts and a digest of the fixed patterns' whole matches."""
     docs = load(spark, data_dir, "documents")
 
     def count(kind: str) -> Column:
@@ -66,7 +66,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return scan_secrets(docs, fit_tagger(planted_examples(docs))).select(
+    return scan_secrets(docs, fit_tagger(planted_examples(docs)), whole_matches=True).select(
         "doc_id",
         *map(count, BASE_PATTERNS),
         F.sha2(listed(F.filter("secrets", lambda span: span.kind != TAGGED)), 256).alias("base_sha256"),

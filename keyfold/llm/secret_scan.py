@@ -63,16 +63,18 @@ def fit_tagger(examples: DataFrame, max_examples: int = 4000) -> SecretTagger:
     return SecretTagger(lexicon, *fit_chain(features, tags, tokens.offsets, feature_count))
 
 
-def secret_spans(spark: SparkSession, tagger: SecretTagger, text: Column | str) -> Column:
+def secret_spans(spark: SparkSession, tagger: SecretTagger, text: Column | str, whole_matches: bool = False) -> Column:
     """The secrets in a whole text, as an array of `kind`, `start` and `end` (code points, end exclusive).
 
     A kind is one of `BASE_PATTERNS`, whose matches are leftmost and do not overlap within a kind, or
     `tagged` for the model's. Spans are ordered by start and then by kind. Null and empty texts have none.
+
+    An assignment's span is its value. With `whole_matches` it is all that the pattern matched, from the name on.
     """
     shared = spark.sparkContext.broadcast(tuple(tagger))
 
     def scan(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        found = [*_base_spans(data, offsets), _tagged_spans(data, offsets, SecretTagger(*shared.value))]
+        found = [*_base_spans(data, offsets, whole_matches), _tagged_spans(data, offsets, SecretTagger(*shared.value))]
         spans, kinds = np.concatenate(found), np.repeat(np.arange(len(found)), [len(some) for some in found])
         order = np.argsort(spans[:, 0], kind="stable")
         rows, characters = np.searchsorted(offsets, spans[order, 0], "right") - 1, _character_starts(data)
@@ -83,9 +85,11 @@ def secret_spans(spark: SparkSession, tagger: SecretTagger, text: Column | str)
     return map_texts(text, scan, "array<struct<kind: string, start: long, end: long>>", 1 << 19)
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger, text_col: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: SecretTagger, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Every row, repeated ones too, with its `secret_spans` as `secrets`, in place of any column of that name."""
-    return docs.withColumn("secrets", secret_spans(docs.sparkSession, tagger, text_col))
+    return docs.withColumn("secrets", secret_spans(docs.sparkSession, tagger, text_col, whole_matches))
 
 
 def _tagged_spans(data: np.ndarray, offsets: np.ndarray, tagger: SecretTagger) -> np.ndarray:
@@ -99,15 +103,16 @@ def _tagged_spans(data: np.ndarray, offsets: np.ndarray, tagger: SecretTagger) -
     return np.column_stack((tokens.starts[tags == BEGIN], tokens.ends[closes]))
 
 
-def _base_spans(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+def _base_spans(data: np.ndarray, offsets: np.ndarray, whole_matches: bool) -> list[np.ndarray]:
     """The byte ranges of each base kind. Arrow finds the texts that match at all, which is faster than `re`."""
     texts, found = as_binary(data, offsets), []
     for pattern, least in BASE_PATTERNS.values():
         rows = np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
         compiled = re.compile(pattern.encode())
         matches = (match for row in rows for match in compiled.finditer(data, offsets[row], offsets[row + 1]))
-        spans = np.array([match.span(compiled.groups) for match in matches], np.int64).reshape(-1, 2)
-        found.append(spans[spans[:, 1] - spans[:, 0] >= least])
+        secret = compiled.groups
+        kept = (match for match in matches if match.end(secret) - match.start(secret) >= least)
+        found.append(np.array([match.span(0 if whole_matches else secret) for match in kept], np.int64).reshape(-1, 2))
     return found
 
 

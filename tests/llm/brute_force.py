@@ -79,11 +79,11 @@ def source_targets(sizes, weights, budget=1.5, epochs=2):
         capped |= above
 
 
-def base_secrets(text):
-    """The (kind, start, end) of what the fixed patterns find."""
-    text = text or ""
+def base_secrets(text, whole_matches=False):
+    """The (kind, start, end) of what the fixed patterns find: of an assignment its value, or all of it."""
+    text, group = text or "", 0 if whole_matches else 2
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

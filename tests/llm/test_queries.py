@@ -76,15 +76,34 @@ def test_pages_give_the_blocks_of_their_article(spark, folder):
 def test_the_tagger_finds_the_assigned_secrets_and_next_to_nothing_else(spark, folder, texts):
     assigned, tagged = set(), set()
     for row in dicts(queries.secret_findings(spark, folder)):
-        base = brute_force.base_secrets(texts[row["doc_id"]])
+        base = brute_force.base_secrets(texts[row["doc_id"]], whole_matches=True)
         assert row["base_sha256"] == sha256(",".join("%s:%d:%d" % span for span in base).encode()).hexdigest()
         assert +Counter({kind: row[f"n_{kind}"] for kind in ("assign", "access", "hex")}) == Counter(s[0] for s in base)
-        assigned |= {(row["doc_id"], span) for span in re.findall(r"assign:([\d:]+)", row["spans"])}
+        assert re.findall(r"(?:assign|access|hex):[\d:]+", row["spans"]) == ["%s:%d:%d" % span for span in base]
+        values = brute_force.base_secrets(texts[row["doc_id"]])
+        assigned |= {(row["doc_id"], f"{start}:{end}") for kind, start, end in values if kind == "assign"}
         tagged |= {(row["doc_id"], span) for span in re.findall(r"tagged:([\d:]+)", row["spans"])}
     assert len(assigned & tagged) >= 0.95 * len(assigned)
     assert not [found for found in tagged if "token" not in texts[found[0]].lower()]
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    # Every credential here is made up for the test.
+    cases = {
+        f'é😀 token = "{"0a" * 12}"': "assign:3:36,hex:12:36",
+        f"my_ApiKey':AKIA{'Q7' * 8}": "assign:3:31,access:11:31",
+        "password=short secret=token=abcdef": "assign:15:34",
+        "password = 'short'": "",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = dicts(queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, base in zip(found, cases.values(), strict=True):
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("tagged")) == base
+        assert row["base_sha256"] == sha256(base.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == base.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_repeated_passages_are_those_of_brute_force(spark, folder, texts):
     expected = [
         (n, len((texts[n] or "").encode()), sum(b - a for a, b in spans), len(spans), sha256(kept).hexdigest())
