@@ -77,6 +77,21 @@ def plan_mix(
     return queued.select("carried.*", "size", "source_size", "target", positions.alias("positions"))
 
 
+def sequence_mix(docs: DataFrame, schedules: DataFrame, **options) -> DataFrame:
+    """The training sequence: every copy that `plan_mix` draws, range-sorted by position and numbered. No text moves.
+
+    Returns one row per copy: the id, `size`, `source_size`, `target`, `position` and `step`, its place from 0
+    in the order that `mix_documents` delivers. A document that is never drawn has one row, with a null position
+    and step. Since ids may be null or repeated, the copies of one input row share a number, `document`, which
+    alone may differ between runs.
+    """
+    plan = plan_mix(docs, schedules, carry=[row_digest().alias("_identity")], **options)
+    plan = materialize(plan.withColumn("document", F.monotonically_increasing_id()))
+    copies, position = plan.withColumn("position", F.explode_outer("positions")).drop("positions"), F.col("position")
+    ordered = with_total_before(copies, "step", F.lit(1), [position.asc_nulls_last(), "_identity", "document"])
+    return ordered.withColumn("step", F.when(position.isNotNull(), F.col("step"))).drop("_identity")
+
+
 def mix_documents(docs: DataFrame, schedules: DataFrame, position_col: str | None = None, **options) -> DataFrame:
     """The mix itself: every copy that `plan_mix` draws, with all its columns, range-sorted by position.
 

@@ -108,11 +108,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its source's target, the words that the curriculum takes from it, and when it first does."""
+    """Per document: its source's target, the words that the training sequence takes from it, and at which steps."""
     docs = load(spark, data_dir, "documents")
-    plan = curriculum.plan_mix(docs, curriculum.rotating_schedules(docs, SCHEDULES), budget=1.5, max_epochs=2)
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, F.get("positions", 0).alias("first_position"))
+    copies = curriculum.sequence_mix(docs, curriculum.rotating_schedules(docs, SCHEDULES), budget=1.5, max_epochs=2)
+    per_document = copies.groupBy("document", "doc_id", "size", "source_size", "target").agg(
+        (F.col("size") * F.count("step")).alias("taken"),
+        F.min("position").alias("first_position"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+    )
+    return per_document.drop("document")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from keyfold.llm.curriculum import mix_documents, plan_mix, rotating_schedules
+from keyfold.llm.curriculum import mix_documents, plan_mix, rotating_schedules, sequence_mix
 from keyfold.runtime import MAX_BROADCAST_SETTING, small_frame
 from tests.llm.brute_force import source_targets
 from tests.llm.helpers import ODD_TEXTS, by_id, dicts, documents, prose, with_clashing_columns
@@ -50,6 +50,20 @@ def test_repeated_rows_count_each_and_a_source_without_a_schedule_gives_nothing(
     assert mix.columns == docs.columns and Counter(row["doc_id"] for row in dicts(mix)) == {1: 4, None: 2}
 
 
+def test_steps_follow_the_delivered_order_through_ties_and_repeated_rows(spark):
+    # Sources x and y are alike in sizes and schedule, so each of their positions is a tie.
+    texts, ids = ["a b", "a b", "c d", "e f", "g h", "i j", None, "k"], [1, 1, None, 2, 3, 4, 5, 6]
+    docs = with_clashing_columns(documents(spark, texts, ids, list("xxxyyyyz")))
+    curriculum = schedules(spark, [("x", [1.0]), ("y", [1.0])])
+    copies = dicts(sequence_mix(docs.repartition(5), curriculum, budget=5.0))
+    delivered = [(row["doc_id"], row["at"]) for row in dicts(mix_documents(docs, curriculum, "at", budget=5.0))]
+    drawn = {row["step"]: (row["doc_id"], row["position"]) for row in copies if row["step"] is not None}
+    assert drawn == dict(enumerate(delivered))
+    assert sorted(row["doc_id"] for row in copies if row["step"] is None) == [5, 6]
+    assert sorted(Counter(row["document"] for row in copies).values()) == [1] * 2 + [2] * 6
+    assert sequence_mix(documents(spark, []), curriculum).collect() == []
+
+
 def test_an_empty_table_and_a_negative_weight(spark):
     empty = documents(spark, [])
     assert plan_mix(empty, rotating_schedules(empty, [(1,)])).collect() == []

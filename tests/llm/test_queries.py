@@ -139,6 +139,16 @@ def test_the_mix_meets_every_sources_target(spark, folder):
     assert all(abs(taken[source] - targets[source]) <= max(row["size"] for row in plan) / 2 for source in sizes)
 
 
+def test_the_mix_is_put_in_the_training_order_that_the_pipeline_delivers(spark, tmp_path):
+    docs = documents(spark, [prose(n, n % 23) for n in range(120)], None, ["fades", "grows", "stays"] * 40)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mix = dicts(queries.source_mix(spark, str(tmp_path)))
+    steps = {row["doc_id"]: {row["first_step"], row["last_step"]} - {None} for row in mix}
+    assert len(mix) == 120 and all(row["taken"] == row["size"] * len(steps[row["doc_id"]]) for row in mix)
+    delivered = [row["doc_id"] for row in dicts(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))]
+    assert sorted((step, doc_id) for doc_id in steps for step in steps[doc_id]) == list(enumerate(delivered))
+
+
 def write_corpus(spark, folder, docs, labels, items):
     docs.write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
